@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,19 +32,23 @@ def reference_sql() -> dict[str, str]:
     """The SQL of every query that has a ``<name>.sql`` beside it, over views named like the tables.
 
     A first line ``-- uses: a, b`` makes the files of those names in ``shared_sql`` available as tables.
+    ``a as b`` lets the first stand in for the second, also within the files that use that.
     """
     files = {name: Path(inspect.getfile(query)).with_name(f"{name}.sql") for name, query in all_queries().items()}
     return {name: _with_shared(file.read_text("utf-8")) for name, file in files.items() if file.exists()}
 
 
 def _with_shared(sql: str) -> str:
-    shared = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in dict(_used_by(sql)).items())
+    tables: dict[str, str] = {}
+
+    def add_used(text: str) -> None:
+        uses = re.match(r"-- uses: (.*)", text)
+        for words in map(str.split, uses[1].split(",") if uses else ()):
+            if words[-1] not in tables:
+                used = (_SHARED_SQL / f"{words[0]}.sql").read_text("utf-8")
+                add_used(used)
+                tables[words[-1]] = used
+
+    add_used(sql)
+    shared = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in tables.items())
     return f"WITH {shared}\nSELECT * FROM (\n{sql})" if shared else sql
-
-
-def _used_by(sql: str) -> Iterator[tuple[str, str]]:
-    uses = re.match(r"-- uses: (.*)", sql)
-    for name in uses[1].split(", ") if uses else ():
-        text = (_SHARED_SQL / f"{name}.sql").read_text("utf-8")
-        yield from _used_by(text)
-        yield name, text
