@@ -33,7 +33,7 @@ def aggregate_with_median(
     def in_memory(values: Column) -> list[Column]:
         return [F.median(values).alias("median"), F.size(F.collect_set(values)).cast("bigint").alias("n_distinct")]
 
-    hot = find_hot_groups(rows if like is None else like, keys, [value])
+    hot = find_hot_groups(rows if like is None else like, keys, distinct=[value])
     if hot is None:
         return rows.groupBy(*keys).agg(*others, *in_memory(F.col(value)))
     flagged = join_on(rows, F.broadcast(hot.table.withColumn("_hot", F.lit(True))), keys, "left")

@@ -44,10 +44,11 @@ class HotGroups:
         return join_on(rows, F.broadcast(self.table), self.table.columns, "left_anti")
 
 
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], spread: Sequence[str]) -> HotGroups | None:
-    """The groups with more distinct ``spread`` values than fit into one slice, if there are any."""
+def find_hot_groups(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotGroups | None:
+    """The groups, if any, with more rows than fit into a slice; or with more ``distinct`` values."""
     one_in = _sampling_interval(rows)
-    sizes = _marks(rows, keys, spread, one_in).groupBy(*keys).agg(F.count("*").alias("_marks"))
+    marks = _marks(rows, keys, distinct, one_in) if distinct else rows.select(*keys).sample(1 / one_in, seed=0)
+    sizes = marks.groupBy(*keys).agg(F.count("*").alias("_marks"))
     hot = sizes.where(F.col("_marks") > _MARKS_PER_SLICE).orderBy(F.desc("_marks")).limit(MAX_SLICES).toArrow()
     if hot.num_rows == 0:
         return None
@@ -60,9 +61,9 @@ def _sampling_interval(rows: DataFrame) -> int:
     return max(1, slice_rows // _MARKS_PER_SLICE)
 
 
-def _marks(rows: DataFrame, keys: Sequence[str], spread: Sequence[str], one_in: int) -> DataFrame:
+def _marks(rows: DataFrame, keys: Sequence[str], values: Sequence[str], one_in: int) -> DataFrame:
     # Unlike DataFrame.sample, a filter on a hash is pushed through joins and aggregations to the scan.
-    return rows.where(F.xxhash64(*spread) % one_in == 0).select(*keys, *spread).distinct()
+    return rows.where(F.xxhash64(*values) % one_in == 0).select(*keys, *values).distinct()
 
 
 class OrderedGroups:
@@ -70,15 +71,16 @@ class OrderedGroups:
 
     ``like`` is sampled once, on construction. It may be any table with about the same keys and
     order values as the tables processed later, such as the raw input that they derive from.
+    ``None`` is for groups that have already been found small.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, like: DataFrame | None, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._whole = Window.partitionBy(*keys).orderBy(*order)
         self._slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self._cuts: DataFrame | None = None
         self._most_cuts = 0
-        if hot := find_hot_groups(like, keys, order):
+        if like is not None and (hot := find_hot_groups(like, keys, order)):
             self._choose_cuts(hot.inside(like), hot.estimated_rows)
 
     def with_neighbours(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import lookup
+from tilth.operators.joins import join_on, lookup
 from tilth.operators.ordered import OrderedGroups
 from tilth.session import staged
 from tilth.sources.loggers import CHANNELS, check_files, split_files, wide_lines
@@ -52,7 +52,7 @@ def overlap_conflicts(readings: DataFrame) -> DataFrame:
     """
     keys = ["dataset_id", "time"]
     spans = readings.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    disputed = readings.join(spans.where(F.col("low") < F.col("high")), keys).where(F.isnotnull("value"))
+    disputed = join_on(readings, spans.where(F.col("low") < F.col("high")), keys).where(F.isnotnull("value"))
     counted = disputed.groupBy(*keys, "low", "high").agg(
         F.count("*").alias("n_readings"),
         F.count_distinct("file_id").alias("n_files"),

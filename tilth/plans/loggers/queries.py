@@ -9,7 +9,7 @@ from tilth.plans.season import LIGHT_CAMPAIGN
 from tilth.plans.series.directives import collect_directives, daily_variables
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.store.records import append_records, open_store
-from tilth.session import work_folder
+from tilth.session import staged, work_folder
 from tilth.sources import loggers
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.files import unpack_archive
@@ -56,7 +56,8 @@ def logger_daily_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily standard variables straight from the downloads, without going through the store."""
     datasets, valuetypes = read_tables(spark, data_dir, "datasets", "valuetypes")
     readings = convert.accepted_readings(*_downloads(spark, data_dir), work_folder(spark, "logger_daily"))
-    daily = daily_variables(attach_metadata(convert.latest_readings(readings), datasets), collect_directives(valuetypes))
+    series = staged(attach_metadata(convert.latest_readings(readings), datasets))
+    daily = daily_variables(series, collect_directives(valuetypes))
     return daily.select("valuetype_id", "position", "variable", "site", "level", "date", "value", "n_rows")
 
 

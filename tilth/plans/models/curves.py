@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MID_DAYS = np.linspace(0, 120, 25)
 RATES = np.linspace(0.02, 0.3, 15)
 _REFINEMENTS = 10
+_FITS_AT_ONCE = 64
 _FITTED = ("top_cm", "mid_day", "rate", "rmse")
 
 
@@ -39,29 +40,34 @@ def fit_growth_curves(samples: DataFrame, season_start: Moment, min_dates: int =
 
 
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the treatments that have equally many points together, as the rows of one matrix."""
     for batch in batches:
-        fits = [_fit(d.values.to_numpy(), h.values.to_numpy()) for d, h in zip(batch["days"], batch["heights"])]
-        columns = np.reshape(fits, (-1, len(_FITTED))).T
-        yield pa.record_batch([*batch.columns[:2], *columns], [*batch.column_names[:2], *_FITTED])
+        sizes = batch["n_dates"].to_numpy()
+        for size in np.unique(sizes):
+            alike = batch.filter(sizes == size)
+            for start in range(0, len(alike), _FITS_AT_ONCE):
+                rows = alike.slice(start, _FITS_AT_ONCE)
+                days, heights = (rows[name].flatten().to_numpy().reshape(-1, 1, size) for name in ("days", "heights"))
+                yield pa.record_batch([*rows.columns[:2], *_fit(days, heights)], [*rows.column_names[:2], *_FITTED])
 
 
-def _fit(days: np.ndarray, heights: np.ndarray) -> tuple[float, ...]:
+def _fit(days: np.ndarray, heights: np.ndarray) -> list[np.ndarray]:
     """Search the whole grid, since noisy series have local minima, and then ever closer around the best."""
-    best = _best_on_grid(days, heights, MID_DAYS, RATES)
+    best = _best_of(days, heights, *(axis.reshape(1, -1) for axis in np.meshgrid(MID_DAYS, RATES)))
+    moves = np.meshgrid(*[np.linspace(-1, 1, 7)] * 2)
     for refinement in range(_REFINEMENTS):
-        reach = np.linspace(-1, 1, 7) * 0.6**refinement
-        axes = [
-            np.clip(centre + reach * (axis[1] - axis[0]), axis[0], axis[-1])
-            for centre, axis in zip(best[1:3], (MID_DAYS, RATES))
+        nearby = [
+            np.clip(centre[:, None] + move.ravel() * (axis[1] - axis[0]) * 0.6**refinement, axis[0], axis[-1])
+            for centre, move, axis in zip(best[1:3], moves, (MID_DAYS, RATES))
         ]
-        best = _best_on_grid(days, heights, *axes)
+        best = _best_of(days, heights, *nearby)
     return best
 
 
-def _best_on_grid(days: np.ndarray, heights: np.ndarray, mid_days: np.ndarray, rates: np.ndarray) -> tuple[float, ...]:
-    """For a given midpoint and rate, the best final height has a closed form."""
-    shapes = 1 / (1 + np.exp(np.minimum(rates[:, None] * (mid_days[:, None, None] - days), 300)))
-    tops = (shapes @ heights) / np.square(shapes).sum(axis=2)
-    errors = np.square(heights - tops[..., None] * shapes).mean(axis=2)
-    i, j = np.unravel_index(errors.argmin(), errors.shape)
-    return tops[i, j], mid_days[i], rates[j], np.sqrt(errors[i, j])
+def _best_of(days: np.ndarray, heights: np.ndarray, mid_days: np.ndarray, rates: np.ndarray) -> list[np.ndarray]:
+    """The axes are treatment, candidate and point. Given midpoint and rate, the best top has a closed form."""
+    shapes = 1 / (1 + np.exp(np.minimum(rates[..., None] * (mid_days[..., None] - days), 300)))
+    tops = (shapes * heights).sum(axis=2) / np.square(shapes).sum(axis=2)
+    errors = np.sqrt(np.square(heights - tops[..., None] * shapes).mean(axis=2))
+    winners = np.arange(len(errors)), errors.argmin(axis=1)
+    return [figure[winners] for figure in np.broadcast_arrays(tops, mid_days, rates, errors)]

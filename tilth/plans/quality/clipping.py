@@ -13,8 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.ordered import find_hot_groups
-from tilth.plans.store.records import current_readings
+from tilth.plans.store.records import by_dataset_size, current_readings
 from tilth.session import literal_table, staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,15 +34,11 @@ def clipped_limits(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     if sigmas < 1:
         raise ValueError("Below one deviation, clipping can remove every value")
 
-    def within_tasks(readings: DataFrame) -> DataFrame:
-        values = readings.groupBy("dataset_id").agg(F.sort_array(F.collect_list("value")))
+    def small(own: DataFrame) -> DataFrame:
+        values = current_readings(own).groupBy("dataset_id").agg(F.sort_array(F.collect_list("value")))
         return values.mapInArrow(functools.partial(_clip_sorted_arrays, sigmas=sigmas), _SCHEMA)
 
-    hot = find_hot_groups(records, ["dataset_id"], ["time"])
-    if hot is None:
-        return within_tasks(current_readings(records))
-    large = _clip_histograms(current_readings(hot.inside(records)), sigmas)
-    return within_tasks(current_readings(hot.outside(records))).unionByName(large)
+    return by_dataset_size(records, small, large=lambda own: _clip_histograms(current_readings(own), sigmas))
 
 
 def _clip_sorted_arrays(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilth.functions.times import day_of
 from tilth.operators.joins import join_on
 from tilth.operators.medians import aggregate_with_median
-from tilth.plans.store.records import current_readings
+from tilth.plans.store.records import by_dataset_size, current_readings
 from tilth.session import staged
 
 _PEER_DAY = ["project_id", "valuetype_id", "level", "date"]
@@ -20,9 +20,7 @@ def deviation_from_peers(records: DataFrame, datasets: DataFrame, min_peers: int
     Peers share project, value type and level. A dataset's daily median is compared with the median
     of all its peers' on the days when at least ``min_peers`` delivered, itself included.
     """
-    dated = records.withColumn("date", day_of("time"))
-    own = aggregate_with_median(current_readings(dated, "date"), ["dataset_id", "date"], "value", like=dated)
-    own = own.join(datasets.dropna(subset=["project_id", "valuetype_id"]), "dataset_id")
+    own = _daily_medians(records).join(datasets.dropna(subset=["project_id", "valuetype_id"]), "dataset_id")
     own = staged(own.select("dataset_id", *_PEER_DAY, F.col("median").alias("daily")))
     peers = aggregate_with_median(own, _PEER_DAY, "daily", [F.count("*").alias("n_peers")])
     deviation = F.col("daily") - F.col("median")
@@ -36,3 +34,18 @@ def deviation_from_peers(records: DataFrame, datasets: DataFrame, min_peers: int
             F.regr_slope(deviation, F.unix_date("date")).alias("drift_per_day"),
         )
     )
+
+
+def _daily_medians(records: DataFrame) -> DataFrame:
+    day = ["dataset_id", "date"]
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("date", day_of("time"))
+
+    def small(own: DataFrame) -> DataFrame:
+        return dated(current_readings(own)).groupBy(*day).agg(F.median("value").alias("median"))
+
+    def large(own: DataFrame) -> DataFrame:
+        return aggregate_with_median(dated(current_readings(own)), day, "value", like=dated(own)).drop("n_distinct")
+
+    return by_dataset_size(records, small, large)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.functions.times import MICROS_PER_SECOND, micros_between
@@ -10,24 +10,29 @@ from tilth.operators.columns import computed_once
 from tilth.operators.joins import join_on
 from tilth.operators.medians import aggregate_with_median
 from tilth.operators.ordered import OrderedGroups
-from tilth.plans.store.records import current_readings
+from tilth.plans.store.records import by_dataset_size, current_readings, in_time_order, staged_in_time_order
 from tilth.session import staged
 
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_SIGMA = 1.4826
 
 
-def _in_time_order(records: DataFrame) -> OrderedGroups:
-    return OrderedGroups(records, ["dataset_id"], ["time"])
-
-
 def find_gaps(records: DataFrame, factor: float = 3) -> DataFrame:
     """The pauses between values that last more than ``factor`` times their dataset's median step."""
-    times = records.where(F.isnotnull("value")).select("dataset_id", "time").distinct()
-    steps = _in_time_order(records).with_neighbours(times, lambda window: {"gap_start": F.lag("time").over(window)})
-    steps = staged(steps.dropna().withColumn("step", micros_between("gap_start", "time")))
-    usual = aggregate_with_median(steps, ["dataset_id"], "step")
-    gaps = join_on(steps, usual, ["dataset_id"]).where(F.col("step") > factor * F.col("median"))
+
+    def steps_of(readings: DataFrame, order: OrderedGroups) -> DataFrame:
+        paired = order.with_neighbours(readings.drop("value"), lambda window: {"gap_start": F.lag("time").over(window)})
+        return paired.withColumn("step", micros_between("gap_start", "time"))
+
+    def small(own: DataFrame) -> DataFrame:
+        steps = steps_of(current_readings(own), OrderedGroups(None, ["dataset_id"], ["time"]))
+        return steps.withColumn("median", F.median("step").over(Window.partitionBy("dataset_id")))
+
+    def large(own: DataFrame) -> DataFrame:
+        steps = staged(steps_of(*staged_in_time_order(own)))
+        return join_on(steps, aggregate_with_median(steps, ["dataset_id"], "step").drop("n_distinct"), ["dataset_id"])
+
+    gaps = by_dataset_size(records, small, large).where(F.col("step") > factor * F.col("median"))
     return gaps.select(
         "dataset_id",
         "gap_start",
@@ -39,17 +44,19 @@ def find_gaps(records: DataFrame, factor: float = 3) -> DataFrame:
 
 def find_stuck_runs(records: DataFrame, min_readings: int = 6) -> DataFrame:
     """Stretches of current readings with one value. Zeros are no fault: it may be dry or dark."""
-    ordered = _in_time_order(records)
-    paired = ordered.with_neighbours(current_readings(records), lambda window: {"before": F.lag("value").over(window)})
     starts_run = ~F.col("value").eqNullSafe(F.col("before"))
-    numbered = ordered.with_running_sum(paired, "run", starts_run.cast("bigint")).where(F.col("value") != 0)
-    runs = numbered.groupBy("dataset_id", "run").agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.min("value").alias("value"),
-        F.count("*").alias("n_readings"),
-    )
-    return runs.where(F.col("n_readings") >= min_readings).drop("run")
+
+    def runs(readings: DataFrame, order: OrderedGroups) -> DataFrame:
+        paired = order.with_neighbours(readings, lambda window: {"before": F.lag("value").over(window)})
+        numbered = order.with_running_sum(paired, "run", starts_run.cast("bigint")).where(F.col("value") != 0)
+        return numbered.groupBy("dataset_id", "run").agg(
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+            F.min("value").alias("value"),
+            F.count("*").alias("n_readings"),
+        )
+
+    return in_time_order(records, runs).where(F.col("n_readings") >= min_readings).drop("run")
 
 
 def find_spikes(records: DataFrame, reach: int = 5, sigmas: float = 5) -> DataFrame:
@@ -65,11 +72,11 @@ def find_spikes(records: DataFrame, reach: int = 5, sigmas: float = 5) -> DataFr
     def middle(values: list[Column]) -> Column:
         return F.sort_array(F.array(*values))[reach]
 
+    # No value in a full neighbourhood is null, and Spark sorts arrays faster when it can see that.
     around = [F.zeroifnull(f"at_{index}") for index in range(2 * reach + 1)]
     median, mad = F.col("median"), F.col("mad")
     return (
-        _in_time_order(records)
-        .with_neighbours(current_readings(records), neighbourhood, reach)
+        in_time_order(records, lambda readings, order: order.with_neighbours(readings, neighbourhood, reach))
         .dropna(subset=["at_0", f"at_{2 * reach}"])
         .transform(computed_once, median=middle(around))
         .transform(computed_once, mad=middle([F.abs(value - median) for value in around]))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tilth.functions.times import whole_seconds
 from tilth.functions.values import finite
-from tilth.plans.series.rollup import AGGREGATION_NAMES, daily_statistics
+from tilth.operators.columns import union_all
+from tilth.plans.series.rollup import AGGREGATION_NAMES, SORTING_AGGREGATIONS, daily_statistics
 from tilth.session import literal_table
 
 MARKER = "STDVAR:"
@@ -92,24 +93,24 @@ def convert_records(series: DataFrame, directives: Sequence[Directive]) -> DataF
 def daily_variables(series: DataFrame, directives: Sequence[Directive], min_count: int = 0) -> DataFrame:
     """One row per site, level, day and usable directive that has an aggregation.
 
-    Directives of one value type mostly share their factor. Records are therefore repeated only
-    per distinct factor, aggregated in one pass, and paired with the directives afterwards.
+    The value types that need a median or the like are aggregated apart, so as not to slow down the rest.
     """
-    spark = series.sparkSession
     daily = [directive for directive in directives if directive.aggregation and not directive.problem]
-    names = sorted({directive.aggregation for directive in daily})
-    conversions = sorted({(directive.valuetype_id, directive.divisor) for directive in daily})
-    conversions = F.broadcast(literal_table(spark, conversions, "valuetype_id bigint, divisor double"))
-    statistics = daily_statistics(
-        _of_valuetypes(series, daily).join(conversions, "valuetype_id"),
-        {name: name for name in names},
-        by=["valuetype_id", "divisor"],
-        divisor=F.col("divisor"),
-        only={name: F.col("valuetype_id").isin([d.valuetype_id for d in daily if d.aggregation == name]) for name in names},
-        min_count=min_count,
-    )
+    slow = {directive.valuetype_id for directive in daily if directive.aggregation in SORTING_AGGREGATIONS}
+    parts = [[d for d in daily if d.valuetype_id in slow], [d for d in daily if d.valuetype_id not in slow]]
+    return union_all(_roll_up(series, part, min_count) for part in (parts if all(parts) else [daily]))
+
+
+def _roll_up(series: DataFrame, directives: Sequence[Directive], min_count: int) -> DataFrame:
+    """Repeat records only per distinct factor, which a value type's directives mostly share."""
+    spark, by = series.sparkSession, ["valuetype_id", "divisor"]
+    names = sorted({directive.aggregation for directive in directives})
+    factors = sorted({(directive.valuetype_id, directive.divisor) for directive in directives})
+    factors = F.broadcast(literal_table(spark, factors, "valuetype_id bigint, divisor double"))
+    records = _of_valuetypes(series, directives).join(factors, "valuetype_id")
+    days = daily_statistics(records, dict(zip(names, names)), by, divisor=F.col("divisor"), min_count=min_count)
     own = [F.when(F.col("aggregation") == name, F.col(name)) for name in names]
-    paired = statistics.join(directive_table(spark, daily), ["valuetype_id", "divisor"])
+    paired = days.join(directive_table(spark, directives), by)
     return paired.withColumn("value", F.coalesce(*own, F.lit(None).cast("double"))).drop(*names)
 
 

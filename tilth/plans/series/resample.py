@@ -5,18 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.times import MICROS_PER_SECOND, day_of, duration, hour_start, micros_between, midnight
+from tilth.functions.times import MICROS_PER_SECOND, day_of, micros_between, micros_of_day, midnight
+from tilth.operators.columns import computed_once
 from tilth.operators.ordered import OrderedGroups
-from tilth.plans.store.records import current_readings
+from tilth.plans.store.records import in_time_order
 
 _MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+_MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
 
-def _with_next(records: DataFrame) -> DataFrame:
-    return OrderedGroups(records, ["dataset_id"], ["time"]).with_neighbours(
-        current_readings(records),
-        lambda window: {"next_time": F.lead("time").over(window), "next_value": F.lead("value").over(window)},
+def _spans(readings: DataFrame, order: OrderedGroups) -> DataFrame:
+    """Add the ``next_value``, and as ``start`` and ``end`` both times in microseconds from this reading's midnight."""
+    paired = order.with_neighbours(
+        readings, lambda window: {f"next_{name}": F.lead(name).over(window) for name in ("time", "value")}
     )
+    start = micros_of_day("time")
+    return computed_once(paired, start=start, end=start + micros_between("time", "next_time"))
+
+
+def _numbers(first: Column, last: Column) -> Column:
+    """One row for each whole number from ``first`` to ``last``, and none if that range is empty."""
+    return F.explode(F.when(first <= last, F.sequence(first.cast("int"), last.cast("int"))))
 
 
 def time_weighted_means(records: DataFrame, max_hold_hours: float = 6) -> DataFrame:
@@ -25,35 +34,36 @@ def time_weighted_means(records: DataFrame, max_hold_hours: float = 6) -> DataFr
     A reading holds until the next one, but at most ``max_hold_hours``; the last one holds for no
     time. ``covered_s`` is how much of the day the mean stands for.
     """
-    held = _with_next(records).where(F.isnotnull("next_time"))
-    held = held.withColumn("until", F.least("next_time", F.col("time") + duration(hours=max_hold_hours)))
-    start, end = F.greatest("time", midnight("date")), F.least("until", midnight(F.date_add("date", 1)))
-    pieces = (
-        held.withColumn("date", F.explode(F.sequence(F.unix_date(day_of("time")), F.unix_date(day_of("until")))))
-        .withColumn("date", F.date_from_unix_date("date"))
-        .withColumn("micros", micros_between(start, end))
-    )
-    days = pieces.groupBy("dataset_id", "date").agg(
-        (F.sum("micros") / MICROS_PER_SECOND).alias("covered_s"),
-        F.try_divide(F.sum(F.col("value") * F.col("micros")), F.sum("micros")).alias("mean"),
-    )
-    return days.where(F.col("covered_s") > 0)
+    start, days_later, micros = F.col("start"), F.col("days_later"), F.col("micros")
+    until = F.least(F.coalesce("end", start), start + round(max_hold_hours * _MICROS_PER_HOUR))
+    within_day = F.least(until, (days_later + 1) * _MICROS_PER_DAY) - F.greatest(start, days_later * _MICROS_PER_DAY)
+
+    def weigh(readings: DataFrame, order: OrderedGroups) -> DataFrame:
+        pieces = _spans(readings, order).withColumn("days_later", _numbers(F.lit(0), F.floor(until / _MICROS_PER_DAY)))
+        pieces = pieces.withColumn("micros", within_day).where(micros > 0)
+        return pieces.groupBy("dataset_id", F.date_add(day_of("time"), days_later).alias("date")).agg(
+            (F.sum(micros) / MICROS_PER_SECOND).alias("covered_s"),
+            (F.sum(F.col("value") * micros) / F.sum(micros)).alias("mean"),
+        )
+
+    return in_time_order(records, weigh)
 
 
 def resample_hourly(records: DataFrame, max_gap_hours: float = 6) -> DataFrame:
     """Every series on the full hours, interpolated between readings at most ``max_gap_hours`` apart."""
-    time, hour, value, next_value = map(F.col, ("time", "hour", "value", "next_value"))
-    bridged = F.col("next_time") <= time + duration(hours=max_gap_hours)
-    # Each reading answers for the hours from itself up to, but without, the next reading.
-    first = (time > hour).cast("int")
-    last = F.when(bridged, F.floor((micros_between(hour, "next_time") - 1) / _MICROS_PER_HOUR)).otherwise(0)
-    spans = _with_next(records).withColumn("hour", hour_start(time)).withColumns({"first": first, "last": last})
-    offsets = F.when(F.col("first") <= F.col("last"), F.sequence("first", F.col("last").cast("int")))
-    hours = spans.withColumn("offset", F.explode(offsets)).withColumn("hour", hour + F.make_dt_interval(hours="offset"))
-    share = micros_between(time, hour) / micros_between(time, "next_time")
-    return hours.select(
-        "dataset_id",
-        hour.alias("time"),
-        F.when(hour == time, value).otherwise(value + (next_value - value) * share).alias("value"),
-        (hour != time).alias("interpolated"),
+    start, end, value = F.col("start"), F.col("end"), F.col("value")
+    # A reading answers for the hours from itself up to, but without, a next reading that is near enough.
+    reach = F.when(end - start <= round(max_gap_hours * _MICROS_PER_HOUR), end - 1).otherwise(start)
+    hours = _numbers(F.ceil(start / _MICROS_PER_HOUR), F.floor(reach / _MICROS_PER_HOUR))
+    elapsed = F.col("hour") * _MICROS_PER_HOUR - start
+    on_the_line = value + (F.col("next_value") - value) * (elapsed / (end - start))
+    return (
+        in_time_order(records, _spans)
+        .withColumn("hour", hours)
+        .select(
+            "dataset_id",
+            (midnight("time") + F.make_dt_interval(hours="hour")).alias("time"),
+            F.when(elapsed > 0, on_the_line).otherwise(value).alias("value"),
+            (elapsed > 0).alias("interpolated"),
+        )
     )

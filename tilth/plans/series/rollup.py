@@ -31,6 +31,8 @@ _COMBINABLE: dict[str, Callable[[Column], Column]] = {
 # Aggregations that need all distinct values of a group, and their columns in aggregate_with_median.
 _HOLISTIC = {"median": "median", "nunique": "n_distinct"}
 AGGREGATION_NAMES = (*_COMBINABLE, *_HOLISTIC)
+# One of these makes Spark sort a task's rows instead of hashing them, which takes three times as long.
+SORTING_AGGREGATIONS = ("first", "last", *_HOLISTIC)
 
 
 def daily_statistics(
@@ -39,7 +41,6 @@ def daily_statistics(
     by: Sequence[str] = ("valuetype_id",),
     *,
     divisor: Column | None = None,
-    only: Mapping[str, Column] | None = None,
     min_count: int = 0,
 ) -> DataFrame:
     """Aggregate a series table per ``by``, site, level and day, in one shuffle.
@@ -48,36 +49,28 @@ def daily_statistics(
     value column to an aggregate. Every row also gets ``n_rows`` and ``time_s``, the mean time of
     day of its records with or without a value. A null level is a group; a null site is left out.
 
-    Values are first divided by ``divisor``. ``only`` can name, per statistic, the groups that need
-    it; the work is saved in the others, where the column is then meaningless. ``sum`` and ``prod``
-    are null below ``min_count`` values, so 1 keeps a day of missing rain from reading as dry.
+    Values are first divided by ``divisor``. ``sum`` and ``prod`` are null below ``min_count``
+    values, so 1 keeps a day of missing rain from reading as dry.
     """
     if unknown := [how for how in statistics.values() if isinstance(how, str) and how not in AGGREGATION_NAMES]:
         raise ValueError(f"Unknown aggregation {unknown[0]!r}; use one of {AGGREGATION_NAMES}")
-    keys = [*by, "site", "level", "date"]
-    needed = {name: (only or {}).get(name, F.lit(True)) for name in statistics}
+    keys, value = ["site", "date", *by, "level"], F.col("value")
     raw = series.where(F.isnotnull("site"))
-    converted = raw if divisor is None else raw.withColumn("value", finite(F.col("value") / divisor))
+    converted = raw if divisor is None else raw.withColumn("value", finite(value / divisor))
 
+    def combinable(how: Aggregation) -> Column:
+        aggregate = _COMBINABLE.get(how, how)(value)
+        return F.when(F.count(value) >= min_count, aggregate) if min_count and how in ("sum", "prod") else aggregate
+
+    computed_as = {how: _HOLISTIC.get(how, f"_{number}") for number, how in enumerate(statistics.values())}
     aggregates = [mean_clock_seconds("time_us").alias("time_s"), F.count("*").alias("n_rows")]
-    results, holistic_groups = [], F.lit(False)
-    for number, (name, how) in enumerate(statistics.items()):
-        if how in _HOLISTIC:
-            holistic_groups |= needed[name]
-        else:
-            value = F.when(needed[name], F.col("value"))
-            aggregate = _COMBINABLE.get(how, how)(value)
-            if min_count and how in ("sum", "prod"):
-                aggregate = F.when(F.count(value) >= min_count, aggregate)
-            aggregates.append(aggregate.alias(f"_{number}"))
-        results.append(F.col(_HOLISTIC.get(how, f"_{number}")).alias(name))
-
-    if any(how in _HOLISTIC for how in statistics.values()):
-        ranked, like = converted.withColumn("ranked", F.when(holistic_groups, F.col("value"))), raw.where(holistic_groups)
-        days = aggregate_with_median(ranked, keys, "ranked", aggregates, like=like.withColumnRenamed("value", "ranked"))
+    aggregates += [combinable(how).alias(name) for how, name in computed_as.items() if how not in _HOLISTIC]
+    if computed_as.keys() & _HOLISTIC.keys():
+        days = aggregate_with_median(converted, keys, "value", aggregates, like=raw)
     else:
         days = converted.groupBy(*keys).agg(*aggregates)
-    return normalise_missing(days.select(*keys, "time_s", "n_rows", *results))
+    results = [F.col(computed_as[how]).alias(name) for name, how in statistics.items()]
+    return normalise_missing(days.select(*by, "site", "level", "date", "time_s", "n_rows", *results))
 
 
 def daily_directions(series: DataFrame) -> DataFrame:

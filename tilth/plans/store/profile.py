@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of, duration
 from tilth.operators.joins import join_on
-from tilth.plans.store.records import current_readings
+from tilth.plans.store.records import by_dataset_size, current_readings
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -73,10 +73,21 @@ def reporting_coverage(series: DataFrame) -> DataFrame:
 def sample_per_dataset(records: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of each dataset's current readings, with their total number.
 
-    Readings are ranked by a hash of their identity. Spark applies the rank limit within every
-    task before it shuffles, so a fast sensor sends on no more than ``size`` rows per task.
+    Readings are ranked by a hash of their identity. For a large dataset Spark applies the rank limit
+    in every task before it shuffles, so no task sends on more than ``size`` of its rows.
     """
-    current = current_readings(records)
-    shuffled = Window.partitionBy("dataset_id").orderBy(F.xxhash64("dataset_id", "time", F.lit(seed)), "time")
-    drawn = current.withColumn("rank", F.row_number().over(shuffled)).where(F.col("rank") <= size).drop("rank")
-    return join_on(drawn, current.groupBy("dataset_id").agg(F.count("value").alias("n_readings")), ["dataset_id"])
+    dataset = Window.partitionBy("dataset_id")
+    rank = F.row_number().over(dataset.orderBy(F.xxhash64("dataset_id", "time", F.lit(seed)), "time"))
+
+    def draw(readings: DataFrame) -> DataFrame:
+        return readings.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
+
+    def small(own: DataFrame) -> DataFrame:
+        return draw(current_readings(own).withColumn("n_readings", F.count("*").over(dataset)))
+
+    def large(own: DataFrame) -> DataFrame:
+        readings = current_readings(own)
+        sizes = readings.groupBy("dataset_id").agg(F.count("value").alias("n_readings"))
+        return join_on(draw(readings), sizes, ["dataset_id"])
+
+    return by_dataset_size(records, small, large)

@@ -6,10 +6,14 @@ value is the non-null one that was stored last, and the greatest of those on a t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of
+from tilth.operators.ordered import OrderedGroups, find_hot_groups
+from tilth.session import staged
 from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import Table
 
@@ -40,6 +44,36 @@ def current_readings(records: DataFrame, *carried: str) -> DataFrame:
     return records.where(F.isnotnull("value")).groupBy("dataset_id", "time", *carried).agg(newest)
 
 
+def by_dataset_size(
+    records: DataFrame, small: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a job per dataset in one of two ways, and append the results.
+
+    ``small`` gets the records of the datasets that fit into a task, already partitioned by dataset, so
+    that all its steps share that one shuffle. ``large`` gets those of the others, if there are any,
+    and has to spread their work.
+    """
+    hot = find_hot_groups(records, ["dataset_id"])
+    if hot is None:
+        return small(records.repartition("dataset_id"))
+    return small(hot.outside(records).repartition("dataset_id")).unionByName(large(hot.inside(records)))
+
+
+def in_time_order(records: DataFrame, job: Callable[[DataFrame, OrderedGroups], DataFrame]) -> DataFrame:
+    """Run ``job`` on the current readings and their order, which is by time within each dataset."""
+    return by_dataset_size(
+        records,
+        small=lambda own: job(current_readings(own), OrderedGroups(None, ["dataset_id"], ["time"])),
+        large=lambda own: job(*staged_in_time_order(own)),
+    )
+
+
+def staged_in_time_order(records: DataFrame) -> tuple[DataFrame, OrderedGroups]:
+    """The current readings of large datasets, and their order cut into slices."""
+    readings = staged(current_readings(records))
+    return readings, OrderedGroups(readings, ["dataset_id"], ["time"])
+
+
 def compact(records: DataFrame) -> DataFrame:
     """One row per dataset and time: its current value, or null if it never had one.
 
