@@ -9,9 +9,11 @@ from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.sources.catalog import SCHEMAS
+from tilth.sources.tables import Table
 
 at = dt.datetime.fromisoformat
 day = dt.date.fromisoformat
@@ -67,3 +69,19 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopping_at_write(table: str, after: bool = False) -> Iterator[None]:
+    """Expect the enclosed job to stop, which it is made to do just before or after it writes to this table."""
+    write = Table._write
+
+    def write_or_stop(self: Table, *arguments) -> None:
+        if after or not self.path.endswith(table):
+            write(self, *arguments)
+        if self.path.endswith(table):
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Table, "_write", write_or_stop)
+        yield

@@ -46,20 +46,20 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 def normalise_missing(rows: DataFrame) -> DataFrame:
     """Make null the only way of saying "no value" in floating-point columns."""
     floating = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return _replace(rows, {name: finite(name) for name in floating})
+    return rows.withColumns({name: finite(name) for name in floating})
 
 
 def multiply_units(rows: DataFrame, factors: Mapping[str, float]) -> DataFrame:
     """Multiply each listed column by its factor, for example 0.01 from centimetres to metres."""
     require_columns(rows, factors, "table to convert")
-    return _replace(rows, {name: finite(column(name) * float(factor)) for name, factor in factors.items()})
+    return rows.withColumns({name: finite(column(name) * float(factor)) for name, factor in factors.items()})
 
 
 def show_dates_and_times(rows: DataFrame, clock_columns: Iterable[str]) -> DataFrame:
     """Render dates as ``yyyy-MM-dd`` and the named seconds-since-midnight columns as ``HH:mm:ss``."""
     dates = {f.name: column(f.name).cast("string") for f in rows.schema if isinstance(f.dataType, DateType)}
     clocks = {name: clock_text(name) for name in clock_columns if name in rows.columns}
-    return _replace(rows, dates | clocks)
+    return rows.withColumns(dates | clocks)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -74,7 +74,3 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would then be split again for each of those lines.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
-def _replace(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return rows.withColumns(columns) if columns else rows

@@ -31,6 +31,11 @@ def logger_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.convert_folder(inbox, channel_map, *LIGHT_CAMPAIGN, output, register=register)
 
 
+def map_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading of the sound downloads under its dataset, traceable to its file, line and channel."""
+    return loggers.readings(loggers.check_files(*_downloads(spark, data_dir)))
+
+
 def logger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloads as one typed wide table."""
     files = loggers.read_logger_folder(spark, *_restore_inbox(spark, data_dir))
@@ -73,7 +78,7 @@ def logger_sequence_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_overlap_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings on which downloads disagree."""
-    return audit.overlap_conflicts(loggers.readings(loggers.check_files(*_downloads(spark, data_dir))))
+    return audit.overlap_conflicts(map_channels(spark, data_dir))
 
 
 def channel_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def import_into_sheet(
         samples = with_treatment(samples, id_map, id_column)
         unknown = samples.where(F.isnull(TREATMENT)).groupBy(column(id_column)).agg(F.count("*").alias("n_samples"))
         publish(unknown, f"{output}/unknown_codes")
-    incoming = multiply_units(_read_texts(common_columns(samples, sheet), sheet), unit_factors or {})
+    incoming = fit_to_sheet(samples, sheet, unit_factors or {})
     if summarise:
         incoming = _summarise(incoming, sheet, counted)
     return table.publish(upsert(sheet, incoming, merge_keys(incoming.columns), overwrite))
@@ -65,11 +65,11 @@ def merge_keys(shared_columns: Sequence[str]) -> list[str]:
     return [name for name in (TREATMENT, DATE, *REPLICATE_NAMES) if name in shared_columns]
 
 
-def _read_texts(samples: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Read text columns as what the sheet holds there; unreadable text becomes null."""
-    kinds = kinds_of(sheet.schema, [TIME])
-    texts = {field.name for field in samples.schema if isinstance(field.dataType, StringType)}
-    return samples.select(*[read_as(kinds[n] if n in texts else "text", n).alias(n) for n in samples.columns])
+def fit_to_sheet(samples: DataFrame, sheet: DataFrame, unit_factors: Mapping[str, float]) -> DataFrame:
+    """Keep the columns that the sheet has, read text as what the sheet holds there, and convert units."""
+    shared, kinds = common_columns(samples, sheet), kinds_of(sheet.schema, [TIME])
+    texts = [field.name for field in shared.schema if isinstance(field.dataType, StringType)]
+    return multiply_units(shared.withColumns({name: read_as(kinds[name], name) for name in texts}), unit_factors)
 
 
 def _summarise(samples: DataFrame, sheet: DataFrame, counted: str | None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.functions.text import as_clock_seconds
 from tilth.operators.columns import multiply_units, rename_columns
 from tilth.plans.samples import context, plots, replicates
-from tilth.plans.samples.harmonise import DATE, TIME, import_into_sheet
+from tilth.plans.samples.harmonise import DATE, TIME, fit_to_sheet, import_into_sheet
 from tilth.plans.samples.plots import TREATMENT
 from tilth.plans.series.selection import Selection, select_series
 from tilth.plans.series.valuetypes import SOIL_TEMPERATURE, SOIL_WATER
@@ -42,11 +42,32 @@ def _import(spark: SparkSession, data_dir: str, summarise: bool, overwrite: bool
     )
 
 
+def last_wins_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plot map as it is in force: one treatment per code."""
+    return plots.treatments_of_codes(read_table(spark, data_dir, "plot_map"))
+
+
+def map_custom_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crew's sample table with treatment numbers in place of plot codes."""
+    return _samples(spark, data_dir).drop(plots.CODE)
+
+
+def harmonised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples in the growth sheet's names, types and units, to look over before they are merged."""
+    renamed = rename_columns(_samples(spark, data_dir), CREW_COLUMNS)
+    return fit_to_sheet(renamed, read_table(spark, data_dir, "growth_sheet"), CREW_UNITS)
+
+
 def import_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth sheet filled with every single replicate."""
     return _import(spark, data_dir, summarise=False, overwrite=False)
 
 
+def upsert_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth sheet with every single replicate in place of earlier values."""
+    return _import(spark, data_dir, summarise=False, overwrite=True)
+
+
 def import_samples_summarized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The growth sheet filled with the replicates' means, deviations and counts."""
     return _import(spark, data_dir, summarise=True, overwrite=False)

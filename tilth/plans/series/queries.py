@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.plans.season import FIRST_DAY, FIRST_PUBLICATION, LAST_DAY, PROJECT, WEATHER_STATION
 from tilth.plans.series import directives, refresh, resample, rollup, soil
-from tilth.plans.series.selection import EVERYTHING, Selection, select_series
+from tilth.plans.series.selection import EVERYTHING, Selection, select_datasets, select_series
 from tilth.plans.series.valuetypes import SOIL_WATER, WIND_DIRECTION
 from tilth.session import work_folder
 from tilth.sources.catalog import read_table, read_tables
@@ -18,6 +18,22 @@ def _series(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHIN
     return select_series(*read_tables(spark, data_dir, "records", "datasets"), selection)
 
 
+def dataset_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project's soil water datasets."""
+    return select_datasets(read_table(spark, data_dir, "datasets"), Selection(valuetype=SOIL_WATER, project=PROJECT))
+
+
+def record_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The project's raw records of the season, as they are handed to partners."""
+    selection = Selection(project=PROJECT, first_day=FIRST_DAY, last_day=LAST_DAY)
+    return _series(spark, data_dir, selection).select("dataset_id", "time", "value")
+
+
+def attach_dataset_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole store as one flat table, with value type, site, level, date and time of day on every record."""
+    return _series(spark, data_dir).select("dataset_id", "valuetype_id", "site", "level", "date", "time_us", "value")
+
+
 def series_by_valuetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """The project's soil water records at all its sites."""
     selection = Selection(valuetype=SOIL_WATER, project=PROJECT, first_day=FIRST_DAY, last_day=LAST_DAY)

@@ -81,7 +81,7 @@ def read_sheets(cells: DataFrame, sheet: str | None, header_row: int, schema: Ma
     )
 
 
-def read_mappings(cells: DataFrame, sheet: str) -> DataFrame:
+def read_mappings(cells: DataFrame, sheet: str | None) -> DataFrame:
     """Each workbook's mapping sheet as ``source`` and ``target``.
 
     Below a title row, column 1 holds the target and column 2 the source. Incomplete rows are

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.plans.series.directives import Directive, collect_directives
 from tilth.plans.series.selection import select_series
-from tilth.plans.workbooks import glossary, grids, review, routing, samples, series
+from tilth.plans.workbooks import glossary, grids, inference, review, routing, samples, series
 from tilth.session import staged, work_folder
 from tilth.sources import workbooks
 from tilth.sources.catalog import read_table, read_tables
@@ -64,6 +64,11 @@ def sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.read_sheets(_cells(spark, data_dir), "SOIL", grids.NAME_ROW, SOIL_SCHEMA)
 
 
+def infer_sheet_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What nine in ten cells of each archived template column hold, as a start for a typed schema."""
+    return inference.infer_kinds(grids.template_cells(_cells(spark, data_dir)), min_share=0.9)
+
+
 def build_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables and units of all archived workbooks."""
     return glossary.list_variables(_cells(spark, data_dir))
@@ -76,6 +81,17 @@ def enrich_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select(*grids.SHEET, "col_no", "variable_name", "code_query", "description", "unit_or_type")
 
 
+def variable_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All archived dictionaries as one, with a single code and description per variable."""
+    return glossary.read_definitions(_cells(spark, data_dir), glossary.DICTIONARY)
+
+
+def dictionary_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's glossary, with codes and descriptions from the archived dictionaries."""
+    cells = _cells(spark, data_dir)
+    return glossary.add_definitions(glossary.list_variables(cells), cells, glossary.DICTIONARY)
+
+
 def route_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet and column of every exported variable in every archived workbook."""
     return routing.routing_table(_cells(spark, data_dir), _directives(spark, data_dir))

@@ -29,22 +29,21 @@ def read_logger_folder(
 ) -> DataFrame:
     """One row per ``.dat`` file: ``file_id``, ``datalogger``, ``received_at`` and ``content``.
 
-    A ``register`` supplies the first three for files named ``<file_id>.dat``. Without one, the id
-    is a hash of the ``path``, which is kept too, a file was received when it was last changed,
-    and its logger is ``datalogger`` or else the name of the folder it lies in.
+    A ``register`` supplies the first three for files named ``<file_id>.dat``. Without one, a file
+    was received when it was last changed, and its id is a hash of that time and its ``path``, so a new
+    download under an old name is a new file. Its logger is ``datalogger``, or else the name of the
+    folder that it lies in.
     """
     if register is not None:
         files = read_registered(folder, register, "file_id", SUFFIX)
     else:
-        logger = F.element_at(F.split("path", "/"), -2) if datalogger is None else F.lit(datalogger)
-        files = read_folder(spark, folder, f"*{SUFFIX}").select(
-            F.xxhash64("path").alias("file_id"),
-            "path",
-            logger.alias("datalogger"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            "content",
+        files = computed_once(
+            read_folder(spark, folder, f"*{SUFFIX}"),
+            file_id=F.xxhash64("path", "modificationTime"),
+            datalogger=F.element_at(F.split("path", "/"), -2) if datalogger is None else F.lit(datalogger),
+            received_at=F.col("modificationTime").cast("timestamp_ntz"),
         )
-    return files.withColumn("content", F.col("content").cast("string"))
+    return files.withColumn("content", F.col("content").cast("string")).drop("modificationTime")
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -16,13 +16,16 @@ from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, StructType
 
+from tilth.functions.values import column
 from tilth.session import cached
 from tilth.sources.files import matching_paths
 
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 _VERSION = re.compile(rf"version=(\d+)\.(whole|added|days)\.({_LABEL.pattern})\.[0-9a-f]+")
+_UNTYPED = {"untyped": True}
 
 
 class Version(NamedTuple):
@@ -66,7 +69,8 @@ class Table:
         reader = self._reader().schema(schema) if schema else self._reader()
         if self.by_day and paths:
             return reader.option("basePath", self.path).load(paths).drop("version")
-        return reader.load(paths)
+        rows = reader.load(paths)
+        return rows.withColumns({field.name: F.lit(None) for field in rows.schema if field.metadata == _UNTYPED})
 
     def read_or(self, original: DataFrame) -> DataFrame:
         """The current rows, or ``original`` until something is published."""
@@ -92,6 +96,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, '-' and '_'")
+        rows = _storable(rows)
         self._written_schema = rows.schema
         versions = self.versions()
         if any(version.label == label for version in versions):
@@ -154,6 +159,22 @@ def publish(rows: DataFrame, path: str, label: str | None = None) -> DataFrame:
     return Table(rows.sparkSession, path).publish(rows, label)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a published table, or all rows of a plain Parquet file or folder."""
+    if not Table(spark, path).versions():
+        return spark.read.parquet(path)
+    return Table(spark, path, by_day=bool(matching_paths(spark, f"{path}/version=*/date=*"))).read()
+
+
 def days_of(rows: DataFrame) -> list[dt.date]:
     """The distinct values of the ``date`` column, which the calendar keeps few."""
     return [row.date for row in rows.select("date").distinct().collect()]
+
+
+def _storable(rows: DataFrame) -> DataFrame:
+    """Files cannot hold Spark's null type, so a sheet's still empty columns are stored as marked text."""
+    empty = F.lit(None).cast("string")
+    untyped = {field.name for field in rows.schema if isinstance(field.dataType, NullType)}
+    if not untyped:
+        return rows
+    return rows.select(*[empty.alias(n, metadata=_UNTYPED) if n in untyped else column(n) for n in rows.columns])

@@ -20,12 +20,6 @@ from tilth.streaming.batches import for_each_batch
 _SAMPLE_CELLS = {"height": "double", "mass": "double", "leaf_area": "double", "note": "string"}
 
 
-def ingested_readings(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`ingest_logger_files` appends to."""
-    schema = "file_id bigint, line_no int, channel int, time timestamp_ntz, dataset_id bigint, value double"
-    return Table(spark, f"{output}/records", f"{schema}, stored_at timestamp_ntz, date date", by_day=True)
-
-
 def ingest_logger_files(
     files: DataFrame,
     channel_map: DataFrame,
@@ -40,20 +34,24 @@ def ingest_logger_files(
         with cached(loggers.check_files(batch, channel_map, channels)) as checked:
             Table(spark, f"{output}/rejected_files").append(loggers.rejected_files(checked), label)
             records = loggers.readings(checked).withColumnRenamed("received_at", "stored_at")
-            ingested_readings(spark, output).append(records.withColumn("date", day_of("time")), label)
+            _readings(spark, output).append(records.withColumn("date", day_of("time")), label)
 
     return for_each_batch(files, handle, output, every)
 
 
-def distinct_records(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`deduplicate_records` appends to."""
-    schema = "dataset_id bigint, time timestamp_ntz, value double, date date"
-    return Table(spark, f"{output}/records", schema, by_day=True)
+def ingested_readings(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`ingest_logger_files` has appended."""
+    return _readings(spark, output).read()
+
+
+def _readings(spark: SparkSession, output: str) -> Table:
+    schema = "file_id bigint, line_no int, channel int, time timestamp_ntz, dataset_id bigint, value double"
+    return Table(spark, f"{output}/records", f"{schema}, stored_at timestamp_ntz, date date", by_day=True)
 
 
 def deduplicate_records(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each dataset, time and value once, however much later it is sent again. Corrections get through."""
-    table = distinct_records(records.sparkSession, output)
+    table = _distinct(records.sparkSession, output)
 
     def handle(batch: DataFrame, label: str) -> None:
         table.append(join_on(batch.distinct(), table.read(days_of(batch)), batch.columns, "left_anti"), label)
@@ -62,6 +60,16 @@ def deduplicate_records(records: DataFrame, output: str, every: str | None = Non
     return for_each_batch(dated, handle, output, every)
 
 
+def distinct_records(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`deduplicate_records` has appended."""
+    return _distinct(spark, output).read()
+
+
+def _distinct(spark: SparkSession, output: str) -> Table:
+    schema = "dataset_id bigint, time timestamp_ntz, value double, date date"
+    return Table(spark, f"{output}/records", schema, by_day=True)
+
+
 def upsert_samples(samples: DataFrame, plot_map: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per treatment, date and replicate, each cell holding the last value entered for it.
 

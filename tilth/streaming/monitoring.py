@@ -57,12 +57,6 @@ def _days(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/days", schema, by_day=True)
 
 
-def sensor_status(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`watch_sensors` publishes."""
-    schema = "dataset_id bigint, n_rows bigint, n_missing bigint, last_time timestamp_ntz, last_value double"
-    return Table(spark, f"{output}/status", f"{schema}, silent boolean")
-
-
 def watch_sensors(
     records: DataFrame, output: str, every: str | None = None, silent_after_hours: float = 48
 ) -> StreamingQuery:
@@ -83,6 +77,16 @@ def watch_sensors(
         status = staged(batch)
         now = F.lit(status.agg(F.max("heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
         silent = F.isnull("last_time") | (F.col("last_time") < now - duration(hours=silent_after_hours))
-        sensor_status(records.sparkSession, output).publish(status.withColumn("silent", silent), label)
+        _status(records.sparkSession, output).publish(status.withColumn("silent", silent), label)
 
     return for_each_batch(sensors, handle, output, every, mode="complete")
+
+
+def sensor_status(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`watch_sensors` has published."""
+    return _status(spark, output).read()
+
+
+def _status(spark: SparkSession, output: str) -> Table:
+    schema = "dataset_id bigint, n_rows bigint, n_missing bigint, last_time timestamp_ntz, last_value double"
+    return Table(spark, f"{output}/status", f"{schema}, silent boolean")

@@ -20,14 +20,14 @@ def stream_logger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all downloads, loaded as they arrive."""
     files, output = _replay(spark, data_dir, "logger_files")
     ingest.ingest_logger_files(files, read_table(spark, data_dir, "channel_map"), output).awaitTermination()
-    return ingest.ingested_readings(spark, output).read().drop("stored_at", "date")
+    return ingest.ingested_readings(spark, output).drop("stored_at", "date")
 
 
 def stream_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without those that were sent again."""
     records, output = _replay(spark, data_dir, "records")
     ingest.deduplicate_records(records, output).awaitTermination()
-    return ingest.distinct_records(spark, output).read().drop("date")
+    return ingest.distinct_records(spark, output).drop("date")
 
 
 def stream_sample_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's newest value, and which sensors have fallen silent."""
     records, output = _replay(spark, data_dir, "records")
     monitoring.watch_sensors(records, output).awaitTermination()
-    return monitoring.sensor_status(spark, output).read()
+    return monitoring.sensor_status(spark, output)
 
 
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +56,18 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     records, output = _replay(spark, data_dir, "records")
     datasets, sheet = read_tables(spark, data_dir, "datasets", "weather_sheet")
     weather.keep_sheet_current(records, datasets, sheet, output).awaitTermination()
-    return weather.weather_sheet(spark, output).read_or(sheet)
+    return weather.weather_sheet(spark, output)
 
 
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain events of every gauge."""
     records, output = _replay(spark, data_dir, "records")
     weather.track_rain_events(records, read_table(spark, data_dir, "datasets"), output).awaitTermination()
-    return weather.rain_events(spark, output).read()
+    return weather.rain_events(spark, output)
 
 
 def stream_vapour_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dry the air was at every station, reading by reading."""
     records, output = _replay(spark, data_dir, "records")
     weather.derive_vapour_deficit(records, read_table(spark, data_dir, "datasets"), output).awaitTermination()
-    return weather.vapour_deficits(spark, output).read()
+    return weather.vapour_deficits(spark, output)

@@ -31,11 +31,6 @@ def _of_type(*valuetypes: int) -> Column:
     return F.col("valuetype_id").isin(*valuetypes)
 
 
-def weather_sheet(spark: SparkSession, output: str) -> Table:
-    """The sheet that :func:`keep_sheet_current` publishes."""
-    return Table(spark, f"{output}/weather_sheet")
-
-
 def keep_sheet_current(
     records: DataFrame, datasets: DataFrame, sheet: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
@@ -46,7 +41,7 @@ def keep_sheet_current(
     spark = datasets.sparkSession
     stations = datasets.where(_of_type(AIR_TEMPERATURE, RAIN) & F.isnotnull("site_id"))
     schema = "site bigint, t_min double, t_max double, rain double, date date"
-    figures, published = Table(spark, f"{output}/days", schema, by_day=True), weather_sheet(spark, output)
+    figures, published = Table(spark, f"{output}/days", schema, by_day=True), _sheet(spark, output)
     degrees = F.when(_of_type(AIR_TEMPERATURE), F.col("value") / _TENTHS_PER_DEGREE)
     shares = {"t_min": degrees, "t_max": degrees, "rain": F.when(_of_type(RAIN), F.zeroifnull("value"))}
 
@@ -59,15 +54,19 @@ def keep_sheet_current(
             touched = days_of(news)
             figures.update_days(news, lambda kept, new: combine(kept.unionByName(new)), label)
         incoming = figures.read(touched).withColumnsRenamed(dict(zip(("site", "date"), WEATHER_KEYS)))
-        published.publish(upsert(published.read_or(sheet), incoming, WEATHER_KEYS, overwrite=True), label)
+        published.publish(upsert(published.read(), incoming, WEATHER_KEYS, overwrite=True), label)
 
+    published.publish(sheet, "original")
     return for_each_batch(records, handle, output, every)
 
 
-def rain_events(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`track_rain_events` publishes."""
-    schema = "dataset_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_rows bigint"
-    return Table(spark, f"{output}/events", f"{schema}, rain_mm double, peak_mm double")
+def weather_sheet(spark: SparkSession, output: str) -> DataFrame:
+    """The sheet that :func:`keep_sheet_current` has published."""
+    return _sheet(spark, output).read()
+
+
+def _sheet(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/weather_sheet")
 
 
 def track_rain_events(
@@ -79,7 +78,7 @@ def track_rain_events(
     to a row per gauge and period. However fast a gauge reports, the window that then joins these
     pieces with the known events sees a few rows per day. A late reading can unite two events.
     """
-    table, gauges = rain_events(datasets.sparkSession, output), datasets.where(_of_type(RAIN))
+    table, gauges = _events(datasets.sparkSession, output), datasets.where(_of_type(RAIN))
     time, value = F.col("time"), F.col("value")
     shares = {"first_time": time, "last_time": time, "n_rows": F.lit(1), "rain_mm": value, "peak_mm": value}
     ways = {"first_time": F.min, "last_time": F.max, "n_rows": F.sum, "rain_mm": F.sum, "peak_mm": F.max}
@@ -99,10 +98,14 @@ def track_rain_events(
     return for_each_batch(records, handle, output, every)
 
 
-def vapour_deficits(spark: SparkSession, output: str) -> Table:
-    """The table that :func:`derive_vapour_deficit` appends to."""
-    schema = "site bigint, time timestamp_ntz, temperature double, humidity double, vpd_kpa double"
-    return Table(spark, f"{output}/deficits", schema)
+def rain_events(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`track_rain_events` has published."""
+    return _events(spark, output).read()
+
+
+def _events(spark: SparkSession, output: str) -> Table:
+    schema = "dataset_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_rows bigint"
+    return Table(spark, f"{output}/events", f"{schema}, rain_mm double, peak_mm double")
 
 
 def derive_vapour_deficit(
@@ -127,12 +130,22 @@ def derive_vapour_deficit(
             old = history.read(days_of(new.select(days_in_reach.alias("date"))))
             pairs = _pairs(new, old.unionByName(new), max_seconds_apart).unionByName(_pairs(old, new, max_seconds_apart))
             # In this order, a repeated batch never finds its own readings among the earlier ones.
-            vapour_deficits(spark, output).append(pairs, label)
+            _deficits(spark, output).append(pairs, label)
             history.append(new, label)
 
     return for_each_batch(records, handle, output, every)
 
 
+def vapour_deficits(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`derive_vapour_deficit` has appended."""
+    return _deficits(spark, output).read()
+
+
+def _deficits(spark: SparkSession, output: str) -> Table:
+    schema = "site bigint, time timestamp_ntz, temperature double, humidity double, vpd_kpa double"
+    return Table(spark, f"{output}/deficits", schema)
+
+
 def _pairs(with_temperatures: DataFrame, with_humidities: DataFrame, max_seconds_apart: float) -> DataFrame:
     """Join on site and period: a temperature looks into the two periods that its leeway reaches."""
     time, degrees, leeway = F.col("time"), F.col("temperature"), duration(seconds=max_seconds_apart)
