@@ -20,7 +20,15 @@ def run(spark, output):
 @pytest.fixture
 def book(tmp_path):
     path = tmp_path / "trial.xlsx"
-    growth = ["treatment_number", "date_of_measurement", "unused", "height", "height_stdev", "number_of_samples", "mass"]
+    growth = [
+        "treatment_number",
+        "date_of_measurement",
+        "unused",
+        "height",
+        "height_stdev",
+        "number_of_samples",
+        "mass",
+    ]
     sheets = {
         "Channels": [["Datalogger", "Channel_Name", "dataset_id"], ["T2", CHANNELS[0], 1], ["T2", CHANNELS[1], 2]],
         "Straw": [["id", "day", "h"], [17, "2026-04-01", 100], [17, "2026-04-01", 140]],
@@ -58,7 +66,9 @@ def test_from_a_download_over_the_store_into_a_sheet(spark, run, book, tmp_path,
     run("load-loggers", *source, "--store", tmp_path / "store")
     store = ["--records", tmp_path / "store", "--datasets", f"{book}#datasets", "--valuetypes", f"{book}#valuetypes"]
     run("export", *store, "--sheets", f"{book}#LIGHT", "--site", 5, "--marker", "TO:")
-    assert_same_rows(read_parquet(spark, f"{output}/LIGHT"), [(5, day("2026-05-13"), 1.0), (5, day("2026-05-14"), 0.95)])
+    assert_same_rows(
+        read_parquet(spark, f"{output}/LIGHT"), [(5, day("2026-05-13"), 1.0), (5, day("2026-05-14"), 0.95)]
+    )
 
 
 def test_two_imports_into_an_empty_template_and_its_delivery(run, book, output):

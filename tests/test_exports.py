@@ -18,7 +18,10 @@ COMMENTS = {
 def store(table):
     readings = [(1, 6, 200.0), (2, 7, 1.0), (2, 19, 2.0), (3, 10, 20.0), (3, 14, 30.0)]
     return Measurements(
-        table("records", *[(dataset, at(f"{DAY} {hour:02}:00"), value, at("2026-05-01")) for dataset, hour, value in readings]),
+        table(
+            "records",
+            *[(dataset, at(f"{DAY} {hour:02}:00"), value, at("2026-05-01")) for dataset, hour, value in readings],
+        ),
         table("datasets", (1, 7, 5, 1, 2.0), (2, 7, 5, 2, None), (3, 7, 6, 3, 0.3), (4, 7, 5, 4, None)),
         table("valuetypes", *[(number, None, None, comment) for number, comment in COMMENTS.items()]),
     )
@@ -43,7 +46,12 @@ def test_a_site_export_fills_gaps_and_reports_the_rest(spark, store, weather, so
     assert not Table(spark, f"{output}/soil").versions()
     assert_same_rows(
         read_parquet(spark, f"{output}/skipped_variables"),
-        [(2, 2, "Rain", "no_sheet"), (2, 3, "t_min", "zero_factor"), (2, 4, "t_max", "unknown_aggregation"), (4, 1, "t_min", "no_data")],
+        [
+            (2, 2, "Rain", "no_sheet"),
+            (2, 3, "t_min", "zero_factor"),
+            (2, 4, "t_max", "unknown_aggregation"),
+            (4, 1, "t_min", "no_data"),
+        ],
     )
     assert_same_rows(read_parquet(spark, f"{output}/multiplied_keys/weather"), [(2, 1, "rain", 5, DAY, 2)])
 

@@ -16,7 +16,9 @@ READINGS = {
     "clock": {"0:00:00": 0, " 7:05:09 ": 25_509, "23:59:59": 86_399}
     | dict.fromkeys(["24:00:00", "7:5:00", "10:00", "10:60:00", "10:00:00.5", "-1:00:00"]),
     "timestamp": {"2026-03-29 02:30:00": at("2026-03-29 02:30")}
-    | dict.fromkeys(["2026-04-31 00:00:00", "2026-03-29 24:00:00", " 2026-03-29 02:30:00", "2026-03-29", "2026-03-29 2:30:00"]),
+    | dict.fromkeys(
+        ["2026-04-31 00:00:00", "2026-03-29 24:00:00", " 2026-03-29 02:30:00", "2026-03-29", "2026-03-29 2:30:00"]
+    ),
 }
 
 

@@ -97,7 +97,9 @@ def test_latest_before_against_all_pairs(table, small_slices):
         (site, level, time, *max(earlier))
         for site, time in set(asked)
         for level in (None, 0.5)
-        if time and (earlier := [row[2:] for row in seen if row[:2] == (site, level) and time - within <= row[2] <= time])
+        if time and (
+            earlier := [row[2:] for row in seen if row[:2] == (site, level) and time - within <= row[2] <= time]
+        )
     ]
     observations = table("site int, level double, time timestamp_ntz, value double", *seen)
     found = latest_before(table("site int, time timestamp_ntz", *asked), observations, ["site"], ["level"], within)

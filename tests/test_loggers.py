@@ -37,7 +37,9 @@ def test_a_folder_becomes_a_csv_of_records(spark, channel_map, tmp_path, output)
     for logger in ("T1", "T2"):
         (tmp_path / "inbox" / logger).mkdir(parents=True)
         (tmp_path / "inbox" / logger / "minutes.dat").write_text(SOUND)
-    convert.convert_folder(str(tmp_path / "inbox"), channel_map, "2026-05-14 10:00", "2026-05-14 10:01", output, channels=CHANNELS)
+    convert.convert_folder(
+        str(tmp_path / "inbox"), channel_map, "2026-05-14 10:00", "2026-05-14 10:01", output, channels=CHANNELS
+    )
     written = [file.read_text().splitlines() for file in Path(output, "records").glob("*/*.csv")]
     assert {lines[0] for lines in written} == {"time,dataset_id,value"}
     assert [line for lines in written for line in lines[1:]] == [
@@ -53,7 +55,9 @@ def test_a_folder_becomes_a_csv_of_records(spark, channel_map, tmp_path, output)
 
 def test_columns_are_found_by_name_in_each_file(table, channel_map):
     names = 'SEVolt_Avg(2),"Extra","TIMESTAMP","SEVolt_Avg(1)","SEVolt_Avg(2)"'
-    content = download('" 2.5 ",x,2026-05-14 10:00:00,1.5,9,9', "", 'INF,,"2026-05-14 10:01:00"', names=names, end="\r\n")
+    content = download(
+        '" 2.5 ",x,2026-05-14 10:00:00,1.5,9,9', "", 'INF,,"2026-05-14 10:01:00"', names=names, end="\r\n"
+    )
     checked = loggers.check_files(table("logger_files", (1, "T2", RECEIVED, content)), channel_map, CHANNELS)
     found = loggers.readings(checked).select("line_no", "dataset_id", "value")
     assert_same_rows(found, [(5, 101, 1.5), (5, 102, 2.5), (7, 101, None), (7, 102, None)])
@@ -96,7 +100,9 @@ def test_a_stopped_load_neither_loses_nor_repeats_files(spark, table, channel_ma
 def test_merging_the_same_downloads_again_changes_nothing(spark, table, channel_map, output):
     store, early = f"{output}/store", at("2026-05-14 12:00")
     records = table("records", (101, at("2026-05-14 10:00"), 0.5, early), (102, at("2026-05-14 10:00"), 7.0, early))
-    readings = convert.accepted_readings(table("logger_files", (1, "T2", RECEIVED, SOUND)), channel_map, output, CHANNELS)
+    readings = convert.accepted_readings(
+        table("logger_files", (1, "T2", RECEIVED, SOUND)), channel_map, output, CHANNELS
+    )
     first = convert.merge_readings(records, readings, store)
     at_ten = first.where("minute(time) = 0").select("dataset_id", "value", "action")
     assert_same_rows(at_ten, [(101, 1.5, "updated"), (102, 7.0, "unchanged")])

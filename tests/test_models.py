@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, at, day, run_sql
 from tilth.plans.models import gaps, queries, recognition
 from tilth.plans.models.curves import fit_growth_curves
-from tilth.registry import reference_sql
+from tilth.registry import duckdb_sql
 from tilth.sources.catalog import read_table, read_tables
 
 QUARTERS = ["q0", "q1", "q2", "q3"]
@@ -20,7 +20,7 @@ def data(request):
 
 
 def heights(data):
-    samples = run_sql(reference_sql()["map_custom_ids"], data).to_pandas()
+    samples = run_sql(duckdb_sql()["map_custom_ids"], data).to_pandas()
     return samples[samples.h_cm > 0].dropna(subset=["treatment_number", "sampled_on"])
 
 
@@ -64,7 +64,9 @@ def test_mass_estimates_on_held_out_samples(spark, sample_data):
     assert (test.sample_no % 5 == 0).all() and (train.sample_no % 5 != 0).all()
     assert (rows.mass.isna() == (rows.role == "impute")).all() and np.isfinite(rows.predicted_mass).all()
     assert (test.mass - test.predicted_mass).abs().mean() < 0.2 * (test.mass - train.mass.median()).abs().mean()
-    altered = read_table(spark, sample_data, "field_samples").withColumn("mass", F.expr("if(sample_no % 5 = 0, 1, mass)"))
+    altered = read_table(spark, sample_data, "field_samples").withColumn(
+        "mass", F.expr("if(sample_no % 5 = 0, 1, mass)")
+    )
     assert_same_rows(gaps.estimate_mass(altered).drop("role", "mass"), result.drop("role", "mass"))
 
 
@@ -76,7 +78,9 @@ def test_temperature_estimates_on_held_out_days(spark, sample_data):
     assert np.isfinite(rows.predicted_t_max).all() and not rows.duplicated(["weather_station_id", "weather_date"]).any()
     assert (test.t_max - test.predicted_t_max).abs().mean() < 0.92 * (test.t_max - date_means).abs().mean()
     hidden = F.expr("if((weather_station_id + day(weather_date)) % 5 = 0, 99, t_max)")
-    altered = gaps.estimate_maximum_temperature(read_table(spark, sample_data, "weather_sheet").withColumn("t_max", hidden))
+    altered = gaps.estimate_maximum_temperature(
+        read_table(spark, sample_data, "weather_sheet").withColumn("t_max", hidden)
+    )
     assert_same_rows(altered.drop("role", "t_max"), result.drop("role", "t_max"))
 
 
@@ -95,7 +99,9 @@ def test_value_types_of_held_out_datasets(spark, sample_data):
 
 @pytest.mark.parametrize("number, learnt", [(5, False), (6, True)])
 def test_one_training_row_is_enough_and_none_gives_nulls(table, number, learnt):
-    samples = table("sample_no bigint, h_cm double, leaf_area double, mass double", (number, 9.0, 9.0, 2.0), (7, 1.0, 1.0, -1.0))
+    samples = table(
+        "sample_no bigint, h_cm double, leaf_area double, mass double", (number, 9.0, 9.0, 2.0), (7, 1.0, 1.0, -1.0)
+    )
     weather = table("weather_sheet", (number, day("2026-03-05"), None, 2.0), (7, day("2026-04-01"), 1.0, None))
     records = table("records", *[(dataset, at("2026-03-01"), 1.0, at("2026-03-01")) for dataset in (number, 7)])
     types = recognition.classify_datasets(records, table("datasets", (number, None, None, 2, None)))
@@ -105,9 +111,11 @@ def test_one_training_row_is_enough_and_none_gives_nulls(table, number, learnt):
 
 def test_daily_shapes_and_their_clusters(spark, data):
     result = queries.daily_shape_clusters(spark, data)
-    scores = ", ".join(f"(avg(value) FILTER (hour(time) // 6 = {n}) - avg(value)) / stddev_samp(value)" for n in range(4))
+    scores = ", ".join(
+        f"(avg(value) FILTER (hour(time) // 6 = {n}) - avg(value)) / stddev_samp(value)" for n in range(4)
+    )
     shapes = f"""
-        SELECT dataset_id, {scores} FROM ({reference_sql()["records_compaction"]}) WHERE value IS NOT NULL
+        SELECT dataset_id, {scores} FROM ({duckdb_sql()["records_compaction"]}) WHERE value IS NOT NULL
         GROUP BY dataset_id HAVING count(DISTINCT hour(time) // 6) = 4 AND count(DISTINCT value) > 1
     """
     assert_same_rows(result.drop("cluster"), run_sql(shapes, data))

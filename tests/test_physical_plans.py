@@ -33,7 +33,9 @@ def plan_of(spark, capsys):
 
 def test_filters_and_projections_reach_the_scans(spark, tiny_data, plan_of):
     plan = plan_of(all_queries()["series_by_valuetype"](spark, tiny_data))
-    for pushed in ("GreaterThanOrEqual(time,2026-03-05T00:00)", "LessThan(time,2026-05-28T00:00)", "EqualTo(project_id,7)"):
+    for pushed in (
+        "GreaterThanOrEqual(time,2026-03-05T00:00)", "LessThan(time,2026-05-28T00:00)", "EqualTo(project_id,7)"
+    ):
         assert pushed in plan
     assert "stored_at" not in plan
 
@@ -58,7 +60,14 @@ def test_logger_files_are_split_once_without_python_or_a_shuffle_of_readings(spa
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_rollup", "daily_time_weighted_mean", "record_gaps", "stuck_sensor_runs", "review_sample", "sigma_clipped_limits"],
+    [
+        "daily_rollup",
+        "daily_time_weighted_mean",
+        "record_gaps",
+        "stuck_sensor_runs",
+        "review_sample",
+        "sigma_clipped_limits",
+    ],
 )
 def test_records_are_shuffled_once(spark, tiny_data, plan_of, name):
     assert plan_of(all_queries()[name](spark, tiny_data)).count(" Exchange ") == 1

@@ -20,7 +20,13 @@ COMMENTS = {
     "stdvar: rain": [],
     None: [],
 }
-MALFORMED = ["STDVAR: rain*-1", "STDVAR: rain*1e3", "STDVAR: rain*.5", "STDVAR: rain*10 , sum", "STDVAR: rain, min, max"]
+MALFORMED = [
+    "STDVAR: rain*-1",
+    "STDVAR: rain*1e3",
+    "STDVAR: rain*.5",
+    "STDVAR: rain*10 , sum",
+    "STDVAR: rain, min, max",
+]
 
 
 @pytest.fixture
@@ -109,12 +115,12 @@ def test_the_last_dataset_is_the_last_one_with_records(records, datasets):
 
 def test_a_refresh_replaces_only_touched_days_and_can_be_repeated(table, records, datasets, output):
     late = table("records", (2, at("2025-10-18 10:00"), 70.0, at("2025-11-30 00:00:00.000001")))
-    series = select_series(records.union(late), datasets)
-    before = refresh.refresh_daily_means(series, output, stored_before="2025-11-01")
+    store = records.union(late), datasets
+    before = refresh.refresh_daily_means(*store, output, stored_before="2025-11-01")
     with stopping_at_write("output"):
-        refresh.refresh_daily_means(series, output)
-    after = refresh.refresh_daily_means(series, output)
+        refresh.refresh_daily_means(*store, output)
+    after = refresh.refresh_daily_means(*store, output)
     assert {file.split("/")[-2] for file in set(after.inputFiles()) - set(before.inputFiles())} == {f"date={FIRST}"}
     revised = refresh.changes_since(after, "2025-11-01").where("status <> 'kept'")
     assert_same_rows(revised, [(1, 10, 0.3, FIRST, 2, 60.0, 50.0, "revised")])
-    assert sorted(refresh.refresh_daily_means(series, output).inputFiles()) == sorted(after.inputFiles())
+    assert sorted(refresh.refresh_daily_means(*store, output).inputFiles()) == sorted(after.inputFiles())

@@ -1,27 +1,38 @@
 """Each job gets its rows in random order, is stopped within a batch, restarted, and must still match SQL."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_same_rows, at, run_sql, stopping_at_write
-from tilth.registry import reference_sql
+from tests.test_loggers import CHANNELS, SOUND
+from tilth.registry import duckdb_sql
 from tilth.sources.catalog import read_tables
+from tilth.sources.loggers import watch_logger_folder
 from tilth.sources.tables import read_parquet
 from tilth.streaming import ingest, monitoring, weather
 from tilth.streaming.batches import read_arrivals
 
 # Per query: the job, its streamed and its fixed tables, the last table that a batch writes, and its reader.
 JOBS = {
-    "stream_logger_ingest": (ingest.ingest_logger_files, ["logger_files", "channel_map"], "records", ingest.ingested_readings),
+    "stream_logger_ingest": (
+        ingest.ingest_logger_files, ["logger_files", "channel_map"], "records", ingest.ingested_readings
+    ),
     "stream_records_dedup": (ingest.deduplicate_records, ["records"], "records", ingest.distinct_records),
-    "stream_sample_upsert": (ingest.upsert_samples, ["field_samples", "plot_map"], "replicates", ingest.current_replicates),
+    "stream_sample_upsert": (
+        ingest.upsert_samples, ["field_samples", "plot_map"], "replicates", ingest.current_replicates
+    ),
     "stream_daily_rollup": (monitoring.roll_up_days, ["records", "datasets"], "days", monitoring.current_days),
     "stream_sensor_status": (monitoring.watch_sensors, ["records"], "status", monitoring.sensor_status),
-    "stream_weather_upsert": (weather.keep_sheet_current, ["records", "datasets", "weather_sheet"], "sheet", weather.weather_sheet),
+    "stream_weather_upsert": (
+        weather.keep_sheet_current, ["records", "datasets", "weather_sheet"], "sheet", weather.weather_sheet
+    ),
     "stream_rain_events": (weather.track_rain_events, ["records", "datasets"], "events", weather.rain_events),
-    "stream_vapour_deficit": (weather.derive_vapour_deficit, ["records", "datasets"], "readings", weather.vapour_deficits),
+    "stream_vapour_deficit": (
+        weather.derive_vapour_deficit, ["records", "datasets"], "readings", weather.vapour_deficits
+    ),
 }
 SET_ASIDE = {
     "stream_logger_ingest": ("rejected_files", "SELECT count(*) FROM ({logger_file_audit}) WHERE verdict <> 'ok'"),
@@ -53,11 +64,11 @@ def test_order_batches_and_restarts_do_not_matter(spark, damaged_data, tmp_path,
         deliver_and_run(1)
     deliver_and_run(2)
 
-    expected = run_sql(reference_sql()[name], damaged_data)
+    expected = run_sql(duckdb_sql()[name], damaged_data)
     assert_same_rows(read(spark, output).select(expected.column_names), expected)
     if name in SET_ASIDE:
         side_table, count = SET_ASIDE[name]
-        expected_count = run_sql(count.format(**reference_sql()), damaged_data)[0][0].as_py()
+        expected_count = run_sql(count.format(**duckdb_sql()), damaged_data)[0][0].as_py()
         assert read_parquet(spark, f"{output}/{side_table}").count() == expected_count > 0
 
 
@@ -72,3 +83,16 @@ def test_a_late_reading_unites_two_rain_events(spark, table, tmp_path, output):
 
     assert_same_rows(deliver_and_run(1, 13), [(1, 1.0, 1.0), (1, 13.0, 13.0)])
     assert_same_rows(deliver_and_run(7), [(3, 21.0, 13.0)])
+
+
+def test_a_watched_folder_loads_each_download_once_however_old(spark, table, tmp_path, output):
+    channel_map = table("channel_map", *[(n, "T2", name, n) for n, name in enumerate(CHANNELS)])
+    inbox = tmp_path / "inbox"
+    (inbox / "T2").mkdir(parents=True)
+    for number, changed_at in enumerate([at("2026-05-15"), at("2020-01-01")], 1):
+        file = inbox / "T2" / f"{number}.dat"
+        file.write_text(SOUND)
+        os.utime(file, (0, changed_at.timestamp()))
+        files = watch_logger_folder(spark, str(inbox))
+        ingest.ingest_logger_files(files, channel_map, output, channels=CHANNELS).awaitTermination()
+        assert ingest.ingested_readings(spark, output).count() == 8 * number

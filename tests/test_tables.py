@@ -25,7 +25,9 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, table, output):
 def test_a_failed_write_leaves_the_earlier_version(spark, output):
     Table(spark, output).publish(spark.range(1))
     with pytest.raises(PySparkException, match="stopped"):
-        Table(spark, output).publish(spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull()), "again")
+        Table(spark, output).publish(
+            spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull()), "again"
+        )
     assert Table(spark, output).read().collect() == [(0,)]
     assert Table(spark, output).publish(spark.range(5, 6), "again").collect() == [(5,)]
 
@@ -63,11 +65,32 @@ def test_updating_days_reads_and_writes_only_those_days(spark, table, output):
     assert days.read([MONDAY, WEDNESDAY]).collect() == [(1, MONDAY)]
 
 
-@example(notes=["", " ", '"', '""', "\\", 'a\\"', "a,b", "a\nb", "a\r\nb", "a\r", "\n", "#", "\x00", "\ufeff", "note", "NULL"])
+@example(
+    notes=[
+        "",
+        " ",
+        '"',
+        '""',
+        "\\",
+        'a\\"',
+        "a,b",
+        "a\nb",
+        "a\r\nb",
+        "a\r",
+        "\n",
+        "#",
+        "\x00",
+        "\ufeff",
+        "note",
+        "NULL",
+    ]
+)
 @example(notes=["x" * 300_000])
 @given(notes=st.lists(st.text(' ,"\\\r\n\t#aé🌱', max_size=6), min_size=40, max_size=60))
 def test_any_text_survives_csv(spark, table, tmp_path_factory, notes):
-    rows = table("n int, note string, x double", *[(n, note, n / 7) for n, note in enumerate([None, *notes])], [None] * 3)
+    rows = table(
+        "n int, note string, x double", *[(n, note, n / 7) for n, note in enumerate([None, *notes])], [None] * 3
+    )
     assert_same_rows(CsvTable(spark, str(tmp_path_factory.mktemp("csv"))).publish(rows), rows)
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows
 from tilth.operators import columns
 from tilth.operators.joins import last_entries, lookup
-from tilth.operators.upsert import upsert, upsert_steps
+from tilth.operators.upsert import StepwiseUpsert, upsert
 
 
 @pytest.mark.parametrize(
@@ -61,9 +61,10 @@ def merged_one_by_one(sheet, values, steps, overwrite):
 
 
 def check_steps(table, sheet, values, overwrite):
-    steps = {0: "x", 1: "y", 2: "x"}
-    tables = table("k int, x double, y double", *sheet), table("k int, step int, value double", *values)
-    assert_same_rows(upsert_steps(*tables, ["k"], steps, overwrite), merged_one_by_one(sheet, values, steps, overwrite))
+    steps = {0: "x", 1: "y", 2: "x", 3: "x"}
+    update = StepwiseUpsert(table("k int, step int, value double", *values), ["k"])
+    merged = update.merge_into(table("k int, x double, y double", *sheet), steps, overwrite)
+    assert_same_rows(merged, merged_one_by_one(sheet, values, steps, overwrite))
 
 
 keys, cells = st.sampled_from([None, 1, 2, 3]), st.none() | st.integers(0, 99).map(float)
@@ -80,12 +81,20 @@ def test_steps_merge_as_if_one_by_one(table, sheet, values, overwrite):
 
 @pytest.mark.parametrize("overwrite", [False, True])
 def test_a_step_with_very_many_values_for_one_key_loses_none(table, overwrite):
-    values = [(1, 2, float(n)) for n in range(150)] + [(1, 2, None), (1, 0, -1.0), (1, 1, 5.0), (1, 1, 6.0), (2, 0, 7.0)]
+    values = [(1, 2, float(n)) for n in range(150)] + [
+        (1, 2, None),
+        (1, 0, -1.0),
+        (1, 1, 5.0),
+        (1, 1, 6.0),
+        (2, 0, 7.0),
+    ]
     check_steps(table, [(1, None, None), (3, 1.0, None)], values, overwrite)
 
 
 def test_lookups_take_the_last_entry_and_never_match_null(table):
-    entries = table("n int, code string, target int", (1, "a", 1), (2, "a", 2), (3, "b", 3), (4, "b", None), (5, None, 9))
+    entries = table(
+        "n int, code string, target int", (1, "a", 1), (2, "a", 2), (3, "b", 3), (4, "b", None), (5, None, 9)
+    )
     codes = table("code string", ("a",), ("b",), ("c",), (None,))
     found = lookup(codes, last_entries(entries, ["code"], "target", ["n"]), ["code"])
     assert dict(found.collect()) == {"a": 2, "b": None, "c": None, None: None}

@@ -15,7 +15,7 @@ from tests import rough_data
 from tests.helpers import assert_same_rows, run_sql
 from tests.workbook_builder import template, workbook
 from tilth.plans.workbooks import glossary, queries
-from tilth.registry import reference_sql
+from tilth.registry import duckdb_sql
 from tilth.sources.tables import read_parquet
 from tilth.sources.workbooks import decode_workbooks, readable_cells, unreadable_files
 
@@ -66,7 +66,9 @@ CELLS = {
 
 @pytest.fixture
 def decode(table):
-    return lambda *contents: decode_workbooks(table("workbook_files", *[(n, "book", c) for n, c in enumerate(contents)]))
+    return lambda *contents: decode_workbooks(
+        table("workbook_files", *[(n, "book", c) for n, c in enumerate(contents)])
+    )
 
 
 def test_every_kind_of_cell(decode):
@@ -132,7 +134,10 @@ def inbox(sample_data):
     """Per sample file its id, its path and its cells, or ``None`` if it is no zip file."""
     files = pq.read_table(f"{sample_data}/workbook_files.parquet").to_pylist()
     readable = [zipfile.is_zipfile(io.BytesIO(file["content"] or b"")) for file in files]
-    return [(f["workbook_id"], f["path"], list(cells_by_pattern(f["content"])) if ok else None) for f, ok in zip(files, readable)]
+    return [
+        (f["workbook_id"], f["path"], list(cells_by_pattern(f["content"])) if ok else None)
+        for f, ok in zip(files, readable)
+    ]
 
 
 def test_scan_of_the_sample_inbox(spark, sample_data, inbox):
@@ -145,7 +150,9 @@ def test_catalog_of_the_sample_inbox(spark, sample_data, inbox):
     for workbook_id, path, cells in inbox:
         for sheet in {cell[:2] for cell in cells or ()}:
             places = [cell[2:4] for cell in cells if cell[:2] == sheet and cell[4] != "empty"]
-            expected.append((workbook_id, path, *sheet, len(places), *(map(max, zip(*places)) if places else [None] * 2)))
+            expected.append(
+                (workbook_id, path, *sheet, len(places), *(map(max, zip(*places)) if places else [None] * 2))
+            )
     assert_same_rows(queries.sheet_catalog(spark, sample_data), expected)
 
 
@@ -155,15 +162,24 @@ def test_glossary_of_the_sample_inbox(spark, sample_data, inbox, tmp_path):
     decoded = rough_data.empty_copy(sample_data, tmp_path)
     pq.write_table(pa.Table.from_pylist(rows), f"{decoded}/workbook_cells.parquet")
     published = queries.publish_glossary(spark, sample_data)
-    assert_same_rows(published, run_sql(reference_sql()["dictionary_join"], decoded).select(published.columns))
+    assert_same_rows(published, run_sql(duckdb_sql()["dictionary_join"], decoded).select(published.columns))
     assert not published.dropna().isEmpty()
 
 
 def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_path, output):
     folder = tmp_path / "inbox"
     folder.mkdir()
-    entries = [["Description", "Variable_Name", "Code_Query"], ["Daily rain", "rain"], ["Older", "rain", "RAIN"], ["No name"]]
-    sheets = {"Z": template(["rain", None, "Rain"], units=["mm", "kg"]), "short": [[], [], ["m"]], "A": template(["rain"])}
+    entries = [
+        ["Description", "Variable_Name", "Code_Query"],
+        ["Daily rain", "rain"],
+        ["Older", "rain", "RAIN"],
+        ["No name"],
+    ]
+    sheets = {
+        "Z": template(["rain", None, "Rain"], units=["mm", "kg"]),
+        "short": [[], [], ["m"]],
+        "A": template(["rain"]),
+    }
     (folder / "trial.xlsx").write_bytes(workbook(sheets))
     (folder / "words.xlsx").write_bytes(workbook({"Dictionary": entries}))
     (folder / "cut.xlsx").write_bytes(b"PK")

@@ -1,6 +1,8 @@
 """Merges into workbooks' own sheets, by hand-worked cases and against a workbook-by-workbook version."""
 
+import datetime as dt
 import itertools
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -15,10 +17,13 @@ from tilth.plans.series.selection import select_series
 from tilth.plans.workbooks import queries
 from tilth.plans.workbooks.samples import import_own_samples
 from tilth.plans.workbooks.series import export_into_workbooks
-from tilth.registry import reference_sql
+from tilth.registry import duckdb_sql
 from tilth.sources.tables import read_parquet
 
-TREATMENT, DATE, TIME, DEPTH = "treatment_number", "date_of_measurement", "time_of_measurement", "me_soil_layer_top_depth"
+TREATMENT, DEPTH = "treatment_number", "me_soil_layer_top_depth"
+DATE, TIME = "date_of_measurement", "time_of_measurement"
+# Stands for null where values are sorted.
+ABSENT = -math.inf
 
 
 def grids_of(cells):
@@ -31,7 +36,7 @@ def grids_of(cells):
 
 
 def data_rows(merged, width):
-    grids = grids_of(merged.toArrow())
+    grids = grids_of(merged.where("row_no > 4").toArrow())
     assert all(list(grid) == list(range(5, 5 + len(grid))) for grid in grids.values())
     return {sheet: [[row.get(n + 1) for n in range(width)] for row in grid.values()] for sheet, grid in grids.items()}
 
@@ -39,12 +44,22 @@ def data_rows(merged, width):
 @pytest.mark.parametrize("overwrite, heights", [(False, ["0.9", "0.9"]), (True, ["1.1", "1.2"])])
 def test_each_workbook_is_imported_by_its_own_mappings_and_keys(spark, table, output, overwrite, heights):
     mapped = {
-        "Samples": [["id", "day", "mass", "height"], ["A", "2026-04-01 09:00:00", 1.1, 5], ["A", "2026-04-01", 1.2], ["?", "autumn", 2]],
+        "Samples": [
+            ["id", "day", "mass", "height"],
+            ["A", "2026-04-01 09:00:00", 1.1, 5],
+            ["A", "2026-04-01", 1.2],
+            ["?", "autumn", 2],
+        ],
         "variables": [["to", "from"], [DATE, "day"], ["height", "mass"], ["mass", "height"]],
         "ids": [["to", "from"], [1, "A"], [10, "A"]],
-        "FINAL_GROWTH": template([TREATMENT, DATE, "height", "mass"], [None, "spring"], [" 10", "2026-04-01", 0.9], [9]),
+        "FINAL_GROWTH": template(
+            [TREATMENT, DATE, "height", "mass"], [None, "spring"], [" 10", "2026-04-01", 0.9], [9]
+        ),
+    }
+    plain = {
+        "FINAL_GROWTH": template(["RP", TREATMENT, "mass"]),
+        "Samples": [[TREATMENT, "RP", "mass", DATE], [3, 1, 7, "x"]],
     }
-    plain = {"FINAL_GROWTH": template(["RP", TREATMENT, "mass"]), "Samples": [[TREATMENT, "RP", "mass", DATE], [3, 1, 7, "x"]]}
     unplaced = {"FINAL_GROWTH": template([TREATMENT]), "Samples": [["id"], ["A"]]}
     cells = table("workbook_cells", *cells_of(1, mapped), *cells_of(2, plain), *cells_of(3, unplaced))
     assert data_rows(import_own_samples(cells, output, overwrite=overwrite), 4) == {
@@ -66,7 +81,10 @@ def test_each_sheet_gets_its_sites_on_its_own_keys(spark, table, output):
     datasets = table("datasets", (1, 7, 5, 10, 0.1), (2, 7, 5, 10, 0.3), (3, 7, 6, 10, None))
     directives = collect_directives(table("valuetypes", (10, None, None, "STDVAR: water*100, mean")))
     books = [
-        {"OLD": template([site, DATE, "water"], [5]), "SOIL": template([site, DATE, DEPTH, "water"], [5, "2026-04-01", ".10", 9])},
+        {
+            "OLD": template([site, DATE, "water"], [5]),
+            "SOIL": template([site, DATE, DEPTH, "water"], [5, "2026-04-01", ".10", 9]),
+        },
         {"SOIL": template(["water", site, DATE, TIME], [None, 5, "2026-04-01", "12:00:00"], [None, 6])},
         {"SOIL": template([site, "water"], [5])},
     ]
@@ -110,7 +128,8 @@ def filled(grid, incoming, key_columns):
     for side, rows in enumerate((below(grid, 4), incoming)):
         for row in rows:
             sides[key(row)][side].append(row)
-    return [new | old for olds, news in sides.values() for old in olds or [{}] for new in news or [{}]]
+    header = [row for row_no, row in grid.items() if row_no <= 4]
+    return header + [new | old for olds, news in sides.values() for old in olds or [{}] for new in news or [{}]]
 
 
 def assert_same_sheets(merged, expected):
@@ -118,13 +137,15 @@ def assert_same_sheets(merged, expected):
         return Counter(frozenset((col_no, meaning(text)) for col_no, text in row.items()) for row in rows)
 
     actual = {sheet: bag(grid.values()) for sheet, grid in grids_of(merged.toArrow()).items()}
-    assert actual and actual == {sheet: bag(rows) for sheet, rows in expected.items() if rows}
+    assert actual and actual == {sheet: bag(rows) for sheet, rows in expected.items()}
 
 
 def test_import_of_the_sample_archive(spark, sample_data):
     grids, expected = dict(grids_of(pq.read_table(f"{sample_data}/workbook_cells.parquet"))), {}
     for book in {book for book, _ in grids}:
-        samples, target, *mappings = (grids.get((book, name), {}) for name in ("Samples", "FINAL_GROWTH", "variables", "ids"))
+        samples, target, *mappings = (
+            grids.get((book, name), {}) for name in ("Samples", "FINAL_GROWTH", "variables", "ids")
+        )
         names, ids = ({row[2]: row[1] for row in below(grid, 1) if {1, 2} <= row.keys()} for grid in mappings)
         own = {names.get(name, name): col_no for col_no, name in reversed(samples.get(1, {}).items())}
         shared = {name: col_no for name, col_no in places(target).items() if name in own or (name == TREATMENT and ids)}
@@ -139,35 +160,50 @@ def test_import_of_the_sample_archive(spark, sample_data):
     assert_same_sheets(queries.import_samples_from_workbooks(spark, sample_data), expected)
 
 
+def sql_rows(query, data_dir):
+    return run_sql(duckdb_sql()[query], data_dir).to_pylist()
+
+
+def offered_readings(data_dir):
+    """Per variable and site, and within those per directive: the distinct level, clock, value and date."""
+    unaggregated = {row["variable"] for row in sql_rows("extract_directives", data_dir) if not row["aggregation"]}
+    single = [row for row in sql_rows("directive_fanout", data_dir) if row["variable"] in unaggregated]
+    offered = defaultdict(lambda: defaultdict(set))
+    for row in sql_rows("daily_rollup_by_directive", data_dir) + single:
+        time = row.get("time") or at(str(row["date"])) + dt.timedelta(seconds=row["time_s"])
+        level, value = (ABSENT if row[name] is None else row[name] for name in ("level", "value"))
+        directive = row.get("valuetype_id"), row["position"]
+        offered[row["variable"], str(row["site"])][directive].add((level, f"{time:%H:%M:%S}", value, str(time.date())))
+    return offered
+
+
+def side_by_side(grid, variables, key_columns, offered):
+    rows = {}
+    sites = {row.get(key_columns[0], "").strip() for row in below(grid, 4)}
+    for variable, site in itertools.product(variables, sites):
+        for _, readings in sorted(offered[variable, site].items()):
+            turns = Counter()
+            for level, clock, value, date in sorted(readings):
+                cells = zip(key_columns, (site, date, clock, level))
+                key = tuple((col_no, str(text)) for col_no, text in cells if col_no and text != ABSENT)
+                turns[key] += 1
+                if value != ABSENT:
+                    rows.setdefault((key, turns[key]), dict(key)).setdefault(places(grid)[variable], str(value))
+    return rows.values()
+
+
 def test_export_into_the_sample_archive(spark, sample_data):
-    def rows(query):
-        return run_sql(reference_sql()[query], sample_data).to_pylist()
-
-    single = {row["variable"] for row in rows("extract_directives") if not row["aggregation"]}
-    values = defaultdict(lambda: defaultdict(set))
-    for row in rows("daily_rollup_by_directive") + [row for row in rows("directive_fanout") if row["variable"] in single]:
-        time = row.get("time") or at(f"{row['date']} {row['time_s'] // 3600:02}:{row['time_s'] // 60 % 60:02}:{row['time_s'] % 60:02}")
-        if row["value"] is not None:
-            reading = -1 if row["level"] is None else row["level"], f"{time:%H:%M:%S}", row["value"], str(time.date())
-            values[row["variable"], str(row["site"])][row.get("valuetype_id"), row["position"]].add(reading)
-
-    grids, expected = grids_of(pq.read_table(f"{sample_data}/workbook_cells.parquet")), {}
-    usable = {row["variable"] for row in rows("extract_directives") if row["usable"]}
-    routes = sorted((r["workbook_id"], r["sheet"], r["variable"]) for r in rows("route_variables") if r["sheet"] and r["variable"] in usable)
-    for sheet, own in itertools.groupby(routes, lambda route: route[:2]):
+    grids = grids_of(pq.read_table(f"{sample_data}/workbook_cells.parquet"))
+    usable = {row["variable"] for row in sql_rows("extract_directives", sample_data) if row["usable"]}
+    routed, offered, expected = defaultdict(list), offered_readings(sample_data), {}
+    for route in sql_rows("route_variables", sample_data):
+        if route["sheet"] and route["variable"] in usable:
+            routed[route["workbook_id"], route["sheet"]].append(route["variable"])
+    for sheet, variables in routed.items():
         named = places(grids[sheet])
         site_at = named.get("sampling_location_number") or named.get("weather_station_id")
         keys = [site_at, named.get(DATE) or named.get("weather_date"), named.get(TIME), named.get(DEPTH)]
-        if not all(keys[:2]):
-            continue
-        incoming = {}
-        for (*_, variable), site in itertools.product(own, {row.get(site_at, "").strip() for row in below(grids[sheet], 4)}):
-            for _, readings in sorted(values[variable, site].items()):
-                turns = Counter()
-                for level, clock, value, date in sorted(readings):
-                    key = tuple((n, str(text)) for n, text in zip(keys, (site, date, clock, level)) if n and text != -1)
-                    turns[key] += 1
-                    incoming.setdefault((key, turns[key]), dict(key)).setdefault(named[variable], str(value))
-        expected[sheet] = filled(grids[sheet], incoming.values(), keys)
+        if all(keys[:2]):
+            expected[sheet] = filled(grids[sheet], side_by_side(grids[sheet], variables, keys, offered), keys)
     with settings(spark, {SLICE_ROWS_SETTING: 160}):
         assert_same_sheets(queries.export_into_workbook_sheets(spark, sample_data), expected)

@@ -28,7 +28,9 @@ def workbook(sheets: Mapping[str, Grid | str], strings: str = "", styles: str =
     """A workbook file. A sheet is a grid, or ready XML for its rows. Parts are numbered against the sheet order."""
 
     def relations(targets: Mapping[str, str]) -> str:
-        listed = (f'<Relationship Id="{part}" Type="{RELATION}/{role}" Target="{part}"/>' for part, role in targets.items())
+        listed = (
+            f'<Relationship Id="{part}" Type="{RELATION}/{role}" Target="{part}"/>' for part, role in targets.items()
+        )
         return f"<Relationships>{''.join(listed)}</Relationships>"
 
     places = {name: f"worksheets/sheet{len(sheets) - index}.xml" for index, name in enumerate(sheets)}

@@ -46,7 +46,8 @@ def _list(options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder and publish its result."""
     spark = build_session()
-    (CsvTable if options.csv else Table)(spark, options.output).publish(all_queries()[options.query](spark, options.data))
+    table = CsvTable(spark, options.output) if options.csv else Table(spark, options.output)
+    table.publish(all_queries()[options.query](spark, options.data))
 
 
 def _convert_loggers(options: argparse.Namespace) -> None:
@@ -60,7 +61,8 @@ def _load_loggers(options: argparse.Namespace) -> None:
     """Append to a store the logger downloads that it does not hold yet."""
     spark = build_session()
     files = loggers.read_logger_folder(spark, options.folder, datalogger=options.datalogger)
-    load_new_files(files, _read_channel_map(spark, options.channel_map), options.store, options.output, options.channels)
+    channel_map = _read_channel_map(spark, options.channel_map)
+    load_new_files(files, channel_map, options.store, options.output, options.channels)
 
 
 def _export(options: argparse.Namespace) -> None:

@@ -1,4 +1,4 @@
-"""Column references and missing values."""
+"""Literal column names and missing values."""
 
 from __future__ import annotations
 

@@ -30,5 +30,6 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> tuple[Co
         covariance[i, j] = covariance[j, i] = moment
     slopes = np.linalg.lstsq(covariance[:-1, :-1], covariance[:-1, -1], rcond=1e-10)[0]
     intercept = F.lit(float(means[-1] - slopes @ means[:-1]))
+    prediction = sum((F.col(name) * slope for name, slope in zip(features, slopes.tolist())), intercept)
     unexplained = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)
-    return sum((F.col(name) * slope for name, slope in zip(features, slopes.tolist())), intercept), float(unexplained**0.5)
+    return prediction, float(unexplained**0.5)

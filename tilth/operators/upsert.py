@@ -29,39 +29,56 @@ def upsert(sheet: DataFrame, incoming: DataFrame, keys: Sequence[str], overwrite
     return _merge(sheet, [incoming], keys, offered, overwrite)
 
 
-def upsert_steps(
-    sheet: DataFrame, values: DataFrame, keys: Sequence[str], steps: Mapping[int, str], overwrite: bool = False
-) -> DataFrame:
-    """Merge a long table of ``keys``, ``step`` and ``value`` as if by one upsert per step.
+class StepwiseUpsert:
+    """A long table of ``keys``, ``step`` and ``value``, to be merged as if by one upsert per step.
 
-    ``steps`` names the sheet column of each step, and lower steps merge first. Instead of joining
-    the sheet once per step, the steps are put side by side in one aggregation. Only a step with
-    very many values for one key needs its own join. ``values`` is read several times.
+    Instead of joining the sheet once per step, the steps are put side by side in one aggregation. The
+    values are counted first, because a step with very many for one key needs a join of its own.
+    ``values`` is read several times.
     """
-    key_columns = [column(key) for key in keys]
-    values = normalise_missing(values.where(F.col("step").isin(list(steps))))
-    most = dict(values.groupBy("step", *key_columns).count().groupBy("step").max("count").collect())
-    names = {step: f"_new_{step}" for step in sorted(most)}
-    gathered = [step for step in names if most[step] <= _MAX_GATHERED]
-    sides = [
-        values.where(F.col("step") == step).select(*key_columns, F.col("value").alias(names[step]))
-        for step in names
-        if step not in gathered
-    ]
-    if gathered:
+
+    def __init__(self, values: DataFrame, keys: Sequence[str]):
+        self._values, self._keys = normalise_missing(values), [column(key) for key in keys]
+        self._key_names = list(keys)
+        self._most_per_key = dict(self._counts().groupBy("step").max("n_values").collect())
+
+    @property
+    def steps(self) -> list[int]:
+        """The steps that have any rows, in the order in which they merge."""
+        return sorted(self._most_per_key)
+
+    def multiplying_keys(self) -> DataFrame:
+        """The steps and keys with several rows, each of which will give a row in the sheet."""
+        steps = [step for step, most in self._most_per_key.items() if most > 1]
+        return self._counts().where(F.col("step").isin(steps) & (F.col("n_values") > 1))
+
+    def merge_into(self, sheet: DataFrame, targets: Mapping[int, str], overwrite: bool = False) -> DataFrame:
+        """Merge every step into the sheet column that ``targets`` names for it."""
+        gathered = [step for step in self.steps if self._most_per_key[step] <= _MAX_GATHERED]
+        sides = [self._side_by_side(gathered)] if gathered else []
+        for step in sorted(set(self.steps) - set(gathered)):
+            own = self._values.where(F.col("step") == step)
+            sides.append(own.select(*self._keys, F.col("value").alias(f"_new_{step}")))
+        offered = {name: [f"_new_{step}" for step in self.steps if targets[step] == name] for name in sheet.columns}
+        return _merge(sheet, [_typed_like(side, sheet) for side in sides], self._key_names, offered, overwrite)
+
+    def _counts(self) -> DataFrame:
+        return self._values.groupBy("step", *self._keys).agg(F.count("*").alias("n_values"))
+
+    def _side_by_side(self, steps: Sequence[int]) -> DataFrame:
+        repeating = [step for step in steps if self._most_per_key[step] > 1]
 
         def gather(step: int) -> Column:
-            if most[step] == 1:
-                return F.max(F.when(F.col("step") == step, F.col("value")))
-            return F.collect_list(F.when(F.col("step") == step, F.struct("value")))
-
-        wide = values.where(F.col("step").isin(gathered)).groupBy(*key_columns)
-        wide = wide.agg(*[gather(step).alias(names[step]) for step in gathered])
-        for name in (names[step] for step in gathered if most[step] > 1):
-            wide = wide.withColumn(name, F.explode_outer(F.col(name)["value"]))
-        sides.append(wide)
-    offered = {target: [names[step] for step in names if steps[step] == target] for target in steps.values()}
-    return _merge(sheet, [_typed_like(side, sheet) for side in sides], keys, offered, overwrite)
+            if step in repeating:
+                # Wrapped in a struct, a null value keeps its place in the list, and with it its row.
+                return F.collect_list(F.when(F.col("step") == step, F.struct("value")))["value"]
+            return F.max(F.when(F.col("step") == step, F.col("value")))
+
+        by_key = self._values.where(F.col("step").isin(steps)).groupBy(*self._keys)
+        wide = by_key.agg(*[gather(step).alias(f"_new_{step}") for step in steps])
+        for step in repeating:
+            wide = wide.withColumn(f"_new_{step}", F.explode_outer(f"_new_{step}"))
+        return wide
 
 
 def repeated_keys(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tilth.functions.values import column
 from tilth.operators.joins import outer_join
-from tilth.operators.upsert import upsert_steps
+from tilth.operators.upsert import StepwiseUpsert
 from tilth.plans.series.directives import MARKER, Directive, collect_directives, directive_table, standard_values
 from tilth.plans.series.selection import EVERYTHING, Day, Selection, select_datasets, select_series
 from tilth.plans.sheets.layout import SAMPLING_POINTS, STATIONS, KeyColumns, Sheet
 from tilth.session import literal_table, staged
 from tilth.sources.tables import Table, publish
 
+_SKIPPED_SCHEMA = "valuetype_id bigint, position int, variable string, reason string"
+
 
 class Measurements(NamedTuple):
     """The three tables of a measurement store, and the word that marks directives in its comments."""
@@ -58,22 +60,23 @@ def export_series(
     pending = [sheet for sheet in sheets if routed[sheet.name] and not tables[sheet.name].has(run)]
     directives = [directive for sheet in pending for directive in routed[sheet.name]]
 
-    values = staged(standard_values(select_series(store.records, store.datasets, selection), directives, min_count))
-    delivered = {row.step for row in values.select("step").distinct().collect()}
+    series = select_series(store.records, store.datasets, selection)
+    values = staged(standard_values(series, directives, min_count))
+    updates = {sheet.name: _update_of(sheet, routed[sheet.name], values) for sheet in pending}
+
+    delivered = {step for update in updates.values() for step in update.steps}
     skipped += [(directive, "no_data") for directive in directives if directive.step not in delivered]
     report = [(d.valuetype_id, d.position, d.variable, reason) for d, reason in skipped]
-    report = literal_table(spark, report, "valuetype_id bigint, position int, variable string, reason string")
-    publish(report, f"{output}/skipped_variables", run)
+    publish(literal_table(spark, report, _SKIPPED_SCHEMA).coalesce(1), f"{output}/skipped_variables", run)
 
+    described = directive_table(spark, directives).select("step", "valuetype_id", "position", "variable")
+    targets = {directive.step: directive.variable for directive in directives}
     for sheet in pending:
-        own = [directive for directive in routed[sheet.name] if directive.step in delivered]
-        if not own:
-            continue
-        table, keys = tables[sheet.name], list(sheet.keys.values())
-        incoming = values.select("step", "value", *[F.col(role).alias(name) for role, name in sheet.keys.items()])
-        publish(_multiplied_keys(incoming, keys, own), f"{output}/multiplied_keys/{sheet.name}", run)
-        steps = {directive.step: directive.variable for directive in own}
-        table.publish(upsert_steps(table.read_or(sheet.rows), incoming, keys, steps, overwrite), run)
+        table, update = tables[sheet.name], updates[sheet.name]
+        if update.steps:
+            multiplied = described.join(update.multiplying_keys(), "step").drop("step")
+            publish(multiplied, f"{output}/multiplied_keys/{sheet.name}", run)
+            table.publish(update.merge_into(table.read_or(sheet.rows), targets, overwrite), run)
     return {sheet.name: tables[sheet.name].read_or(sheet.rows) for sheet in sheets}
 
 
@@ -172,7 +175,8 @@ def _route(
     return routed, skipped
 
 
-def _multiplied_keys(incoming: DataFrame, keys: Sequence[str], directives: Sequence[Directive]) -> DataFrame:
-    described = incoming.join(directive_table(incoming.sparkSession, directives), "step")
-    counts = described.groupBy("valuetype_id", "position", "variable", *map(column, keys))
-    return counts.agg(F.count("*").alias("n_values")).where(F.col("n_values") > 1)
+def _update_of(sheet: Sheet, directives: Sequence[Directive], values: DataFrame) -> StepwiseUpsert:
+    """A sheet's share of the standard values, under that sheet's names for site, date, time and level."""
+    own = values.where(F.col("step").isin([directive.step for directive in directives]))
+    keys = list(sheet.keys.values())
+    return StepwiseUpsert(own.select(*sheet.keys, "step", "value").toDF(*keys, "step", "value"), keys)

@@ -20,16 +20,24 @@ def calibration_lines(
     constant in them, get no line.
     """
     hour = hour_start("time").alias("hour")
-    x = voltages.where(F.isnotnull("value")).groupBy("dataset_id", hour).agg(F.avg("value").alias("x"))
-    x = x.join(datasets.select("dataset_id", F.col("site_id").alias("site")).dropna(), "dataset_id")
-    y = radiation.where(F.col("value").between(*PLAUSIBLE_RADIATION)).groupBy("site", hour).agg(F.avg("value").alias("y"))
-    span = F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y"))
-    lines = join_on(x, y, ["site", "hour"]).groupBy("dataset_id")
-    lines = lines.agg(
-        F.count("*").alias("n_pairs"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.regr_r2("y", "x").alias("r2"),
-        span.alias("span"),
+    hourly_voltage = (
+        voltages.where(F.isnotnull("value"))
+        .groupBy("dataset_id", hour)
+        .agg(F.avg("value").alias("x"))
+        .join(datasets.select("dataset_id", F.col("site_id").alias("site")).dropna(), "dataset_id")
+    )
+    plausible = radiation.where(F.col("value").between(*PLAUSIBLE_RADIATION))
+    hourly_radiation = plausible.groupBy("site", hour).agg(F.avg("value").alias("y"))
+    return (
+        join_on(hourly_voltage, hourly_radiation, ["site", "hour"])
+        .groupBy("dataset_id")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.regr_slope("y", "x").alias("slope"),
+            F.regr_intercept("y", "x").alias("intercept"),
+            F.regr_r2("y", "x").alias("r2"),
+            F.least(F.max("x") - F.min("x"), F.max("y") - F.min("y")).alias("span"),
+        )
+        .where((F.col("n_pairs") >= min_pairs) & (F.col("span") > min_span))
+        .drop("span")
     )
-    return lines.where((F.col("n_pairs") >= min_pairs) & (F.col("span") > min_span)).drop("span")

@@ -26,10 +26,12 @@ def adjusted_heights(samples: DataFrame, tolerance: float = 1e-10) -> DataFrame:
     counts, totals = np.array([date.n for date in dates]), np.array([date.total for date in dates])
     grand_mean = float(totals.sum() / max(counts.sum(), 1))
 
-    slots = literal_table(samples.sparkSession, list(enumerate(d.sampled_on for d in dates)), "slot int, sampled_on date")
-    treatments = cells.join(F.broadcast(slots), "sampled_on").groupBy(TREATMENT)
-    treatments = treatments.agg(
-        F.sort_array(F.collect_list("slot")).alias("slots"), F.sum(F.col("y") - grand_mean).alias("excess")
+    # A date's slot is its index in those vectors, and a schedule the slots on which a treatment was sampled.
+    slots = [(slot, date.sampled_on) for slot, date in enumerate(dates)]
+    treatments = (
+        cells.join(F.broadcast(literal_table(samples.sparkSession, slots, "slot int, sampled_on date")), "sampled_on")
+        .groupBy(TREATMENT)
+        .agg(F.sort_array(F.collect_list("slot")).alias("slots"), F.sum(F.col("y") - grand_mean).alias("excess"))
     )
     n_dates = F.size("slots").cast("bigint")
     schedules = treatments.groupBy("slots").agg(F.count("*").alias("n_treatments"), F.sum("excess").alias("excess"))

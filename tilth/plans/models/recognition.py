@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ _QUARTERS = ["q0", "q1", "q2", "q3"]
 
 
 def fingerprints(records: DataFrame) -> DataFrame:
-    """Per dataset, an array of ``features`` that spikes and error codes hardly move.
+    """Per dataset, a ``fingerprint``: an array of features that spikes and error codes hardly move.
 
     They describe the level and spread of its values, the decimals that the sensor resolves, the
     contrast between midday and night, and how often it is read.
@@ -46,27 +46,36 @@ def fingerprints(records: DataFrame) -> DataFrame:
     )
     # Rounding hides the order in which sums were added up, so equal data give equal features.
     features = F.transform(F.concat(quantiles, others), lambda feature: F.round(feature, 6))
-    return records.where(value.isNotNull()).groupBy("dataset_id").agg(features.alias("features"))
+    return records.where(value.isNotNull()).groupBy("dataset_id").agg(features.alias("fingerprint"))
 
 
 def classify_datasets(records: DataFrame, datasets: DataFrame, trees: int = 30, seed: int = 0) -> DataFrame:
     """Predict every dataset's value type with a random forest over the fingerprints of ``train`` datasets."""
-    typed = staged(fingerprints(records)).join(datasets.select("dataset_id", "valuetype_id"), "dataset_id", "left")
-    typed = typed.withColumns(
-        {"role": role("valuetype_id", F.col("dataset_id"), "unlabelled"), "features": array_to_vector("features")}
+    typed = (
+        staged(fingerprints(records))
+        .join(datasets.select("dataset_id", "valuetype_id"), "dataset_id", "left")
+        .withColumn("role", role("valuetype_id", F.col("dataset_id"), "unlabelled"))
+        .withColumn("features", array_to_vector("fingerprint"))
     )
-    described = ["dataset_id", "role", "valuetype_id"]
-    # The forest draws its samples per partition, so their contents are fixed to make it repeatable.
+    # The forest draws its samples per partition. Placing rows by their fingerprints alone makes it
+    # repeatable, and independent of how the datasets happen to be numbered.
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train = typed.where(F.col("role") == "train").repartition(partitions, "dataset_id").sortWithinPartitions("dataset_id")
-    with cached(train):
-        if train.isEmpty():
+    examples = (
+        typed.where(F.col("role") == "train")
+        .groupBy("fingerprint", "valuetype_id")
+        .agg(F.count("*").alias("weight"), array_to_vector("fingerprint").alias("features"))
+        .repartition(partitions, "fingerprint")
+        .sortWithinPartitions("fingerprint", "valuetype_id")
+    )
+    described = ["dataset_id", "role", "valuetype_id"]
+    with cached(examples):
+        if examples.isEmpty():
             return typed.select(*described, F.lit(None).cast("bigint").alias("predicted_valuetype_id"))
-        labels = StringIndexer(inputCol="valuetype_id", outputCol="label").fit(train)
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=12, maxBins=48, seed=seed).fit(labels.transform(train))
-    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labelsArray[0])
-    predicted = named.transform(forest.transform(typed))
-    return predicted.select(*described, F.col("predicted").cast("bigint").alias("predicted_valuetype_id"))
+        labels = StringIndexer(inputCol="valuetype_id", outputCol="label").fit(examples)
+        forest = RandomForestClassifier(numTrees=trees, maxDepth=12, maxBins=48, weightCol="weight", seed=seed)
+        model = forest.fit(labels.transform(examples))
+    predicted = F.get(F.lit(list(labels.labelsArray[0])), F.col("prediction").cast("int")).cast("bigint")
+    return model.transform(typed).select(*described, predicted.alias("predicted_valuetype_id"))
 
 
 def daily_shapes(records: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def _clip_sorted_arrays(batches: Iterator[pa.RecordBatch], sigmas: float) -> Ite
                 break
             passes[np.unique(owner[outlying])] += 1
             values, owner = values[~outlying], owner[~outlying]
-        yield pa.record_batch([ids, kept, sizes - kept, passes, mean, pa.array(stdev, mask=kept < 2), low, high], _COLUMNS)
+        stdev = pa.array(stdev, mask=kept < 2)
+        yield pa.record_batch([ids, kept, sizes - kept, passes, mean, stdev, low, high], _COLUMNS)
 
 
 def _clip_histograms(readings: DataFrame, sigmas: float) -> DataFrame:

@@ -59,8 +59,9 @@ def growth_intervals(samples: DataFrame, soil_temperature: DataFrame) -> DataFra
     days = intervals.select(*interval, F.explode(F.sequence("from_date", F.date_sub("to_date", 1))).alias("date"))
     records = join_on(soil_temperature.withColumnRenamed("site", TREATMENT), days, [TREATMENT, "date"])
     readings, count = current_readings(records, *interval), F.count("*").alias("n_readings")
+    temperatures = aggregate_with_median(readings, interval, "value", [count], like=records)
     growth = (F.col("to_height") - F.col("from_height")) / F.date_diff("to_date", "from_date")
-    return lookup(intervals, aggregate_with_median(readings, interval, "value", [count], like=records), interval).select(
+    return lookup(intervals, temperatures, interval).select(
         *interval,
         "to_date",
         "from_height",

@@ -120,9 +120,11 @@ def standard_values(series: DataFrame, directives: Sequence[Directive], min_coun
     A directive with an aggregation gives a row per day, and one without a row per record.
     """
     columns = ["step", "site", "level", "date", "time_s", "value"]
-    single = convert_records(series.where(F.isnotnull("site")), [d for d in directives if not d.aggregation])
-    single = single.withColumn("time_s", whole_seconds("time_us").cast("int"))
-    return daily_variables(series, directives, min_count).select(columns).unionByName(single.select(columns))
+    values = daily_variables(series, directives, min_count).select(columns)
+    if unaggregated := [directive for directive in directives if not directive.aggregation]:
+        records = convert_records(series.where(F.isnotnull("site")), unaggregated)
+        values = values.union(records.withColumn("time_s", whole_seconds("time_us").cast("int")).select(columns))
+    return values
 
 
 def _of_valuetypes(series: DataFrame, directives: Sequence[Directive]) -> DataFrame:

@@ -99,9 +99,9 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh_after_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily means as of the first publication, refresh them, and show what changed."""
-    series, path = _series(spark, data_dir), work_folder(spark, "daily_means")
-    refresh.refresh_daily_means(series, path, stored_before=FIRST_PUBLICATION)
-    return refresh.changes_since(refresh.refresh_daily_means(series, path), FIRST_PUBLICATION)
+    store, path = read_tables(spark, data_dir, "records", "datasets"), work_folder(spark, "daily_means")
+    refresh.refresh_daily_means(*store, path, stored_before=FIRST_PUBLICATION)
+    return refresh.changes_since(refresh.refresh_daily_means(*store, path), FIRST_PUBLICATION)
 
 
 def soil_profile_storage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.times import Moment, moment
 from tilth.operators.columns import union_all
+from tilth.plans.series.selection import attach_metadata
 from tilth.sources.tables import Table
 
 _KEYS = ["valuetype_id", "site", "level", "date"]
@@ -18,27 +19,29 @@ _SCHEMA = (
 )
 
 
-def refresh_daily_means(series: DataFrame, path: str, stored_before: Moment | None = None) -> DataFrame:
+def refresh_daily_means(
+    records: DataFrame, datasets: DataFrame, path: str, stored_before: Moment | None = None
+) -> DataFrame:
     """Add the records stored since the last refresh to the table at ``path``, and return the table.
 
     Only the days that those records fall on are read and replaced. How far the store has been read
     is the label of the new version, so that position and rows take effect together or not at all.
     ``stored_before`` holds back newer records, for instance those of loads that are still running.
     """
-    table = Table(series.sparkSession, path, _SCHEMA, by_day=True)
-    fresh = series.dropna(subset=["valuetype_id", "site"])
+    table, stored_at = Table(records.sparkSession, path, _SCHEMA, by_day=True), F.col("stored_at")
     if versions := table.versions():
-        fresh = fresh.where(F.col("stored_at") > moment(_position(versions[-1].label)))
+        records = records.where(stored_at > moment(_position(versions[-1].label)))
     if stored_before is not None:
-        fresh = fresh.where(F.col("stored_at") < moment(stored_before))
-    if (newest := fresh.agg(F.max("stored_at")).first()[0]) is not None:
-        news = fresh.where(F.col("stored_at") <= moment(newest)).groupBy(*_KEYS)
-        news = news.agg(
+        records = records.where(stored_at < moment(stored_before))
+    if (newest := records.agg(F.max(stored_at)).first()[0]) is not None:
+        described = datasets.dropna(subset=["valuetype_id", "site_id"])
+        fresh = attach_metadata(records.where(stored_at <= moment(newest)), described)
+        news = fresh.groupBy(*_KEYS).agg(
             F.count("*").alias("n_rows"),
             F.count("value").alias("n_values"),
             F.sum("value").alias("total"),
-            F.min("stored_at").alias("first_stored_at"),
-            F.max("stored_at").alias("last_stored_at"),
+            F.min(stored_at).alias("first_stored_at"),
+            F.max(stored_at).alias("last_stored_at"),
         )
         table.update_days(news, _add_up, _label(newest))
     return table.read()

@@ -31,9 +31,8 @@ def inventory(records: DataFrame, datasets: DataFrame, late_after_hours: float =
     status = F.when(F.isnull("listed"), "unknown").when(F.isnull("n_rows"), "empty").otherwise("ok")
     counts = [F.zeroifnull(name).alias(name) for name in ("n_rows", "n_values", "n_times", "n_days", "n_late")]
     both = datasets.withColumn("listed", F.lit(True)).join(held, "dataset_id", "full")
-    return both.select(
-        "dataset_id", "project_id", "site_id", "valuetype_id", status.alias("status"), *counts, "first_time", "last_time"
-    )
+    ids = ["dataset_id", "project_id", "site_id", "valuetype_id"]
+    return both.select(*ids, status.alias("status"), *counts, "first_time", "last_time")
 
 
 def monthly_quantiles(series: DataFrame) -> DataFrame:
@@ -57,7 +56,11 @@ def reporting_coverage(series: DataFrame) -> DataFrame:
 
     The records are sketched once, by day, and the all-days rows merge those sketches.
     """
-    counted = {"n_sites": F.col("site"), "n_datasets": F.col("dataset_id"), "n_readings": F.xxhash64("dataset_id", "time")}
+    counted = {
+        "n_sites": F.col("site"),
+        "n_datasets": F.col("dataset_id"),
+        "n_readings": F.xxhash64("dataset_id", "time"),
+    }
     sketches = [F.hll_sketch_agg(item, _SKETCH_BITS).alias(name) for name, item in counted.items()]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     return (

@@ -79,6 +79,10 @@ def compact(records: DataFrame) -> DataFrame:
 
     ``n_rows`` counts the rows that it replaces and ``n_versions`` their distinct values.
     """
+    return by_dataset_size(records, small=_resolve_versions, large=_resolve_versions)
+
+
+def _resolve_versions(records: DataFrame) -> DataFrame:
     versions = records.groupBy("dataset_id", "time", "value").agg(
         F.max("stored_at").alias("stored_at"), F.count("*").alias("copies")
     )

@@ -60,7 +60,8 @@ def read_definitions(cells: DataFrame, source: LookupSheet) -> DataFrame:
     entries = grids.read_sheets(cells, source.sheet, source.header_row, dict.fromkeys(names, "text"))
     entries = entries.toDF(*[names.get(name, name) for name in entries.columns]).where(F.isnotnull("variable_name"))
     order = F.struct("workbook_id", "sheet_pos", "row_no")
-    return entries.groupBy(*_scope(source)).agg(*[first_non_null(n, order).alias(n) for n in ("code_query", "description")])
+    firsts = [first_non_null(name, order).alias(name) for name in ("code_query", "description")]
+    return entries.groupBy(*_scope(source)).agg(*firsts)
 
 
 def add_definitions(glossary: DataFrame, cells: DataFrame, source: LookupSheet = OLD_GLOSSARY) -> DataFrame:

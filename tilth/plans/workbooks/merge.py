@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.text import read_as
+from tilth.operators.columns import union_all
 from tilth.operators.joins import join_on, outer_join
 from tilth.operators.ordered import OrderedGroups
 from tilth.plans.workbooks.grids import NAME_ROW, SHEET, data_cells
@@ -36,29 +37,41 @@ def keyed_rows(cells: DataFrame, row: Sequence[str]) -> DataFrame:
 
 def existing_rows(cells: DataFrame, layout: DataFrame) -> DataFrame:
     """The keyed rows, with their ``row_no``, of the sheets in a layout."""
-    own = join_on(data_cells(cells), layout.select(SHEET).distinct(), SHEET, "left_semi")
-    return keyed_rows(join_on(own, layout, [*SHEET, "col_no"], "left"), ["row_no"])
+    return keyed_rows(join_on(data_cells(_laid_out(cells, layout)), layout, [*SHEET, "col_no"], "left"), ["row_no"])
 
 
-def merge_rows(existing: DataFrame, incoming: DataFrame, layout: DataFrame, overwrite: bool) -> DataFrame:
-    """Upsert keyed rows as :mod:`tilth.operators.upsert` does, and return the sheets' data as cells.
+def merge_rows(
+    cells: DataFrame, existing: DataFrame, incoming: DataFrame, layout: DataFrame, overwrite: bool
+) -> DataFrame:
+    """Upsert keyed rows as :mod:`tilth.operators.upsert` does, and return those sheets as a cell table.
 
-    ``incoming`` tells rows of equal key apart by a ``source`` column. Each sheet comes out in key order
-    with new row numbers. ``origin`` is ``sheet`` for a cell that was there and ``new`` otherwise.
+    ``incoming`` tells rows of equal key apart by a ``source`` column. Each sheet keeps its header and has
+    its data in key order. Data cells also carry their ``variable_name``, and ``origin`` is ``sheet`` for
+    a cell that was there and ``new`` otherwise.
     """
     sides = [existing.withColumnRenamed("texts", "old"), incoming.withColumnRenamed("texts", "new")]
     nulls_last = [part for role in KIND_OF_ROLE for part in (F.isnull(role), F.col(role))]
     place = F.struct(*nulls_last, "unreadable", "row_no", "source")
     merged = staged(outer_join(sides, [*SHEET, *KEYS]).select(*SHEET, place.alias("place"), "old", "new"))
     numbered = OrderedGroups(merged, SHEET, ["place"]).with_running_sum(merged, "number", F.lit(1))
+    headers = _laid_out(cells.where((F.col("row_no") <= NAME_ROW) & F.isnotnull("text")), layout)
+    headers = headers.select(*SHEET, "row_no", "col_no", "text", F.lit("sheet").alias("origin"))
+    return union_all([_winning_cells(numbered, layout, overwrite), headers])
 
+
+def _laid_out(cells: DataFrame, layout: DataFrame) -> DataFrame:
+    return join_on(cells, layout.select(SHEET).distinct(), SHEET, "left_semi")
+
+
+def _winning_cells(rows: DataFrame, layout: DataFrame, overwrite: bool) -> DataFrame:
+    """Choose between ``old`` and ``new`` cell by cell. A key cell keeps its spelling even when overwriting."""
     no_cells = F.create_map().cast("map<int,string>")
     pairs = F.map_zip_with(
         F.coalesce("old", no_cells),
         F.coalesce("new", no_cells),
         lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
     )
-    cells = numbered.select(*SHEET, "number", F.explode(pairs).alias("col_no", "cell"))
+    cells = rows.select(*SHEET, "number", F.explode(pairs).alias("col_no", "cell"))
     takes_new = F.isnull("cell.old") | (F.lit(overwrite) & F.isnull("role") & F.isnotnull("cell.new"))
     return join_on(cells, layout, [*SHEET, "col_no"], "left").select(
         *SHEET,

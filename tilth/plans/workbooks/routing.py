@@ -30,7 +30,9 @@ def routing_table(cells: DataFrame, directives: Sequence[Directive]) -> DataFram
     return lookup(asked, find_columns(cells, variables), ["workbook_id", "variable"]).fillna({"n_sheets": 0})
 
 
-def skip_report(cells: DataFrame, directives: Sequence[Directive], records: DataFrame, datasets: DataFrame) -> DataFrame:
+def skip_report(
+    cells: DataFrame, directives: Sequence[Directive], records: DataFrame, datasets: DataFrame
+) -> DataFrame:
     """Per workbook, the directives that an export would skip, with the first reason that applies."""
     steps = F.lit([directive.step for directive in directives]).cast("array<int>")
     asked = _workbooks(cells).withColumn("step", F.explode(steps))

@@ -25,7 +25,11 @@ def standard_names(cells: DataFrame) -> DataFrame:
     """
     own = grids.header_cells(grids.sheet_cells(cells, SAMPLES_SHEET), header_row=1).withColumnRenamed("name", "source")
     renamed = lookup(own, grids.read_mappings(cells, NAMES_SHEET), ["workbook_id", "source"]).select(
-        "workbook_id", "sheet_pos", "col_no", F.col("source").alias("source_name"), F.coalesce("target", "source").alias("name")
+        "workbook_id",
+        "sheet_pos",
+        "col_no",
+        F.col("source").alias("source_name"),
+        F.coalesce("target", "source").alias("name"),
     )
     return renamed.withColumn("clash", F.count("*").over(Window.partitionBy("workbook_id", "sheet_pos", "name")) > 1)
 
@@ -78,7 +82,7 @@ def import_own_samples(
         .agg(F.min_by("text", "by_id").alias("text"))
     )
     incoming = staged(merge.keyed_rows(join_on(values, layout, ["workbook_id", "name"]), ["source"]))
-    merged = merge.merge_rows(staged(merge.existing_rows(cells, layout)), incoming, layout, overwrite)
+    merged = merge.merge_rows(cells, staged(merge.existing_rows(cells, layout)), incoming, layout, overwrite)
     return publish(merged, f"{output}/cells")
 
 

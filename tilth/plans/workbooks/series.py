@@ -54,9 +54,9 @@ def export_into_workbooks(
     directives = [directive for directive in directives if directive.variable in routed]
     wanted = join_on(existing.select(*SHEET, "site").dropna().distinct(), routes, SHEET)
     wanted = wanted.join(directive_table(cells.sparkSession, directives).select("variable", "step"), "variable")
-    values = join_on(standard_values(series, directives).where(F.isnotnull("value")).distinct(), wanted, ["site", "step"])
-    incoming = staged(_as_keyed_rows(values, places, overwrite))
-    return publish(merge.merge_rows(existing, incoming, layout, overwrite), f"{output}/cells")
+    values = standard_values(series, directives).distinct()
+    incoming = staged(_as_keyed_rows(join_on(values, wanted, ["site", "step"]), places, overwrite))
+    return publish(merge.merge_rows(cells, existing, incoming, layout, overwrite), f"{output}/cells")
 
 
 def _key_places(columns: DataFrame, key_columns: Sequence[KeyColumns]) -> DataFrame:
@@ -71,8 +71,8 @@ def _as_keyed_rows(values: DataFrame, places: DataFrame, overwrite: bool) -> Dat
     """Put values side by side.
 
     A sheet without a time or level column can get several values of a variable for one key. They go
-    to separate rows in order of level and time, so that a row does not mix the variables of
-    different depths. Of two directives for one cell the first wins, or the last when overwriting.
+    to successive rows in order of level and time, instead of being paired with every value of the other
+    variables. Of two directives for one cell the first wins, or the last when overwriting.
     """
     values = staged(
         values.select(
@@ -90,6 +90,7 @@ def _as_keyed_rows(values: DataFrame, places: DataFrame, overwrite: bool) -> Dat
     rows = (
         OrderedGroups(values, [*SHEET, *_ROLES, "step"], ["reading"])
         .with_running_sum(values, "source", F.lit(1))
+        .where(F.isnotnull("reading.value"))
         .groupBy(*row, "col_no")
         .agg(text.alias("text"))
         .groupBy(*row)

@@ -28,7 +28,7 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """The SQL of every query that has a ``<name>.sql`` beside it, over views named like the tables.
 
     A first line ``-- uses: a, b`` makes the files of those names in ``shared_sql`` available as tables.

@@ -32,6 +32,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column expression slows down wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Every streaming batch and every pass of a loop generates the same code again.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -8,8 +8,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tilth.operators.columns import union_all
 
@@ -28,10 +29,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
     """``path``, ``modificationTime`` and ``content`` of the non-empty files in and below a folder."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select("path", "modificationTime", "content")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = reader.format("binaryFile").schema(schema).options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    return reader.load(folder).drop("length")
 
 
 def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
@@ -40,7 +42,7 @@ def read_registered(folder: str, register: DataFrame, id_column: str, suffix: st
     A file that is missing or empty has null content, so that checks still see it.
     """
     file_id = F.regexp_extract("path", rf"/(-?\d+){re.escape(suffix)}\z", 1).try_cast("bigint")
-    files = read_folder(register.sparkSession, folder, f"*{suffix}").select(file_id.alias(id_column), "content")
+    files = read_folder(register.sparkSession.read, folder, suffix).select(file_id.alias(id_column), "content")
     # Two joins instead of one left join: this way the side that can be broadcast is the register.
     return union_all([files.join(register, id_column), register.join(files, id_column, "left_anti")])
 

@@ -34,16 +34,28 @@ def read_logger_folder(
     download under an old name is a new file. Its logger is ``datalogger``, or else the name of the
     folder that it lies in.
     """
-    if register is not None:
-        files = read_registered(folder, register, "file_id", SUFFIX)
-    else:
-        files = computed_once(
-            read_folder(spark, folder, f"*{SUFFIX}"),
-            file_id=F.xxhash64("path", "modificationTime"),
-            datalogger=F.element_at(F.split("path", "/"), -2) if datalogger is None else F.lit(datalogger),
-            received_at=F.col("modificationTime").cast("timestamp_ntz"),
-        )
-    return files.withColumn("content", F.col("content").cast("string")).drop("modificationTime")
+    if register is None:
+        return _identified(read_folder(spark.read, folder, SUFFIX), datalogger)
+    return read_registered(folder, register, "file_id", SUFFIX).withColumn("content", F.col("content").cast("string"))
+
+
+def watch_logger_folder(
+    spark: SparkSession, folder: str, datalogger: str | None = None, files_per_batch: int = 100_000
+) -> DataFrame:
+    """The same rows as a stream. Each download must appear in the folder complete and under a new name."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # Spark would otherwise ignore a download that is a week older than the newest one it has seen.
+    return _identified(read_folder(reader.option("maxFileAge", "36500d"), folder, SUFFIX), datalogger)
+
+
+def _identified(files: DataFrame, datalogger: str | None) -> DataFrame:
+    files = computed_once(
+        files,
+        file_id=F.xxhash64("path", "modificationTime"),
+        datalogger=F.element_at(F.split("path", "/"), -2) if datalogger is None else F.lit(datalogger),
+        received_at=F.col("modificationTime").cast("timestamp_ntz"),
+    )
+    return files.select("file_id", "path", "datalogger", "received_at", F.col("content").cast("string"))
 
 
 def split_files(files: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def read_workbook_folder(spark: SparkSession, folder: str, register: DataFrame |
     """
     if register is not None:
         return read_registered(folder, register, "workbook_id", SUFFIX)
-    files = read_folder(spark, folder, f"*{SUFFIX}")
+    files = read_folder(spark.read, folder, SUFFIX)
     return files.select(F.xxhash64("path").alias("workbook_id"), "path", "content")
 
 

@@ -91,7 +91,7 @@ def _cells(content: bytes) -> Iterator[tuple]:
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
-    """The role and the archive member of everything that a part refers to, by reference id."""
+    """The role and the archive member of everything that a part refers to, by id."""
     folder, name = posixpath.split(part)
     listing = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
@@ -124,9 +124,9 @@ def _values(grid: io.IOBase, texts: list[str]) -> Iterator[tuple]:
         row.clear()
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + int(letter, 36) - 9
     return number
 

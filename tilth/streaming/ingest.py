@@ -82,7 +82,9 @@ def upsert_samples(samples: DataFrame, plot_map: DataFrame, output: str, every:
 
     def newest_cells(kept: DataFrame, entered: DataFrame) -> DataFrame:
         replicates = kept.unionByName(entered).groupBy(*keys)
-        return replicates.agg(*[F.max(name).alias(name) for name in _SAMPLE_CELLS], F.sum("n_entries").alias("n_entries"))
+        return replicates.agg(
+            *[F.max(name).alias(name) for name in _SAMPLE_CELLS], F.sum("n_entries").alias("n_entries")
+        )
 
     def handle(batch: DataFrame, label: str) -> None:
         entered = with_treatment(batch, plot_map)

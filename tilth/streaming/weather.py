@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import MICROS_PER_SECOND, day_of, duration, micros_between, moment
-from tilth.operators.joins import join_on
-from tilth.operators.upsert import upsert
+from tilth.operators.joins import join_on, outer_join
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.series.valuetypes import AIR_TEMPERATURE, HUMIDITY, RAIN
-from tilth.plans.sheets.layout import WEATHER_KEYS
+from tilth.plans.sheets.weather import DATE, STATION
 from tilth.session import cached
+from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import Table, days_of
 from tilth.streaming.batches import for_each_batch
 
 _TENTHS_PER_DEGREE = 10
+_SENSED = ("t_min", "t_max", "rain")
 # Raw values outside these bounds are sensor faults.
 _PLAUSIBLE = {AIR_TEMPERATURE: (-600, 600), HUMIDITY: (0, 100)}
 
@@ -36,37 +37,41 @@ def keep_sheet_current(
 ) -> StreamingQuery:
     """Overwrite ``t_min``, ``t_max`` and ``rain`` in the weather sheet with what the sensors say so far.
 
-    The running figures are kept apart from the sheet, whose cells may also hold values entered by hand.
+    A cell may hold a value entered by hand, which must not be added to. Each row therefore carries the
+    sensors' running figures in columns of their own. A batch rewrites only the days that it touches.
     """
-    spark = datasets.sparkSession
+    table = _sheet(datasets.sparkSession, output)
     stations = datasets.where(_of_type(AIR_TEMPERATURE, RAIN) & F.isnotnull("site_id"))
-    schema = "site bigint, t_min double, t_max double, rain double, date date"
-    figures, published = Table(spark, f"{output}/days", schema, by_day=True), _sheet(spark, output)
     degrees = F.when(_of_type(AIR_TEMPERATURE), F.col("value") / _TENTHS_PER_DEGREE)
-    shares = {"t_min": degrees, "t_max": degrees, "rain": F.when(_of_type(RAIN), F.zeroifnull("value"))}
+    rain = F.when(_of_type(RAIN), F.zeroifnull("value"))
 
-    def combine(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy("site", "date")
-        return days.agg(F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"), F.sum("rain").alias("rain"))
+    def merge(rows: DataFrame, news: DataFrame) -> DataFrame:
+        running = {
+            "sensed_t_min": F.least("sensed_t_min", "low"),
+            "sensed_t_max": F.greatest("sensed_t_max", "high"),
+            "sensed_rain": F.coalesce(F.col("sensed_rain") + F.col("fallen"), "sensed_rain", "fallen"),
+        }
+        cells = {name: F.coalesce(f"sensed_{name}", name) for name in _SENSED} | {DATE: F.col("date")}
+        return outer_join([rows, news], [STATION, "date"]).withColumns(running).withColumns(cells).select(rows.columns)
 
     def handle(batch: DataFrame, label: str) -> None:
-        with cached(combine(attach_metadata(batch, stations).withColumns(shares))) as news:
-            touched = days_of(news)
-            figures.update_days(news, lambda kept, new: combine(kept.unionByName(new)), label)
-        incoming = figures.read(touched).withColumnsRenamed(dict(zip(("site", "date"), WEATHER_KEYS)))
-        published.publish(upsert(published.read(), incoming, WEATHER_KEYS, overwrite=True), label)
+        days = attach_metadata(batch, stations).groupBy(F.col("site").alias(STATION), "date")
+        news = days.agg(F.min(degrees).alias("low"), F.max(degrees).alias("high"), F.sum(rain).alias("fallen"))
+        table.update_days(news, merge, label)
 
-    published.publish(sheet, "original")
+    unsensed = {f"sensed_{name}": F.lit(None).cast("double") for name in _SENSED}
+    table.publish(sheet.withColumns({**unsensed, "date": F.col(DATE)}), "original")
     return for_each_batch(records, handle, output, every)
 
 
 def weather_sheet(spark: SparkSession, output: str) -> DataFrame:
     """The sheet that :func:`keep_sheet_current` has published."""
-    return _sheet(spark, output).read()
+    return _sheet(spark, output).read().drop("date", *[f"sensed_{name}" for name in _SENSED])
 
 
 def _sheet(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/weather_sheet")
+    sensed = ", ".join(f"sensed_{name} double" for name in _SENSED)
+    return Table(spark, f"{output}/weather_sheet", f"{SCHEMAS['weather_sheet']}, {sensed}, date date", by_day=True)
 
 
 def track_rain_events(
@@ -120,17 +125,18 @@ def derive_vapour_deficit(
     stations = datasets.where(_of_type(*_PLAUSIBLE) & F.isnotnull("site_id"))
     schema = "site bigint, valuetype_id bigint, time timestamp_ntz, value double, date date"
     history = Table(spark, f"{output}/readings", schema, by_day=True)
-    plausible = F.coalesce(*[F.when(_of_type(kind), F.col("value").between(*ends)) for kind, ends in _PLAUSIBLE.items()])
+    in_bounds = [F.when(_of_type(kind), F.col("value").between(*bounds)) for kind, bounds in _PLAUSIBLE.items()]
     leeway = duration(seconds=max_seconds_apart)
     days_in_reach = F.explode(F.sequence(day_of(F.col("time") - leeway), day_of(F.col("time") + leeway)))
 
     def handle(batch: DataFrame, label: str) -> None:
-        series = attach_metadata(batch, stations).where(plausible)
+        series = attach_metadata(batch, stations).where(F.coalesce(*in_bounds))
         with cached(series.select("site", "valuetype_id", "time", "value", "date")) as new:
             old = history.read(days_of(new.select(days_in_reach.alias("date"))))
-            pairs = _pairs(new, old.unionByName(new), max_seconds_apart).unionByName(_pairs(old, new, max_seconds_apart))
+            with_new_temperature = _pairs(new, old.unionByName(new), max_seconds_apart)
+            with_old_temperature = _pairs(old, new, max_seconds_apart)
             # In this order, a repeated batch never finds its own readings among the earlier ones.
-            _deficits(spark, output).append(pairs, label)
+            _deficits(spark, output).append(with_new_temperature.unionByName(with_old_temperature), label)
             history.append(new, label)
 
     return for_each_batch(records, handle, output, every)
@@ -157,9 +163,13 @@ def _pairs(with_temperatures: DataFrame, with_humidities: DataFrame, max_seconds
         F.explode(F.array(first_period, first_period + 1)).alias("period"),
     )
     humidities = with_humidities.where(_of_type(HUMIDITY)).select(
-        "site", time.alias("read_at"), F.col("value").alias("humidity"), _period(time, 2 * max_seconds_apart).alias("period")
+        "site",
+        time.alias("read_at"),
+        F.col("value").alias("humidity"),
+        _period(time, 2 * max_seconds_apart).alias("period"),
     )
-    near = join_on(temperatures, humidities, ["site", "period"]).where(F.col("read_at").between(time - leeway, time + leeway))
+    candidates = join_on(temperatures, humidities, ["site", "period"])
+    near = candidates.where(F.col("read_at").between(time - leeway, time + leeway))
     # Tetens' formula for the saturation vapour pressure in kPa.
     saturation = 0.6108 * F.exp(17.27 * degrees / (degrees + 237.3))
     deficit = saturation * (1 - F.col("humidity") / 100)
