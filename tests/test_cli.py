@@ -89,3 +89,12 @@ def test_glossary(run, book, output):
         "date_of_measurement",
         "light",
     ]
+
+
+def test_a_sheet_that_would_lose_cells_is_refused(run, tmp_path):
+    (tmp_path / "vague.xlsx").write_bytes(workbook({"SOIL": template(["date_of_measurement"], ["spring"])}))
+    with pytest.raises(ValueError, match="Row 5"):
+        run("deliver", tmp_path / "vague.xlsx")
+    (tmp_path / "cut.xlsx").write_bytes(b"PK")
+    with pytest.raises(ValueError, match="not a readable workbook"):
+        run("deliver", tmp_path / "cut.xlsx")

@@ -76,6 +76,17 @@ def test_the_mean_time_is_a_key_unless_keys_are_given(store, soil, output):
     assert_same_rows(export_series(store, [by_day], output, overwrite=True)["by_day"], [(6, DAY, 100, 0.25)])
 
 
+def test_keys_kept_as_text_are_read_unless_one_would_be_lost(spark, table, store, output):
+    schema = "sampling_location_number int, date_of_measurement string, time_of_measurement string, soil_water double"
+    typed_in = Sheet("typed_in", table(schema, (6, "2026-04-01 08:00:00", "12:00:00", None), (7, None, None, 0.5)))
+    assert_same_rows(
+        export_series(store, [typed_in], output)["typed_in"], [(6, DAY, 43_200, 0.25), (7, None, None, 0.5)]
+    )
+    vague = Sheet("vague", table(schema, (6, "spring", None, None)))
+    assert export_series(store, [vague], output)["vague"] is vague.rows
+    assert (3, 1, "soil_water", "unreadable_key") in read_parquet(spark, f"{output}/skipped_variables").collect()
+
+
 @pytest.mark.parametrize("key", [SOIL_COLUMNS.level, "soil_water"])
 def test_unusable_keys_are_refused(soil, key):
     with pytest.raises(ValueError, match=key):

@@ -84,6 +84,13 @@ def test_temperature_estimates_on_held_out_days(spark, sample_data):
     assert_same_rows(altered.drop("role", "t_max"), result.drop("role", "t_max"))
 
 
+def test_error_codes_do_not_spoil_temperature_estimates(spark, sample_data):
+    weather = read_table(spark, sample_data, "weather_sheet")
+    faulty = weather.withColumn("t_max", F.expr("if(weather_station_id = 1, -999.9, t_max)"))
+    rows = gaps.estimate_maximum_temperature(faulty).where("role = 'test' AND weather_station_id <> 1").toPandas()
+    assert (rows.t_max - rows.predicted_t_max).abs().mean() < 1.2
+
+
 def test_value_types_of_held_out_datasets(spark, sample_data):
     result = queries.valuetype_classifier(spark, sample_data)
     rows = result.toPandas()

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, day
+from tests.helpers import assert_same_rows, at, day
 from tilth import session
 from tilth.plans.sheets.delivery import export_csv
 from tilth.sources.files import read_registered, unpack_archive
@@ -94,6 +94,11 @@ def test_any_text_survives_csv(spark, table, tmp_path_factory, notes):
     assert_same_rows(CsvTable(spark, str(tmp_path_factory.mktemp("csv"))).publish(rows), rows)
 
 
+def test_fractions_of_seconds_survive_csv(spark, table, output):
+    times = table("time timestamp_ntz", *[(at(f"2026-03-29 02:30:00{rest}"),) for rest in ("", ".5", ".000001")])
+    assert_same_rows(CsvTable(spark, output).publish(times), times)
+
+
 def test_a_csv_export_is_ordered_and_replaces_the_one_before(spark, table, output):
     schema = "note string, site int, day date, time_of_measurement int"
     export_csv(table(schema, ("old", 9, MONDAY, 0)), ["site"], output)

@@ -98,6 +98,12 @@ def test_a_file_is_read_whole_or_quarantined(decode):
     assert_same_rows(readable_cells(decoded), [(len(broken), 1, "Data", 1, 1, "number", "1")])
 
 
+def test_a_large_file_is_also_read_whole_or_not_at_all(decode):
+    large = {"Data": [range(50)] * 2_100}
+    decoded = decode(workbook(large), workbook(large | {"Bad": "<row>"}))
+    assert dict(decoded.groupBy("workbook_id").count().collect()) == {0: 105_000, 1: 1}
+
+
 def cells_by_pattern(content):
     """A second, naive decoder that knows just the layout of the sample files."""
     archive = zipfile.ZipFile(io.BytesIO(content))

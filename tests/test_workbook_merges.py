@@ -79,7 +79,7 @@ def test_each_sheet_gets_its_sites_on_its_own_keys(spark, table, output):
     noon, site = at("2026-04-01 12:00"), "sampling_location_number"
     records = table("records", (1, noon, 20.0, noon), (2, noon, 30.0, noon), (3, noon, 40.0, noon))
     datasets = table("datasets", (1, 7, 5, 10, 0.1), (2, 7, 5, 10, 0.3), (3, 7, 6, 10, None))
-    directives = collect_directives(table("valuetypes", (10, None, None, "STDVAR: water*100, mean")))
+    directives = collect_directives(table("valuetypes", (10, None, None, f"STDVAR: water*100, mean\nSTDVAR: {DEPTH}")))
     books = [
         {
             "OLD": template([site, DATE, "water"], [5]),
@@ -98,7 +98,10 @@ def test_each_sheet_gets_its_sites_on_its_own_keys(spark, table, output):
             [None, "6", None, None],
         ],
     }
-    assert read_parquet(spark, f"{output}/skipped_variables").collect() == [(2, 1, "SOIL", "water", "no_date_column")]
+    assert sorted(read_parquet(spark, f"{output}/skipped_variables").collect()) == [
+        (0, 2, "SOIL", DEPTH, "key_column"),
+        (2, 1, "SOIL", "water", "no_date_column"),
+    ]
 
 
 def places(grid, header_row=4):

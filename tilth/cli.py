@@ -126,12 +126,17 @@ def _read(spark: SparkSession, table: str, header_row: int = 1, known: Mapping[s
     path, _, sheet = table.partition("#")
     if path.endswith(workbooks.SUFFIX):
         rows = read_inferred(_read_cells(spark, path), sheet or None, header_row, {**STANDARD_KINDS, **(known or {})})
+        if (row_no := rows.where(F.col("bad_cells") > 0).agg(F.min("row_no")).first()[0]) is not None:
+            raise ValueError(f"Row {row_no} of {table} has an id, date or time that cannot be read")
         return rows.drop("workbook_id", "sheet_pos", "bad_cells").withColumnRenamed("row_no", "entry_no")
     return normalise_missing(read_parquet(spark, path))
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    return staged(workbooks.readable_cells(workbooks.decode_workbooks(workbooks.read_workbook_folder(spark, path))))
+    decoded = staged(workbooks.decode_workbooks(workbooks.read_workbook_folder(spark, path)))
+    if unreadable := workbooks.unreadable_files(decoded).first():
+        raise ValueError(f"{path} is not a readable workbook ({unreadable.problem})")
+    return workbooks.readable_cells(decoded)
 
 
 def _read_template(spark: SparkSession, table: str) -> tuple[str, DataFrame]:

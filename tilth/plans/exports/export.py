@@ -76,7 +76,7 @@ def export_series(
         if update.steps:
             multiplied = described.join(update.multiplying_keys(), "step").drop("step")
             publish(multiplied, f"{output}/multiplied_keys/{sheet.name}", run)
-            table.publish(update.merge_into(table.read_or(sheet.rows), targets, overwrite), run)
+            table.publish(update.merge_into(table.read_or(sheet.typed_rows), targets, overwrite), run)
     return {sheet.name: tables[sheet.name].read_or(sheet.rows) for sheet in sheets}
 
 
@@ -125,7 +125,7 @@ def preview_changes(
     directives = _route(_directives_of(store, selection), [sheet], daily_only=True)[0][sheet.name]
     values = standard_values(select_series(store.records, store.datasets, selection), directives)
     values = staged(values.where(F.isnotnull("value"))).withColumnRenamed("value", "new_value")
-    rows = sheet.rows.select(
+    rows = sheet.typed_rows.select(
         *[column(name).alias(role) for role, name in sheet.keys.items()],
         F.map_from_arrays(F.lit(sheet.measures), F.array(*map(column, sheet.measures))).alias("cells"),
     )
@@ -168,6 +168,8 @@ def _route(
             skipped.append((directive, "no_sheet"))
         elif "date" not in sheet.keys:
             skipped.append((directive, "no_date_column"))
+        elif sheet.has_unreadable_keys:
+            skipped.append((directive, "unreadable_key"))
         elif daily_only and not directive.aggregation:
             skipped.append((directive, "not_daily"))
         else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import lookup
@@ -13,6 +13,7 @@ from tilth.session import staged
 
 # Keeps the exponential finite whatever was typed into a sample.
 _MAX_LOG_MASS = 700.0
+_TEMPERATURES = ["seen_max", "t_min", "t_mean"]
 
 
 def estimate_mass(samples: DataFrame) -> DataFrame:
@@ -41,28 +42,42 @@ def estimate_maximum_temperature(weather: DataFrame) -> DataFrame:
     maximum on the neighbouring and on all other days. No row's own maximum is among its features.
     """
     days = station_days(weather).withColumn("role", role("t_max", F.col(STATION) % 5 + F.dayofmonth(DATE)))
-    days = days.withColumn("seen_max", for_training("t_max"))
-    measures = ("seen_max", "t_min", "t_mean")
-    usual = days.groupBy(DATE).agg(*[F.avg(name).alias(f"usual_{name}") for name in measures])
-    high, low, mean = (F.col(name) - F.col(f"usual_{name}") for name in measures)
+    days = staged(
+        days.select(STATION, DATE, "role", "t_max", "t_min", "t_mean", for_training("t_max").alias("seen_max"))
+    )
+    deciles = dict(zip(_TEMPERATURES, days.approxQuantile(_TEMPERATURES, [0.1, 0.5, 0.9], 0.001)))
+    days = days.withColumns({name: _without_error_codes(name, *own) for name, own in deciles.items() if own})
+
+    usual = days.groupBy(DATE).agg(*[F.avg(name).alias(f"usual_{name}") for name in _TEMPERATURES])
+    departures = [F.col(name) - F.col(f"usual_{name}") for name in _TEMPERATURES]
+    features = _temperature_features(*departures)
+    table = lookup(days, usual, [DATE]).withColumns({**features, "departure": departures[0]})
+    departure, _ = fit_linear(table, list(features), "departure")
+    on_any_date = F.lit(deciles["seen_max"][1] if deciles["seen_max"] else None)
+    predicted = F.coalesce("usual_seen_max", on_any_date) + departure
+    return table.select(STATION, DATE, "role", "t_max", predicted.alias("predicted_t_max"))
+
+
+def _without_error_codes(name: str, lowest_decile: float, median: float, highest_decile: float) -> Column:
+    """Hide values such as -999.9, one of which would spoil its date's mean for every station."""
+    return F.when(F.abs(F.col(name) - median) <= 10 * (highest_decile - lowest_decile), F.col(name))
+
 
+def _temperature_features(high: Column, low: Column, mean: Column) -> dict[str, Column]:
+    """Features from a station's departures in maximum, minimum and mean; an unknown one counts as none."""
     by_day = Window.partitionBy(STATION).orderBy(F.unix_date(DATE))
-    spans = {"near": (-1, 1), "station": (Window.unboundedPreceding, Window.unboundedFollowing)}
+
+    def of_other_days(window: WindowSpec) -> Column:
+        n_others = F.count(high).over(window) - high.isNotNull().cast("int")
+        return (F.sum(high).over(window) - F.zeroifnull(high)) / (n_others + 1)
+
     features = {
         "x_low": low,
         "x_mean": mean,
         # Together, minimum and mean say more about the maximum than either does alone.
         "x_low_with_mean": F.when(mean.isNotNull(), low),
         "x_mean_with_low": F.when(low.isNotNull(), mean),
+        "x_adjacent_days": of_other_days(by_day.rangeBetween(-1, 1)),
+        "x_all_days": of_other_days(by_day.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
-    for name, span in spans.items():
-        window = by_day.rangeBetween(*span)
-        n_others = F.count(high).over(window) - high.isNotNull().cast("int")
-        features[f"x_{name}"] = (F.sum(high).over(window) - F.zeroifnull(high)) / (n_others + 1)
-    table = lookup(days, usual, [DATE]).withColumns({name: F.zeroifnull(value) for name, value in features.items()})
-    table = staged(table.withColumn("departure", high))
-
-    departure, _ = fit_linear(table, list(features), "departure")
-    overall = F.lit(table.agg(F.avg("seen_max")).first()[0])
-    predicted = F.coalesce("usual_seen_max", overall) + departure
-    return table.select(STATION, DATE, "role", "t_max", predicted.alias("predicted_t_max"))
+    return {name: F.zeroifnull(feature) for name, feature in features.items()}

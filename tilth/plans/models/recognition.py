@@ -16,6 +16,7 @@ from tilth.session import cached, staged
 
 _QUANTILES = [0.03, 0.1, 0.25, 0.5, 0.75, 0.9, 0.97]
 _QUANTILE_ACCURACY = 1_000
+_MIN_PARTITIONS, _EXAMPLES_PER_PARTITION = 8, 500_000
 _QUARTERS = ["q0", "q1", "q2", "q3"]
 
 
@@ -57,20 +58,18 @@ def classify_datasets(records: DataFrame, datasets: DataFrame, trees: int = 30,
         .withColumn("role", role("valuetype_id", F.col("dataset_id"), "unlabelled"))
         .withColumn("features", array_to_vector("fingerprint"))
     )
+    described, train = ["dataset_id", "role", "valuetype_id"], typed.where(F.col("role") == "train")
+    if (n_train := train.count()) == 0:
+        return typed.select(*described, F.lit(None).cast("bigint").alias("predicted_valuetype_id"))
     # The forest draws its samples per partition. Placing rows by their fingerprints alone makes it
-    # repeatable, and independent of how the datasets happen to be numbered.
-    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # repeatable on any cluster, and independent of how the datasets happen to be numbered.
     examples = (
-        typed.where(F.col("role") == "train")
-        .groupBy("fingerprint", "valuetype_id")
+        train.groupBy("fingerprint", "valuetype_id")
         .agg(F.count("*").alias("weight"), array_to_vector("fingerprint").alias("features"))
-        .repartition(partitions, "fingerprint")
+        .repartition(_MIN_PARTITIONS + n_train // _EXAMPLES_PER_PARTITION, "fingerprint")
         .sortWithinPartitions("fingerprint", "valuetype_id")
     )
-    described = ["dataset_id", "role", "valuetype_id"]
     with cached(examples):
-        if examples.isEmpty():
-            return typed.select(*described, F.lit(None).cast("bigint").alias("predicted_valuetype_id"))
         labels = StringIndexer(inputCol="valuetype_id", outputCol="label").fit(examples)
         forest = RandomForestClassifier(numTrees=trees, maxDepth=12, maxBins=48, weightCol="weight", seed=seed)
         model = forest.fit(labels.transform(examples))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NullType
 
+from tilth.functions.text import as_clock_seconds, as_date
+from tilth.functions.values import column
 from tilth.operators.columns import require_columns
 
 
@@ -57,3 +61,19 @@ class Sheet:
         """The columns that can take measured values."""
         numbers = [f.name for f in self.rows.schema if isinstance(f.dataType, (FractionalType, NullType))]
         return [name for name in numbers if name not in vars(self.key_columns).values()]
+
+    @property
+    def typed_rows(self) -> DataFrame:
+        """The rows with dates and clock times that were kept as text or timestamps made comparable."""
+        return self.rows.withColumns(self._key_readings())
+
+    @functools.cached_property
+    def has_unreadable_keys(self) -> bool:
+        """Whether :attr:`typed_rows` would lose a date or time that somebody entered."""
+        lost = [column(name).isNotNull() & reading.isNull() for name, reading in self._key_readings().items()]
+        return bool(lost) and not self.rows.where(F.array_contains(F.array(*lost), True)).isEmpty()
+
+    def _key_readings(self) -> dict[str, Column]:
+        readers = {self.key_columns.date: as_date, self.key_columns.time_s: as_clock_seconds}
+        loose = [name for name, kind in self.rows.dtypes if kind in ("string", "timestamp", "timestamp_ntz")]
+        return {name: readers[name](column(name).cast("string")) for name in loose if name in readers}

@@ -34,19 +34,23 @@ def export_into_workbooks(
 
     In each workbook a variable goes to the last template sheet that has it, and rows merge on
     whichever of the ``key_columns`` that sheet has. A workbook documents its own trial, so a sheet
-    gets the series of the sites that it already names. Variables whose sheet has no site or date
-    column are listed in ``<output>/skipped_variables``.
+    gets the series of the sites that it already names. Variables that cannot be written to their
+    sheet are listed in ``<output>/skipped_variables``.
     """
     directives = [directive for directive in directives if not directive.problem]
     columns = grids.columns_by_name(grids.template_cells(cells))
     routes = find_columns(cells, {directive.variable for directive in directives})
     routes = staged(join_on(routes, _key_places(columns, key_columns), SHEET))
-    lack = F.when(F.isnull("date_at"), "no_date_column").when(F.isnull("site_at"), "no_site_column")
-    publish(routes.select(*SHEET, "variable", lack.alias("reason")).dropna(), f"{output}/skipped_variables")
+    role = F.coalesce(*[F.when(F.col("col_no") == F.col(f"{role}_at"), role) for role in _ROLES])
+    obstacle = (
+        F.when(F.isnull("date_at"), "no_date_column")
+        .when(F.isnull("site_at"), "no_site_column")
+        .when(role.isNotNull(), "key_column")
+    )
+    publish(routes.select(*SHEET, "variable", obstacle.alias("reason")).dropna(), f"{output}/skipped_variables")
 
-    routes = routes.where(lack.isNull())
+    routes = routes.where(obstacle.isNull())
     places = routes.select(*SHEET, *[f"{role}_at" for role in _ROLES]).distinct()
-    role = F.coalesce(*[F.when(F.col("col_no") == F.col(f"{role}_at"), role) for role in _ROLES])
     layout = staged(join_on(columns, places, SHEET).select(*SHEET, "col_no", "name", role.alias("role")))
     existing = staged(merge.existing_rows(cells, layout))
 

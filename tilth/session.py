@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 SQL_DEFAULTS = {
     # Split the hot partition of a join even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let adaptive execution size the partitions of cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Logger files and workbooks are a few kilobytes each: pack hundreds into a task, not dozens.
     "spark.sql.files.openCostInBytes": "256k",
     # One season of day folders is listed faster directly than by a Spark job.

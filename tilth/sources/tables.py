@@ -96,15 +96,13 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
         if label is not None and not _LABEL.fullmatch(label):
             raise ValueError(f"The label {label!r} may hold only letters, digits, '-' and '_'")
-        rows = _storable(rows)
+        rows = _with_storable_types(rows)
         self._written_schema = rows.schema
         versions = self.versions()
         if any(version.label == label for version in versions):
             return
         number = versions[-1].number + 1 if versions else 1
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = rows.hint("rebalance", "date").write.partitionBy("date") if self.by_day else rows.write
-        self._writer(writer).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
+        self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(
             f"{self.path}/version={number:08d}.{mode}.{label or '_'}.{uuid.uuid4().hex[:12]}"
         )
 
@@ -127,7 +125,9 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
-    def _writer(self, writer: DataFrameWriter) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Rebalancing gives a small day one file and splits a large day over many tasks.
+        writer = rows.hint("rebalance", "date").write.partitionBy("date") if self.by_day else rows.write
         return writer.format("parquet")
 
 
@@ -143,15 +143,21 @@ class CsvTable(Table):
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     }
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+        super().__init__(spark, path, schema)
+
     def _reader(self) -> DataFrameReader:
         # Spark turns every field equal to nullValue into null, so that must be a text no file holds.
         return self.spark.read.format("csv").options(**self._OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
 
-    def _writer(self, writer: DataFrameWriter) -> DataFrameWriter:
-        return writer.format("csv").options(**self._OPTIONS)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Unlike a format, the cast shows fractions of a second only where there are any.
+        times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+        shown = rows.withColumns({name: column(name).cast("string") for name in times})
+        return shown.write.format("csv").options(**self._OPTIONS)
 
 
 def publish(rows: DataFrame, path: str, label: str | None = None) -> DataFrame:
@@ -171,10 +177,10 @@ def days_of(rows: DataFrame) -> list[dt.date]:
     return [row.date for row in rows.select("date").distinct().collect()]
 
 
-def _storable(rows: DataFrame) -> DataFrame:
+def _with_storable_types(rows: DataFrame) -> DataFrame:
     """Files cannot hold Spark's null type, so a sheet's still empty columns are stored as marked text."""
-    empty = F.lit(None).cast("string")
     untyped = {field.name for field in rows.schema if isinstance(field.dataType, NullType)}
     if not untyped:
         return rows
+    empty = F.lit(None).cast("string")
     return rows.select(*[empty.alias(n, metadata=_UNTYPED) if n in untyped else column(n) for n in rows.columns])

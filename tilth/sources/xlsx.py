@@ -6,6 +6,7 @@ This module runs on the executors and depends on nothing else in the package.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -31,6 +32,7 @@ RAW_CELLS = pa.schema(
         "problem": pa.string(),
     }
 )
+_CELLS_IN_MEMORY = 100_000
 # What a cut, foreign, encrypted or inconsistent file raises while it is read.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -55,10 +57,19 @@ def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for workbook_id, path, content in zip(*batch.columns):
             file = (workbook_id.as_py(), path.as_py())
             try:
-                cells = _as_batch([(*file, *cell, None) for cell in _cells(content.as_py() or b"")])
+                pieces = _pieces(file, content)
+                first, n_further = next(pieces), sum(1 for _ in pieces)
             except _DAMAGE as error:
-                cells = _as_batch([(*file, 0, *[None] * 8, f"{type(error).__name__}: {error}")])
-            yield cells
+                yield _as_batch([(*file, 0, *[None] * 8, f"{type(error).__name__}: {error}")])
+            else:
+                # A large file is not held in memory while it is checked, but read a second time.
+                yield from _pieces(file, content) if n_further else [first]
+
+
+def _pieces(file: tuple, content: pa.BinaryScalar) -> Iterator[pa.RecordBatch]:
+    rows = ((*file, *cell, None) for cell in _cells(content.as_py() or b""))
+    while piece := list(itertools.islice(rows, _CELLS_IN_MEMORY)):
+        yield _as_batch(piece)
 
 
 def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
