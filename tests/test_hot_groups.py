@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, settings
-from tilth.operators import ordered
+from tilth.operators import hot, ordered
 from tilth.operators.asof import latest_before
+from tilth.operators.hot import SLICE_ROWS_SETTING, find_hot_groups, join_dimension
 from tilth.operators.medians import aggregate_with_median
-from tilth.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, find_hot_groups, sorted_with_position
+from tilth.operators.ordered import OrderedGroups, sorted_with_position
 
 
 def plain_window():
@@ -59,6 +60,7 @@ def test_no_window_holds_a_whole_hot_group(spark, rows):
 
 
 def test_results_stay_exact_past_the_bound_on_cuts(rows, small_slices, monkeypatch):
+    monkeypatch.setattr(hot, "MAX_SLICES", 1)
     monkeypatch.setattr(ordered, "MAX_SLICES", 3)
     numbered = OrderedGroups(rows, ["k"], ["n"]).with_running_sum(rows, "rank", F.lit(1))
     assert_same_rows(numbered, rows.withColumn("rank", F.row_number().over(plain_window())))
@@ -72,6 +74,13 @@ def test_copies_make_a_group_hot_by_rows_but_not_by_distinct_values(spark, table
     assert find_hot_groups(copies, ["k"]) is None
 
 
+@pytest.mark.parametrize("threshold", ["-1", "100b", "10MB"])
+def test_a_dimension_joins_alike_at_any_size(spark, table, rows, small_slices, threshold):
+    dimension = table("k int, level double", *[(key, key / 2) for key in range(0, 40, 2)], (None, 1.0))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(join_dimension(rows, dimension, "k"), rows.join(dimension, "k"))
+
+
 @pytest.mark.parametrize("kept", ["true", "value <> 0", "value <> 0 AND n > 0"])
 def test_medians_and_distinct_counts(rows, small_slices, kept):
     rows = rows.where(kept)

@@ -52,9 +52,15 @@ def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_data, pl
         assert "Broadcast" not in plan_of(all_queries()[name](spark, tiny_data))
 
 
+def test_records_are_not_shuffled_to_meet_a_few_of_many_datasets(spark, sample_data, plan_of):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert " Exchange " not in plan_of(all_queries()["series_by_site"](spark, sample_data))
+        assert " Exchange " in plan_of(all_queries()["attach_dataset_metadata"](spark, sample_data))
+
+
 def test_logger_files_are_split_once_without_python_or_a_shuffle_of_readings(spark, tiny_data, plan_of):
     plan = plan_of(all_queries()["map_channels"](spark, tiny_data))
-    assert plan.count("split(coalesce(content") == 1 and not re.search("Python|Arrow", plan)
+    assert plan.count("coalesce(content") == 1 and not re.search("Python|Arrow", plan)
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["datalogger"]
 
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import rough_data
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.workbook_builder import template, workbook
 from tilth.plans.workbooks import glossary, queries
 from tilth.registry import duckdb_sql
@@ -162,16 +162,28 @@ def test_catalog_of_the_sample_inbox(spark, sample_data, inbox):
     assert_same_rows(queries.sheet_catalog(spark, sample_data), expected)
 
 
-def test_glossary_of_the_sample_inbox(spark, sample_data, inbox, tmp_path):
+@pytest.fixture
+def decoded_data(sample_data, inbox, tmp_path):
+    """A data folder that has the inbox's cells as its archive."""
     names = ["workbook_id", "sheet_pos", "sheet", "row_no", "col_no", "kind", "text"]
     rows = [dict(zip(names, (workbook_id, *cell))) for workbook_id, _, cells in inbox for cell in cells or ()]
-    decoded = rough_data.empty_copy(sample_data, tmp_path)
-    pq.write_table(pa.Table.from_pylist(rows), f"{decoded}/workbook_cells.parquet")
+    folder = rough_data.empty_copy(sample_data, tmp_path)
+    pq.write_table(pa.Table.from_pylist(rows), f"{folder}/workbook_cells.parquet")
+    return folder
+
+
+def test_glossary_of_the_sample_inbox(spark, sample_data, decoded_data):
     published = queries.publish_glossary(spark, sample_data)
-    assert_same_rows(published, run_sql(duckdb_sql()["dictionary_join"], decoded).select(published.columns))
+    assert_same_rows(published, run_sql(duckdb_sql()["dictionary_join"], decoded_data).select(published.columns))
     assert not published.dropna().isEmpty()
 
 
+def test_glossary_of_archive_and_inbox_together(spark, sample_data, decoded_data):
+    folders, sql = {"archive": sample_data, "inbox": decoded_data}, duckdb_sql()["build_glossary"]
+    expected = [(source, *row) for source, folder in folders.items() for row in rows_of(run_sql(sql, folder))]
+    assert_same_rows(queries.union_glossaries(spark, sample_data), expected)
+
+
 def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_path, output):
     folder = tmp_path / "inbox"
     folder.mkdir()

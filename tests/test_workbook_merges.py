@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import at, run_sql, settings
 from tests.workbook_builder import cells_of, template
-from tilth.operators.ordered import SLICE_ROWS_SETTING
+from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.plans.series.directives import collect_directives
 from tilth.plans.series.selection import select_series
 from tilth.plans.workbooks import queries

@@ -67,6 +67,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
 
 
+def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
+    """Like :func:`union_all`, with a first column ``tag`` that names the table each row came from."""
+    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a one-row generator, so that each is evaluated once per row.
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.operators.hot import find_hot_groups
 from tilth.operators.joins import join_on
-from tilth.operators.ordered import OrderedGroups, find_hot_groups
+from tilth.operators.ordered import OrderedGroups
 from tilth.session import staged
 
 
@@ -50,8 +51,7 @@ def _from_histogram(hot_rows: DataFrame, keys: Sequence[str], value: str) -> Dat
     totals = histogram.groupBy(*keys).agg(F.sum("_copies").alias("_total"), F.count("*").alias("_n_distinct"))
     ranked = OrderedGroups(histogram, keys, [value]).with_running_sum(histogram, "_upto", F.col("_copies"))
     touches_middle = F.col("_total").between(2 * (F.col("_upto") - F.col("_copies")), 2 * F.col("_upto"))
-    # Staged, so that the broadcast of these few rows does not time out while they are computed.
-    return staged(
+    return (
         join_on(ranked, F.broadcast(totals), keys)
         .where(touches_middle)
         .groupBy(*keys, "_n_distinct")

@@ -11,60 +11,15 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilth.operators.hot import MARKS_PER_SLICE, MAX_SLICES, distinct_marks, find_hot_groups, rows_per_mark
 from tilth.operators.joins import join_on
 from tilth.session import checkpointed, literal_table
 
-SLICE_ROWS_SETTING = "spark.tilth.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
-# Upper bound on the hot groups and on the cuts, and so on all that is collected or broadcast here.
-# Past it slices get longer, and each still holds only this small a share of the table.
-MAX_SLICES = 65_536
-_MARKS_PER_SLICE = 16
-
-
-@dataclass(frozen=True)
-class HotGroups:
-    """The keys of the groups that are too large for one task; at most ``MAX_SLICES`` rows."""
-
-    table: DataFrame
-    estimated_rows: int
-
-    def inside(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot groups."""
-        return join_on(rows, F.broadcast(self.table), self.table.columns, "left_semi")
-
-    def outside(self, rows: DataFrame) -> DataFrame:
-        """The rows of all other groups."""
-        return join_on(rows, F.broadcast(self.table), self.table.columns, "left_anti")
-
-
-def find_hot_groups(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotGroups | None:
-    """The groups, if any, with more rows than fit into a slice; or with more ``distinct`` values."""
-    one_in = _sampling_interval(rows)
-    marks = _marks(rows, keys, distinct, one_in) if distinct else rows.select(*keys).sample(1 / one_in, seed=0)
-    sizes = marks.groupBy(*keys).agg(F.count("*").alias("_marks"))
-    hot = sizes.where(F.col("_marks") > _MARKS_PER_SLICE).orderBy(F.desc("_marks")).limit(MAX_SLICES).toArrow()
-    if hot.num_rows == 0:
-        return None
-    table = rows.sparkSession.createDataFrame(hot, sizes.schema).drop("_marks")
-    return HotGroups(table, pc.sum(hot["_marks"]).as_py() * one_in)
-
-
-def _sampling_interval(rows: DataFrame) -> int:
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    return max(1, slice_rows // _MARKS_PER_SLICE)
-
-
-def _marks(rows: DataFrame, keys: Sequence[str], values: Sequence[str], one_in: int) -> DataFrame:
-    # Unlike DataFrame.sample, a filter on a hash is pushed through joins and aggregations to the scan.
-    return rows.where(F.xxhash64(*values) % one_in == 0).select(*keys, *values).distinct()
-
 
 class OrderedGroups:
     """Groups of rows in ascending ``order``, which must be unique within a group.
@@ -134,11 +89,11 @@ class OrderedGroups:
         )
 
     def _choose_cuts(self, hot_rows: DataFrame, estimated_rows: int) -> None:
-        one_in = max(_sampling_interval(hot_rows), math.ceil(estimated_rows / MAX_SLICES / _MARKS_PER_SLICE))
+        one_in = max(rows_per_mark(hot_rows.sparkSession), math.ceil(estimated_rows / MAX_SLICES / MARKS_PER_SLICE))
         cuts = (
-            _marks(hot_rows, self._keys, self._order, one_in)
+            distinct_marks(hot_rows, self._keys, self._order, one_in)
             .withColumn("_mark", F.row_number().over(self._whole))
-            .where(F.col("_mark") % _MARKS_PER_SLICE == 0)
+            .where(F.col("_mark") % MARKS_PER_SLICE == 0)
             .limit(MAX_SLICES)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))

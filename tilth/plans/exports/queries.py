@@ -5,9 +5,8 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tilth.operators.columns import union_all
+from tilth.operators.columns import union_tagged
 from tilth.plans.exports.export import Measurements, export_series, export_site, export_valuetype, preview_changes
 from tilth.plans.season import FIRST_DAY, LAST_DAY, PROJECT, WEATHER_STATION
 from tilth.plans.series.valuetypes import SOIL_WATER
@@ -45,14 +44,8 @@ def export_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill both sheets from the whole store in one restartable run, and list their filled cells."""
     sheets = [_sheet(spark, data_dir, name) for name in (SOIL, WEATHER)]
     merged = export_series(_store(spark, data_dir), sheets, work_folder(spark, "sheets"), run="full-export")
-    cells = union_all(
-        merged[sheet.name]
-        .unpivot(list(sheet.keys.values()), sheet.measures, "variable", "value")
-        .toDF(*sheet.keys, "variable", "value")
-        .withColumn("sheet", F.lit(sheet.name))
-        for sheet in sheets
-    )
-    return cells.where(F.isnotnull("value")).select("sheet", "site", "date", "time_s", "level", "variable", "value")
+    cells = {sheet.name: replace(sheet, rows=merged[sheet.name]).filled_cells() for sheet in sheets}
+    return union_tagged(cells, "sheet")
 
 
 def export_weather_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.operators.columns import union_tagged
 from tilth.plans.loggers import audit, convert
 from tilth.plans.season import LIGHT_CAMPAIGN
 from tilth.plans.series.directives import collect_directives, daily_variables
@@ -66,6 +67,13 @@ def logger_daily_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("valuetype_id", "position", "variable", "site", "level", "date", "value", "n_rows")
 
 
+def union_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored records and the downloads' readings as one series table, to see them together before a load."""
+    records, datasets = read_tables(spark, data_dir, "records", "datasets")
+    both = union_tagged({"store": records, "download": map_channels(spark, data_dir)}, "source")
+    return attach_metadata(both, datasets).select("source", "valuetype_id", "site", "level", "time", "value")
+
+
 def logger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every download."""
     return audit.audit_files(*_downloads(spark, data_dir))

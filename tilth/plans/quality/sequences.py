@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tilth.functions.times import MICROS_PER_SECOND, micros_between
 from tilth.operators.columns import computed_once
-from tilth.operators.joins import join_on
 from tilth.operators.medians import aggregate_with_median
 from tilth.operators.ordered import OrderedGroups
 from tilth.plans.store.records import by_dataset_size, current_readings, in_time_order, staged_in_time_order
@@ -30,7 +29,8 @@ def find_gaps(records: DataFrame, factor: float = 3) -> DataFrame:
 
     def large(own: DataFrame) -> DataFrame:
         steps = staged(steps_of(*staged_in_time_order(own)))
-        return join_on(steps, aggregate_with_median(steps, ["dataset_id"], "step").drop("n_distinct"), ["dataset_id"])
+        usual = aggregate_with_median(steps, ["dataset_id"], "step").drop("n_distinct")
+        return steps.join(F.broadcast(usual), "dataset_id")
 
     gaps = by_dataset_size(records, small, large).where(F.col("step") > factor * F.col("median"))
     return gaps.select(

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of, duration, micros_of_day, midnight, moment
+from tilth.operators.hot import join_dimension
+from tilth.session import staged
 
 Day = str | dt.date
 
@@ -58,12 +60,10 @@ def select_days(records: DataFrame, first_day: Day | None, last_day: Day | None)
 
 
 def attach_metadata(records: DataFrame, datasets: DataFrame) -> DataFrame:
-    """Make a series table. Records of unknown datasets are left out.
-
-    There are more datasets the more sites there are, so the join carries no broadcast hint.
-    """
+    """Make a series table. Records of unknown datasets are left out."""
     described = datasets.select("dataset_id", "valuetype_id", F.col("site_id").alias("site"), "level")
-    return records.join(described, "dataset_id").withColumns({"date": day_of("time"), "time_us": micros_of_day("time")})
+    series = join_dimension(records, described, "dataset_id")
+    return series.withColumns({"date": day_of("time"), "time_us": micros_of_day("time")})
 
 
 def select_series(records: DataFrame, datasets: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
@@ -71,7 +71,7 @@ def select_series(records: DataFrame, datasets: DataFrame, selection: Selection
     records = select_days(records, selection.first_day, selection.last_day)
     datasets = select_datasets(datasets, selection)
     if selection.last_dataset_only:
-        datasets = (
+        datasets = staged(
             datasets.join(records.select("dataset_id").distinct(), "dataset_id", "left_semi")
             .dropna(subset=["site_id", "valuetype_id"])
             .groupBy("site_id", "valuetype_id")

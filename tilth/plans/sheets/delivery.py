@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tilth.functions.values import column
-from tilth.operators.columns import show_dates_and_times, union_all
+from tilth.operators.columns import show_dates_and_times, union_tagged
 from tilth.operators.ordered import sorted_with_position
 from tilth.operators.upsert import repeated_keys
 from tilth.sources.tables import CsvTable
@@ -31,7 +30,8 @@ def key_duplicates(sheets: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) ->
 
     Each sheet comes with a mapping from the report's key columns to its own.
     """
-    return union_all(
-        repeated_keys(rows, list(keys.values())).toDF(*keys, "n_rows", "n_variants").withColumn("sheet", F.lit(name))
+    reports = {
+        name: repeated_keys(rows, list(keys.values())).toDF(*keys, "n_rows", "n_variants")
         for name, (rows, keys) in sheets.items()
-    )
+    }
+    return union_tagged(reports, "sheet")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ class KeyColumns:
     time_s: str | None = "time_of_measurement"
     level: str | None = None
 
+    @property
+    def by_role(self) -> dict[str, str]:
+        """The names that are set, under ``site``, ``date``, ``time_s`` and ``level``."""
+        return {role: name for role, name in asdict(self).items() if name}
+
 
 SAMPLING_POINTS = KeyColumns()
 STATIONS = KeyColumns(site="weather_station_id")
@@ -47,20 +52,20 @@ class Sheet:
 
     def __post_init__(self) -> None:
         require_columns(self.rows, self.merge_on or (), f"sheet {self.name}")
-        if strangers := [name for name in self.merge_on or () if name not in vars(self.key_columns).values()]:
+        if strangers := [name for name in self.merge_on or () if name not in self.key_columns.by_role.values()]:
             raise ValueError(f"{strangers[0]!r} is not the site, date, time or level column of {self.name}")
 
     @property
     def keys(self) -> dict[str, str]:
         """The merge keys: for each of ``site``, ``date``, ``time_s`` and ``level`` in use, its column."""
         in_use = self.merge_on or self.rows.columns
-        return {role: name for role, name in vars(self.key_columns).items() if name in in_use}
+        return {role: name for role, name in self.key_columns.by_role.items() if name in in_use}
 
     @property
     def measures(self) -> list[str]:
         """The columns that can take measured values."""
         numbers = [f.name for f in self.rows.schema if isinstance(f.dataType, (FractionalType, NullType))]
-        return [name for name in numbers if name not in vars(self.key_columns).values()]
+        return [name for name in numbers if name not in self.key_columns.by_role.values()]
 
     @property
     def typed_rows(self) -> DataFrame:
@@ -73,6 +78,12 @@ class Sheet:
         lost = [column(name).isNotNull() & reading.isNull() for name, reading in self._key_readings().items()]
         return bool(lost) and not self.rows.where(F.array_contains(F.array(*lost), True)).isEmpty()
 
+    def filled_cells(self) -> DataFrame:
+        """One row per measure that has a value: the merge keys under their roles, ``variable`` and ``value``."""
+        keys, measures = [*map(column, self.keys.values())], [*map(column, self.measures)]
+        cells = self.rows.unpivot(keys, measures, "variable", "value").toDF(*self.keys, "variable", "value")
+        return cells.where(F.isnotnull("value"))
+
     def _key_readings(self) -> dict[str, Column]:
         readers = {self.key_columns.date: as_date, self.key_columns.time_s: as_clock_seconds}
         loose = [name for name, kind in self.rows.dtypes if kind in ("string", "timestamp", "timestamp_ntz")]

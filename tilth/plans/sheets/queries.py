@@ -12,7 +12,7 @@ from tilth.sources.catalog import read_table, read_tables
 
 def sheet_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The soil sheet as delivered in CSV."""
-    keys = list(vars(SOIL_COLUMNS).values())
+    keys = list(SOIL_COLUMNS.by_role.values())
     return delivery.export_csv(read_table(spark, data_dir, "soil_sheet"), keys, work_folder(spark, "soil_csv"))
 
 
@@ -20,7 +20,7 @@ def sheet_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys in the three sheets that would multiply rows in the next merge."""
     keys = {
         "growth_sheet": {"site": "treatment_number", "date": "date_of_measurement", "rp": "rp"},
-        "soil_sheet": vars(SOIL_COLUMNS),
+        "soil_sheet": SOIL_COLUMNS.by_role,
         "weather_sheet": {"site": WEATHER_COLUMNS.site, "date": WEATHER_COLUMNS.date},
     }
     report = delivery.key_duplicates({name: (read_table(spark, data_dir, name), own) for name, own in keys.items()})

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of, duration
-from tilth.operators.joins import join_on
 from tilth.plans.store.records import by_dataset_size, current_readings
 
 # A quantile's rank is off by at most one part in this many.
@@ -91,6 +90,6 @@ def sample_per_dataset(records: DataFrame, size: int = 20, seed: int = 0) -> Dat
     def large(own: DataFrame) -> DataFrame:
         readings = current_readings(own)
         sizes = readings.groupBy("dataset_id").agg(F.count("value").alias("n_readings"))
-        return join_on(draw(readings), sizes, ["dataset_id"])
+        return draw(readings).join(sizes, "dataset_id")
 
     return by_dataset_size(records, small, large)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of
-from tilth.operators.ordered import OrderedGroups, find_hot_groups
+from tilth.operators.hot import find_hot_groups
+from tilth.operators.ordered import OrderedGroups
 from tilth.session import staged
 from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import Table
@@ -51,7 +52,7 @@ def by_dataset_size(
 
     ``small`` gets the records of the datasets that fit into a task, already partitioned by dataset, so
     that all its steps share that one shuffle. ``large`` gets those of the others, if there are any,
-    and has to spread their work.
+    and has to spread their work. They are at most ``MAX_SLICES``, so it may broadcast a row for each.
     """
     hot = find_hot_groups(records, ["dataset_id"])
     if hot is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.operators.columns import union_tagged
 from tilth.plans.series.directives import Directive, collect_directives
 from tilth.plans.series.selection import select_series
 from tilth.plans.workbooks import glossary, grids, inference, review, routing, samples, series
@@ -74,6 +75,13 @@ def build_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     return glossary.list_variables(_cells(spark, data_dir))
 
 
+def union_glossaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One glossary of archive and inbox, to compare newly handed-in variables and units with the known ones."""
+    inbox = staged(workbooks.readable_cells(_decode_inbox(spark, data_dir)))
+    catalogs = {"archive": _cells(spark, data_dir), "inbox": inbox}
+    return union_tagged({name: glossary.list_variables(cells) for name, cells in catalogs.items()}, "source")
+
+
 def enrich_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived workbook's glossary, with what its old glossary sheet says about the variables."""
     cells = _cells(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import first_non_null, last_non_null
@@ -72,36 +72,32 @@ def _key_places(columns: DataFrame, key_columns: Sequence[KeyColumns]) -> DataFr
 
 
 def _as_keyed_rows(values: DataFrame, places: DataFrame, overwrite: bool) -> DataFrame:
-    """Put values side by side.
-
-    A sheet without a time or level column can get several values of a variable for one key. They go
-    to successive rows in order of level and time, instead of being paired with every value of the other
-    variables. Of two directives for one cell the first wins, or the last when overwriting.
-    """
-    values = staged(
-        values.select(
-            *SHEET,
-            "site",
-            "date",
-            *[F.when(F.isnotnull(f"{role}_at"), F.col(role)).alias(role) for role in ("time_s", "level")],
-            "step",
-            "col_no",
-            F.struct("level", "time_s", "value").alias("reading"),
-        )
-    )
+    """Put values side by side. Of two directives for one cell the first wins, or the last when overwriting."""
     row = [*SHEET, *_ROLES, "source"]
-    text = (last_non_null if overwrite else first_non_null)(F.col("reading.value"), "step").cast("string")
-    rows = (
-        OrderedGroups(values, [*SHEET, *_ROLES, "step"], ["reading"])
-        .with_running_sum(values, "source", F.lit(1))
-        .where(F.isnotnull("reading.value"))
-        .groupBy(*row, "col_no")
-        .agg(text.alias("text"))
-        .groupBy(*row)
-        .agg(F.collect_list(F.struct("col_no", "text")).alias("cells"))
-    )
-    shown = {role: clock_text(role) if role == "time_s" else F.col(role).cast("string") for role in _ROLES}
-    key_cells = [F.struct(F.col(f"{role}_at").alias("col_no"), shown[role].alias("text")) for role in _ROLES]
-    texts = F.map_from_entries(F.filter(F.concat(F.array(*key_cells), "cells"), lambda cell: cell["text"].isNotNull()))
+    offer = F.struct("col_no", (-F.col("step") if overwrite else F.col("step")).alias("rank"), "value")
+    rows = _assign_rows(values).groupBy(*row).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+
+    def cell(col_no: Column, text: Column) -> Column:
+        return F.struct(col_no.alias("col_no"), text.cast("string").alias("text"))
+
+    winners = F.filter("offers", lambda own, index: ~own["col_no"].eqNullSafe(F.get("offers", index - 1)["col_no"]))
+    value_cells = F.transform(winners, lambda own: cell(own["col_no"], own["value"]))
+    shown = {role: F.col(role) for role in _ROLES} | {"time_s": clock_text("time_s")}
+    key_cells = [F.when(text.isNotNull(), cell(F.col(f"{role}_at"), text)) for role, text in shown.items()]
+    texts = F.map_from_entries(F.concat(F.array_compact(F.array(*key_cells)), value_cells))
     unused_keys = [F.lit(None).cast("bigint").alias("replicate"), F.lit("").alias("unreadable")]
     return lookup(rows, places, SHEET).select(*row, *unused_keys, texts.alias("texts"))
+
+
+def _assign_rows(values: DataFrame) -> DataFrame:
+    """Blank out the keys that a value's sheet lacks, and number the values that then share a key as ``source``.
+
+    They go to successive rows in order of level and time, instead of being paired with every value of the
+    other variables. A row thus gets at most one value from each directive.
+    """
+    optional = [F.when(F.isnotnull(f"{role}_at"), F.col(role)).alias(role) for role in ("time_s", "level")]
+    reading = F.struct("level", "time_s", "value").alias("reading")
+    values = staged(values.select(*SHEET, "site", "date", *optional, "step", "col_no", reading))
+    order = OrderedGroups(values, [*_ROLES, *SHEET, "step"], ["reading"])
+    numbered = order.with_running_sum(values, "source", F.lit(1))
+    return numbered.withColumn("value", F.col("reading.value")).where(F.isnotnull("value"))

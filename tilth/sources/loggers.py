@@ -63,15 +63,19 @@ def split_files(files: DataFrame) -> DataFrame:
 
     ``first_bad_line`` is the number of the first non-empty line without a valid time, if any.
     """
-    files = computed_once(files, lines=F.split(F.coalesce("content", F.lit("")), r"\r?\n")).drop("content")
-    files = computed_once(files, names=F.transform(F.split(F.get("lines", 1), ","), unquoted))
-    files = files.withColumn("lines", F.slice("lines", _HEADER_LINES + 1, F.size("lines")))
-    files = computed_once(files, _time_at=_place_of(TIME_COLUMN))
-    times = F.transform("lines", lambda line: unquoted(F.get(F.split(line, ","), "_time_at")))
-    files = computed_once(files, times=F.transform(times, as_timestamp)).drop("_time_at")
+    lines = F.split(F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+    time_fields = F.transform("lines", lambda line: F.get(F.split(line, ","), "_time_at"))
     faults = F.zip_with("lines", "times", lambda line, time: (line != "") & time.isNull())
-    first_fault = F.nullifzero(F.array_position(faults, True)) + _HEADER_LINES
-    return computed_once(files, first_bad_line=first_fault.cast("int"))
+    return (
+        files.transform(computed_once, lines=lines)
+        .transform(computed_once, names=F.transform(F.split(F.get("lines", 1), ","), unquoted))
+        .transform(computed_once, _time_at=_place_of(TIME_COLUMN))
+        .withColumn("lines", F.slice("lines", _HEADER_LINES + 1, F.size("lines")))
+        .transform(computed_once, times=F.transform(F.transform(time_fields, unquoted), as_timestamp))
+        .transform(computed_once, _fault_at=F.array_position(faults, True))
+        .withColumn("first_bad_line", (F.nullifzero("_fault_at") + _HEADER_LINES).cast("int"))
+        .drop("content", "_time_at", "_fault_at")
+    )
 
 
 def channel_datasets(channel_map: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:

@@ -95,7 +95,7 @@ def track_rain_events(
         return events.agg(*[how(name).alias(name) for name, how in ways.items()]).drop("event")
 
     def handle(batch: DataFrame, label: str) -> None:
-        wet = batch.where(value > 0).join(gauges, "dataset_id", "left_semi").withColumns(shares)
+        wet = attach_metadata(batch.where(value > 0), gauges).withColumns(shares)
         pieces = table.read().unionByName(unite(wet, _period(time, dry_hours * 3_600)))
         pieces = pieces.withColumn("starts", F.col("first_time") > wet_until + duration(hours=dry_hours))
         table.publish(unite(pieces, F.count_if("starts").over(in_order)), label)
