@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.aggregates import first_non_null, last_non_null
 from tilth.functions.times import clock_text
 from tilth.operators.joins import join_on, lookup
 from tilth.operators.ordered import OrderedGroups

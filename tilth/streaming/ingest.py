@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import day_of
-from tilth.operators.joins import join_on
+from tilth.operators.columns import union_tagged
 from tilth.plans.samples.context import METRES_PER_CM
 from tilth.plans.samples.plots import TREATMENT, with_treatment
 from tilth.session import cached
@@ -54,7 +54,10 @@ def deduplicate_records(records: DataFrame, output: str, every: str | None = Non
     table = _distinct(records.sparkSession, output)
 
     def handle(batch: DataFrame, label: str) -> None:
-        table.append(join_on(batch.distinct(), table.read(days_of(batch)), batch.columns, "left_anti"), label)
+        # One aggregation drops both the copies within the batch and those of earlier rows.
+        rows = union_tagged({"batch": batch, "table": table.read(days_of(batch))}, "source")
+        unique = rows.groupBy(*batch.columns).agg(F.every(F.col("source") == "batch").alias("is_new"))
+        table.append(unique.where("is_new").drop("is_new"), label)
 
     dated = records.select("dataset_id", "time", "value", day_of("time").alias("date"))
     return for_each_batch(dated, handle, output, every)
