@@ -200,6 +200,7 @@ def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_p
     }
     (folder / "trial.xlsx").write_bytes(workbook(sheets))
     (folder / "words.xlsx").write_bytes(workbook({"Dictionary": entries}))
+    (folder / "words2.xlsx").write_bytes(workbook({"Dictionary": [entries[0], ["Later file", "rain", "R2"]]}))
     (folder / "cut.xlsx").write_bytes(b"PK")
     glossary.publish_from_folder(spark, str(folder), output, unit_row=2, name_row=1, excluded=[])
     glossary.publish_from_folder(spark, str(folder), output)
@@ -210,4 +211,4 @@ def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_p
         ("A", "rain", None, "RAIN", "Daily rain"),
     ]
     assert read_parquet(spark, f"{output}/rejected_files").first().path.endswith("cut.xlsx")
-    assert read_parquet(spark, f"{output}/sheets").count() == 5
+    assert read_parquet(spark, f"{output}/sheets").count() == 6

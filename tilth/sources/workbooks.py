@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tilth.functions.times import SECONDS_PER_DAY, at_clock, clock_text
+from tilth.operators.ordered import sorted_with_position
 from tilth.sources import xlsx
 from tilth.sources.files import read_folder, read_registered
 
@@ -28,12 +29,13 @@ def read_workbook_folder(spark: SparkSession, folder: str, register: DataFrame |
     """One row per ``.xlsx`` file: ``workbook_id``, ``path`` and ``content``.
 
     A ``register`` supplies the first two for files named ``<workbook_id>.xlsx``. Without one, the
-    id is a hash of the path.
+    files are numbered in the order of their paths.
     """
     if register is not None:
         return read_registered(folder, register, "workbook_id", SUFFIX)
     files = read_folder(spark.read, folder, SUFFIX)
-    return files.select(F.xxhash64("path").alias("workbook_id"), "path", "content")
+    numbered = sorted_with_position(files.select("path"), [F.col("path")], "workbook_id")
+    return files.join(numbered, "path").select("workbook_id", "path", "content")
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
