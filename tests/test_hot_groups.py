@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from time import monotonic
 
 import pytest
 from pyspark.sql import Window
@@ -59,6 +60,16 @@ def test_no_window_holds_a_whole_hot_group(spark, rows):
     assert sizes.agg(F.max("size")).first()[0] < 400
 
 
+def test_planning_stays_quick_with_thousands_of_cuts(spark):
+    rows = spark.range(80_000).selectExpr("id % 10 = 0 AS k", "id AS n")
+    with settings(spark, {SLICE_ROWS_SETTING: 16}):
+        order = OrderedGroups(rows, ["k"], ["n"])
+    started = monotonic()
+    ranks = order.with_running_sum(rows, "rank", F.lit(1)).where("NOT k")
+    assert ranks.agg(F.count_distinct("rank"), F.max("rank")).first() == (72_000, 72_000)
+    assert monotonic() - started < 40
+
+
 def test_results_stay_exact_past_the_bound_on_cuts(rows, small_slices, monkeypatch):
     monkeypatch.setattr(hot, "MAX_SLICES", 1)
     monkeypatch.setattr(ordered, "MAX_SLICES", 3)

@@ -70,7 +70,7 @@ def distinct_marks(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join with a table of unique keys and fixed-width columns, shuffling as few facts as possible.
 
-    Spark judges a filtered table by the size of its files, and would shuffle all facts to meet a handful
+    Spark takes a filtered table to be as large as its files, and would shuffle all facts to meet a handful
     of rows. So the dimension is counted, and broadcast if that puts it within the session's threshold.
     Beyond it, only its rows for hot keys are broadcast, and the evenly spread rest is shuffled.
     """

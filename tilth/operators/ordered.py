@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilth.operators.columns import computed_once
 from tilth.operators.hot import MARKS_PER_SLICE, MAX_SLICES, distinct_marks, find_hot_groups, rows_per_mark
 from tilth.operators.joins import join_on
 from tilth.session import checkpointed, literal_table
@@ -106,12 +107,13 @@ class OrderedGroups:
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search in its group's cuts, one projection per step."""
         rows = join_on(rows, F.broadcast(self._cuts), self._keys, "left")
-        rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_slice": F.lit(0)})
+        rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_passed": F.lit(0)})
         for power in reversed(range(self._most_cuts.bit_length())):
-            ahead = F.col("_slice") + (1 << power)
-            passed = F.get("_cuts", ahead - 1) <= F.struct(*self._order)
-            rows = rows.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
-        return rows.drop("_cuts")
+            ahead = F.col("_passed") + (1 << power)
+            beyond = F.get("_cuts", ahead - 1) <= F.struct(*self._order)
+            rows = rows.withColumn("_passed", F.when(beyond, ahead).otherwise(F.col("_passed")))
+        # Spark traces a join key back through plain projections, which here triples its size with every step.
+        return computed_once(rows.drop("_cuts"), _slice=F.col("_passed")).drop("_passed")
 
 
 def sorted_with_position(rows: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

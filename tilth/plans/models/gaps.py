@@ -1,4 +1,4 @@
-"""Estimates for values that nobody measured. A fifth of the known ones is held out to judge them by."""
+"""Estimates for values that nobody measured. A fifth of the known ones is held out to test them on."""
 
 from __future__ import annotations
 

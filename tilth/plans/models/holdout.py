@@ -1,4 +1,4 @@
-"""Which rows a model learns from, is judged on, and is there to estimate."""
+"""Which rows a model learns from, is tested on, and is there to estimate."""
 
 from __future__ import annotations
 

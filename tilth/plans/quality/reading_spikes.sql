@@ -4,7 +4,7 @@ WITH neighbourhoods AS (
     FROM current_readings
 ), centred AS (
     SELECT *, list_sort(near)[6] AS median FROM neighbourhoods WHERE len(near) = 11
-), judged AS (
+), measured AS (
     SELECT dataset_id, time, value, median, list_sort([abs(v - median) FOR v IN near])[6] AS mad FROM centred
 )
-SELECT * FROM judged WHERE mad > 0 AND abs(value - median) > 5 * 1.4826::DOUBLE * mad
+SELECT * FROM measured WHERE mad > 0 AND abs(value - median) > 5 * 1.4826::DOUBLE * mad

@@ -63,7 +63,7 @@ def find_spikes(records: DataFrame, reach: int = 5, sigmas: float = 5) -> DataFr
     """A Hampel filter: the readings far from the median of themselves and ``reach`` on either side.
 
     Distance is measured in median absolute deviations (``mad``). Readings too near either end of
-    their series, or amid mostly equal values, are not judged.
+    their series, or amid mostly equal values, are not tested.
     """
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:

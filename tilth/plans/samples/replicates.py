@@ -37,7 +37,7 @@ def summarise_replicates(
 def find_outliers(samples: DataFrame, keys: Sequence[str], measures: Sequence[str], factor: float = 4) -> DataFrame:
     """The values that are off from their replicates' median by more than ``factor``, either way.
 
-    Groups of fewer than three values cannot outvote one and are not judged.
+    Groups of fewer than three values cannot outvote one and are not tested.
     """
     group = [*keys, "measure"]
     value, median = F.col("value"), F.col("median")

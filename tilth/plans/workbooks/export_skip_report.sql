@@ -2,7 +2,7 @@
 WITH pairs AS (
     SELECT workbook_id, unnest((SELECT list(directives) FROM directives), recursive := true)
     FROM (SELECT DISTINCT workbook_id FROM templates)
-), judged AS (
+), explained AS (
     SELECT workbook_id, valuetype_id, position, variable, CASE
         WHEN factor = 0 THEN 'zero_factor'
         WHEN NOT usable THEN 'unknown_aggregation'
@@ -16,4 +16,4 @@ WITH pairs AS (
     END AS reason
     FROM pairs p LEFT JOIN routes r USING (workbook_id, variable)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM explained WHERE reason IS NOT NULL

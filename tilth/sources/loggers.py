@@ -89,7 +89,7 @@ def check_files(files: DataFrame, channel_map: DataFrame, channels: Sequence[str
 
     It is the first of ``bad_header`` (the time or a channel is not named), ``bad_time`` and
     ``unmapped_channel`` that applies, or ``ok``. ``first_bad_line`` and ``channel`` locate the
-    fault. A file is judged as a whole, because dropping single lines would hide damage.
+    fault. A file passes or fails as a whole, because dropping single lines would hide damage.
     """
     checked = split_files(lookup(files, channel_datasets(channel_map, channels), ["datalogger"]))
     named = F.size(F.array_except(F.lit([TIME_COLUMN, *channels]), "names")) == 0
