@@ -112,8 +112,10 @@ def test_a_csv_export_is_ordered_and_replaces_the_one_before(spark, table, outpu
     ]
 
 
-def test_an_archive_comes_back_from_its_folder(table, tmp_path):
-    folder = str(tmp_path / "Versuch Süd")
+@pytest.mark.parametrize("known_to_arrow", [True, False])
+def test_an_archive_comes_back_from_its_folder(spark, table, tmp_path, known_to_arrow):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trials.link./shared", tmp_path.as_uri())
+    folder = str(tmp_path / "Versuch Süd") if known_to_arrow else "viewfs://trials/shared/inbox"
     archive = table("id bigint, content binary", (-1, b"\x00\xff\r\n"), (20_000, b"x"), (3, b""), (4, None))
     register = unpack_archive(archive, folder, "id", ".bin")
     expected = {-1: b"\x00\xff\r\n", 20_000: b"x", 3: None, 4: None}

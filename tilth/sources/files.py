@@ -39,10 +39,14 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix:
 def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
     """Add to each row of a register the ``content`` of its file, ``<id><suffix>``.
 
-    A file that is missing or empty has null content, so that checks still see it.
+    A file that is missing or empty has null content, so that checks still see it. Files that Spark's text
+    writer has put into a folder of that name are read too, without the line end that it adds.
     """
-    file_id = F.regexp_extract("path", rf"/(-?\d+){re.escape(suffix)}\z", 1).try_cast("bigint")
-    files = read_folder(register.sparkSession.read, folder, suffix).select(file_id.alias(id_column), "content")
+    path, content = F.col("path"), F.col("content")
+    file_id = F.regexp_extract(path, rf"[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
+    original = F.when(path.endswith(suffix), content).otherwise(content.substr(F.lit(1), F.length(content) - 1))
+    files = read_folder(register.sparkSession.read, folder, f"{{{suffix},.txt}}")
+    files = files.select(file_id.alias(id_column), original.alias("content"))
     # Two joins instead of one left join: this way the side that can be broadcast is the register.
     return union_all([files.join(register, id_column), register.join(files, id_column, "left_anti")])
 
@@ -50,30 +54,40 @@ def read_registered(folder: str, register: DataFrame, id_column: str, suffix: st
 def unpack_archive(archive: DataFrame, folder: str, id_column: str, suffix: str) -> DataFrame:
     """Restore the ``content`` of an archive table as files ``<id><suffix>``, and return their register.
 
-    The executors write the files, so ``folder`` must be on shared storage, and it must be new.
-    Each file appears at once and always with the same bytes, which makes repeated tasks harmless.
+    The executors write the files, so ``folder`` must be on shared storage, and it must be new. On storage
+    that PyArrow cannot open, Spark's slower text writer does it, with a folder around each file.
     """
     file_system, location = _locate(archive.sparkSession, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    uri = re.sub(r"^s3[an]:", "s3:", location.toUri().toASCIIString())
-    per_subfolder = _FILES_PER_SUBFOLDER
+    contents = archive.select(id_column, F.col("content").cast("binary")).where(F.length("content") > 0)
+    uri = location.toUri().toASCIIString()
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        named = contents.select(F.concat(id_column, F.lit(suffix)).alias("name"), F.col("content").cast("string"))
+        named.write.mode("append").partitionBy("name").text(folder, compression="none")
+    else:
+        _write_directly(contents, uri, suffix)
+    return archive.drop("content")
+
+
+def _write_directly(contents: DataFrame, uri: str, suffix: str) -> None:
+    """Each file appears at once and always with the same bytes, which makes repeated tasks harmless."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for subfolder in {file_id // per_subfolder for file_id in ids}:
-                storage.create_dir(f"{root}/{subfolder}")
-            for file_id, content in zip(ids, batch.column(1)):
-                subfolder = f"{root}/{file_id // per_subfolder}"
+            subfolders = [f"{root}/{file_id // _FILES_PER_SUBFOLDER}" for file_id in ids]
+            for subfolder in set(subfolders):
+                storage.create_dir(subfolder)
+            for subfolder, file_id, content in zip(subfolders, ids, batch.column(1)):
                 unfinished = f"{subfolder}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
                 storage.move(unfinished, f"{subfolder}/{file_id}{suffix}")
             yield batch.select([0])
 
-    contents = archive.select(id_column, F.col("content").cast("binary")).dropna()
-    contents.mapInArrow(write, contents.select(id_column).schema).write.format("noop").mode("append").save()
-    return archive.drop("content")
+    contents.mapInArrow(write, contents.schema[:1]).write.format("noop").mode("append").save()
