@@ -8,14 +8,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm import chat, mixing, packing, secret_scan, sharding, simhash
+from tilth.llm import chat, embedding_dedup, mixing, packing, repeats, secret_scan, sharding, simhash, top_k, toxicity
 from tilth.llm.tokens import read_tokenizer
+from tilth.llm.vectors import quantised
 from tilth.session import configure
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
+REPEAT_BYTES = 400
+TOXIC_SCORE = 0.7
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
+VECTOR_SCALE = 1024
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+DUPLICATE_COSINE = 0.98
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -39,12 +46,55 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack_with_checksums(read_corpus_table(spark, sf_dir, "documents")).drop("ids")
 
 
+def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document lies in 400-byte passages that occur twice, and a digest of what is left."""
+    return repeats.remove_repeats(read_corpus_table(spark, sf_dir, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """True for the third of all ids whose labels are kept for measuring a classifier, never for fitting it."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit on the documents that are marked toxic and on all as unlabelled text. Other labels only give the prior."""
+    known = labels.where(~is_held_out()).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
+    (prior,) = known.agg(F.avg(F.col("toxic").cast("int"))).first()
+    return toxicity.fit_toxicity(docs, known.where("toxic"), prior or 0.0)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score, its verdict, and whether its label was held out."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    scored = toxicity.with_toxicity(docs, toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"), SHINGLE_WORDS, SIMHASH_RADIUS)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def nearest_by_inner_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest integer inner product."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding", VECTOR_SCALE).alias("vector"))
+    return top_k.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates under its label, its group, and whether it is the one to keep."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, sf_dir, "embeddings"), DUPLICATE_COSINE)
+
+
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The secrets in every document: counts and a digest for the base rules, and the spans of all rules."""
 
