@@ -95,7 +95,7 @@ class DualTreeSearch:
                 waiting += [(child, partners, floor) for child in queries.children_of(np.array([node]))]
 
     def _prune(self, node: int, partners: np.ndarray, floor: float) -> tuple[np.ndarray, float]:
-        """Raise the floor by what the partners' centres guarantee. Returns those that may reach it, best first."""
+        """Raise the floor by what the partners' centres guarantee, and return those that may reach it."""
         queries, data = self._queries, self._data
         longest_query = queries.norm[node] + queries.radius[node]
         between_centres = data.centre[partners] @ queries.centre[node]
@@ -103,8 +103,16 @@ class DualTreeSearch:
         if len(partners) >= self._enough:
             floor = max(floor, np.partition(between_centres - query_spread, -self._enough)[-self._enough])
         best = between_centres + query_spread + (1 + _SLACK) * longest_query * data.radius[partners]
-        hopeful = np.flatnonzero(np.maximum(best, _LONG.min) >= min(floor, _LONG.max))
-        return partners[hopeful[np.argsort(-best[hopeful])]], floor
+        return partners[np.maximum(best, _LONG.min) >= min(floor, _LONG.max)], floor
+
+    def _prune_by_query(self, asking: np.ndarray, partners: np.ndarray, kth: np.ndarray) -> np.ndarray:
+        """The same bound for single queries, whose radius is zero. Each query's favourite partners come first."""
+        points, data = self._queries.points[asking], self._data
+        spread = (1 + _SLACK) * data.radius[partners] + _SLACK * data.norm[partners]
+        best = points @ data.centre[partners].T + np.outer(np.linalg.norm(points, axis=1), spread)
+        hopeful = np.maximum(best, _LONG.min) >= kth[:, None]
+        behind = np.where(hopeful, best.max(axis=1, keepdims=True, initial=-np.inf) - best, np.inf).min(axis=0)
+        return partners[np.argsort(behind)[: np.isfinite(behind).sum()]]
 
     def _finish_leaf(self, node: int, partners: np.ndarray, floor: float) -> Matches:
         """Open the most promising data nodes first, since their scores lift the floor above the others."""
@@ -113,6 +121,7 @@ class DualTreeSearch:
         kth, appetite = np.full(len(asking), _LONG.min), self._enough
         while True:
             partners, floor = self._prune(node, partners, max(floor, kth.min()))
+            partners = self._prune_by_query(asking, partners, kth)
             if not len(partners):
                 return self._queries.ids[asking][found[0]], found[1], found[2]
             count = 1 + np.searchsorted(np.cumsum(data.size[partners]), appetite)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tilth.llm.arrays import changes, expand, matrices
 from tilth.llm.cap_filters import BOOKS, ProductCode
-from tilth.llm.linkage import linked_groups, stars
+from tilth.llm.linkage import LINK_SCHEMA, linked_groups, stars
 from tilth.llm.vectors import all_finite
+from tilth.operators.joins import join_on
 from tilth.session import staged
 
 # With this many filters for each vector in the table, a vector meets only a few others by chance.
@@ -40,53 +41,50 @@ def near_duplicate_vectors(
     above it. The lists of filters grow quickly with the effort and with thresholds below about 0.95.
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or not finite. Vectors of
-    different lengths do not link. Repeated rows link with each other, and rows with one id share a component.
-    An empty table gives no rows.
+    different lengths do not link. Repeated rows link with each other, and are all kept if their id is the
+    smallest. An empty table gives no rows.
     """
     if not 0 < threshold <= 1 or effort < 0 or tile_rows < 1:
         raise ValueError("threshold must lie in (0, 1], effort must not be negative, and tile_rows at least 1")
-    usable = F.isnotnull("vec_id") & F.isnotnull("label") & all_finite("embedding") & F.exists("embedding", lambda x: x != 0)
-    content = F.struct(F.xxhash64("label", "embedding").alias("low"), F.xxhash64("embedding", "label").alias("high"))
+    has_direction = all_finite("embedding") & F.exists("embedding", lambda x: x != 0)
+    content = F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label"))
     rows = vectors.select(
         F.col("vec_id").cast("long"),
-        F.when(usable, content).alias("content"),
+        F.when(F.isnotnull("vec_id") & F.isnotnull("label") & has_direction, content).alias("content"),
         F.xxhash64("label", F.size("embedding")).alias("space"),
         "embedding",
     )
-    words = min(max(math.ceil((vectors.count() * _FILTERS_PER_ROW) ** (1 / BOOKS)), _LEAST_WORDS), _MOST_WORDS)
-    reach = effort * math.sqrt(2 - 2 * threshold)
     distinct = (
         rows.where(F.isnotnull("content"))
         .groupBy("content", "space", "embedding")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    words = min(max(math.ceil((vectors.count() * _FILTERS_PER_ROW) ** (1 / BOOKS)), _LEAST_WORDS), _MOST_WORDS)
+    reach = effort * math.sqrt(2 - 2 * threshold)
     schema = distinct.withColumn("filters", F.lit(None).cast("array<long>")).schema
     distinct = staged(distinct.mapInArrow(lambda batches: _with_filters(batches, words, reach, seed), schema))
-    verified = staged(
-        _cells(distinct, tile_rows)
-        .groupBy("task")
-        .applyInArrow(
-            lambda cells: _verify(cells, threshold), "content struct<low: long, high: long>, links long, node long, root long"
-        )
+    tasks = _cells(distinct, tile_rows).groupBy("task")
+    verified = staged(tasks.applyInArrow(lambda cells: _verify(cells, threshold), f"{LINK_SCHEMA}, links long"))
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(_linked_contents(distinct, verified), "content", "left").select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )
-    counts = (
-        distinct.select("content", (F.col("copies") - 1).alias("links"))
-        .unionByName(verified.select("content", "links"))
-        .where("links > 0")
-        .groupBy("content")
-        .agg(F.sum("links").alias("links"))
-    )
-    component = F.coalesce("root", "vec_id")
-    return (
-        rows.join(counts, "content", "left")
-        .join(linked_groups(verified), F.col("vec_id") == F.col("node"), "left")
-        .select(
-            "vec_id",
-            F.zeroifnull("links").alias("n_links"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
+
+
+def _linked_contents(distinct: DataFrame, verified: DataFrame) -> DataFrame:
+    """``n_links`` and ``component_id`` for each ``content`` that has copies or near duplicates."""
+    n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
+    linked = staged(
+        distinct.join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(linked_groups(verified), "node", "left")
+        .select("content", "first_id", n_links, F.coalesce("root", "node").alias("root"))
+        .where("n_links > 0")
     )
+    return join_on(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
 
 
 def _with_filters(batches: Iterator[pa.RecordBatch], words: int, reach: float, seed: int) -> Iterator[pa.RecordBatch]:
@@ -102,7 +100,7 @@ def _with_filters(batches: Iterator[pa.RecordBatch], words: int, reach: float, s
 
 def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
     """The vectors of each cell, a pair of tiles (``low``, ``high``) of one shared filter, with the cell's task."""
-    postings = distinct.select("content", "space", F.explode("filters").alias("filter"))
+    postings = distinct.select("node", "space", F.explode("filters").alias("filter"))
     shared = postings.groupBy("space", "filter").count().where("count > 1")
     shared = staged(shared.withColumn("tiles", F.ceil(F.col("count") / tile_rows)))
     (total,) = shared.agg(F.zeroifnull(F.sum(F.col("count") * F.col("tiles")))).first()
@@ -110,8 +108,8 @@ def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
     tasks = max(partitions, math.ceil(total / (tile_rows * _TILES_PER_TASK)))
     return (
         postings.join(shared, ["space", "filter"])
-        .join(distinct.drop("space"), "content")
-        .withColumn("tile", F.pmod(F.xxhash64("content"), "tiles"))
+        .join(distinct.select("node", "copies", "embedding", "filters"), "node")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .withColumn("task", F.pmod(F.xxhash64(*_CELL), F.lit(tasks)))
@@ -120,7 +118,7 @@ def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _verify(cells: pa.Table, threshold: float) -> pa.Table:
-    """For each vector with links in a cell: how many rows they lead to, and the lowest id that they reach."""
+    """For each vector with links in a cell: how many rows they lead to, and one node for all that they connect."""
     (cells,) = cells.sort_by([(name, "ascending") for name in (*_CELL, "tile")]).combine_chunks().to_batches()
     space, code, low, high, tile, node, copies = (cells[name].to_numpy() for name in (*_CELL, "tile", "node", "copies"))
     components, starts = cells["embedding"].values.to_numpy(), cells["embedding"].offsets.to_numpy()
@@ -140,7 +138,7 @@ def _verify(cells: pa.Table, threshold: float) -> pa.Table:
         np.add.at(links, other, copies[one])
         members, hubs = stars(one, other)
         root[members] = node[hubs]
-    return pa.table({"content": cells["content"], "links": links, "node": node, "root": root}).filter(links > 0)
+    return pa.table({"node": node, "root": root, "links": links}).filter(links > 0)
 
 
 def _in_lower_filters(filters: pa.ListArray, code: int) -> np.ndarray:

@@ -5,6 +5,8 @@ Results carry digests in place of texts and token ids, so that two runs can be c
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ RECORD_HEADER_BYTES = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
+# What DuckDB makes of the search, by scoring every pair.
+NEAREST_BY_INNER_PRODUCT_SQL = Path(__file__).with_name("nearest_by_inner_product.sql").read_text("utf-8")
+
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Read ``<sf_dir>/<name>.parquet``, a file or a folder."""

@@ -23,6 +23,7 @@ from tilth.llm.arrays import changes, eight_bytes_at, flat_bytes, offsets_of, te
 from tilth.llm.disk_queue import Scratch
 from tilth.llm.documents import identity
 from tilth.llm.induced_sort import sort_suffixes
+from tilth.operators.joins import join_on
 from tilth.session import shared_folder, staged
 
 # A stretch of a document: the document's identity, and the byte of it at which the stretch begins.
@@ -80,7 +81,7 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
     """
     schema = f"{_PLACE}, start int, end int, core long, digest long"
     fragments = staged(texts.mapInArrow(lambda batches: _fragments(batches, window, stride), schema))
-    shared = staged(fragments.join(fragments.groupBy("core").count().where("count > 1"), "core", "left_semi"))
+    shared = staged(join_on(fragments, fragments.groupBy("core").count().where("count > 1"), ["core"], "left_semi"))
     distinct = staged(
         shared.groupBy("core", "digest")
         .agg(F.count("*").alias("copies"), F.min(F.struct("place", "start", "end")).alias("first"))
