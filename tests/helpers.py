@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +74,38 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Counter]:
+    """Afterwards holds the rows that all enclosed jobs ``scanned`` of one table, ``shuffled`` and had ``written``."""
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    rows, scans, updates = Counter(), set(), Counter()
+
+    def log_length() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    def note_scans(node: dict) -> None:
+        if f"/{table}.parquet" in node["metadata"].get("Location", ""):
+            scans.update(m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
+        for child in node["children"]:
+            note_scans(child)
+
+    start = log_length()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        yield rows
+    with log.open("rb") as file:
+        file.seek(start)
+        lines = file.read(log_length() - start).splitlines()
+    for event in map(json.loads, lines):
+        if "sparkPlanInfo" in event:
+            note_scans(event["sparkPlanInfo"])
+        if "Task Metrics" in event:
+            rows["shuffled"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["written"] += event["Task Metrics"]["Output Metrics"]["Records Written"]
+            updates.update({a["ID"]: int(a["Update"]) for a in event["Task Info"]["Accumulables"] if a["ID"] in scans})
+    rows["scanned"] = updates.total()
+
+
 @contextmanager
 def stopping_at_write(table: str, after: bool = False) -> Iterator[None]:
     """Expect the enclosed job to stop, which it is made to do just before or after it writes to this table."""

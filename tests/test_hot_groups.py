@@ -14,6 +14,7 @@ from tilth.operators.asof import latest_before
 from tilth.operators.hot import SLICE_ROWS_SETTING, find_hot_groups, join_dimension
 from tilth.operators.medians import aggregate_with_median
 from tilth.operators.ordered import OrderedGroups, sorted_with_position
+from tilth.plans.quality.clipping import clipped_limits
 
 
 def plain_window():
@@ -70,11 +71,39 @@ def test_planning_stays_quick_with_thousands_of_cuts(spark):
     assert monotonic() - started < 40
 
 
-def test_results_stay_exact_past_the_bound_on_cuts(rows, small_slices, monkeypatch):
-    monkeypatch.setattr(hot, "MAX_SLICES", 1)
-    monkeypatch.setattr(ordered, "MAX_SLICES", 3)
-    numbered = OrderedGroups(rows, ["k"], ["n"]).with_running_sum(rows, "rank", F.lit(1))
+def test_every_hot_group_is_sliced_when_they_are_too_many_to_broadcast(spark, rows, monkeypatch, capsys):
+    monkeypatch.setattr(hot, "MAX_BROADCAST_ROWS", 1)
+    with settings(spark, {SLICE_ROWS_SETTING: 160, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        order = OrderedGroups(rows, ["k"], ["n"])
+        numbered, medians = order.with_running_sum(rows, "rank", F.lit(1)), aggregate_with_median(rows, ["k"], "n")
+        numbered.join(medians, "k").explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert_same_rows(numbered, rows.withColumn("rank", F.row_number().over(plain_window())))
+        assert_same_rows(medians, rows.groupBy("k").agg(F.median("n"), F.count_distinct("n")))
+    sizes = order.with_neighbours(rows, lambda window: {"size": F.count("*").over(window)})
+    assert sizes.agg(F.max("size")).first()[0] < 400
+
+
+def test_a_group_with_rows_for_too_many_slices_gets_longer_ones(rows, small_slices, monkeypatch):
+    monkeypatch.setattr(ordered, "SLICES_PER_GROUP", 6)
+    order = OrderedGroups(rows, ["k"], ["n"])
+    numbered = order.with_running_sum(rows, "rank", F.lit(1))
     assert_same_rows(numbered, rows.withColumn("rank", F.row_number().over(plain_window())))
+    sizes = order.with_neighbours(rows, lambda window: {"size": F.count("*").over(window)})
+    assert 300 < sizes.agg(F.max("size")).first()[0] < 1_000
+
+
+def test_clipping_is_the_same_at_any_size_and_with_any_number_of_copies(spark, table):
+    """In the first series the outer two readings lie exactly three deviations out, and stay."""
+    chance = random.Random(3)
+    series = [[round(centre + step, 1) for step in [0] * 17 + [-0.5, 0.5]] for centre in (0.7 * n for n in range(60))]
+    series += [[chance.gauss(1e6, 1) / chance.random() for _ in range(200)], [1e300, -1e300, 5e-324], [0.1] * 30, [4.0]]
+    start = at("2026-04-01")
+    readings = [(n, start + dt.timedelta(hours=h), v, start) for n, own in enumerate(series) for h, v in enumerate(own)]
+    small = sorted(clipped_limits(table("records", *readings)).collect())
+    with settings(spark, {SLICE_ROWS_SETTING: 16}):
+        assert sorted(clipped_limits(table("records", *readings * 20)).collect()) == small
+    assert {row[1:4] for row in small[:60]} == {(19, 0, 0)} and small[60].rounds > 2
 
 
 def test_copies_make_a_group_hot_by_rows_but_not_by_distinct_values(spark, table):

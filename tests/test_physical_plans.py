@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import settings
+from tests.helpers import counting_rows, settings
+from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.operators.joins import last_entries, lookup
 from tilth.operators.upsert import upsert
 from tilth.plans.series.selection import attach_metadata, select_days
@@ -79,6 +80,16 @@ def test_records_are_shuffled_once(spark, tiny_data, plan_of, name):
     assert plan_of(all_queries()[name](spark, tiny_data)).count(" Exchange ") == 1
 
 
+@pytest.mark.parametrize(
+    "name, scans", [("attach_dataset_metadata", 1), ("daily_rollup", 2), ("daily_rollup_by_directive", 2)]
+)
+def test_records_are_read_at_most_twice_also_with_hot_groups(spark, sample_data, name, scans):
+    with settings(spark, NOTHING_IS_SMALL | {SLICE_ROWS_SETTING: 32}), counting_rows(spark) as rows:
+        all_queries()[name](spark, sample_data).write.format("noop").mode("append").save()
+    assert rows["scanned"] == scans * read_table(spark, sample_data, "records").count()
+    assert (rows["written"] > 0) == (scans > 1), "only the histograms of hot groups are written"
+
+
 def test_the_hot_key_of_a_join_is_split(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
     skewed = spark.range(60_000, numPartitions=8).select(key, F.sqrt("id").alias("x"))

@@ -10,17 +10,16 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import join_on
+from tilth.session import cached, staged
 
 SLICE_ROWS_SETTING = "spark.tilth.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
-# Upper bound on the hot groups and on their slices, and so on all that is collected or broadcast for them.
-# Past it slices get longer, and each still holds only this small a share of the table.
-MAX_SLICES = 65_536
+# Hot keys and cuts are broadcast up to this many. More are kept in a table and joined by a shuffle.
+MAX_BROADCAST_ROWS = 65_536
 # How many sampled rows, or marks, a slice has on average.
 MARKS_PER_SLICE = 16
 _BYTES_PER_FIELD = 8
@@ -28,30 +27,39 @@ _BYTES_PER_FIELD = 8
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of the hot groups; at most ``MAX_SLICES`` rows."""
+    """The keys of all hot groups, each with its estimated ``_size``, and whether they are ``few`` enough to broadcast."""
 
-    table: DataFrame
-    estimated_rows: int
+    sized: DataFrame
+    few: bool
+
+    @property
+    def table(self) -> DataFrame:
+        """The keys alone."""
+        return self.sized.drop("_size")
+
+    def hinted(self, per_group: DataFrame) -> DataFrame:
+        """A table with at most one short row per hot group, marked for broadcast if they are few."""
+        return F.broadcast(per_group) if self.few else per_group
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows of hot groups."""
-        return join_on(rows, F.broadcast(self.table), self.table.columns, "left_semi")
+        return join_on(rows, self.hinted(self.table), self.table.columns, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other groups."""
-        return join_on(rows, F.broadcast(self.table), self.table.columns, "left_anti")
+        return join_on(rows, self.hinted(self.table), self.table.columns, "left_anti")
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], distinct: Sequence[str] = ()) -> HotGroups | None:
-    """The groups, if any, with more rows than fit into a slice; or with more ``distinct`` values."""
+    """All groups, if any, with more rows than fit into a slice; or with more ``distinct`` values."""
     one_in = rows_per_mark(rows.sparkSession)
     marks = distinct_marks(rows, keys, distinct, one_in) if distinct else rows.select(*keys).sample(1 / one_in, seed=0)
-    sizes = marks.groupBy(*keys).agg(F.count("*").alias("_marks"))
-    hot = sizes.where(F.col("_marks") > MARKS_PER_SLICE).orderBy(F.desc("_marks")).limit(MAX_SLICES).toArrow()
-    if hot.num_rows == 0:
-        return None
-    table = rows.sparkSession.createDataFrame(hot, sizes.schema).drop("_marks")
-    return HotGroups(table, pc.sum(hot["_marks"]).as_py() * one_in)
+    sizes = marks.groupBy(*keys).agg((F.count("*") * one_in).alias("_size"))
+    with cached(sizes.where(F.col("_size") > MARKS_PER_SLICE * one_in)) as hot:
+        first = hot.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if first.num_rows > MAX_BROADCAST_ROWS:
+            return HotGroups(staged(hot), few=False)
+    return HotGroups(rows.sparkSession.createDataFrame(first, sizes.schema), few=True) if first.num_rows else None
 
 
 def rows_per_mark(spark: SparkSession) -> int:
@@ -59,7 +67,7 @@ def rows_per_mark(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // MARKS_PER_SLICE)
 
 
-def distinct_marks(rows: DataFrame, keys: Sequence[str], values: Sequence[str], one_in: int) -> DataFrame:
+def distinct_marks(rows: DataFrame, keys: Sequence[str], values: Sequence[str], one_in: int | Column) -> DataFrame:
     """About one in so many of each group's distinct values.
 
     Unlike ``DataFrame.sample``, a filter on a hash is pushed through joins and aggregations to the scan.
@@ -72,15 +80,10 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFram
 
     Spark takes a filtered table to be as large as its files, and would shuffle all facts to meet a handful
     of rows. So the dimension is counted, and broadcast if that puts it within the session's threshold.
-    Beyond it, only its rows for hot keys are broadcast, and the evenly spread rest is shuffled.
+    Beyond it, adaptive execution splits the hot keys of the shuffle. Either way the facts are read once.
     """
     size = dimension.count() * (len(dimension.columns) + 1) * _BYTES_PER_FIELD
-    if size <= _broadcast_threshold(facts.sparkSession):
-        return facts.join(F.broadcast(dimension), key)
-    hot = find_hot_groups(facts, [key])
-    if hot is None:
-        return facts.join(dimension, key)
-    return hot.outside(facts).join(dimension, key).unionByName(facts.join(F.broadcast(hot.inside(dimension)), key))
+    return facts.join(F.broadcast(dimension) if size <= _broadcast_threshold(facts.sparkSession) else dimension, key)
 
 
 def _broadcast_threshold(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.hot import find_hot_groups
+from tilth.operators.hot import HotGroups, find_hot_groups
 from tilth.operators.joins import join_on
 from tilth.operators.ordered import OrderedGroups
 from tilth.session import staged
@@ -25,7 +25,7 @@ def aggregate_with_median(
 
     Spark's own median holds a group's distinct values in memory. That is the fastest way for
     groups found to be small; the others get theirs from a histogram that is spread over many
-    tasks. Whichever of the two columns is not selected afterwards costs nothing.
+    tasks. ``rows`` is read twice: for a sample, and for one aggregation that also makes the histograms.
 
     ``like`` is a table that is cheaper to sample than ``rows`` and has at least as many distinct
     values in every group.
@@ -37,23 +37,29 @@ def aggregate_with_median(
     hot = find_hot_groups(rows if like is None else like, keys, distinct=[value])
     if hot is None:
         return rows.groupBy(*keys).agg(*others, *in_memory(F.col(value)))
-    flagged = join_on(rows, F.broadcast(hot.table.withColumn("_hot", F.lit(True))), keys, "left")
-    groups = flagged.groupBy(*keys).agg(*others, *in_memory(F.when(F.isnull("_hot"), F.col(value))))
+    flagged = join_on(rows, hot.hinted(hot.table.withColumn("_hot", F.lit(True))), keys, "left")
+    # A value of a hot group counts for the group, under a null bin, and again in a bin of its own.
+    bins = F.explode_outer(F.when(F.col("_hot") & F.isnotnull(value), F.array(F.lit(None), value)))
+    counted = staged(
+        flagged.withColumn("_bin", bins)
+        .groupBy(*keys, "_bin")
+        .agg(*others, *in_memory(F.when(F.isnull("_hot"), F.col(value))), F.count("*").alias("_copies"))
+    )
+    exact = _from_histogram(counted.where(F.isnotnull("_bin")).select(*keys, "_bin", "_copies"), keys, hot)
     return (
-        join_on(groups, F.broadcast(_from_histogram(hot.inside(rows), keys, value)), keys, "left")
+        join_on(counted.where(F.isnull("_bin")), hot.hinted(exact), keys, "left")
         .withColumns({name: F.coalesce(f"_{name}", name) for name in ("median", "n_distinct")})
-        .drop("_median", "_n_distinct")
+        .drop("_median", "_n_distinct", "_bin", "_copies")
     )
 
 
-def _from_histogram(hot_rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    histogram = staged(hot_rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+def _from_histogram(histogram: DataFrame, keys: Sequence[str], hot: HotGroups) -> DataFrame:
     totals = histogram.groupBy(*keys).agg(F.sum("_copies").alias("_total"), F.count("*").alias("_n_distinct"))
-    ranked = OrderedGroups(histogram, keys, [value]).with_running_sum(histogram, "_upto", F.col("_copies"))
+    ranked = OrderedGroups(histogram, keys, ["_bin"]).with_running_sum(histogram, "_upto", F.col("_copies"))
     touches_middle = F.col("_total").between(2 * (F.col("_upto") - F.col("_copies")), 2 * F.col("_upto"))
     return (
-        join_on(ranked, F.broadcast(totals), keys)
+        join_on(ranked, hot.hinted(totals), keys)
         .where(touches_middle)
         .groupBy(*keys, "_n_distinct")
-        .agg((F.min(value) / 2 + F.max(value) / 2).alias("_median"))
+        .agg((F.min("_bin") / 2 + F.max("_bin") / 2).alias("_median"))
     )

@@ -9,17 +9,18 @@ where the cuts fall; results are exact wherever that is.
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Callable, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tilth.operators import hot
 from tilth.operators.columns import computed_once
-from tilth.operators.hot import MARKS_PER_SLICE, MAX_SLICES, distinct_marks, find_hot_groups, rows_per_mark
 from tilth.operators.joins import join_on
-from tilth.session import checkpointed, literal_table
+from tilth.session import checkpointed, literal_table, staged
+
+# A group's cuts are one array, so a group with rows for more slices than this gets longer ones instead.
+SLICES_PER_GROUP = 65_536
 
 
 class OrderedGroups:
@@ -35,9 +36,9 @@ class OrderedGroups:
         self._whole = Window.partitionBy(*keys).orderBy(*order)
         self._slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self._cuts: DataFrame | None = None
-        self._most_cuts = 0
-        if like is not None and (hot := find_hot_groups(like, keys, order)):
-            self._choose_cuts(hot.inside(like), hot.estimated_rows)
+        self._most_cuts = self._all_cuts = 0
+        if like is not None and (groups := hot.find_hot_groups(like, keys, order)):
+            self._choose_cuts(like, groups)
 
     def with_neighbours(
         self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]], reach: int = 1
@@ -84,29 +85,31 @@ class OrderedGroups:
         )
         own = sliced.withColumn(name, aggregate(value).over(self._slice.rowsBetween(*so_far)))
         return (
-            join_on(own, F.broadcast(carried), [*self._keys, "_slice"], "left")
+            join_on(own, self._hinted(carried), [*self._keys, "_slice"], "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_slice", "_hot", "_carried")
         )
 
-    def _choose_cuts(self, hot_rows: DataFrame, estimated_rows: int) -> None:
-        one_in = max(rows_per_mark(hot_rows.sparkSession), math.ceil(estimated_rows / MAX_SLICES / MARKS_PER_SLICE))
-        cuts = (
-            distinct_marks(hot_rows, self._keys, self._order, one_in)
+    def _choose_cuts(self, rows: DataFrame, groups: hot.HotGroups) -> None:
+        sparsest = F.ceil(F.col("_size") / (SLICES_PER_GROUP * hot.MARKS_PER_SLICE))
+        one_in = F.greatest(F.lit(hot.rows_per_mark(rows.sparkSession)), sparsest)
+        cuts = staged(
+            hot.distinct_marks(join_on(rows, groups.hinted(groups.sized), self._keys), self._keys, self._order, one_in)
             .withColumn("_mark", F.row_number().over(self._whole))
-            .where(F.col("_mark") % MARKS_PER_SLICE == 0)
-            .limit(MAX_SLICES)
+            .where(F.col("_mark") % hot.MARKS_PER_SLICE == 0)
             .groupBy(*self._keys)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
         )
-        found = cuts.toArrow()
-        if found.num_rows:
-            self._cuts = hot_rows.sparkSession.createDataFrame(found, cuts.schema)
-            self._most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
+        most, total = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
+        if total:
+            self._cuts, self._most_cuts, self._all_cuts = cuts, most, total
+
+    def _hinted(self, per_slice: DataFrame) -> DataFrame:
+        return F.broadcast(per_slice) if self._all_cuts <= hot.MAX_BROADCAST_ROWS else per_slice
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search in its group's cuts, one projection per step."""
-        rows = join_on(rows, F.broadcast(self._cuts), self._keys, "left")
+        rows = join_on(rows, self._hinted(self._cuts), self._keys, "left")
         rows = rows.withColumns({"_hot": F.col("_cuts").isNotNull(), "_passed": F.lit(0)})
         for power in reversed(range(self._most_cuts.bit_length())):
             ahead = F.col("_passed") + (1 << power)

@@ -1,94 +1,136 @@
-"""A series' normal range, found by removing outliers until none is left."""
+"""A series' normal range, found by removing outliers until none is left.
+
+Sums are exact fractions. Mean and deviation therefore depend only on a dataset's values, never on their order
+or on how many tasks shared them, and a dataset is clipped alike at any size.
+"""
 
 from __future__ import annotations
 
 import functools
-import itertools
+import math
 import sys
 from collections.abc import Iterator
+from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tilth.operators.columns import union_all
 from tilth.plans.store.records import by_dataset_size, current_readings
-from tilth.session import literal_table, staged
+from tilth.session import staged
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COLUMNS = ["dataset_id", "n_kept", "n_removed", "rounds", "mean", "stdev", "low", "high"]
-_SCHEMA = (
-    "dataset_id bigint, n_kept bigint, n_removed bigint, rounds int, mean double, stdev double, low double, high double"
-)
+# Readings are decimals held in binary. One that lies on the limit must not go because of that rounding.
+_LEEWAY = 1e-9
+_COUNTS = {"dataset_id": pa.int64(), "n_kept": pa.int64()}
+_FIGURES = dict.fromkeys(("mean", "stdev", "low", "high"), pa.float64())
+_DESCRIBED = pa.schema(_COUNTS | _FIGURES)
+_CLIPPED = pa.schema(_COUNTS | {"n_removed": pa.int64(), "rounds": pa.int32()} | _FIGURES)
 
 
 def clipped_limits(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Describe each dataset's current values once those beyond ``sigmas`` deviations are gone.
 
     Mean and deviation are recomputed after every removal; ``rounds`` counts the passes that removed
-    something. A dataset found small enough finishes all its passes inside one task. The few larger
-    ones are reduced to histograms and clipped together, with one Spark job per pass.
+    something. A dataset found small enough finishes all its passes inside one task. The larger ones
+    are summed by many tasks, with one Spark job per pass.
     """
     if sigmas < 1:
         raise ValueError("Below one deviation, clipping can remove every value")
+    reach = sigmas * (1 + _LEEWAY)
 
     def small(own: DataFrame) -> DataFrame:
-        values = current_readings(own).groupBy("dataset_id").agg(F.sort_array(F.collect_list("value")))
-        return values.mapInArrow(functools.partial(_clip_sorted_arrays, sigmas=sigmas), _SCHEMA)
+        values = current_readings(own).groupBy("dataset_id").agg(F.collect_list("value"))
+        return values.mapInArrow(functools.partial(_clip_arrays, reach=reach), from_arrow_schema(_CLIPPED))
 
-    return by_dataset_size(records, small, large=lambda own: _clip_histograms(current_readings(own), sigmas))
+    return by_dataset_size(records, small, large=lambda own: _clip_in_passes(current_readings(own), reach))
 
 
-def _clip_sorted_arrays(batches: Iterator[pa.RecordBatch], sigmas: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, arrays = batch.columns
-        sizes = arrays.value_lengths().to_numpy().astype(np.int64)
-        values, owner = arrays.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sizes)
-        passes = np.zeros(len(ids), np.int32)
+class _Moments(NamedTuple):
+    count: Fraction
+    total: Fraction
+    squares: Fraction
+    low: Fraction
+    high: Fraction
+
+    def joined(self, other: _Moments) -> _Moments:
+        sums = (own + theirs for own, theirs in zip(self[:3], other))
+        return _Moments(*sums, min(self.low, other.low), max(self.high, other.high))
+
+    def described(self) -> dict:
+        # Dividing by the largest size first keeps the variance of extreme values within a double.
+        scale, mean = max(-self.low, self.high) or 1, self.total / self.count
+        scatter = (self.squares - mean * self.total) / scale**2
+        stdev = math.sqrt(scatter / (self.count - 1)) * float(scale) if self.count > 1 else None
+        extent = {"low": float(self.low), "high": float(self.high)}
+        return {"n_kept": int(self.count), "mean": float(mean), "stdev": stdev, **extent}
+
+
+def _moments(values: np.ndarray) -> _Moments:
+    distinct, copies = np.unique(values, return_counts=True)
+    mantissas, exponents = np.frexp(distinct)
+    least = int(exponents.min())
+    whole = np.ldexp(mantissas, 53).astype(np.int64).astype(object) << (exponents - least).astype(object)
+    unit, weighted = Fraction(2) ** (least - 53), whole * copies.astype(object)
+    sums = Fraction(len(values)), weighted.sum() * unit, (weighted @ whole) * unit**2
+    return _Moments(*sums, Fraction(distinct[0]), Fraction(distinct[-1]))
+
+
+def _clip_arrays(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
+    def clip(values: np.ndarray) -> dict:
+        kept, rounds = values, 0
         while True:
-            kept = np.bincount(owner)
-            low, high = values[np.cumsum(kept) - kept], values[np.cumsum(kept) - 1]
-            mean = np.clip(np.bincount(owner, values) / kept, low, high)
-            distance = np.abs(values - mean[owner])
-            stdev = np.sqrt(np.bincount(owner, distance**2) / np.maximum(kept - 1, 1))
-            outlying = (distance > sigmas * stdev[owner]) & (stdev[owner] > 0)
-            if not outlying.any():
-                break
-            passes[np.unique(owner[outlying])] += 1
-            values, owner = values[~outlying], owner[~outlying]
-        stdev = pa.array(stdev, mask=kept < 2)
-        yield pa.record_batch([ids, kept, sizes - kept, passes, mean, stdev, low, high], _COLUMNS)
-
-
-def _clip_histograms(readings: DataFrame, sigmas: float) -> DataFrame:
-    """Clip hot datasets. Their number is bounded, so one row for each is collected and broadcast."""
-    spark = readings.sparkSession
-    value, copies = F.col("value"), F.col("copies")
-
-    def outlying(candidate: Column) -> Column:
-        return F.coalesce(F.abs(candidate - F.col("mean")) > sigmas * F.nullifzero("stdev"), F.lit(False))
-
-    histogram = kept = staged(readings.groupBy("dataset_id", "value").agg(F.count("*").alias("copies")))
-    sizes, finished = {}, []
-    for passes in itertools.count():
-        mean = F.greatest(F.min(value), F.least(F.max(value), F.sum(value * copies) / F.sum(copies)))
-        means = kept.groupBy("dataset_id").agg(mean).collect()
-        variance = F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), F.sum(copies) - 1)
-        summaries = (
-            kept.join(F.broadcast(literal_table(spark, means, "dataset_id bigint, mean double")), "dataset_id")
-            .groupBy("dataset_id", "mean")
-            .agg(F.sum(copies), F.sqrt(variance).alias("stdev"), F.min(value).alias("low"), F.max(value).alias("high"))
-            .withColumn("has_outliers", outlying(F.col("low")) | outlying(F.col("high")))
-        )
-        unfinished = []
-        for dataset_id, mean, n_kept, stdev, low, high, has_outliers in summaries.collect():
-            n_removed = sizes.setdefault(dataset_id, n_kept) - n_kept
-            limits = (dataset_id, n_kept, n_removed, passes, mean, stdev, low, high)
-            (unfinished if has_outliers else finished).append(limits)
-        if not unfinished:
-            break
-        kept = histogram.join(F.broadcast(literal_table(spark, unfinished, _SCHEMA)), "dataset_id")
-        kept = kept.where(value.between(F.col("low"), F.col("high")) & ~outlying(value)).select(histogram.columns)
-    return literal_table(spark, finished, _SCHEMA)
+            row = _moments(kept).described()
+            mean, width = row["mean"], reach * (row["stdev"] or 0)
+            inside = (kept >= mean - width) & (kept <= mean + width)
+            if inside.all():
+                return row | {"n_removed": len(values) - len(kept), "rounds": rounds}
+            kept, rounds = kept[inside], rounds + 1
+
+    for batch in batches:
+        rows = [{"dataset_id": key.as_py(), **clip(own.values.to_numpy())} for key, own in zip(*batch.columns)]
+        yield pa.RecordBatch.from_pylist(rows, _CLIPPED)
+
+
+def _clip_in_passes(readings: DataFrame, reach: float) -> DataFrame:
+    values, width = staged(readings.select("dataset_id", "value")), reach * F.zeroifnull("stdev")
+    floor, ceiling = F.greatest("low", F.col("mean") - width), F.least("high", F.col("mean") + width)
+    settled = (floor == F.col("low")) & (ceiling == F.col("high"))
+    passes = [staged(_describe(values))]
+    while not (unsettled := passes[-1].where(~settled)).isEmpty():
+        kept = values.join(unsettled, "dataset_id").where(F.col("value").between(floor, ceiling))
+        passes.append(staged(_describe(kept)))
+    return (
+        union_all(described.where(settled).withColumn("rounds", F.lit(n)) for n, described in enumerate(passes))
+        .join(passes[0].select("dataset_id", F.col("n_kept").alias("n_values")), "dataset_id")
+        .withColumn("n_removed", F.col("n_values") - F.col("n_kept"))
+        .select(_CLIPPED.names)
+    )
+
+
+def _describe(values: DataFrame) -> DataFrame:
+    """Each task sums its share of every dataset. The fractions travel as text, which has no limit on digits."""
+
+    def sum_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares: dict[int, _Moments] = {}
+        for batch in batches:
+            grouped = pa.table(batch).group_by("dataset_id", use_threads=False).aggregate([("value", "list")])
+            for key, own in zip(grouped["dataset_id"].to_pylist(), grouped["value_list"]):
+                moments = _moments(own.values.to_numpy())
+                shares[key] = moments.joined(shares[key]) if key in shares else moments
+        if shares:
+            yield pa.record_batch({"dataset_id": list(shares), "share": [list(map(str, m)) for m in shares.values()]})
+
+    def add_up(shares: pa.Table) -> pa.Table:
+        moments = (_Moments(*map(Fraction, share)) for share in shares["share"].to_pylist())
+        row = functools.reduce(_Moments.joined, moments).described()
+        return pa.Table.from_pylist([row | {"dataset_id": shares["dataset_id"][0].as_py()}], _DESCRIBED)
+
+    shares = values.select("dataset_id", "value").mapInArrow(sum_shares, "dataset_id bigint, share array<string>")
+    return shares.groupBy("dataset_id").applyInArrow(add_up, from_arrow_schema(_DESCRIBED))

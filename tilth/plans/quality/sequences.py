@@ -30,7 +30,7 @@ def find_gaps(records: DataFrame, factor: float = 3) -> DataFrame:
     def large(own: DataFrame) -> DataFrame:
         steps = staged(steps_of(*staged_in_time_order(own)))
         usual = aggregate_with_median(steps, ["dataset_id"], "step").drop("n_distinct")
-        return steps.join(F.broadcast(usual), "dataset_id")
+        return steps.join(staged(usual), "dataset_id")
 
     gaps = by_dataset_size(records, small, large).where(F.col("step") > factor * F.col("median"))
     return gaps.select(

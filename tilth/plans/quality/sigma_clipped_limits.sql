@@ -4,7 +4,7 @@ WITH RECURSIVE clipped AS (
     UNION ALL
     SELECT dataset_id, total, rounds + 1, fewer
     FROM (
-        SELECT *, [v FOR v IN kept IF abs(v - mean) <= 3 * stdev] AS fewer
+        SELECT *, [v FOR v IN kept IF abs(v - mean) <= 3 * stdev * (1 + 1e-9)] AS fewer
         FROM (SELECT *, list_avg(kept) AS mean, list_stddev_samp(kept) AS stdev FROM clipped)
         WHERE list_min(kept) < list_max(kept)
     )

@@ -10,13 +10,12 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.times import whole_seconds
 from tilth.functions.values import finite
-from tilth.operators.columns import union_all
-from tilth.plans.series.rollup import AGGREGATION_NAMES, SORTING_AGGREGATIONS, daily_statistics
+from tilth.plans.series.rollup import AGGREGATION_NAMES, HOLISTIC, daily_statistics
 from tilth.session import literal_table
 
 MARKER = "STDVAR:"
@@ -86,46 +85,50 @@ def directive_table(spark: SparkSession, directives: Sequence[Directive]) -> Dat
 def convert_records(series: DataFrame, directives: Sequence[Directive]) -> DataFrame:
     """One row per record and usable directive of its value type, with the value in standard units."""
     usable = [directive for directive in directives if not directive.problem]
-    paired = _of_valuetypes(series, usable).join(directive_table(series.sparkSession, usable), "valuetype_id")
+    paired = series.where(_of_valuetypes(usable)).join(directive_table(series.sparkSession, usable), "valuetype_id")
     return paired.withColumn("value", finite(F.col("value") / F.col("divisor")))
 
 
-def daily_variables(series: DataFrame, directives: Sequence[Directive], min_count: int = 0) -> DataFrame:
-    """One row per site, level, day and usable directive that has an aggregation.
+def daily_variables(
+    series: DataFrame, directives: Sequence[Directive], min_count: int = 0, by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``by``, site, level, day and usable directive that has an aggregation.
 
-    The value types that need a median or the like are aggregated apart, so as not to slow down the rest.
+    All directives share one aggregation. Records are repeated only per distinct factor, which a value type's
+    directives mostly share.
     """
+    spark, conversion = series.sparkSession, ["valuetype_id", "divisor"]
     daily = [directive for directive in directives if directive.aggregation and not directive.problem]
-    slow = {directive.valuetype_id for directive in daily if directive.aggregation in SORTING_AGGREGATIONS}
-    parts = [[d for d in daily if d.valuetype_id in slow], [d for d in daily if d.valuetype_id not in slow]]
-    return union_all(_roll_up(series, part, min_count) for part in (parts if all(parts) else [daily]))
-
-
-def _roll_up(series: DataFrame, directives: Sequence[Directive], min_count: int) -> DataFrame:
-    """Repeat records only per distinct factor, which a value type's directives mostly share."""
-    spark, by = series.sparkSession, ["valuetype_id", "divisor"]
-    names = sorted({directive.aggregation for directive in directives})
-    factors = sorted({(directive.valuetype_id, directive.divisor) for directive in directives})
+    names = sorted({directive.aggregation for directive in daily})
+    factors = sorted({(directive.valuetype_id, directive.divisor) for directive in daily})
     factors = F.broadcast(literal_table(spark, factors, "valuetype_id bigint, divisor double"))
-    records = _of_valuetypes(series, directives).join(factors, "valuetype_id")
-    days = daily_statistics(records, dict(zip(names, names)), by, divisor=F.col("divisor"), min_count=min_count)
+    days = daily_statistics(
+        series.where(_of_valuetypes(daily)).join(factors, "valuetype_id"),
+        dict(zip(names, names)),
+        [*by, *conversion],
+        divisor=F.col("divisor"),
+        min_count=min_count,
+        holistic_where=_of_valuetypes([directive for directive in daily if directive.aggregation in HOLISTIC]),
+    )
     own = [F.when(F.col("aggregation") == name, F.col(name)) for name in names]
-    paired = days.join(directive_table(spark, directives), by)
+    paired = days.join(directive_table(spark, daily), conversion)
     return paired.withColumn("value", F.coalesce(*own, F.lit(None).cast("double"))).drop(*names)
 
 
-def standard_values(series: DataFrame, directives: Sequence[Directive], min_count: int = 0) -> DataFrame:
-    """What an export writes: ``step``, ``site``, ``level``, ``date``, ``time_s`` and ``value``.
+def standard_values(
+    series: DataFrame, directives: Sequence[Directive], min_count: int = 0, by: Sequence[str] = ()
+) -> DataFrame:
+    """What an export writes, apart for each ``by``: ``step``, ``site``, ``level``, ``date``, ``time_s`` and ``value``.
 
     A directive with an aggregation gives a row per day, and one without a row per record.
     """
-    columns = ["step", "site", "level", "date", "time_s", "value"]
-    values = daily_variables(series, directives, min_count).select(columns)
+    columns = [*by, "step", "site", "level", "date", "time_s", "value"]
+    values = daily_variables(series, directives, min_count, by).select(columns)
     if unaggregated := [directive for directive in directives if not directive.aggregation]:
         records = convert_records(series.where(F.isnotnull("site")), unaggregated)
         values = values.union(records.withColumn("time_s", whole_seconds("time_us").cast("int")).select(columns))
     return values
 
 
-def _of_valuetypes(series: DataFrame, directives: Sequence[Directive]) -> DataFrame:
-    return series.where(F.col("valuetype_id").isin(sorted({directive.valuetype_id for directive in directives})))
+def _of_valuetypes(directives: Sequence[Directive]) -> Column:
+    return F.col("valuetype_id").isin(sorted({directive.valuetype_id for directive in directives}))

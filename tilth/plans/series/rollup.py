@@ -29,10 +29,8 @@ _COMBINABLE: dict[str, Callable[[Column], Column]] = {
     "last": lambda value: last_non_null(value, F.struct("dataset_id", "time", value)),
 }
 # Aggregations that need all distinct values of a group, and their columns in aggregate_with_median.
-_HOLISTIC = {"median": "median", "nunique": "n_distinct"}
-AGGREGATION_NAMES = (*_COMBINABLE, *_HOLISTIC)
-# One of these makes Spark sort a task's rows instead of hashing them, which takes three times as long.
-SORTING_AGGREGATIONS = ("first", "last", *_HOLISTIC)
+HOLISTIC = {"median": "median", "nunique": "n_distinct"}
+AGGREGATION_NAMES = (*_COMBINABLE, *HOLISTIC)
 
 
 def daily_statistics(
@@ -42,6 +40,7 @@ def daily_statistics(
     *,
     divisor: Column | None = None,
     min_count: int = 0,
+    holistic_where: Column | None = None,
 ) -> DataFrame:
     """Aggregate a series table per ``by``, site, level and day, in one shuffle.
 
@@ -50,7 +49,8 @@ def daily_statistics(
     day of its records with or without a value. A null level is a group; a null site is left out.
 
     Values are first divided by ``divisor``. ``sum`` and ``prod`` are null below ``min_count``
-    values, so 1 keeps a day of missing rain from reading as dry.
+    values, so 1 keeps a day of missing rain from reading as dry. With ``holistic_where``, only the
+    groups that meet it keep all their values for a median or distinct count.
     """
     if unknown := [how for how in statistics.values() if isinstance(how, str) and how not in AGGREGATION_NAMES]:
         raise ValueError(f"Unknown aggregation {unknown[0]!r}; use one of {AGGREGATION_NAMES}")
@@ -62,11 +62,14 @@ def daily_statistics(
         aggregate = _COMBINABLE.get(how, how)(value)
         return F.when(F.count(value) >= min_count, aggregate) if min_count and how in ("sum", "prod") else aggregate
 
-    computed_as = {how: _HOLISTIC.get(how, f"_{number}") for number, how in enumerate(statistics.values())}
+    computed_as = {how: HOLISTIC.get(how, f"_{number}") for number, how in enumerate(statistics.values())}
     aggregates = [mean_clock_seconds("time_us").alias("time_s"), F.count("*").alias("n_rows")]
-    aggregates += [combinable(how).alias(name) for how, name in computed_as.items() if how not in _HOLISTIC]
-    if computed_as.keys() & _HOLISTIC.keys():
-        days = aggregate_with_median(converted, keys, "value", aggregates, like=raw)
+    aggregates += [combinable(how).alias(name) for how, name in computed_as.items() if how not in HOLISTIC]
+    if computed_as.keys() & HOLISTIC.keys():
+        needed = F.lit(True) if holistic_where is None else holistic_where
+        ranked = converted.withColumn("ranked", F.when(needed, value))
+        like = raw.where(needed).withColumn("ranked", value)
+        days = aggregate_with_median(ranked, keys, "ranked", aggregates, like=like)
     else:
         days = converted.groupBy(*keys).agg(*aggregates)
     results = [F.col(computed_as[how]).alias(name) for name, how in statistics.items()]
