@@ -1,4 +1,5 @@
 import random
+import string
 
 import numpy as np
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from tilth.operators.components import lowest_connected
 from tilth.operators.regression import fit_linear
-from tilth.operators.similarity import near_pairs
+from tilth.operators.similarity import candidate_pairs, near_pairs
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(table):
@@ -42,6 +43,22 @@ def test_near_pairs_against_all_pairs(table):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_names_with_a_common_stem_are_not_all_compared(table):
+    chance, compared = random.Random(5), []
+    for count in (300, 600):
+        texts, known = (
+            {"soil_water_content_" + "".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(count)}
+            for _ in range(2)
+        )
+        texts |= {name[:20] + name[21:] + "x" * (len(texts) % 2) for name in sorted(known)[:: count // 20]}
+        tables = table("a string", *zip(texts)), table("b string", *zip(known))
+        compared.append(candidate_pairs(*tables).count())
+        if count == 300:
+            pairs = [(a, b, edit_distance(a[19:], b[19:])) for a in texts for b in known]
+            assert_same_rows(near_pairs(*tables), [pair for pair in pairs if pair[2] <= 2])
+    assert compared[0] < 10 * 300 and compared[1] < 10 * 600
+
+
 def test_linear_fit_copes_with_constant_and_repeated_features(table):
     points = [(float(x), float(x), 1.0, 3.0 - 2 * x) for x in range(10)]
     rows = table("a double, b double, c double, y double", *points, (20.0, 20.0, 1.0, None))

@@ -3,7 +3,8 @@
 A known name is divided into eight segments. Two edits can spoil at most two of them, so a text
 within two edits holds the other six unchanged, at places that are shifted by at most two. Both
 sides are joined on hashes of those six segments. The number of hashes per name is fixed, however
-long it is, and only names that agree in three quarters of their length are ever compared.
+long it is. Where many known names share a hash, as numbered names with a common stem do, the two
+spoilt segments are divided in the same way, until a text meets only a few names under each hash.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.operators.columns import union_all
 from tilth.operators.joins import join_on
+from tilth.session import staged
 
 MAX_EDITS = 2
 _SEGMENTS = 8
+_NAMES_PER_HASH = 24
 _GROWTHS = [
     pair for pair in itertools.product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS
 ]
@@ -27,18 +31,34 @@ def near_pairs(texts: DataFrame, known: DataFrame) -> DataFrame:
 
     Each argument is a table of one string column.
     """
-    candidates = join_on(
-        _signatures(texts.toDF("text").dropna().distinct(), _GROWTHS),
-        _signatures(known.toDF("known").dropna().distinct(), [(0, 0)]),
-        ["signature"],
-    )
     distance = F.levenshtein("text", "known", MAX_EDITS).alias("distance")
-    return candidates.select("text", "known", distance).where(F.col("distance") >= 0).distinct()
+    return candidate_pairs(texts, known).select("*", distance).where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs that :func:`near_pairs` compares, some of them several times."""
+    texts, known = (
+        names.toDF(side).dropna().distinct().withColumns({"open": F.col(side), "signature": F.lit(0)})
+        for side, names in (("text", texts), ("known", known))
+    )
+    pairs = []
+    while True:
+        texts, known = _signatures(texts, _GROWTHS), _signatures(known, [(0, 0)])
+        hashes = known.groupBy("signature").agg(F.count("*").alias("names"), F.max(F.length("open")).alias("open"))
+        crowded = staged(hashes.where(f"names > {_NAMES_PER_HASH} AND open > {MAX_EDITS}").select("signature"))
+        settled = join_on(known, crowded, ["signature"], "left_anti")
+        pairs.append(join_on(texts, settled, ["signature"]).select("text", "known"))
+        if crowded.isEmpty():
+            return union_all(pairs)
+        texts, known = (staged(join_on(side, crowded, ["signature"], "left_semi")) for side in (texts, known))
 
 
 def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
-    """One hash per choice of two spoilt segments and of the characters each gained or lost."""
-    name = F.col(names.columns[0])
+    """One hash per choice of two spoilt segments of the ``open`` part and of the characters each gained or lost.
+
+    The hash takes in the earlier ``signature``, and the spoilt segments become the new open part.
+    """
+    name = F.col("open")
     choices = ", ".join(
         f"struct({i} AS i, {j} AS j, {first} AS first_growth, {first + second} AS growth)"
         for i, j in itertools.combinations(range(_SEGMENTS), 2)
@@ -46,18 +66,20 @@ def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     )
     i, j, length = F.col("i"), F.col("j"), F.col("known_length")
 
-    def piece(first_segment: Column, end_segment: Column, shift: Column) -> Column:
-        start, end = (F.floor(length * segment / _SEGMENTS).cast("int") for segment in (first_segment, end_segment))
-        return name.substr(start + shift + 1, end - start)
+    def start(segment: Column) -> Column:
+        return F.floor(length * segment / _SEGMENTS).cast("int")
 
-    intact = [
-        piece(F.lit(0), i, F.lit(0)),
-        piece(i + 1, j, F.col("first_growth")),
-        piece(j + 1, F.lit(_SEGMENTS), F.col("growth")),
-    ]
+    bounds = [start(i), start(i + 1), start(j), start(j + 1)]
+    shifts = [0, F.col("first_growth"), F.col("first_growth"), F.col("growth")]
+    edges = [F.lit(0), *(bound + shift for bound, shift in zip(bounds, shifts)), F.length(name)]
+    pieces = [name.substr(begin + 1, end - begin) for begin, end in itertools.pairwise(edges)]
     return (
-        names.select(name, F.length(name).cast("bigint").alias("length"), F.inline(F.expr(f"array({choices})")))
+        names.select("*", F.length(name).cast("bigint").alias("length"), F.inline(F.expr(f"array({choices})")))
         .withColumn("known_length", F.col("length") - F.col("growth"))
-        .where(length >= 0)
-        .select(name, F.xxhash64(length, i, j, *intact).alias("signature"))
+        .where((length >= 0) & (edges[1] <= edges[2]) & (edges[3] <= edges[4]))
+        .select(
+            names.columns[0],
+            F.concat(*pieces[1::2]).alias("open"),
+            F.xxhash64("signature", length, i, j, *pieces[::2]).alias("signature"),
+        )
     )
