@@ -27,12 +27,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             # The clocks in this zone change within the sample season; no result may depend on that.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.sql.crossJoin.enabled": "false",
-            # The tests of how much a job reads and shuffles take their figures from this log.
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.compress": "false",
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

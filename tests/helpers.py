@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.session import work_folder
 from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import Table
 
@@ -77,26 +78,32 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 @contextmanager
 def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Counter]:
     """Afterwards holds the rows that all enclosed jobs ``scanned`` of one table, ``shuffled`` and had ``written``."""
-    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("*.inprogress")
+    java, context = spark._jvm, spark.sparkContext._jsc.sc()
     rows, scans, updates = Counter(), set(), Counter()
 
-    def log_length() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return log.stat().st_size
-
     def note_scans(node: dict) -> None:
         if f"/{table}.parquet" in node["metadata"].get("Location", ""):
             scans.update(m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
         for child in node["children"]:
             note_scans(child)
 
-    start = log_length()
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
-        yield rows
-    with log.open("rb") as file:
-        file.seek(start)
-        lines = file.read(log_length() - start).splitlines()
-    for event in map(json.loads, lines):
+    folder = Path(work_folder(spark, "events"))
+    folder.mkdir()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "log", java.scala.Option.empty(), java.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+            yield rows
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "log").read_bytes().splitlines()):
         if "sparkPlanInfo" in event:
             note_scans(event["sparkPlanInfo"])
         if "Task Metrics" in event:

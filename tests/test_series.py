@@ -2,9 +2,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, day, stopping_at_write
+from tests.test_loggers import CHANNELS, SOUND
+from tilth.plans.loggers.convert import load_new_files
 from tilth.plans.series import directives, refresh
 from tilth.plans.series.rollup import AGGREGATION_NAMES, daily_statistics
 from tilth.plans.series.selection import Selection, select_series
+from tilth.plans.store.records import append_records, open_store, replace_records
+from tilth.sources.tables import Table
 
 FIRST, SECOND = day("2025-10-18"), day("2025-10-19")
 COMMENTS = {
@@ -113,14 +117,35 @@ def test_the_last_dataset_is_the_last_one_with_records(records, datasets):
     assert_same_rows(last.select("dataset_id", "level"), [(2, 0.3)])
 
 
-def test_a_refresh_replaces_only_touched_days_and_can_be_repeated(table, records, datasets, output):
-    late = table("records", (2, at("2025-10-18 10:00"), 70.0, at("2025-11-30 00:00:00.000001")))
-    store = records.union(late), datasets
-    before = refresh.refresh_daily_means(*store, output, stored_before="2025-11-01")
+@pytest.fixture
+def store(spark, records, tmp_path):
+    append_records(records, str(tmp_path / "store"))
+    return open_store(spark, str(tmp_path / "store"))
+
+
+def test_a_refresh_replaces_only_touched_days_and_can_be_repeated(table, store, datasets, output):
+    before = refresh.refresh_daily_means(store, datasets, output)
+    append_records(table("records", (2, at("2025-10-18 10:00"), 70.0, at("2025-11-30"))), store.path)
     with stopping_at_write("output"):
-        refresh.refresh_daily_means(*store, output)
-    after = refresh.refresh_daily_means(*store, output)
+        refresh.refresh_daily_means(store, datasets, output)
+    after = refresh.refresh_daily_means(store, datasets, output)
     assert {file.split("/")[-2] for file in set(after.inputFiles()) - set(before.inputFiles())} == {f"date={FIRST}"}
-    revised = refresh.changes_since(after, "2025-11-01").where("status <> 'kept'")
+    revised = refresh.changes_since(after, 1).where("status <> 'kept'")
     assert_same_rows(revised, [(1, 10, 0.3, FIRST, 2, 60.0, 50.0, "revised")])
-    assert sorted(refresh.refresh_daily_means(*store, output).inputFiles()) == sorted(after.inputFiles())
+    assert sorted(refresh.refresh_daily_means(store, datasets, output).inputFiles()) == sorted(after.inputFiles())
+
+
+def test_a_file_that_is_loaded_late_reaches_republished_means(spark, table, store, datasets, tmp_path, output):
+    files = table("logger_files", (1, "old", at("2020-01-01"), SOUND), (2, "new", at("2026-06-01"), SOUND))
+    for mapped, n_rows in ((["new"], 6 + 8), (["new", "old"], 6 + 16)):
+        channel_map = table("channel_map", *[(1, logger, name, 3) for logger in mapped for name in CHANNELS])
+        load_new_files(files, channel_map, store.path, str(tmp_path / "reports"), CHANNELS)
+        means = refresh.refresh_daily_means(store, datasets, output)
+        assert means.agg(F.sum("n_rows")).first()[0] == n_rows
+        Table(spark, output, by_day=True).publish(means)
+
+
+def test_a_rewritten_store_is_read_anew(records, store, datasets, output):
+    refresh.refresh_daily_means(store, datasets, output)
+    replace_records(records.where("dataset_id = 2"), store.path)
+    assert_same_rows(refresh.refresh_daily_means(store, datasets, output).select("n_rows", "total"), [(1, 50.0)])

@@ -1,18 +1,21 @@
 """Each job gets its rows in random order, is stopped within a batch, restarted, and must still match SQL."""
 
+import datetime as dt
 import os
 import random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_rows, at, run_sql, stopping_at_write
+from tests.helpers import assert_same_rows, at, counting_rows, run_sql, stopping_at_write
 from tests.test_loggers import CHANNELS, SOUND
 from tilth.registry import duckdb_sql
+from tilth.sources import tables
 from tilth.sources.catalog import read_tables
 from tilth.sources.loggers import watch_logger_folder
 from tilth.sources.tables import read_parquet
-from tilth.streaming import ingest, monitoring, weather
+from tilth.streaming import ingest, monitoring, queries, weather
 from tilth.streaming.batches import read_arrivals
 
 # Per query: the job, its streamed and its fixed tables, the last table that a batch writes, and its reader.
@@ -72,6 +75,41 @@ def test_order_batches_and_restarts_do_not_matter(spark, damaged_data, tmp_path,
         assert read_parquet(spark, f"{output}/{side_table}").count() == expected_count > 0
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_records_dedup", "stream_sensor_status", "stream_rain_events", "stream_vapour_deficit"]
+)
+def test_the_thirtieth_batch_costs_what_the_second_did(spark, table, tmp_path, output, monkeypatch, name):
+    """Each batch brings another station's readings for the same two days, so those days only grow."""
+    job, (_, *fixed), _, _ = JOBS[name]
+    datasets = table("datasets", *[(3 * site + n, 7, site, n + 1, None) for site in range(30) for n in range(3)])
+    times = [at("2026-04-01") + dt.timedelta(hours=7 * n) for n in range(6)] * 3
+    listed, list_paths = [], tables.matching_paths
+    monkeypatch.setattr(tables, "matching_paths", lambda *where: listed.extend(found := list_paths(*where)) or found)
+    (tmp_path / "arrivals").mkdir()
+
+    def cost_of(sites):
+        for site in sites:
+            ids = sorted([3 * site, 3 * site + 1, 3 * site + 2] * 6)
+            readings = pa.table({"dataset_id": ids, "time": times, "value": [50.0] * 18, "stored_at": times})
+            pq.write_table(readings, tmp_path / "arrivals" / f"{site}.parquet")
+        stream = read_arrivals(spark, str(tmp_path / "arrivals"), "records", files_per_batch=1)
+        with counting_rows(spark) as rows:
+            job(stream, *[datasets for _ in fixed], output).awaitTermination()
+        return rows
+
+    cost_of([0])
+    second = cost_of([1])
+    cost_of(range(2, 29))
+    assert len(listed) < 5 * 30, "every version and day folder is listed about once"
+    assert cost_of([29]) == second and second["written"] > 0
+
+
+def test_a_snapshot_of_the_status_changes_nothing(spark, tiny_data, monkeypatch):
+    monkeypatch.setattr(monitoring, "_CHANGES_PER_SNAPSHOT", 2)
+    expected = run_sql(duckdb_sql()["stream_sensor_status"], tiny_data)
+    assert_same_rows(queries.stream_sensor_status(spark, tiny_data), expected)
+
+
 def test_a_late_reading_unites_two_rain_events(spark, table, tmp_path, output):
     arrivals, gauges = str(tmp_path / "arrivals"), table("datasets", (1, None, None, 2, None))
 

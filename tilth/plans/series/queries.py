@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.times import moment
 from tilth.plans.season import FIRST_DAY, FIRST_PUBLICATION, LAST_DAY, PROJECT, WEATHER_STATION
 from tilth.plans.series import directives, refresh, resample, rollup, soil
 from tilth.plans.series.selection import EVERYTHING, Selection, select_datasets, select_series
 from tilth.plans.series.valuetypes import SOIL_WATER, WIND_DIRECTION
-from tilth.session import work_folder
+from tilth.plans.store.records import append_records, open_store
+from tilth.session import output_folder, work_folder
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.tables import publish
 
@@ -55,7 +57,7 @@ def last_dataset_per_valuetype(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_directives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directives in all value type comments. Markers that start none are published as a report."""
     valuetypes = read_table(spark, data_dir, "valuetypes")
-    publish(directives.malformed_directives(valuetypes), work_folder(spark, "malformed_directives"))
+    publish(directives.malformed_directives(valuetypes), output_folder(spark, "malformed_directives"))
     return directives.parse_directives(valuetypes).withColumn("usable", F.isnull("problem")).drop("problem")
 
 
@@ -77,7 +79,7 @@ def daily_rollup_by_directive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All daily standard variables. Directives that cannot be applied are published as a report."""
     valuetypes = read_table(spark, data_dir, "valuetypes")
     unusable = directives.parse_directives(valuetypes).where(F.isnotnull("problem"))
-    publish(unusable, work_folder(spark, "unusable_directives"))
+    publish(unusable, output_folder(spark, "unusable_directives"))
     daily = directives.daily_variables(_series(spark, data_dir), directives.collect_directives(valuetypes))
     return daily.select("valuetype_id", "position", "variable", "site", "level", "date", "time_s", "value")
 
@@ -99,9 +101,12 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh_after_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily means as of the first publication, refresh them, and show what changed."""
-    store, path = read_tables(spark, data_dir, "records", "datasets"), work_folder(spark, "daily_means")
-    refresh.refresh_daily_means(*store, path, stored_before=FIRST_PUBLICATION)
-    return refresh.changes_since(refresh.refresh_daily_means(*store, path), FIRST_PUBLICATION)
+    (records, datasets), output = read_tables(spark, data_dir, "records", "datasets"), output_folder(spark, "daily_means")
+    store, early = open_store(spark, work_folder(spark, "store")), F.col("stored_at") < moment(FIRST_PUBLICATION)
+    for load in (early, ~early):
+        append_records(records.where(load), store.path)
+        means = refresh.refresh_daily_means(store, datasets, output)
+    return refresh.changes_since(means, store.versions()[0].number)
 
 
 def soil_profile_storage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.times import Moment, moment
 from tilth.operators.columns import union_all
 from tilth.plans.series.selection import attach_metadata
 from tilth.sources.tables import Table
@@ -15,42 +12,40 @@ from tilth.sources.tables import Table
 _KEYS = ["valuetype_id", "site", "level", "date"]
 _SCHEMA = (
     "valuetype_id bigint, site bigint, level double, n_rows bigint, n_values bigint, total double, "
-    "first_stored_at timestamp_ntz, last_stored_at timestamp_ntz, previous_mean double, date date"
+    "first_refresh int, last_refresh int, previous_mean double, date date"
 )
+_POSITION = "store-"
 
 
-def refresh_daily_means(
-    records: DataFrame, datasets: DataFrame, path: str, stored_before: Moment | None = None
-) -> DataFrame:
-    """Add the records stored since the last refresh to the table at ``path``, and return the table.
+def refresh_daily_means(store: Table, datasets: DataFrame, path: str) -> DataFrame:
+    """Add the loads that the store has had since the last refresh to the table at ``path``, and return the table.
 
-    Only the days that those records fall on are read and replaced. How far the store has been read
-    is the label of the new version, so that position and rows take effect together or not at all.
-    ``stored_before`` holds back newer records, for instance those of loads that are still running.
+    Only the days that their records fall on are read and replaced. How far the store has been read is a
+    number of its versions, whatever times the records carry. It is the label of the table's new version, so
+    position and rows take effect together or not at all. A store that has been rewritten is read anew.
     """
-    table, stored_at = Table(records.sparkSession, path, _SCHEMA, by_day=True), F.col("stored_at")
-    if versions := table.versions():
-        records = records.where(stored_at > moment(_position(versions[-1].label)))
-    if stored_before is not None:
-        records = records.where(stored_at < moment(stored_before))
-    if (newest := records.agg(F.max(stored_at)).first()[0]) is not None:
-        described = datasets.dropna(subset=["valuetype_id", "site_id"])
-        fresh = attach_metadata(records.where(stored_at <= moment(newest)), described)
-        news = fresh.groupBy(*_KEYS).agg(
-            F.count("*").alias("n_rows"),
-            F.count("value").alias("n_values"),
-            F.sum("value").alias("total"),
-            F.min(stored_at).alias("first_stored_at"),
-            F.max(stored_at).alias("last_stored_at"),
+    table = Table(store.spark, path, _SCHEMA, by_day=True)
+    labels = [version.label for version in table.versions() if version.label.startswith(_POSITION)]
+    position, versions = int(labels[-1].removeprefix(_POSITION)) if labels else 0, store.versions()
+    if unread := [version for version in versions if version.number > position]:
+        only_added, refresh = all(version.mode == "added" for version in unread), unread[-1].number
+        records = store.read(versions=unread if only_added else versions)
+        news = (
+            attach_metadata(records, datasets.dropna(subset=["valuetype_id", "site_id"]))
+            .groupBy(*_KEYS)
+            .agg(F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.sum("value").alias("total"))
+            .withColumns({"first_refresh": F.lit(refresh), "last_refresh": F.lit(refresh)})
         )
-        table.update_days(news, _add_up, _label(newest))
+        if only_added:
+            table.update_days(news, _add_up, f"{_POSITION}{refresh}")
+        else:
+            table.publish(news, f"{_POSITION}{refresh}")
     return table.read()
 
 
-def changes_since(means: DataFrame, stored_from: Moment) -> DataFrame:
-    """Tell for each daily mean whether the refresh that began at ``stored_from`` added, revised or kept it."""
-    kept = F.col("last_stored_at") < moment(stored_from)
-    added = F.col("first_stored_at") >= moment(stored_from)
+def changes_since(means: DataFrame, store_version: int) -> DataFrame:
+    """Tell for each daily mean whether the refresh after that version of the store added, revised or kept it."""
+    kept, added = F.col("last_refresh") <= store_version, F.col("first_refresh") > store_version
     return means.select(
         *_KEYS,
         "n_rows",
@@ -68,15 +63,7 @@ def _add_up(published: DataFrame, news: DataFrame) -> DataFrame:
     both = union_all([published.withColumn("previous_mean", _mean()), news])
     return both.groupBy(*_KEYS).agg(
         *[F.sum(name).alias(name) for name in ("n_rows", "n_values", "total")],
-        F.min("first_stored_at").alias("first_stored_at"),
-        F.max("last_stored_at").alias("last_stored_at"),
+        F.min("first_refresh").alias("first_refresh"),
+        F.max("last_refresh").alias("last_refresh"),
         F.max("previous_mean").alias("previous_mean"),
     )
-
-
-def _label(position: dt.datetime) -> str:
-    return position.isoformat(timespec="microseconds").replace(":", "").replace(".", "_")
-
-
-def _position(label: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(label.replace("_", "."))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.plans.series.selection import select_series
 from tilth.plans.store import profile
 from tilth.plans.store.records import compact, replace_records
-from tilth.session import work_folder
+from tilth.session import output_folder
 from tilth.sources.catalog import read_table, read_tables
 
 
@@ -18,7 +18,7 @@ def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store by day with copies and corrections resolved."""
-    return replace_records(compact(read_table(spark, data_dir, "records")), work_folder(spark, "store"))
+    return replace_records(compact(read_table(spark, data_dir, "records")), output_folder(spark, "store"))
 
 
 def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

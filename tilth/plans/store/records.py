@@ -21,7 +21,7 @@ from tilth.sources.tables import Table
 
 def open_store(spark: SparkSession, path: str) -> Table:
     """The store at ``path``. It is kept by ``date``, so a range of days reads only their folders."""
-    return Table(spark, path, f"{SCHEMAS['records']}, date date", by_day=True)
+    return Table(spark, path, f"{SCHEMAS['records']}, date date", by_day=True, sorted_by=["dataset_id"])
 
 
 def append_records(records: DataFrame, store_path: str, label: str | None = None) -> None:
@@ -32,7 +32,7 @@ def append_records(records: DataFrame, store_path: str, label: str | None = None
 
 def replace_records(records: DataFrame, store_path: str) -> DataFrame:
     """Make ``records`` the whole store and read them back. Until then readers see the earlier store."""
-    store = Table(records.sparkSession, store_path, by_day=True)
+    store = Table(records.sparkSession, store_path, by_day=True, sorted_by=["dataset_id"])
     return store.publish(records.withColumn("date", day_of("time"))).drop("date")
 
 

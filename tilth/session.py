@@ -21,9 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Logger files and workbooks are a few kilobytes each: pack hundreds into a task, not dozens.
     "spark.sql.files.openCostInBytes": "256k",
-    # One season of day folders is listed faster directly than by a Spark job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
+OUTPUT_SETTING = "spark.tilth.outputDir"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -75,6 +74,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for the tables and reports of a ready-made query: below ``OUTPUT_SETTING``, or the shared folder."""
+    return f"{spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
 

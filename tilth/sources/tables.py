@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -41,29 +41,44 @@ class Table:
     """A versioned Parquet table. With ``by_day`` it has one folder per value of its ``date`` column.
 
     ``schema`` lets the table be read while it is empty. Without one, that of the last rows
-    written through this object is used, or else the one in the files.
+    written through this object is used, or else the one in the files. A day's files are ``sorted_by``
+    the given columns, so that a filter on them skips most row groups.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None, by_day: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        by_day: bool = False,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark, self.path, self.schema, self.by_day = spark, path.rstrip("/"), schema, by_day
+        self._sorted_by = sorted_by
         self._written_schema: StructType | None = None
+        self._versions: list[Version] = []
+        self._days_of: dict[Version, dict[str, str]] = {}
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        folders = [path.rpartition("/")[0] for path in matching_paths(self.spark, f"{self.path}/version=*/_SUCCESS")]
-        named = [(_VERSION.fullmatch(folder.rpartition("/")[2]), folder) for folder in folders]
-        return sorted(Version(int(name[1]), name[2], name[3], folder) for name, folder in named if name)
+        """The finished writes, oldest first. They never change, so after one listing only the next is looked for."""
+        while True:
+            number = f"{self._versions[-1].number + 1:08d}." if self._versions else ""
+            markers = matching_paths(self.spark, f"{self.path}/version={number}*/_SUCCESS")
+            named = [(_VERSION.fullmatch(marker.split("/")[-2]), marker.rpartition("/")[0]) for marker in markers]
+            if not (found := sorted(Version(int(name[1]), name[2], name[3], path) for name, path in named if name)):
+                return list(self._versions)
+            self._versions += found
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has finished."""
         return any(version.label == label for version in self.versions())
 
-    def read(self, days: Collection[dt.date] | None = None) -> DataFrame:
-        """The current rows; for a table kept by day, optionally those of some days only."""
+    def read(self, days: Collection[dt.date] | None = None, versions: Sequence[Version] | None = None) -> DataFrame:
+        """The current rows, or those that some ``versions`` alone give; if kept by day, optionally of some days."""
         if days is not None and not self.by_day:
             raise ValueError(f"{self.path} is not kept by day")
         schema = self.schema or self._written_schema
-        paths = self._current_paths(days)
+        paths = self._paths(self.versions() if versions is None else versions, days)
         if not paths and schema is None:
             raise FileNotFoundError(f"No rows have been published to {self.path}")
         reader = self._reader().schema(schema) if schema else self._reader()
@@ -106,13 +121,13 @@ class Table:
             f"{self.path}/version={number:08d}.{mode}.{label or '_'}.{uuid.uuid4().hex[:12]}"
         )
 
-    def _current_paths(self, days: Collection[dt.date] | None) -> list[str]:
+    def _paths(self, versions: Sequence[Version], days: Collection[dt.date] | None) -> list[str]:
         wanted = None if days is None else {f"date={day}" for day in days}
         paths: list[str] = []
         replaced: set[str] = set()
-        for version in reversed(self.versions()):
+        for version in reversed(versions):
             if self.by_day:
-                held = {p.rpartition("/")[2]: p for p in matching_paths(self.spark, f"{version.path}/date=*")}
+                held = self._day_folders(version)
                 paths += [p for day, p in held.items() if day not in replaced and (wanted is None or day in wanted)]
                 if version.mode == "days":
                     replaced.update(held)
@@ -122,13 +137,21 @@ class Table:
                 break
         return paths
 
+    def _day_folders(self, version: Version) -> dict[str, str]:
+        if version not in self._days_of:
+            folders = matching_paths(self.spark, f"{version.path}/date=*")
+            self._days_of[version] = {folder.rpartition("/")[2]: folder for folder in folders}
+        return self._days_of[version]
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.by_day:
+            return rows.write.format("parquet")
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        writer = rows.hint("rebalance", "date").write.partitionBy("date") if self.by_day else rows.write
-        return writer.format("parquet")
+        days = rows.hint("rebalance", "date").sortWithinPartitions("date", *self._sorted_by)
+        return days.write.partitionBy("date").format("parquet")
 
 
 class CsvTable(Table):

@@ -2,7 +2,8 @@
 
 Field data can arrive weeks late and must still count, so no job here has a watermark. What a job has
 to remember lives in its output tables rather than in an ever-growing state store, mostly by day, so
-that a batch reads only the days it touches. Results do not depend on arrival order or batch size.
+that a batch reads only the days it touches, shuffles only the stored rows that share its keys, and writes
+only what it changes. Results do not depend on arrival order or batch size.
 
 Every job takes a streaming DataFrame and an ``output`` folder and returns the running query. It stops
 once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``. Started again with

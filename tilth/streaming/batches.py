@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.operators.columns import normalise_missing
 from tilth.sources.catalog import SCHEMAS
 
+_KEY_HASHES = 1 << 22
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of a catalog table."""
@@ -26,6 +29,19 @@ def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFr
     return read_arrivals(spark, folder, table, max(1, math.ceil(len(files) / batches)))
 
 
+def sharing_keys(stored: DataFrame, keys: Sequence[Column | str], batch_keys: DataFrame) -> DataFrame:
+    """The stored rows whose ``keys`` are a row of ``batch_keys``, and by chance a few more, without shuffling any.
+
+    Only hashes of the batch's keys are broadcast, and there are no more than ``_KEY_HASHES`` different ones.
+    """
+
+    def hashed(columns: Sequence[Column | str]) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(_KEY_HASHES))
+
+    wanted = batch_keys.select(hashed(batch_keys.columns).alias("_wanted")).distinct()
+    return stored.join(F.broadcast(wanted), hashed(keys) == F.col("_wanted"), "left_semi")
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],

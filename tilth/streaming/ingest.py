@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilth.functions.times import day_of
+from tilth.functions.times import day_of, hour_start
 from tilth.operators.columns import union_tagged
 from tilth.plans.samples.context import METRES_PER_CM
 from tilth.plans.samples.plots import TREATMENT, with_treatment
 from tilth.session import cached
 from tilth.sources import loggers
 from tilth.sources.tables import Table, days_of
-from tilth.streaming.batches import for_each_batch
+from tilth.streaming.batches import for_each_batch, sharing_keys
 
 _SAMPLE_CELLS = {"height": "double", "mass": "double", "leaf_area": "double", "note": "string"}
 
@@ -29,12 +29,13 @@ def ingest_logger_files(
 ) -> StreamingQuery:
     """Append each sound file's readings to the store ``<output>/records``; list the rest in ``rejected_files``."""
     spark = channel_map.sparkSession
+    store, rejected = _readings(spark, output), Table(spark, f"{output}/rejected_files")
 
     def handle(batch: DataFrame, label: str) -> None:
         with cached(loggers.check_files(batch, channel_map, channels)) as checked:
-            Table(spark, f"{output}/rejected_files").append(loggers.rejected_files(checked), label)
+            rejected.append(loggers.rejected_files(checked), label)
             records = loggers.readings(checked).withColumnRenamed("received_at", "stored_at")
-            _readings(spark, output).append(records.withColumn("date", day_of("time")), label)
+            store.append(records.withColumn("date", day_of("time")), label)
 
     return for_each_batch(files, handle, output, every)
 
@@ -51,11 +52,12 @@ def _readings(spark: SparkSession, output: str) -> Table:
 
 def deduplicate_records(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each dataset, time and value once, however much later it is sent again. Corrections get through."""
-    table = _distinct(records.sparkSession, output)
+    table, sensor_hour = _distinct(records.sparkSession, output), ["dataset_id", hour_start("time").alias("hour")]
 
     def handle(batch: DataFrame, label: str) -> None:
+        earlier = sharing_keys(table.read(days_of(batch)), sensor_hour, batch.select(sensor_hour))
         # One aggregation drops both the copies within the batch and those of earlier rows.
-        rows = union_tagged({"batch": batch, "table": table.read(days_of(batch))}, "source")
+        rows = union_tagged({"batch": batch, "table": earlier}, "source")
         unique = rows.groupBy(*batch.columns).agg(F.every(F.col("source") == "batch").alias("is_new"))
         table.append(unique.where("is_new").drop("is_new"), label)
 
@@ -80,6 +82,7 @@ def upsert_samples(samples: DataFrame, plot_map: DataFrame, output: str, every:
     it. Samples without a treatment or date go to ``<output>/rejected_samples``.
     """
     spark = plot_map.sparkSession
+    table, rejected = _replicates(spark, output), Table(spark, f"{output}/rejected_samples")
     keys, placed = [TREATMENT, "rp", "date"], F.isnotnull(TREATMENT) & F.isnotnull("sampled_on")
     cells = [F.when(F.isnotnull(n), F.struct("sample_no", F.col(n).alias("value"))).alias(n) for n in _SAMPLE_CELLS]
 
@@ -91,10 +94,10 @@ def upsert_samples(samples: DataFrame, plot_map: DataFrame, output: str, every:
 
     def handle(batch: DataFrame, label: str) -> None:
         entered = with_treatment(batch, plot_map)
-        Table(spark, f"{output}/rejected_samples").append(entered.where(~placed), label)
+        rejected.append(entered.where(~placed), label)
         renamed = {"date": F.col("sampled_on"), "height": F.col("h_cm") * METRES_PER_CM, "note": F.col("remark")}
         entered = entered.where(placed).withColumns(renamed).select(*keys, *cells, F.lit(1).alias("n_entries"))
-        _replicates(spark, output).update_days(entered, newest_cells, label)
+        table.update_days(entered, newest_cells, label)
 
     return for_each_batch(samples, handle, output, every)
 

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import duration, midnight
 from tilth.plans.series.selection import attach_metadata
-from tilth.session import staged
 from tilth.sources.tables import Table
 from tilth.streaming.batches import for_each_batch
 
 _DAY_KEYS = ["valuetype_id", "site", "level", "date"]
 _COMBINE = {"n_rows": F.sum, "n_late": F.sum, "n_values": F.sum, "v_min": F.min, "v_max": F.max, "v_sum": F.sum}
+_CHANGES_PER_SNAPSHOT = 100
 
 
 def roll_up_days(
@@ -25,6 +25,7 @@ def roll_up_days(
     is read off a record's own ``stored_at``, so a replay decides just as the live run did.
     """
     spark = datasets.sparkSession
+    days, late_records = _days(spark, output), Table(spark, f"{output}/late_records")
     described = datasets.dropna(subset=["site_id", "valuetype_id"])
     late = F.col("stored_at") >= midnight("time") + duration(days=1, hours=close_after_hours)
     value = F.when(~late, F.col("value"))
@@ -36,9 +37,9 @@ def roll_up_days(
 
     def handle(batch: DataFrame, label: str) -> None:
         series = attach_metadata(batch, described)
-        Table(spark, f"{output}/late_records").append(series.where(late).select(batch.columns), label)
+        late_records.append(series.where(late).select(batch.columns), label)
         news = combine(series.withColumns(shares))
-        _days(spark, output).update_days(news, lambda kept, new: combine(kept.unionByName(new)), label)
+        days.update_days(news, lambda kept, new: combine(kept.unionByName(new)), label)
 
     return for_each_batch(records, handle, output, every)
 
@@ -57,13 +58,13 @@ def _days(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/days", schema, by_day=True)
 
 
-def watch_sensors(
-    records: DataFrame, output: str, every: str | None = None, silent_after_hours: float = 48
-) -> StreamingQuery:
-    """Publish each dataset's newest value, and whether it has fallen silent while others still report.
+def watch_sensors(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep each dataset's newest value and when it was last heard from.
 
-    This state is one row per sensor and does not grow with time, so Spark's state store holds it.
+    This state is one row per sensor and does not grow with time, so Spark's state store holds it. A batch
+    appends only the sensors that it changed; an occasional snapshot keeps the table short to read.
     """
+    table = _status(records.sparkSession, output)
     newest = F.max(F.when(F.isnotnull("value"), F.struct("time", "stored_at", "value")))
     sensors = records.groupBy("dataset_id").agg(
         F.count("*").alias("n_rows"),
@@ -74,19 +75,26 @@ def watch_sensors(
     )
 
     def handle(batch: DataFrame, label: str) -> None:
-        status = staged(batch)
-        now = F.lit(status.agg(F.max("heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
-        silent = F.isnull("last_time") | (F.col("last_time") < now - duration(hours=silent_after_hours))
-        _status(records.sparkSession, output).publish(status.withColumn("silent", silent), label)
+        table.append(batch, label)
+        if len(table.versions()) % _CHANGES_PER_SNAPSHOT == 0:
+            table.publish(_newest(table.read()))
+
+    return for_each_batch(sensors, handle, output, every, mode="update")
+
 
-    return for_each_batch(sensors, handle, output, every, mode="complete")
+def sensor_status(spark: SparkSession, output: str, silent_after_hours: float = 48) -> DataFrame:
+    """What :func:`watch_sensors` knows of each dataset, and whether it has fallen silent while others still report."""
+    changes = _status(spark, output).read()
+    now = F.lit(changes.agg(F.max("heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    silent = F.isnull("last_time") | (F.col("last_time") < now - duration(hours=silent_after_hours))
+    return _newest(changes).withColumn("silent", silent).drop("heard_at")
 
 
-def sensor_status(spark: SparkSession, output: str) -> DataFrame:
-    """The rows that :func:`watch_sensors` has published."""
-    return _status(spark, output).read()
+def _newest(changes: DataFrame) -> DataFrame:
+    """Every change of a sensor raises its count of rows."""
+    return changes.groupBy("dataset_id").agg(F.max_by(F.struct("*"), "n_rows").alias("newest")).select("newest.*")
 
 
 def _status(spark: SparkSession, output: str) -> Table:
     schema = "dataset_id bigint, n_rows bigint, n_missing bigint, last_time timestamp_ntz, last_value double"
-    return Table(spark, f"{output}/status", f"{schema}, silent boolean")
+    return Table(spark, f"{output}/status", f"{schema}, heard_at timestamp_ntz")

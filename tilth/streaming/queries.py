@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.session import work_folder
+from tilth.session import output_folder, work_folder
 from tilth.sources.catalog import read_table, read_tables
 from tilth.streaming import ingest, monitoring, weather
 from tilth.streaming.batches import replay
@@ -12,8 +12,8 @@ from tilth.streaming.batches import replay
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
     """A table as a stream, and a new output folder."""
-    output = work_folder(spark, "stream")
-    return replay(read_table(spark, data_dir, table), f"{output}/arrivals", table), output
+    output = output_folder(spark, "stream")
+    return replay(read_table(spark, data_dir, table), work_folder(spark, "arrivals"), table), output
 
 
 def stream_logger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

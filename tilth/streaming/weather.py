@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import MICROS_PER_SECOND, day_of, duration, micros_between, moment
+from tilth.operators.columns import union_all
 from tilth.operators.joins import join_on, outer_join
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.series.valuetypes import AIR_TEMPERATURE, HUMIDITY, RAIN
@@ -14,7 +15,7 @@ from tilth.plans.sheets.weather import DATE, STATION
 from tilth.session import cached
 from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import Table, days_of
-from tilth.streaming.batches import for_each_batch
+from tilth.streaming.batches import for_each_batch, sharing_keys
 
 _TENTHS_PER_DEGREE = 10
 _SENSED = ("t_min", "t_max", "rain")
@@ -28,6 +29,10 @@ def _period(time: Column, seconds: float) -> Column:
     return F.call_function("div", micros, F.lit(round(seconds * MICROS_PER_SECOND)))
 
 
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(day_of(first), day_of(last)))
+
+
 def _of_type(*valuetypes: int) -> Column:
     return F.col("valuetype_id").isin(*valuetypes)
 
@@ -82,6 +87,7 @@ def track_rain_events(
     Readings within one fixed period of that length always share an event, so a batch is first reduced
     to a row per gauge and period. However fast a gauge reports, the window that then joins these
     pieces with the known events sees a few rows per day. A late reading can unite two events.
+    A batch appends only the events that it made or changed, and marks their earlier forms as replaced.
     """
     table, gauges = _events(datasets.sparkSession, output), datasets.where(_of_type(RAIN))
     time, value = F.col("time"), F.col("value")
@@ -89,28 +95,41 @@ def track_rain_events(
     ways = {"first_time": F.min, "last_time": F.max, "n_rows": F.sum, "rain_mm": F.sum, "peak_mm": F.max}
     in_order = Window.partitionBy("dataset_id").orderBy("first_time", "last_time")
     wet_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    dry_spell = duration(hours=dry_hours)
+    days_in_reach = _each_day(F.col("first_time") - dry_spell, F.col("last_time") + dry_spell)
 
-    def unite(pieces: DataFrame, event: Column) -> DataFrame:
+    def unite(pieces: DataFrame, event: Column, *more: Column) -> DataFrame:
         events = pieces.withColumn("event", event).groupBy("dataset_id", "event")
-        return events.agg(*[how(name).alias(name) for name, how in ways.items()]).drop("event")
+        return events.agg(*[how(name).alias(name) for name, how in ways.items()], *more).drop("event")
 
     def handle(batch: DataFrame, label: str) -> None:
         wet = attach_metadata(batch.where(value > 0), gauges).withColumns(shares)
-        pieces = table.read().unionByName(unite(wet, _period(time, dry_hours * 3_600)))
-        pieces = pieces.withColumn("starts", F.col("first_time") > wet_until + duration(hours=dry_hours))
-        table.publish(unite(pieces, F.count_if("starts").over(in_order)), label)
+        gauge_day = ["dataset_id", "date"]
+        near = sharing_keys(table.read().withColumn("date", days_in_reach), gauge_day, wet.select(gauge_day))
+        known = _in_force(near.drop("date")).withColumn("earlier", F.struct(*ways, F.lit(True).alias("replaced")))
+        pieces = union_all([known, unite(wet, _period(time, dry_hours * 3_600))])
+        pieces = pieces.withColumn("starts", F.col("first_time") > wet_until + dry_spell)
+        history = F.collect_list("earlier").alias("earlier"), F.bool_or(F.isnull("earlier")).alias("changed")
+        events = unite(pieces, F.count_if("starts").over(in_order), *history).where("changed")
+        forms = F.array_append("earlier", F.struct(*ways, F.lit(False).alias("replaced")))
+        table.append(events.select("dataset_id", F.inline(forms)), label)
 
     return for_each_batch(records, handle, output, every)
 
 
 def rain_events(spark: SparkSession, output: str) -> DataFrame:
-    """The rows that :func:`track_rain_events` has published."""
-    return _events(spark, output).read()
+    """The events that :func:`track_rain_events` has found and not replaced since."""
+    return _in_force(_events(spark, output).read())
+
+
+def _in_force(events: DataFrame) -> DataFrame:
+    forms = events.groupBy(*events.drop("replaced").columns).agg(F.bool_or("replaced").alias("replaced"))
+    return forms.where(~F.col("replaced")).drop("replaced")
 
 
 def _events(spark: SparkSession, output: str) -> Table:
     schema = "dataset_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_rows bigint"
-    return Table(spark, f"{output}/events", f"{schema}, rain_mm double, peak_mm double")
+    return Table(spark, f"{output}/events", f"{schema}, rain_mm double, peak_mm double, replaced boolean")
 
 
 def derive_vapour_deficit(
@@ -119,24 +138,26 @@ def derive_vapour_deficit(
     """Append the vapour pressure deficit for every temperature and humidity read at about one time and site.
 
     A pair is written by the batch that brings the later of its two readings. Earlier readings wait in
-    ``<output>/readings``, of which only the days near the batch are read.
+    ``<output>/readings``, of which only the days near the batch are read, and only its sites' hours joined.
     """
     spark = datasets.sparkSession
     stations = datasets.where(_of_type(*_PLAUSIBLE) & F.isnotnull("site_id"))
     schema = "site bigint, valuetype_id bigint, time timestamp_ntz, value double, date date"
-    history = Table(spark, f"{output}/readings", schema, by_day=True)
+    history, deficits = Table(spark, f"{output}/readings", schema, by_day=True), _deficits(spark, output)
     in_bounds = [F.when(_of_type(kind), F.col("value").between(*bounds)) for kind, bounds in _PLAUSIBLE.items()]
-    leeway = duration(seconds=max_seconds_apart)
-    days_in_reach = F.explode(F.sequence(day_of(F.col("time") - leeway), day_of(F.col("time") + leeway)))
+    time, leeway = F.col("time"), duration(seconds=max_seconds_apart)
+    days_in_reach = _each_day(time - leeway, time + leeway)
+    hours_in_reach = F.explode(F.sequence(_period(time - leeway, 3_600), _period(time + leeway, 3_600)))
 
     def handle(batch: DataFrame, label: str) -> None:
         series = attach_metadata(batch, stations).where(F.coalesce(*in_bounds))
         with cached(series.select("site", "valuetype_id", "time", "value", "date")) as new:
             old = history.read(days_of(new.select(days_in_reach.alias("date"))))
+            old = sharing_keys(old, ["site", _period(time, 3_600)], new.select("site", hours_in_reach))
             with_new_temperature = _pairs(new, old.unionByName(new), max_seconds_apart)
             with_old_temperature = _pairs(old, new, max_seconds_apart)
             # In this order, a repeated batch never finds its own readings among the earlier ones.
-            _deficits(spark, output).append(with_new_temperature.unionByName(with_old_temperature), label)
+            deficits.append(with_new_temperature.unionByName(with_old_temperature), label)
             history.append(new, label)
 
     return for_each_batch(records, handle, output, every)
