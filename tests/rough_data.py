@@ -16,10 +16,13 @@ NEVER_NULL = {
     "logger_files": ["received_at"],
     "workbook_cells": ["workbook_id", "sheet_pos", "sheet", "row_no", "col_no"],
     "workbook_files": ["path"],
+    "draft_cells": ["workbook_id", "sheet_pos", "sheet", "row_no", "col_no"],
 }
 NUMBERED = ("datasets", "valuetypes", "logger_files", "channel_map", "field_samples", "plot_map", "workbook_files")
+NUMBERED += ("export_requests", "unit_factors")
 ODD_NUMBERS = [None, None, math.nan, math.inf, -math.inf, 0.0, -0.0, -9999.0]
 ODD_TEXTS = [None, None, "", " ", " 7 ", "1e3", "1d", "2026-02-30", "7:05:00", "24:00:00", 'a,"b"\\\r\nc', "größe 🌱"]
+ODD_TEXTS += ["NA", "1e999"]
 EXTRA_DIRECTIVES = {
     1: "\nSTDVAR: t_max*5, last\nSTDVAR: soil_temperature*10, nunique",
     10: "\nSTDVAR: soil_water*50, median\nSTDVAR: soil_conductivity*30, prod",
@@ -32,7 +35,7 @@ def damaged_copy(source: str, target: Path, seed: int = 0) -> str:
     for name in SCHEMAS:
         original = pq.read_table(f"{source}/{name}.parquet")
         rows, identity = original.to_pylist(), original.column_names[:1] if name in NUMBERED else []
-        if name != "workbook_cells":
+        if not name.endswith("_cells"):
             copies = [dict(row) for row in chance.choices(rows, k=len(rows) // 8 + 2)]
             rows += [row | dict.fromkeys(identity, 10**9 + number) for number, row in enumerate(copies)]
         for field in original.schema:

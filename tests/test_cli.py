@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import assert_same_rows, day
+from tests.helpers import assert_same_rows, at, day
 from tests.test_loggers import CHANNELS, SOUND
 from tests.workbook_builder import template, workbook
 from tilth.cli import main
@@ -58,6 +58,15 @@ def test_run(spark, run, tiny_data, output):
     assert_same_rows(read_parquet(spark, output), all_queries()["dataset_select"](spark, tiny_data))
 
 
+def test_run_keeps_the_reports_and_names_the_folder_of_the_result(spark, run, tiny_data, output, capsys):
+    for _ in range(2):
+        run("run", "extract_directives", "--data", tiny_data, "--csv")
+    newest = spark.read.csv(capsys.readouterr().out.splitlines()[-1], header=True)
+    assert newest.count() == all_queries()["extract_directives"](spark, tiny_data).count()
+    reports = list(Path(output).glob("reports/malformed_directives-*"))
+    assert len(reports) == 2 and read_parquet(spark, str(reports[0])).count() > 0
+
+
 def test_from_a_download_over_the_store_into_a_sheet(spark, run, book, tmp_path, output):
     (tmp_path / "minutes.dat").write_text(SOUND)
     source = [tmp_path / "minutes.dat", "--channel-map", book, "--datalogger", "T2", "--channels", *CHANNELS]
@@ -82,6 +91,37 @@ def test_two_imports_into_an_empty_template_and_its_delivery(run, book, output):
     ]
 
 
+def test_marks_for_no_value_are_empty_cells_and_dates_keep_their_time(spark, run, tmp_path, output):
+    keys, path = ["treatment_number", "date_of_measurement"], tmp_path / "marked.xlsx"
+    heights = [[3, "2026-04-01", height] for height in (10, 20, "NA", "1e999")] + [[3, "2026-04-01 9:30:00", 7]]
+    growth = template([*keys, "height", "number_of_samples"], [3, "2026-04-01", "#N/A"])
+    sheets = {"Plants": [[*keys, "height"], *heights], "Vague": [[*keys, "height"], [3, "2026-04-01", "tall"]]}
+    path.write_bytes(workbook(sheets | {"GROWTH": growth}))
+    with pytest.raises(ValueError, match="'height' cannot be summarised"):
+        run("import-samples", f"{path}#Vague", "--sheet", f"{path}#GROWTH", "--summarise")
+    run("import-samples", f"{path}#Plants", "--sheet", f"{path}#GROWTH", "--summarise")
+    expected = [(3, at("2026-04-01"), 15.0, 2), (3, at("2026-04-01 09:30"), 7.0, 1)]
+    assert_same_rows(read_parquet(spark, f"{output}/GROWTH"), expected)
+
+
+def test_an_export_fills_a_cell_that_is_marked_as_missing(spark, table, run, book, tmp_path, output):
+    days, path = [day("2026-05-13"), day("2026-05-14")], tmp_path / "marked.xlsx"
+    names = ["sampling_location_number", "date_of_measurement", "light"]
+    path.write_bytes(workbook({"SOIL": template(names, [5, str(days[0]), 1], [5, str(days[1]), "NA"])}))
+    table("records", *[(1, at(str(date)), 8.0, at(str(date))) for date in days]).write.parquet(f"{tmp_path}/records")
+    store = ["--records", tmp_path / "records", "--datasets", f"{book}#datasets", "--valuetypes", f"{book}#valuetypes"]
+    run("export", *store, "--sheets", f"{path}#SOIL", "--marker", "TO:")
+    assert_same_rows(read_parquet(spark, f"{output}/SOIL"), [(5, days[0], 1.0), (5, days[1], 4.0)])
+
+
+def test_a_glossary_from_a_separate_dictionary_with_its_own_column_names(spark, run, book, tmp_path, output):
+    (tmp_path / "words.xlsx").write_bytes(workbook({"Words": [["Meaning", "Name", "Code"], ["Daylight", "light", "LUX"]]}))
+    lookup = ["--lookup-sheet", "Words", "--lookup-columns", "Name", "Code", "Meaning"]
+    run("glossary", book, "--dictionary", tmp_path / "words.xlsx", *lookup)
+    described = read_parquet(spark, f"{output}/glossary").select("variable_name", "code_query", "description")
+    assert_same_rows(described.dropna(), [("light", "LUX", "Daylight")])
+
+
 def test_glossary(run, book, output):
     run("glossary", book, "--exclude", "FINAL_GROWTH", "--csv")
     assert [line.split(",")[4] for line in csv_lines(f"{output}/glossary")[1:]] == [

@@ -100,12 +100,11 @@ def test_a_stopped_load_neither_loses_nor_repeats_files(spark, table, channel_ma
 def test_merging_the_same_downloads_again_changes_nothing(spark, table, channel_map, output):
     store, early = f"{output}/store", at("2026-05-14 12:00")
     records = table("records", (101, at("2026-05-14 10:00"), 0.5, early), (102, at("2026-05-14 10:00"), 7.0, early))
-    readings = convert.accepted_readings(
-        table("logger_files", (1, "T2", RECEIVED, SOUND)), channel_map, output, CHANNELS
-    )
-    first = convert.merge_readings(records, readings, store)
+    files = table("logger_files", (1, "T2", RECEIVED, SOUND))
+    with convert.accepted_readings(files, channel_map, output, CHANNELS) as readings:
+        first = convert.merge_readings(records, readings, store)
+        second = convert.merge_readings(open_store(spark, store).read(), readings, store)
     at_ten = first.where("minute(time) = 0").select("dataset_id", "value", "action")
     assert_same_rows(at_ten, [(101, 1.5, "updated"), (102, 7.0, "unchanged")])
-    second = convert.merge_readings(open_store(spark, store).read(), readings, store)
     assert_same_rows(second.drop("action"), first.drop("action"))
     assert {row.action for row in second.collect()} == {"unchanged"}

@@ -12,7 +12,9 @@ from tilth.operators.upsert import upsert
 from tilth.plans.series.selection import attach_metadata, select_days
 from tilth.plans.store.records import append_records, current_readings, open_store
 from tilth.registry import all_queries
-from tilth.sources.catalog import read_table
+from tilth.sources import loggers, workbooks
+from tilth.sources.catalog import read_table, read_tables
+from tilth.sources.files import unpack_archive
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EVERYTHING_IS_LARGE = NOTHING_IS_SMALL | {
@@ -48,7 +50,8 @@ def test_a_range_of_days_prunes_the_folders_of_the_store(spark, tiny_data, outpu
 
 
 @pytest.mark.parametrize("name", ["attach_dataset_metadata", "map_channels", "map_custom_ids", "dictionary_join"])
-def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_data, plan_of, name):
+def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, tiny_data, plan_of, name, monkeypatch):
+    monkeypatch.setattr(loggers, "MAX_BROADCAST_CHANNELS", 0)
     with settings(spark, NOTHING_IS_SMALL):
         assert "Broadcast" not in plan_of(all_queries()[name](spark, tiny_data))
 
@@ -65,6 +68,27 @@ def test_logger_files_are_split_once_without_python_or_a_shuffle_of_readings(spa
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["datalogger"]
 
 
+def shuffled_columns(rows):
+    def below(node):
+        children, output = node.children(), node.output()
+        own = {output.apply(n).name() for n in range(output.size())} if node.nodeName() == "Exchange" else set()
+        return own.union(*(below(children.apply(n)) for n in range(children.size())))
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize("registered", [True, False])
+def test_the_bytes_of_a_folder_are_never_shuffled(spark, tiny_data, output, registered):
+    downloads, books, channel_map = read_tables(spark, tiny_data, "logger_files", "workbook_files", "channel_map")
+    downloads = unpack_archive(downloads, f"{output}/loggers", "file_id", loggers.SUFFIX)
+    books = unpack_archive(books, f"{output}/books", "workbook_id", workbooks.SUFFIX)
+    with settings(spark, NOTHING_IS_SMALL):
+        files = loggers.read_logger_folder(spark, f"{output}/loggers", downloads if registered else None)
+        cells = workbooks.decode_folder(spark, f"{output}/books", books if registered else None)
+        for rows in (loggers.readings(loggers.check_files(files, channel_map)), cells):
+            assert shuffled_columns(rows) and not shuffled_columns(rows) & {"content", "lines"}
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -102,8 +102,8 @@ def test_fractions_of_seconds_survive_csv(spark, table, output):
 def test_a_csv_export_is_ordered_and_replaces_the_one_before(spark, table, output):
     schema = "note string, site int, day date, time_of_measurement int"
     export_csv(table(schema, ("old", 9, MONDAY, 0)), ["site"], output)
-    export_csv(table(schema, ("a", None, MONDAY, 61), ("b", 2, None, -5), ("c,d", 1, TUESDAY, 0)), ["site"], output)
-    files = sorted(Path(CsvTable(spark, output).versions()[-1].path.removeprefix("file:")).glob("*.csv"))
+    sheet = table(schema, ("a", None, MONDAY, 61), ("b", 2, None, -5), ("c,d", 1, TUESDAY, 0))
+    files = sorted(Path(export_csv(sheet, ["site"], output).folder.removeprefix("file:")).rglob("*.csv"))
     assert [row for file in files for row in csv.reader(file.read_text().splitlines())] == [
         ["position", "note", "site", "day", "time_of_measurement"],
         ["1", "c,d", "1", "2026-03-03", "00:00:00"],
@@ -116,10 +116,11 @@ def test_a_csv_export_is_ordered_and_replaces_the_one_before(spark, table, outpu
 def test_an_archive_comes_back_from_its_folder(spark, table, tmp_path, known_to_arrow):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.trials.link./shared", tmp_path.as_uri())
     folder = str(tmp_path / "Versuch Süd") if known_to_arrow else "viewfs://trials/shared/inbox"
-    archive = table("id bigint, content binary", (-1, b"\x00\xff\r\n"), (20_000, b"x"), (3, b""), (4, None))
+    rows = [(-1, "Süd/ü?>~ 🌱", at("2026-03-29 02:30:00.000001"), b"\x00\xff\r\n"), (5, None, None, b"y")]
+    rows += [(20_000, "too long for a file name" * 20, None, b"x"), (4, "", at("2026-01-01"), None)]
+    archive = table("id bigint, note string, time timestamp_ntz, content binary", *rows, (3, "empty", None, b""))
     register = unpack_archive(archive, folder, "id", ".bin")
-    expected = {-1: b"\x00\xff\r\n", 20_000: b"x", 3: None, 4: None}
-    assert dict(read_registered(folder, register, "id", ".bin").collect()) == expected
+    assert_same_rows(read_registered(folder, register, "id", ".bin"), [*rows, (3, "empty", None, None)])
     with pytest.raises(FileExistsError):
         unpack_archive(archive, folder, "id", ".bin")
 

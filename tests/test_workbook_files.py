@@ -13,8 +13,8 @@ import pytest
 
 from tests import rough_data
 from tests.helpers import assert_same_rows, rows_of, run_sql
-from tests.workbook_builder import template, workbook
-from tilth.plans.workbooks import glossary, queries
+from tests.workbook_builder import cells_of, template, workbook
+from tilth.plans.workbooks import glossary, grids, queries
 from tilth.registry import duckdb_sql
 from tilth.sources.tables import read_parquet
 from tilth.sources.workbooks import decode_workbooks, readable_cells, unreadable_files
@@ -184,6 +184,31 @@ def test_glossary_of_archive_and_inbox_together(spark, sample_data, decoded_data
     assert_same_rows(queries.union_glossaries(spark, sample_data), expected)
 
 
+def test_the_sample_inbox_against_the_archived_dictionaries(spark, sample_data, decoded_data):
+    dictionary = {name: entry for name, *entry in rows_of(run_sql(duckdb_sql()["variable_dictionary"], sample_data))}
+    own = run_sql(duckdb_sql()["enrich_glossary"], decoded_data)
+    own = own.select(["workbook_id", "sheet_pos", "col_no", "sheet", "variable_name", "code_query", "description"])
+    expected = [(*row, *dictionary.get(row[4], [None, None])) for row in rows_of(own) if row[4] is not None]
+    assert_same_rows(queries.glossary_against_dictionary(spark, sample_data).drop("status"), expected)
+
+
+def test_every_status_of_a_variable_against_a_dictionary(spark, table, tmp_path, output):
+    header = ["Variable_Name", "Code_Query"]
+    old = template(header, ["a", "A"], ["c", "C"], ["d", "D"], ["e"])
+    own = {"SOIL": template([*"abcde", "A"]), "Glossary": old, "Dictionary": [header, ["a", "ignored"]]}
+    (tmp_path / "trial.xlsx").write_bytes(workbook(own))
+    (tmp_path / "cut.xlsx").write_bytes(b"PK")
+    words = table("workbook_cells", *cells_of(9, {"Dictionary": [header, ["b"], ["c", "C2"], ["d", "D"], ["e", "E"]]}))
+    compared = sorted(glossary.compare_with_dictionary(spark, str(tmp_path), words, output).collect())
+    assert [row.status for row in compared] == ["unknown", "new", "recoded", "kept", "kept", "unknown"]
+    assert read_parquet(spark, f"{output}/rejected_files").count() == 1
+
+
+def test_an_infinite_number_is_no_bad_cell(table):
+    cells = table("workbook_cells", *cells_of(1, {"SOIL": template(["water"], ["1e999"], ["1,5"])}))
+    assert_same_rows(grids.read_sheets(cells, "SOIL", 4, {"water": "number"}), [(1, 1, 5, None, 0), (1, 1, 6, None, 1)])
+
+
 def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_path, output):
     folder = tmp_path / "inbox"
     folder.mkdir()

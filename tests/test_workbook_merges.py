@@ -1,29 +1,23 @@
 """Merges into workbooks' own sheets, by hand-worked cases and against a workbook-by-workbook version."""
 
-import datetime as dt
-import itertools
-import math
 import re
 from collections import Counter, defaultdict
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at, run_sql, settings
+from tests.helpers import assert_same_rows, at, day, rows_of, run_sql, settings
 from tests.workbook_builder import cells_of, template
 from tilth.operators.hot import SLICE_ROWS_SETTING
-from tilth.plans.series.directives import collect_directives
-from tilth.plans.series.selection import select_series
+from tilth.plans.exports.export import Measurements
 from tilth.plans.workbooks import queries
 from tilth.plans.workbooks.samples import import_own_samples
 from tilth.plans.workbooks.series import export_into_workbooks
-from tilth.registry import duckdb_sql
+from tilth.registry import with_shared_sql
 from tilth.sources.tables import read_parquet
 
 TREATMENT, DEPTH = "treatment_number", "me_soil_layer_top_depth"
 DATE, TIME = "date_of_measurement", "time_of_measurement"
-# Stands for null where values are sorted.
-ABSENT = -math.inf
+SITE = "sampling_location_number"
 
 
 def grids_of(cells):
@@ -46,7 +40,8 @@ def test_each_workbook_is_imported_by_its_own_mappings_and_keys(spark, table, ou
     mapped = {
         "Samples": [
             ["id", "day", "mass", "height"],
-            ["A", "2026-04-01 09:00:00", 1.1, 5],
+            ["A", "2026-04-01 00:00:00", 1.1, 5],
+            ["A", "2026-04-01 09:00:00", 1.3, "NA"],
             ["A", "2026-04-01", 1.2],
             ["?", "autumn", 2],
         ],
@@ -67,6 +62,7 @@ def test_each_workbook_is_imported_by_its_own_mappings_and_keys(spark, table, ou
             ["9", None, None, None],
             [" 10", "2026-04-01", heights[0], "5"],
             [" 10", "2026-04-01", heights[1], None],
+            ["10", "2026-04-01 09:00:00", "1.3", None],
             [None, "autumn", "2", None],
             [None, "spring", None, None],
         ],
@@ -75,33 +71,60 @@ def test_each_workbook_is_imported_by_its_own_mappings_and_keys(spark, table, ou
     assert read_parquet(spark, f"{output}/skipped_workbooks").first().workbook_id == 3
 
 
-def test_each_sheet_gets_its_sites_on_its_own_keys(spark, table, output):
-    noon, site = at("2026-04-01 12:00"), "sampling_location_number"
-    records = table("records", (1, noon, 20.0, noon), (2, noon, 30.0, noon), (3, noon, 40.0, noon))
-    datasets = table("datasets", (1, 7, 5, 10, 0.1), (2, 7, 5, 10, 0.3), (3, 7, 6, 10, None))
-    directives = collect_directives(table("valuetypes", (10, None, None, f"STDVAR: water*100, mean\nSTDVAR: {DEPTH}")))
+def test_replicates_are_converted_pooled_and_summarised(spark, table, output):
+    names = [TREATMENT, DATE, "height", "height_stdev", "number_of_samples", TIME]
+    first = [["id", DATE, "height", "height_stdev"], ["A", "2026-04-01", 100, 9], ["A", "2026-04-01", "NA"], ["B", "x"]]
+    second = [[TIME, "height", DATE, "id"], ["9:00:00", 300, "2026-04-01", "A"], ["9:00:03", "tall", "2026-04-01", "A"]]
+    sheets = {"Samples": first, "ids": [[], [7, "A"]], "FINAL_GROWTH": template(names, [7, "2026-04-01", "n/a"]), "2": second}
+    misconfigured = {"Samples": [names[:2]], "FINAL_GROWTH": template(names)}
+    cells = table("workbook_cells", *cells_of(1, sheets), *cells_of(2, misconfigured)).replace("2", "Samples", "sheet")
+    factors = [(1, 1, "Samples", "height", 9.0), (2, 1, "Samples", "height", 0.01), (3, 2, "Samples", "height", 1.0)]
+    merged = import_own_samples(cells, output, unit_factors=table("unit_factors", *factors), summarise=True)
+    assert data_rows(merged, 6) == {(1, "FINAL_GROWTH"): [["7", "2026-04-01", "2.0", str(2**0.5), "2", "09:00:01"]]}
+    assert_same_rows(read_parquet(spark, f"{output}/skipped_workbooks"), [(2, "factor_for_unshared_column")])
+    assert_same_rows(read_parquet(spark, f"{output}/dropped_samples"), [(1, 4, None, None)])
+    assert_same_rows(read_parquet(spark, f"{output}/unreadable_cells").drop("row_no"), [(1, "height", "tall")])
+
+
+def test_each_workbook_gets_what_it_requests_on_its_own_keys(spark, table, output):
+    noon, first = at("2026-04-01 12:00"), day("2026-04-01")
+    readings = [(1, 20.0), (2, 30.0), (3, 40.0), (4, 1.5), (4, 1.5), (5, 1.5), (6, None)]
+    records = table("records", *[(n, noon, value, noon) for n, value in readings], (3, at("2026-04-02"), 99.0, noon))
+    water = [(1, 7, 5, 10, 0.1), (2, 7, 5, 10, 0.3), (3, 8, 6, 10, None), (6, 7, 9, 10, None)]
+    datasets = table("datasets", *water, (4, 7, 6, 13, None), (5, 7, 6, 13, None), (7, 7, 9, 13, None))
+    comments = {10: f"STDVAR: water*100, mean\nSTDVAR: n, size\nSTDVAR: {DEPTH}", 13: "STDVAR: table\nSTDVAR: table*0"}
+    store = Measurements(records, datasets, table("valuetypes", *[(n, None, None, text) for n, text in comments.items()]))
     books = [
-        {
-            "OLD": template([site, DATE, "water"], [5]),
-            "SOIL": template([site, DATE, DEPTH, "water"], [5, "2026-04-01", ".10", 9]),
-        },
-        {"SOIL": template(["water", site, DATE, TIME], [None, 5, "2026-04-01", "12:00:00"], [None, 6])},
-        {"SOIL": template([site, "water"], [5])},
+        {"OLD": template([SITE, DATE, "water"]), "SOIL": template([SITE, DATE, DEPTH, "water"], [5, first, ".10", 9])},
+        {"SOIL": template([SITE, DATE, "water", "n"], [5, first, "NA"], [4])},
+        {"SOIL": template([TIME, DATE, "table", "n"])},
+        {"SOIL": template([SITE, "water"])},
+        {"SOIL": template([SITE, DATE, "water", "table"])},
     ]
     cells = table("workbook_cells", *[cell for n, book in enumerate(books) for cell in cells_of(n, book)])
-    assert data_rows(export_into_workbooks(select_series(records, datasets), directives, cells, output), 4) == {
-        (0, "SOIL"): [["5", "2026-04-01", ".10", "9"], ["5", "2026-04-01", "0.3", "0.3"]],
-        (1, "SOIL"): [
-            ["0.2", "5", "2026-04-01", "12:00:00"],
-            ["0.3", "5", "2026-04-01", "12:00:00"],
-            ["0.4", "6", "2026-04-01", "12:00:00"],
-            [None, "6", None, None],
-        ],
+    asked = [(0, 7, 5, None), (1, None, 5, 10), (2, None, 6, None), (2, 8, None, 10), (3, 7, 5, 10), (4, 7, 9, None)]
+    requests = table("export_requests", *[(n, *own, first, first) for n, own in enumerate([*asked, (0, 7, None, None)])])
+    found = data_rows(export_into_workbooks(store, requests, cells, output), 4)
+    assert {book: rows for (book, _), rows in found.items()} == {
+        0: [["5", "2026-04-01", ".10", "9"], ["5", "2026-04-01", "0.3", "0.3"]],
+        1: [["4", None, None, None], *[["5", "2026-04-01", mean, "1.0"] for mean in ("0.2", "0.2", "0.3", "0.3")]],
+        2: [["12:00:00", "2026-04-01", "1.5", "1.0"]] * 3,
+        4: [["9", "2026-04-01", None, None]],
     }
-    assert sorted(read_parquet(spark, f"{output}/skipped_variables").collect()) == [
-        (0, 2, "SOIL", DEPTH, "key_column"),
-        (2, 1, "SOIL", "water", "no_date_column"),
-    ]
+    skipped = defaultdict(list)
+    for row in sorted(read_parquet(spark, f"{output}/skipped_variables").collect()):
+        skipped[row.reason].append((row.workbook_id, row.variable))
+    assert skipped == {
+        "zero_factor": [(2, "table"), (4, "table")],
+        "key_column": [(0, DEPTH)],
+        "no_sheet": [(0, "n"), (1, DEPTH), (2, "water"), (2, DEPTH), (3, "n"), (3, DEPTH), (4, "n"), (4, DEPTH)],
+        "no_date_column": [(3, "water")],
+        "no_data": [(4, "table")],
+    }
+    assert_same_rows(read_parquet(spark, f"{output}/unfilled_sheets"), [(3, 1, "SOIL")])
+    assert_same_rows(read_parquet(spark, f"{output}/empty_requests").select("request_no"), [(6,)])
+    multiplied = read_parquet(spark, f"{output}/multiplied_keys").select("workbook_id", "variable", "n_values")
+    assert_same_rows(multiplied, [(1, "water", 2), (1, "n", 2), (2, "table", 3)])
 
 
 def places(grid, header_row=4):
@@ -112,101 +135,101 @@ def below(grid, header_row):
     return [row for row_no, row in grid.items() if row_no > header_row]
 
 
-def meaning(text):
+def meaning(text, with_time=False):
     """What a cell stands for, whichever way it is spelt."""
     if text is None:
         return None
-    if date := re.match(r" *(\d{4}-\d\d-\d\d)( |$)", text):
-        return date[1]
+    if date := re.match(r" *(\d{4}-\d\d-\d\d)(?: +(\d?\d:\d\d:\d\d) *$| |$)", text):
+        return date[1], meaning(date[2] or "00:00:00") if with_time else None
     if re.fullmatch(r" *\d?\d:\d\d:\d\d *", text):
         return text.strip().zfill(8)
     return f"{float(text) * 1.000123456789:.7g}" if re.fullmatch(r" *-?\d*\.?\d+([eE]-?\d+)? *", text) else text
 
 
-def filled(grid, incoming, key_columns):
+def filled(rows, incoming, key_columns, with_time=False):
     def key(row):
-        return tuple(meaning(row.get(col_no)) for col_no in key_columns)
+        return tuple(meaning(row.get(col_no), with_time) for col_no in key_columns)
 
     sides = defaultdict(lambda: ([], []))
-    for side, rows in enumerate((below(grid, 4), incoming)):
-        for row in rows:
+    for side, own in enumerate((rows, incoming)):
+        for row in own:
             sides[key(row)][side].append(row)
-    header = [row for row_no, row in grid.items() if row_no <= 4]
-    return header + [new | old for olds, news in sides.values() for old in olds or [{}] for new in news or [{}]]
+    return [new | old for olds, news in sides.values() for old in olds or [{}] for new in news or [{}]]
 
 
-def assert_same_sheets(merged, expected):
+def assert_same_sheets(merged, grids, expected):
     def bag(rows):
         return Counter(frozenset((col_no, meaning(text)) for col_no, text in row.items()) for row in rows)
 
     actual = {sheet: bag(grid.values()) for sheet, grid in grids_of(merged.toArrow()).items()}
-    assert actual and actual == {sheet: bag(rows) for sheet, rows in expected.items()}
+    headers = {sheet: [row for row_no, row in grids[sheet].items() if row_no <= 4] for sheet in expected}
+    assert actual and actual == {sheet: bag(headers[sheet] + rows) for sheet, rows in expected.items()}
+
+
+def sql_rows(sql, data_dir):
+    return rows_of(run_sql(with_shared_sql(sql), data_dir))
+
+
+@pytest.fixture(scope="module")
+def grids(sample_data):
+    """Archive and drafts without their blank cells."""
+    return dict(grids_of(run_sql(with_shared_sql("-- uses: read_cells\nFROM read_cells WHERE NOT blank"), sample_data)))
 
 
-def test_import_of_the_sample_archive(spark, sample_data):
-    grids, expected = dict(grids_of(pq.read_table(f"{sample_data}/workbook_cells.parquet"))), {}
+def test_import_of_the_sample_workbooks(spark, sample_data, grids):
+    all_factors, expected = sql_rows("-- uses: column_factors\nFROM column_factors WHERE sheet = 'Samples'", sample_data), {}
     for book in {book for book, _ in grids}:
         samples, target, *mappings = (
             grids.get((book, name), {}) for name in ("Samples", "FINAL_GROWTH", "variables", "ids")
         )
-        names, ids = ({row[2]: row[1] for row in below(grid, 1) if {1, 2} <= row.keys()} for grid in mappings)
+        names = {row[2]: row[1] for row in below(mappings[0], 1) if {1, 2} <= row.keys()}
+        ids = {row[2]: row.get(1) for row in below(mappings[1], 1) if 2 in row}
         own = {names.get(name, name): col_no for col_no, name in reversed(samples.get(1, {}).items())}
-        shared = {name: col_no for name, col_no in places(target).items() if name in own or (name == TREATMENT and ids)}
-        if samples and TREATMENT in shared:
+        if by_id := ids and "id" in own:
+            own[TREATMENT] = own.pop("id")
+        shared = {name: col_no for name, col_no in places(target).items() if name in own}
+        factors = {name: factor for owner, _, name, factor in all_factors if owner == book}
+        if {TREATMENT, *factors} <= shared.keys():
             incoming = []
             for row in below(samples, 1):
-                texts = {name: row.get(own.get(name)) for name in shared}
-                texts[TREATMENT] = texts[TREATMENT] or ids.get(row.get(places(samples, 1).get("id")))
+                texts = {name: row.get(own[name]) for name in shared}
+                texts[TREATMENT] = ids.get(texts[TREATMENT]) if by_id else texts[TREATMENT]
+                numbers = [name for name in factors if re.fullmatch(r" *-?[\d.]+ *", texts[name] or "")]
+                texts |= {name: str(float(texts[name]) * factors[name]) for name in numbers}
                 incoming.append({shared[name]: text for name, text in texts.items() if text is not None})
             keys = [shared[name] for name in (TREATMENT, DATE, "RP") if name in shared]
-            expected[book, "FINAL_GROWTH"] = filled(target, list(filter(None, incoming)), keys)
-    assert_same_sheets(queries.import_samples_from_workbooks(spark, sample_data), expected)
-
-
-def sql_rows(query, data_dir):
-    return run_sql(duckdb_sql()[query], data_dir).to_pylist()
-
-
-def offered_readings(data_dir):
-    """Per variable and site, and within those per directive: the distinct level, clock, value and date."""
-    unaggregated = {row["variable"] for row in sql_rows("extract_directives", data_dir) if not row["aggregation"]}
-    single = [row for row in sql_rows("directive_fanout", data_dir) if row["variable"] in unaggregated]
-    offered = defaultdict(lambda: defaultdict(set))
-    for row in sql_rows("daily_rollup_by_directive", data_dir) + single:
-        time = row.get("time") or at(str(row["date"])) + dt.timedelta(seconds=row["time_s"])
-        level, value = (ABSENT if row[name] is None else row[name] for name in ("level", "value"))
-        directive = row.get("valuetype_id"), row["position"]
-        offered[row["variable"], str(row["site"])][directive].add((level, f"{time:%H:%M:%S}", value, str(time.date())))
-    return offered
-
-
-def side_by_side(grid, variables, key_columns, offered):
-    rows = {}
-    sites = {row.get(key_columns[0], "").strip() for row in below(grid, 4)}
-    for variable, site in itertools.product(variables, sites):
-        for _, readings in sorted(offered[variable, site].items()):
-            turns = Counter()
-            for level, clock, value, date in sorted(readings):
-                cells = zip(key_columns, (site, date, clock, level))
-                key = tuple((col_no, str(text)) for col_no, text in cells if col_no and text != ABSENT)
-                turns[key] += 1
-                if value != ABSENT:
-                    rows.setdefault((key, turns[key]), dict(key)).setdefault(places(grid)[variable], str(value))
-    return rows.values()
-
-
-def test_export_into_the_sample_archive(spark, sample_data):
-    grids = grids_of(pq.read_table(f"{sample_data}/workbook_cells.parquet"))
-    usable = {row["variable"] for row in sql_rows("extract_directives", sample_data) if row["usable"]}
-    routed, offered, expected = defaultdict(list), offered_readings(sample_data), {}
-    for route in sql_rows("route_variables", sample_data):
-        if route["sheet"] and route["variable"] in usable:
-            routed[route["workbook_id"], route["sheet"]].append(route["variable"])
-    for sheet, variables in routed.items():
-        named = places(grids[sheet])
-        site_at = named.get("sampling_location_number") or named.get("weather_station_id")
-        keys = [site_at, named.get(DATE) or named.get("weather_date"), named.get(TIME), named.get(DEPTH)]
-        if all(keys[:2]):
-            expected[sheet] = filled(grids[sheet], side_by_side(grids[sheet], variables, keys, offered), keys)
+            expected[book, "FINAL_GROWTH"] = filled(below(target, 4), filter(None, incoming), keys, with_time=True)
+    assert_same_sheets(queries.import_samples_from_workbooks(spark, sample_data), grids, expected)
+
+
+def requested_values(book, data_dir):
+    """What an export of just this workbook's records writes: per directive, the site, date, clock, level and value."""
+    selects = " AND ".join(f"(r.{name} IS NULL OR r.{name} = d.{name})" for name in ("project_id", "site_id", "valuetype_id"))
+    own_records = f"""FROM records s WHERE EXISTS (
+        FROM export_requests r, datasets d
+        WHERE workbook_id = {book} AND d.dataset_id = s.dataset_id AND {selects}
+            AND coalesce(r.site_id, r.valuetype_id) IS NOT NULL AND time::DATE BETWEEN first_day AND last_day)"""
+    clock = "TIME '00:00:00' + to_seconds(time_s)"
+    sql = f"-- uses: exported\nSELECT valuetype_id, position, variable, site, date, {clock}, level, value FROM exported"
+    values = defaultdict(list)
+    for row in rows_of(run_sql(with_shared_sql(sql).replace("FROM records", own_records), data_dir)):
+        values[row[:3]].append(row[3:])
+    return values
+
+
+def test_export_into_the_sample_workbooks_against_one_merge_per_directive(spark, sample_data, grids):
+    templates, expected = sql_rows("-- uses: templates\nSELECT DISTINCT #1, #2, #3 FROM templates", sample_data), {}
+    templates += sql_rows("SELECT DISTINCT #1, #2, #3 FROM draft_cells WHERE sheet = upper(sheet)", sample_data)
+    for book in {book for book, _, _ in templates}:
+        sheets = [(book, name) for owner, _, name in sorted(templates) if owner == book and (book, name) in grids]
+        home = {variable: sheet for sheet in sheets for variable in places(grids[sheet])}
+        for (_, _, variable), values in sorted(requested_values(book, sample_data).items()):
+            named = places(grids[home[variable]]) if variable in home else {}
+            site_at, date_at = named.get(SITE) or named.get("weather_station_id"), named.get(DATE) or named.get("weather_date")
+            if date_at:
+                keys, sheet = [site_at, date_at, named.get(TIME), named.get(DEPTH)], home[variable]
+                cells = (zip([*keys, named[variable]], row) for row in values)
+                incoming = [{col_no: str(text) for col_no, text in row if col_no and text is not None} for row in cells]
+                expected[sheet] = filled(expected.get(sheet, below(grids[sheet], 4)), incoming, keys)
     with settings(spark, {SLICE_ROWS_SETTING: 160}):
-        assert_same_sheets(queries.export_into_workbook_sheets(spark, sample_data), expected)
+        assert_same_sheets(queries.export_into_workbook_sheets(spark, sample_data), grids, expected)

@@ -8,6 +8,7 @@ versions; nothing there is ever overwritten.
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
 
@@ -26,7 +27,7 @@ from tilth.plans.sheets.layout import SAMPLING_POINTS, STATIONS, KeyColumns, She
 from tilth.plans.workbooks import glossary, grids
 from tilth.plans.workbooks.inference import STANDARD_KINDS, read_inferred
 from tilth.registry import all_queries
-from tilth.session import build_session, staged
+from tilth.session import OUTPUT_SETTING, build_session, staged
 from tilth.sources import loggers, workbooks
 from tilth.sources.tables import CsvTable, Table, read_parquet
 
@@ -44,10 +45,15 @@ def _list(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """Run a ready-made query on a data folder and publish its result."""
+    """Run a ready-made query on a data folder, and publish its result and, under reports, all else that it writes."""
     spark = build_session()
     table = CsvTable(spark, options.output) if options.csv else Table(spark, options.output)
-    table.publish(all_queries()[options.query](spark, options.data))
+    spark.conf.set(OUTPUT_SETTING, f"{table.path}/reports")
+    try:
+        table.publish(all_queries()[options.query](spark, options.data))
+    finally:
+        spark.conf.unset(OUTPUT_SETTING)
+    print(table.versions()[-1].path)
 
 
 def _convert_loggers(options: argparse.Namespace) -> None:
@@ -104,6 +110,7 @@ def _import_samples(options: argparse.Namespace) -> None:
 
 def _glossary(options: argparse.Namespace) -> None:
     """List the sheets, variables and units of a folder of workbooks, with codes and descriptions."""
+    source = glossary.LookupSheet(options.lookup_sheet, options.lookup_row, options.own_workbook, *options.lookup_columns)
     glossary.publish_from_folder(
         build_session(),
         options.folder,
@@ -111,14 +118,15 @@ def _glossary(options: argparse.Namespace) -> None:
         unit_row=options.unit_row,
         name_row=options.name_row,
         excluded=options.exclude,
-        source=glossary.LookupSheet(options.lookup_sheet, options.lookup_row, options.own_workbook),
+        source=source,
+        dictionary=options.dictionary,
         as_csv=options.csv,
     )
 
 
 def _deliver(options: argparse.Namespace) -> None:
-    """Write a sheet as CSV in key order, with dates and times as text."""
-    export_csv(_read_template(build_session(), options.sheet)[1], options.keys, options.output)
+    """Write a sheet as CSV in key order, with dates and times as text, and print the folder of the files."""
+    print(export_csv(_read_template(build_session(), options.sheet)[1], options.keys, options.output).folder)
 
 
 def _read(spark: SparkSession, table: str, header_row: int = 1, known: Mapping[str, str] | None = None) -> DataFrame:
@@ -133,7 +141,7 @@ def _read(spark: SparkSession, table: str, header_row: int = 1, known: Mapping[s
 
 
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    decoded = staged(workbooks.decode_workbooks(workbooks.read_workbook_folder(spark, path)))
+    decoded = staged(workbooks.decode_folder(spark, path))
     if unreadable := workbooks.unreadable_files(decoded).first():
         raise ValueError(f"{path} is not a readable workbook ({unreadable.problem})")
     return workbooks.readable_cells(decoded)
@@ -228,6 +236,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--exclude", nargs="*", default=grids.NON_TEMPLATE_SHEETS, metavar="SHEET")
     add("--lookup-sheet", default=glossary.DICTIONARY.sheet, help="the sheet with codes and descriptions")
     add("--lookup-row", type=int, default=glossary.DICTIONARY.header_row, help="its header row")
+    columns = dataclasses.astuple(glossary.DICTIONARY)[-3:]
+    add("--lookup-columns", nargs=3, default=columns, metavar=("NAME", "CODE", "DESCRIPTION"), help="its three columns")
+    add("--dictionary", metavar="PATH", help="other workbooks to take the lookup sheet from")
     add("--own-workbook", action="store_true", help="apply a lookup sheet only to the workbook that holds it")
     add("--csv", action="store_true", help="publish CSV instead of Parquet")
 

@@ -11,6 +11,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tilth.functions.times import at_clock
 from tilth.functions.values import column, finite
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -19,6 +20,17 @@ _INTEGER = r"\A *+[+-]?\d{1,18} *+\z"
 _DATE = rf"\A *+({_DAY})(?: |\z)"
 _CLOCK = r"\A *+(?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d *+\z"
 _TIMESTAMP = rf"\A{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+# What people and programs write into a cell to say that it has no value.
+MISSING_MARKS = (
+    *("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>"),
+    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+
+def is_blank(text: str | Column) -> Column:
+    """Whether a cell has no value: it is empty, holds one of the ``MISSING_MARKS``, or an infinite number."""
+    text = column(text)
+    return text.isNull() | text.isin(*MISSING_MARKS) | (is_number(text) & finite(text.try_cast("double")).isNull())
 
 
 def is_number(text: str | Column) -> Column:
@@ -49,6 +61,12 @@ def as_clock_seconds(text: str | Column) -> Column:
     return F.when(text.rlike(_CLOCK), F.trim(text).try_cast("interval hour to second").cast("int"))
 
 
+def as_date_time(text: str | Column) -> Column:
+    """A date at the clock time that follows it, or at midnight if anything else does."""
+    after_date = F.substr(F.ltrim(column(text)), F.lit(len("yyyy-MM-dd ")))
+    return at_clock(as_date(text), F.zeroifnull(as_clock_seconds(after_date)))
+
+
 def as_timestamp(text: str | Column) -> Column:
     """A real wall-clock time written exactly as ``yyyy-MM-dd HH:mm:ss``."""
     text = column(text)
@@ -60,6 +78,7 @@ READERS = {
     "number": as_number,
     "date": as_date,
     "clock": as_clock_seconds,
+    "datetime": as_date_time,
     "timestamp": as_timestamp,
     "text": column,
 }

@@ -54,13 +54,24 @@ class StepwiseUpsert:
 
     def merge_into(self, sheet: DataFrame, targets: Mapping[int, str], overwrite: bool = False) -> DataFrame:
         """Merge every step into the sheet column that ``targets`` names for it."""
+        offered = {name: [f"_new_{step}" for step in self.steps if targets[step] == name] for name in sheet.columns}
+        return _merge(sheet, [_typed_like(side, sheet) for side in self._sides()], self._key_names, offered, overwrite)
+
+    def offers(self) -> DataFrame:
+        """The rows that the merges bring to a sheet: the keys, and the ``offers`` of ``step`` and non-null ``value``."""
+        sides = self._sides()
+        wide = outer_join(sides, self._key_names) if len(sides) > 1 else (sides or [self._values])[0]
+        offers = F.array(*[F.struct(F.lit(step), F.col(f"_new_{step}").alias("value")) for step in self.steps])
+        offers = offers.cast("array<struct<step: int, value: double>>")
+        return wide.select(*self._keys, F.filter(offers, lambda offer: offer["value"].isNotNull()).alias("offers"))
+
+    def _sides(self) -> list[DataFrame]:
         gathered = [step for step in self.steps if self._most_per_key[step] <= _MAX_GATHERED]
         sides = [self._side_by_side(gathered)] if gathered else []
         for step in sorted(set(self.steps) - set(gathered)):
             own = self._values.where(F.col("step") == step)
             sides.append(own.select(*self._keys, F.col("value").alias(f"_new_{step}")))
-        offered = {name: [f"_new_{step}" for step in self.steps if targets[step] == name] for name in sheet.columns}
-        return _merge(sheet, [_typed_like(side, sheet) for side in sides], self._key_names, offered, overwrite)
+        return sides
 
     def _counts(self) -> DataFrame:
         return self._values.groupBy("step", *self._keys).agg(F.count("*").alias("n_values"))

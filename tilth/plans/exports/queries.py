@@ -11,7 +11,7 @@ from tilth.plans.exports.export import Measurements, export_series, export_site,
 from tilth.plans.season import FIRST_DAY, LAST_DAY, PROJECT, WEATHER_STATION
 from tilth.plans.series.valuetypes import SOIL_WATER
 from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS, Sheet
-from tilth.session import work_folder
+from tilth.session import output_folder
 from tilth.sources.catalog import read_table, read_tables
 
 SOIL, WEATHER = "soil_sheet", "weather_sheet"
@@ -29,21 +29,21 @@ def _sheet(spark: SparkSession, data_dir: str, name: str) -> Sheet:
 def export_by_valuetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """The soil sheet with its gaps filled from the project's soil water probes."""
     store, sheets = _store(spark, data_dir), {SOIL: read_table(spark, data_dir, SOIL)}
-    output = work_folder(spark, "sheets")
+    output = output_folder(spark, "sheets")
     return export_valuetype(store, sheets, output, SOIL_WATER, PROJECT, FIRST_DAY, LAST_DAY, SOIL_COLUMNS)[SOIL]
 
 
 def export_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather sheet with its gaps filled from the main weather station."""
     store, sheets = _store(spark, data_dir), {WEATHER: read_table(spark, data_dir, WEATHER)}
-    output = work_folder(spark, "sheets")
+    output = output_folder(spark, "sheets")
     return export_site(store, sheets, output, WEATHER_STATION, None, FIRST_DAY, LAST_DAY, WEATHER_COLUMNS)[WEATHER]
 
 
 def export_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill both sheets from the whole store in one restartable run, and list their filled cells."""
     sheets = [_sheet(spark, data_dir, name) for name in (SOIL, WEATHER)]
-    merged = export_series(_store(spark, data_dir), sheets, work_folder(spark, "sheets"), run="full-export")
+    merged = export_series(_store(spark, data_dir), sheets, output_folder(spark, "sheets"), run="full-export")
     cells = {sheet.name: replace(sheet, rows=merged[sheet.name]).filled_cells() for sheet in sheets}
     return union_tagged(cells, "sheet")
 
@@ -51,13 +51,13 @@ def export_all_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_weather_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather sheet with every station's sensor values in place of what was entered by hand."""
     sheets = [_sheet(spark, data_dir, WEATHER)]
-    return export_series(_store(spark, data_dir), sheets, work_folder(spark, "sheets"), overwrite=True)[WEATHER]
+    return export_series(_store(spark, data_dir), sheets, output_folder(spark, "sheets"), overwrite=True)[WEATHER]
 
 
 def export_soil_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The soil sheet with its daily values overwritten, whatever the time of day in its rows."""
     sheet = replace(_sheet(spark, data_dir, SOIL), merge_on=[SOIL_COLUMNS.site, SOIL_COLUMNS.date, SOIL_COLUMNS.level])
-    output = work_folder(spark, "sheets")
+    output = output_folder(spark, "sheets")
     return export_series(_store(spark, data_dir), [sheet], output, overwrite=True, daily_only=True)[SOIL]
 
 

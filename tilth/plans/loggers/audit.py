@@ -51,6 +51,7 @@ def overlap_conflicts(readings: DataFrame) -> DataFrame:
     One plain aggregation finds the few conflicts, and only their readings are counted in detail.
     """
     keys = ["dataset_id", "time"]
+    readings = staged(readings.select(*keys, "file_id", "value"))
     spans = readings.groupBy(*keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
     disputed = join_on(readings, spans.where(F.col("low") < F.col("high")), keys).where(F.isnotnull("value"))
     counted = disputed.groupBy(*keys, "low", "high").agg(

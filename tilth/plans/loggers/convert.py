@@ -17,7 +17,7 @@ from tilth.functions.aggregates import last_non_null
 from tilth.functions.times import Moment, moment
 from tilth.operators.columns import union_all
 from tilth.plans.store.records import append_records, replace_records
-from tilth.session import cached
+from tilth.session import cached, staged
 from tilth.sources import loggers
 from tilth.sources.loggers import CHANNELS, TIME_COLUMN
 from tilth.sources.tables import CsvTable, Table, publish
@@ -30,13 +30,13 @@ STANDARD_COLUMNS = {
 }
 
 
+@contextmanager
 def accepted_readings(
     files: DataFrame, channel_map: DataFrame, output: str, channels: Sequence[str] = CHANNELS
-) -> DataFrame:
-    """Publish the list of refused files, and return the readings of the others."""
-    checked = loggers.check_files(files, channel_map, channels)
-    publish(loggers.rejected_files(checked), f"{output}/rejected_files")
-    return loggers.readings(checked)
+) -> Iterator[DataFrame]:
+    """Publish the list of refused files, and lend out the readings of the others. Each file is parsed once."""
+    with _screened(files, channel_map, output, channels) as accepted:
+        yield loggers.readings(accepted)
 
 
 @contextmanager
@@ -85,13 +85,15 @@ def load_new_files(
     repeats a file. Refused files are tried again by the next load.
     """
     spark = files.sparkSession
-    ledger = Table(spark, f"{store_path}/loaded_files", "file_id bigint, load string")
-    finished = [version.label for version in Table(spark, store_path).versions()]
-    waiting = files.join(ledger.read().where(F.col("load").isin(finished)), "file_id", "left_anti")
+    ledger = Table(spark, f"{store_path}/loaded_files", "file_id bigint")
+    finished = {version.label for version in Table(spark, store_path).versions()}
+    loaded = ledger.read(versions=[note for note in ledger.versions() if note.label in finished])
+    # The files still to load are usually few, and an inner join can broadcast them however long the ledger is.
+    waiting = files.join(staged(files.select("file_id").subtract(loaded)), "file_id") if loaded.inputFiles() else files
     with _screened(waiting, channel_map, output, channels) as accepted:
         if not accepted.isEmpty():
             label = f"load-{uuid.uuid4().hex}"
-            ledger.append(accepted.select("file_id", F.lit(label).alias("load")))
+            ledger.append(accepted.select("file_id"), label)
             append_records(loggers.readings(accepted).withColumnRenamed("received_at", "stored_at"), store_path, label)
 
 
@@ -130,9 +132,9 @@ def merge_readings(records: DataFrame, readings: DataFrame, store_path: str) ->
 
 
 def wide_table(files: DataFrame, output: str, columns: Mapping[str, tuple[str, str]] = STANDARD_COLUMNS) -> DataFrame:
-    """All files as one typed table with a row per line. This needs no channel map, only valid times."""
+    """Publish all files as one typed table of ``<output>/lines``. This needs no channel map, only valid times."""
     has_time = F.coalesce(F.array_contains("names", TIME_COLUMN), F.lit(False))
     reason = F.when(~has_time, "bad_header").when(F.isnotnull("first_bad_line"), "bad_time")
-    split = loggers.split_files(files).withColumn("reason", reason)
-    publish(split.where(F.isnotnull("reason")).drop("names", "lines", "times"), f"{output}/rejected_files")
-    return loggers.wide_lines(split.where(F.isnull("reason")), columns, keep=["file_id"])
+    with cached(loggers.split_files(files).withColumn("reason", reason)) as split:
+        publish(split.where(F.isnotnull("reason")).drop("names", "lines", "times"), f"{output}/rejected_files")
+        return publish(loggers.wide_lines(split.where(F.isnull("reason")), columns, ["file_id"]), f"{output}/lines")

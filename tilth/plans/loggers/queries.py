@@ -10,7 +10,7 @@ from tilth.plans.season import LIGHT_CAMPAIGN
 from tilth.plans.series.directives import collect_directives, daily_variables
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.store.records import append_records, open_store
-from tilth.session import staged, work_folder
+from tilth.session import output_folder, staged, work_folder
 from tilth.sources import loggers
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.files import unpack_archive
@@ -28,7 +28,7 @@ def _restore_inbox(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 def logger_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light campaign's readings as a CSV of long records."""
     inbox, register = _restore_inbox(spark, data_dir)
-    channel_map, output = read_table(spark, data_dir, "channel_map"), work_folder(spark, "logger_records")
+    channel_map, output = read_table(spark, data_dir, "channel_map"), output_folder(spark, "logger_records")
     return convert.convert_folder(inbox, channel_map, *LIGHT_CAMPAIGN, output, register=register)
 
 
@@ -40,12 +40,12 @@ def map_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def logger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloads as one typed wide table."""
     files = loggers.read_logger_folder(spark, *_restore_inbox(spark, data_dir))
-    return convert.wide_table(files, work_folder(spark, "logger_scan"))
+    return convert.wide_table(files, output_folder(spark, "logger_scan"))
 
 
 def logger_append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store from the records, load every download into it, and return the whole store."""
-    output = work_folder(spark, "logger_load")
+    output = output_folder(spark, "logger_load")
     append_records(read_table(spark, data_dir, "records"), f"{output}/store", label="initial")
     convert.load_new_files(*_downloads(spark, data_dir), f"{output}/store", output)
     return open_store(spark, f"{output}/store").read().drop("date")
@@ -53,16 +53,16 @@ def logger_append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logger_merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store with all downloads upserted, so that overlaps add nothing."""
-    output = work_folder(spark, "logger_merge")
-    readings = convert.accepted_readings(*_downloads(spark, data_dir), output)
-    return convert.merge_readings(read_table(spark, data_dir, "records"), readings, f"{output}/store").drop("stored_at")
+    records, output = read_table(spark, data_dir, "records"), output_folder(spark, "logger_merge")
+    with convert.accepted_readings(*_downloads(spark, data_dir), output) as readings:
+        return convert.merge_readings(records, readings, f"{output}/store").drop("stored_at")
 
 
 def logger_daily_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily standard variables straight from the downloads, without going through the store."""
     datasets, valuetypes = read_tables(spark, data_dir, "datasets", "valuetypes")
-    readings = convert.accepted_readings(*_downloads(spark, data_dir), work_folder(spark, "logger_daily"))
-    series = staged(attach_metadata(convert.latest_readings(readings), datasets))
+    with convert.accepted_readings(*_downloads(spark, data_dir), output_folder(spark, "logger_daily")) as readings:
+        series = staged(attach_metadata(convert.latest_readings(readings), datasets))
     daily = daily_variables(series, collect_directives(valuetypes))
     return daily.select("valuetype_id", "position", "variable", "site", "level", "date", "value", "n_rows")
 

@@ -9,7 +9,7 @@ from tilth.plans.samples.plots import located
 from tilth.plans.season import SEASON_START
 from tilth.plans.series.selection import Selection, select_series
 from tilth.plans.series.valuetypes import RADIATION
-from tilth.session import work_folder
+from tilth.session import output_folder
 from tilth.sources import loggers
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.tables import publish
@@ -30,7 +30,7 @@ def light_sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     records, datasets = read_tables(spark, data_dir, "records", "datasets")
     voltages = loggers.readings(loggers.check_files(*read_tables(spark, data_dir, "logger_files", "channel_map")))
     radiation = select_series(records, datasets, Selection(valuetype=RADIATION))
-    return publish(calibration.calibration_lines(voltages, radiation, datasets), work_folder(spark, "calibration"))
+    return publish(calibration.calibration_lines(voltages, radiation, datasets), output_folder(spark, "calibration"))
 
 
 def sample_mass_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StringType
+from pyspark.sql.types import IntegralType, NullType, NumericType, StringType
 
 from tilth.functions.text import read_as
 from tilth.functions.values import column
@@ -17,7 +17,7 @@ from tilth.plans.samples.replicates import COUNT, DEVIATION_SUFFIX, summarise_re
 from tilth.plans.workbooks.grids import kinds_of
 from tilth.sources.tables import Table, publish
 
-DATE, TIME = "date_of_measurement", "time_of_measurement"
+DATE, TIME, NOTE = "date_of_measurement", "time_of_measurement", "note"
 # Workbooks spell the replicate number in capitals, typed sheets in lower case.
 REPLICATE_NAMES = ("RP", "rp")
 
@@ -42,7 +42,9 @@ def import_into_sheet(
     turns ``id_column`` into treatment numbers; codes without one are counted in
     ``<output>/unknown_codes``. ``unit_factors`` multiply columns, given by their new names. With
     ``summarise``, replicates become means, plus deviations and a count where the sheet has columns
-    for them. If the sheet was published there before, that version is the one merged into.
+    for them; notes are left out, and any other shared column that is not numeric is an error. Dates
+    keep their time of day if either table has one. If the sheet was published there before, that
+    version is the one merged into.
     """
     table = Table(samples.sparkSession, f"{output}/{sheet_name}")
     sheet = table.read_or(sheet)
@@ -53,6 +55,8 @@ def import_into_sheet(
         unknown = samples.where(F.isnull(TREATMENT)).groupBy(column(id_column)).agg(F.count("*").alias("n_samples"))
         publish(unknown, f"{output}/unknown_codes")
     incoming = fit_to_sheet(samples, sheet, unit_factors or {})
+    if {dict(rows.dtypes).get(DATE) for rows in (incoming, sheet)} == {"date", "timestamp_ntz"}:
+        incoming, sheet = (rows.withColumn(DATE, F.col(DATE).cast("timestamp_ntz")) for rows in (incoming, sheet))
     if summarise:
         incoming = _summarise(incoming, sheet, counted)
     return table.publish(upsert(sheet, incoming, merge_keys(incoming.columns), overwrite))
@@ -75,7 +79,10 @@ def fit_to_sheet(samples: DataFrame, sheet: DataFrame, unit_factors: Mapping[str
 def _summarise(samples: DataFrame, sheet: DataFrame, counted: str | None) -> DataFrame:
     require_columns(samples, [TREATMENT, DATE], "part of the samples that the sheet shares")
     derived = {name + DEVIATION_SUFFIX for name in samples.columns} | {TREATMENT, DATE, COUNT, *REPLICATE_NAMES}
-    measures = [f.name for f in samples.schema if isinstance(f.dataType, NumericType) and f.name not in derived]
+    measures = [name for name in samples.columns if name not in derived and name != NOTE]
+    for name in measures:
+        if not isinstance(samples.schema[name].dataType, (NumericType, NullType)):
+            raise ValueError(f"The column {name!r} cannot be summarised, as it holds more than numbers")
     summary = summarise_replicates(samples, [TREATMENT, DATE], measures, counted)
     if TIME in measures and isinstance(sheet.schema[TIME].dataType, IntegralType):
         summary = summary.withColumn(TIME, F.floor(TIME))

@@ -11,7 +11,7 @@ from tilth.plans.samples.harmonise import DATE, TIME, fit_to_sheet, import_into_
 from tilth.plans.samples.plots import TREATMENT
 from tilth.plans.series.selection import Selection, select_series
 from tilth.plans.series.valuetypes import SOIL_TEMPERATURE, SOIL_WATER
-from tilth.session import work_folder
+from tilth.session import output_folder
 from tilth.sources.catalog import read_table, read_tables
 
 # The field crew's column names and units, and what the growth sheet has instead.
@@ -33,7 +33,7 @@ def _import(spark: SparkSession, data_dir: str, summarise: bool, overwrite: bool
         samples,
         sheet,
         "growth_sheet",
-        work_folder(spark, "sheets"),
+        output_folder(spark, "sheets"),
         column_map=CREW_COLUMNS,
         id_map=plot_map,
         unit_factors=CREW_UNITS,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,16 +14,25 @@ from tilth.operators.upsert import repeated_keys
 from tilth.sources.tables import CsvTable
 
 
+class Delivery(NamedTuple):
+    """The ``folder`` that holds the CSV files of this export and of no other, and its ``rows`` as read back."""
+
+    folder: str
+    rows: DataFrame
+
+
 def export_csv(
     sheet: DataFrame, keys: Sequence[str], path: str, clock_columns: Sequence[str] = ("time_of_measurement",)
-) -> DataFrame:
-    """Publish a sheet as numbered CSV rows in key order, in place of any earlier export; read it back.
+) -> Delivery:
+    """Publish a sheet as numbered CSV rows in key order, as the new version of the table at ``path``.
 
     The other columns break ties and nulls come last, so equal sheets give equal files.
     """
     order = [column(name).asc_nulls_last() for name in dict.fromkeys([*keys, *sheet.columns])]
     shown = show_dates_and_times(sorted_with_position(sheet, order), clock_columns)
-    return CsvTable(sheet.sparkSession, path).publish(shown)
+    table = CsvTable(sheet.sparkSession, path)
+    rows = table.publish(shown)
+    return Delivery(table.versions()[-1].path, rows)
 
 
 def key_duplicates(sheets: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.plans.sheets import delivery, weather
 from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS, Sheet
-from tilth.session import work_folder
+from tilth.session import output_folder
 from tilth.sources.catalog import read_table, read_tables
 
 
 def sheet_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The soil sheet as delivered in CSV."""
     keys = list(SOIL_COLUMNS.by_role.values())
-    return delivery.export_csv(read_table(spark, data_dir, "soil_sheet"), keys, work_folder(spark, "soil_csv"))
+    return delivery.export_csv(read_table(spark, data_dir, "soil_sheet"), keys, output_folder(spark, "soil_csv")).rows
 
 
 def sheet_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ def merge_submitted_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather sheet with its gaps filled from the archived workbooks."""
     cells, rows = read_tables(spark, data_dir, "workbook_cells", "weather_sheet")
     central = Sheet("weather_sheet", rows, WEATHER_COLUMNS)
-    return weather.merge_submissions(cells, "WEATHER", central, work_folder(spark, "sheets"))
+    return weather.merge_submissions(cells, "WEATHER", central, output_folder(spark, "sheets"))

@@ -14,7 +14,7 @@ from tilth.plans.workbooks import grids
 from tilth.plans.workbooks.grids import NAME_ROW, NON_TEMPLATE_SHEETS, SHEET, UNIT_ROW
 from tilth.session import staged
 from tilth.sources.tables import CsvTable, Table, publish
-from tilth.sources.workbooks import decode_workbooks, read_workbook_folder, readable_cells, unreadable_files
+from tilth.sources.workbooks import decode_folder, readable_cells, unreadable_files
 
 
 @dataclass(frozen=True)
@@ -79,22 +79,77 @@ def publish_from_folder(
     name_row: int = NAME_ROW,
     excluded: Collection[str] = NON_TEMPLATE_SHEETS,
     source: LookupSheet = DICTIONARY,
+    dictionary: DataFrame | str | None = None,
     as_csv: bool = False,
 ) -> DataFrame:
     """Publish the glossary of a folder of workbooks in workbook, sheet and column order; read it back.
 
-    Under ``output`` go ``glossary``, the list of ``sheets`` and the ``rejected_files``, each in place
-    of any earlier one. Every file is decoded once.
+    The ``source`` sheets are those in the folder, unless a ``dictionary`` is given apart from it, as a cell table
+    or as the path of workbook files. Under ``output`` go ``glossary``, the list of ``sheets`` and the
+    ``rejected_files``, each in place of any earlier one. Every file is decoded once.
     """
-    decoded = staged(decode_workbooks(read_workbook_folder(spark, folder, register)))
-    publish(unreadable_files(decoded), f"{output}/rejected_files")
-    publish(grids.list_sheets(decoded).orderBy("workbook_id", "sheet_pos"), f"{output}/sheets")
-    cells = readable_cells(decoded)
-    glossary = add_definitions(list_variables(cells, unit_row, name_row, excluded), cells, source)
+    outlined = _outline_folder(spark, folder, output, register, max(unit_row, name_row), source)
+    publish(grids.list_sheets(outlined).orderBy("workbook_id", "sheet_pos"), f"{output}/sheets")
+    cells = readable_cells(outlined)
+    entries = cells if dictionary is None else _dictionary_cells(spark, dictionary, output, source)
+    glossary = add_definitions(list_variables(cells, unit_row, name_row, excluded), entries, source)
     place = ["workbook_id", "sheet_pos", "col_no"]
     glossary = glossary.select(*place, "sheet", "variable_name", "unit_or_type", "code_query", "description")
     return (CsvTable if as_csv else Table)(spark, f"{output}/glossary").publish(glossary.orderBy(*place))
 
 
+def compare_with_dictionary(
+    spark: SparkSession,
+    folder: str,
+    dictionary: DataFrame | str,
+    output: str,
+    *,
+    register: DataFrame | None = None,
+    old: LookupSheet = OLD_GLOSSARY,
+    source: LookupSheet = DICTIONARY,
+) -> DataFrame:
+    """Look up every header in a folder of workbooks in its own ``old`` glossary and in a separate dictionary.
+
+    The ``dictionary`` is a cell table or the path of workbook files. ``status`` is ``unknown`` if it lacks the
+    name, ``new`` if the old glossary does, ``recoded`` if their codes differ, and else ``kept``. Under ``output``
+    go the ``comparison``, which is read back, and the ``rejected_files``, each in place of any earlier one.
+    """
+    cells = readable_cells(_outline_folder(spark, folder, output, register, NAME_ROW, old))
+    names = grids.header_cells(grids.template_cells(cells, [*NON_TEMPLATE_SHEETS, old.sheet]))
+    before = read_definitions(cells, old).withColumnsRenamed({"code_query": "old_code", "description": "old_description"})
+    now = read_definitions(_dictionary_cells(spark, dictionary, output, source), source)
+    status = (
+        F.when(F.isnull("in_dictionary"), "unknown")
+        .when(F.isnull("in_glossary"), "new")
+        .when(F.col("old_code") != F.col("code_query"), "recoded")
+        .otherwise("kept")
+    )
+    place, looked_up = ["workbook_id", "sheet_pos", "col_no"], ["old_code", "old_description", "code_query", "description"]
+    compared = (
+        names.withColumnRenamed("name", "variable_name")
+        .transform(lookup, before.withColumn("in_glossary", F.lit(True)), _scope(old))
+        .transform(lookup, now.withColumn("in_dictionary", F.lit(True)), _scope(source))
+        .select(*place, "sheet", "variable_name", *looked_up, status.alias("status"))
+    )
+    return publish(compared, f"{output}/comparison")
+
+
+def _outline_folder(
+    spark: SparkSession, folder: str, output: str, register: DataFrame | None, last_row: int, source: LookupSheet
+) -> DataFrame:
+    """Keep only the header rows and lookup sheets of a folder, and publish the list of its unreadable files."""
+    outlined = staged(decode_folder(spark, folder, register, lambda cells: grids.outline(cells, last_row, [source.sheet])))
+    publish(unreadable_files(outlined), f"{output}/rejected_files")
+    return outlined
+
+
+def _dictionary_cells(spark: SparkSession, dictionary: DataFrame | str, output: str, source: LookupSheet) -> DataFrame:
+    if source.own_workbook:
+        raise ValueError("A separate dictionary cannot apply to its own workbook only")
+    if isinstance(dictionary, DataFrame):
+        return dictionary
+    return readable_cells(_outline_folder(spark, dictionary, f"{output}/dictionary", None, 0, source))
+
+
 def _scope(source: LookupSheet) -> list[str]:
     return ["workbook_id", "variable_name"] if source.own_workbook else ["variable_name"]

@@ -10,17 +10,28 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FractionalType, IntegralType, StructField, StructType, TimestampNTZType
 
-from tilth.functions.text import read_as
+from tilth.functions.text import is_blank, is_number, read_as
 from tilth.operators.joins import join_on, last_entries
+from tilth.session import staged
 
 SHEET = ["workbook_id", "sheet_pos", "sheet"]
 UNIT_ROW, NAME_ROW = 3, 4
 NON_TEMPLATE_SHEETS = ("ReadMe", "Glossary", "Dictionary", "Samples", "variables", "ids")
-_KIND_OF_TYPE = {IntegralType: "integer", FractionalType: "number", DateType: "date", TimestampNTZType: "timestamp"}
+_KIND_OF_TYPE = {IntegralType: "integer", FractionalType: "number", DateType: "date", TimestampNTZType: "datetime"}
+
+
+def with_drafts(archive: DataFrame, drafts: DataFrame) -> DataFrame:
+    """The cells of the archived workbooks, and of the drafts that the archive does not hold yet."""
+    return archive.unionByName(join_on(drafts, archive.select("workbook_id").distinct(), ["workbook_id"], "left_anti"))
+
+
+def without_blanks(cells: DataFrame, header_row: int = NAME_ROW) -> DataFrame:
+    """Leave out the cells below the header rows that only say that there is no value, such as ``NA``."""
+    return cells.where((F.col("row_no") <= header_row) | ~is_blank("text"))
 
 
 def template_cells(cells: DataFrame, excluded: Collection[str] = NON_TEMPLATE_SHEETS) -> DataFrame:
@@ -49,6 +60,38 @@ def data_cells(cells: DataFrame, header_row: int = NAME_ROW) -> DataFrame:
     return cells.where((F.col("row_no") > header_row) & F.isnotnull("text")).select(*SHEET, "row_no", "col_no", "text")
 
 
+def pooled_sheet(cells: DataFrame, sheet: str, header_row: int = NAME_ROW) -> DataFrame:
+    """Each workbook's sheets of one name as a single sheet without blanks, in the place of the first.
+
+    The rows of a later sheet follow below, under the columns of the same names. Its other columns go to the right.
+    """
+    cells = staged(without_blanks(sheet_cells(cells, sheet), header_row).where(F.isnotnull("text")))
+    in_order = Window.partitionBy("workbook_id").orderBy("sheet_pos")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    extents = cells.groupBy(*SHEET).agg(F.max("row_no").alias("down"), F.max("col_no").alias("right"))
+    shifts = {name: F.zeroifnull(F.sum(name).over(earlier)).cast("int") for name in ("down", "right")}
+    moves = extents.withColumns({**shifts, "first_pos": F.first("sheet_pos").over(in_order)})
+    if moves.where("right > 0").isEmpty():
+        return cells
+    row_no, shifted = F.col("row_no"), F.col("col_no") + F.col("right")
+    place = F.min(shifted).over(Window.partitionBy("workbook_id", "name")).alias("place")
+    places = join_on(columns_by_name(cells, header_row), moves, SHEET).select(*SHEET, "col_no", place)
+    return staged(
+        join_on(join_on(cells, moves, SHEET), places, [*SHEET, "col_no"], "left")
+        .withColumn("place", F.coalesce("place", shifted))
+        .where((row_no > header_row) | (F.col("place") == shifted))
+        .withColumn("row_no", F.when(row_no > header_row, row_no + F.col("down")).otherwise(row_no))
+        .withColumns({"sheet_pos": F.col("first_pos"), "col_no": F.col("place")})
+        .select(cells.columns)
+    )
+
+
+def column_factors(unit_factors: DataFrame) -> DataFrame:
+    """The ``factor`` in force for a ``workbook_id``, ``sheet`` and column ``name``: the last entry's, if it has one."""
+    entries = unit_factors.withColumnRenamed("variable_name", "name")
+    return last_entries(entries, ["workbook_id", "sheet", "name"], "factor", ["entry_no"]).dropna()
+
+
 def kinds_of(schema: StructType, clock_columns: Collection[str | None] = ()) -> dict[str, str]:
     """How to read text into each column of a typed table, for :func:`read_sheets`."""
 
@@ -62,8 +105,9 @@ def kinds_of(schema: StructType, clock_columns: Collection[str | None] = ()) ->
 def read_sheets(cells: DataFrame, sheet: str | None, header_row: int, schema: Mapping[str, str]) -> DataFrame:
     """The sheets of one name in all workbooks as one typed table, with a row per non-empty sheet row.
 
-    ``schema`` maps column names to kinds: ``integer``, ``number``, ``date``, ``clock``, ``timestamp``
-    or ``text``. Missing columns and unreadable cells are null, and ``bad_cells`` counts the latter.
+    ``schema`` maps column names to kinds: ``integer``, ``number``, ``date``, ``clock``, ``datetime``,
+    ``timestamp`` or ``text``. Missing columns, infinite numbers and unreadable cells are null, and ``bad_cells``
+    counts the last.
     """
     cells = sheet_cells(cells, sheet)
     wanted = columns_by_name(cells, header_row).where(F.col("name").isin(*schema))
@@ -71,7 +115,8 @@ def read_sheets(cells: DataFrame, sheet: str | None, header_row: int, schema: Ma
     rows = join_on(data_cells(cells, header_row), wanted, [*SHEET, "col_no"], "left").groupBy(*SHEET, "row_no")
     rows = rows.agg(*[F.max(F.when(F.col("name") == name, F.col("text"))).alias(texts[name]) for name in schema])
     typed = {name: read_as(kind, texts[name]) for name, kind in schema.items()}
-    unreadable = [(F.isnotnull(texts[name]) & typed[name].isNull()).cast("int") for name in schema]
+    readable = {name: is_number(texts[name]) if schema[name] == "number" else typed[name].isNotNull() for name in schema}
+    unreadable = [(F.isnotnull(texts[name]) & ~readable[name]).cast("int") for name in schema]
     return rows.select(
         "workbook_id",
         "sheet_pos",
@@ -81,22 +126,36 @@ def read_sheets(cells: DataFrame, sheet: str | None, header_row: int, schema: Ma
     )
 
 
-def read_mappings(cells: DataFrame, sheet: str | None) -> DataFrame:
+def read_mappings(cells: DataFrame, sheet: str | None, withdrawable: bool = False) -> DataFrame:
     """Each workbook's mapping sheet as ``source`` and ``target``.
 
-    Below a title row, column 1 holds the target and column 2 the source. Incomplete rows are
-    ignored, and the last row for a source wins.
+    Below a title row, column 1 holds the target and column 2 the source. The last row for a source wins.
+    Incomplete rows are ignored, unless a mapping is ``withdrawable`` by a later row without a target.
     """
     sides = [F.max(F.when(F.col("col_no") == n, F.col("text"))).alias(s) for n, s in ((1, "target"), (2, "source"))]
-    pairs = data_cells(sheet_cells(cells, sheet), header_row=1).groupBy(*SHEET, "row_no").agg(*sides).dropna()
+    pairs = data_cells(sheet_cells(cells, sheet), header_row=1).groupBy(*SHEET, "row_no").agg(*sides)
+    pairs = pairs if withdrawable else pairs.dropna()
     return last_entries(pairs, ["workbook_id", "source"], "target", ["sheet_pos", "row_no"])
 
 
-def list_sheets(decoded: DataFrame) -> DataFrame:
-    """The sheets of decoded files with their extent; an unreadable file has one row at position 0."""
+def outline(decoded: DataFrame, last_row: int = NAME_ROW, whole_sheets: Collection[str] = ()) -> DataFrame:
+    """Reduce decoded files to the cells down to ``last_row``, and those of some ``whole_sheets``.
+
+    All other cells of a sheet become one with empty text in their last row and column; ``n_cells`` counts them.
+    """
+    kept = (F.col("row_no") <= last_row) | F.col("sheet").isin(*whole_sheets)
+    cell = F.when(kept, F.struct("row_no", "col_no", "text")).alias("cell")
+    groups = decoded.groupBy(*SHEET, "path", "problem", cell).agg(
+        F.max("row_no").alias("row_no"), F.max("col_no").alias("col_no"), F.count("text").alias("n_cells")
+    )
+    return groups.withColumn("text", F.coalesce("cell.text", F.when(F.col("n_cells") > 0, ""))).drop("cell")
+
+
+def list_sheets(outlined: DataFrame) -> DataFrame:
+    """The sheets of an :func:`outline` with their extent; an unreadable file has one row at position 0."""
     filled = F.isnotnull("text")
-    return decoded.groupBy("workbook_id", "path", "sheet_pos", "sheet").agg(
-        F.when(F.col("sheet_pos") > 0, F.count("text")).alias("n_cells"),
+    return outlined.groupBy("workbook_id", "path", "sheet_pos", "sheet").agg(
+        F.when(F.col("sheet_pos") > 0, F.sum("n_cells")).alias("n_cells"),
         F.max(F.when(filled, F.col("row_no"))).alias("last_row"),
         F.max(F.when(filled, F.col("col_no"))).alias("last_col"),
     )

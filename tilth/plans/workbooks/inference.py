@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.text import read_as
+from tilth.functions.times import day_of, midnight
+from tilth.functions.values import column
 from tilth.operators.joins import lookup
-from tilth.plans.workbooks.grids import NAME_ROW, SHEET, columns_by_name, data_cells, read_sheets, sheet_cells
+from tilth.plans.workbooks import grids
+from tilth.plans.workbooks.grids import NAME_ROW, SHEET, columns_by_name, data_cells
 
 # The standard columns whose kind is known without looking at their cells.
 STANDARD_KINDS = {
@@ -28,8 +31,6 @@ STANDARD_KINDS = {
     "note": "text",
 }
 _CANDIDATES = ("number", "date", "clock")
-# No worksheet is wider than this.
-_MAX_COLUMNS = 16_384
 
 
 def infer_kinds(cells: DataFrame, header_row: int = NAME_ROW, min_share: float = 1.0) -> DataFrame:
@@ -59,12 +60,17 @@ def read_inferred(
 ) -> DataFrame:
     """:func:`read_sheets` with all columns, each as its ``known`` kind or else as one that loses no cell.
 
-    A column that is still empty gets Spark's null type, and takes the type of whatever is merged into it.
+    Marks such as ``NA`` are empty cells. A column that is still empty gets Spark's null type, and takes the type
+    of whatever is merged into it. A date column keeps its times of day if it has any.
     """
-    found = infer_kinds(sheet_cells(cells, sheet).withColumn("sheet", F.lit("")), header_row)
-    found = found.orderBy("first_col", "name").limit(_MAX_COLUMNS + 1).collect()
-    if not 0 < len(found) <= _MAX_COLUMNS:
-        raise ValueError(f"Row {header_row} of the sheet {sheet!r} is not a header")
-    kinds = {column.name: known.get(column.name, column.kind) for column in found}
-    rows = read_sheets(cells, sheet, header_row, {name: kind or "text" for name, kind in kinds.items()})
+    cells = grids.without_blanks(grids.sheet_cells(cells, sheet), header_row)
+    found = infer_kinds(cells.withColumn("sheet", F.lit("")), header_row).orderBy("first_col", "name").collect()
+    if not found:
+        raise ValueError(f"Row {header_row} of the sheet {sheet!r} names no column")
+    kinds = {found_column.name: known.get(found_column.name, found_column.kind) for found_column in found}
+    lossless = {name: {None: "text", "date": "datetime"}.get(kind, kind) for name, kind in kinds.items()}
+    rows = grids.read_sheets(cells, sheet, header_row, lossless)
+    if dates := [name for name, kind in kinds.items() if kind == "date"]:
+        timed = rows.agg(*[F.bool_or(column(name) != midnight(name)) for name in dates]).first()
+        rows = rows.withColumns({name: day_of(name) for name, has_times in zip(dates, timed) if not has_times})
     return rows.withColumns({name: F.lit(None) for name, kind in kinds.items() if kind is None})

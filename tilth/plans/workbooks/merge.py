@@ -7,28 +7,52 @@ not use that role, and its ``texts`` by column number, of which the sheet's widt
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.text import read_as
 from tilth.operators.columns import union_all
 from tilth.operators.joins import join_on, outer_join
 from tilth.operators.ordered import OrderedGroups
-from tilth.plans.workbooks.grids import NAME_ROW, SHEET, data_cells
+from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS
+from tilth.plans.workbooks.grids import NAME_ROW, SHEET, data_cells, without_blanks
 from tilth.session import staged
 
-KIND_OF_ROLE = {"site": "integer", "date": "date", "time_s": "clock", "level": "number", "replicate": "integer"}
+KIND_OF_ROLE = {
+    "site": "integer",
+    "treatment_number": "integer",
+    "date": "date",
+    "sampled_at": "datetime",
+    "time_s": "clock",
+    "level": "number",
+    "rp": "integer",
+}
+# The columns that say where and when a value was measured. Of two names for a role, the first that a sheet has counts.
+SERIES_KEYS = {role: [name, WEATHER_COLUMNS.by_role.get(role, name)] for role, name in SOIL_COLUMNS.by_role.items()}
 # Key cells that cannot be read are compared as text, so that "spring" matches neither "autumn" nor an empty cell.
 KEYS = [*KIND_OF_ROLE, "unreadable"]
 
 
+def with_roles(columns: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Make a layout of sheets' named columns, given the names that each role may have."""
+    named = {name: (role, names.index(name)) for role, names in keys.items() for name in names}
+    role, rank = (F.coalesce(*[F.when(F.col("name") == name, own[n]) for name, own in named.items()]) for n in (0, 1))
+    return columns.withColumn("role", F.when(rank == F.min(rank).over(Window.partitionBy(*SHEET, role)), role))
+
+
+def row_keys(cells: DataFrame, row: Sequence[str]) -> DataFrame:
+    """The typed keys alone, for each ``row`` of cells with ``role`` and ``text``. Unreadable ones are null."""
+    texts = cells.groupBy(*row).agg(*_key_texts())
+    return texts.withColumns({role: read_as(kind, role) for role, kind in KIND_OF_ROLE.items()})
+
+
 def keyed_rows(cells: DataFrame, row: Sequence[str]) -> DataFrame:
     """Gather cells with ``col_no``, ``role`` and ``text`` into keyed rows, identified by ``row``."""
     rows = cells.groupBy(*SHEET, *row).agg(
         F.map_from_entries(F.collect_list(F.struct("col_no", "text"))).alias("texts"),
-        *[F.max(F.when(F.col("role") == role, F.col("text"))).alias(role) for role in KIND_OF_ROLE],
+        *_key_texts(),
     )
     typed = {role: read_as(kind, role) for role, kind in KIND_OF_ROLE.items()}
     leftovers = [F.when(value.isNull(), F.concat(F.lit(f"{role}="), role)) for role, value in typed.items()]
@@ -36,8 +60,9 @@ def keyed_rows(cells: DataFrame, row: Sequence[str]) -> DataFrame:
 
 
 def existing_rows(cells: DataFrame, layout: DataFrame) -> DataFrame:
-    """The keyed rows, with their ``row_no``, of the sheets in a layout."""
-    return keyed_rows(join_on(data_cells(_laid_out(cells, layout)), layout, [*SHEET, "col_no"], "left"), ["row_no"])
+    """The keyed rows, with their ``row_no``, of the sheets in a layout. Marks such as ``NA`` are empty cells."""
+    filled = data_cells(without_blanks(_laid_out(cells, layout)))
+    return keyed_rows(join_on(filled, layout, [*SHEET, "col_no"], "left"), ["row_no"])
 
 
 def merge_rows(
@@ -59,6 +84,10 @@ def merge_rows(
     return union_all([_winning_cells(numbered, layout, overwrite), headers])
 
 
+def _key_texts() -> list[Column]:
+    return [F.max(F.when(F.col("role") == role, F.col("text"))).alias(role) for role in KIND_OF_ROLE]
+
+
 def _laid_out(cells: DataFrame, layout: DataFrame) -> DataFrame:
     return join_on(cells, layout.select(SHEET).distinct(), SHEET, "left_semi")
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.columns import union_tagged
+from tilth.plans.exports.export import Measurements
 from tilth.plans.series.directives import Directive, collect_directives
-from tilth.plans.series.selection import select_series
-from tilth.plans.workbooks import glossary, grids, inference, review, routing, samples, series
-from tilth.session import staged, work_folder
+from tilth.plans.workbooks import glossary, grids, inference, observations, review, routing, samples, series
+from tilth.session import output_folder, staged, work_folder
 from tilth.sources import workbooks
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.files import unpack_archive
@@ -38,26 +38,47 @@ def _restore_inbox(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     return inbox, unpack_archive(read_table(spark, data_dir, "workbook_files"), inbox, "workbook_id", workbooks.SUFFIX)
 
 
-def _decode_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workbooks.decode_workbooks(workbooks.read_workbook_folder(spark, *_restore_inbox(spark, data_dir)))
+def _outline_inbox(spark: SparkSession, data_dir: str, last_row: int) -> DataFrame:
+    return workbooks.decode_folder(spark, *_restore_inbox(spark, data_dir), lambda cells: grids.outline(cells, last_row))
+
+
+def _all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.with_drafts(*read_tables(spark, data_dir, "workbook_cells", "draft_cells"))
+
+
+def _import(spark: SparkSession, data_dir: str, summarise: bool) -> DataFrame:
+    factors, output = read_table(spark, data_dir, "unit_factors"), output_folder(spark, "workbook_import")
+    return samples.import_own_samples(_all_cells(spark, data_dir), output, unit_factors=factors, summarise=summarise)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox as one table of typed cells. Unreadable files are published as a quarantine list."""
-    decoded = staged(_decode_inbox(spark, data_dir))
-    publish(workbooks.unreadable_files(decoded), work_folder(spark, "rejected_workbooks"))
+    decoded = staged(workbooks.decode_folder(spark, *_restore_inbox(spark, data_dir)))
+    publish(workbooks.unreadable_files(decoded), output_folder(spark, "rejected_workbooks"))
     return workbooks.readable_cells(decoded)
 
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every file in the inbox."""
-    return grids.list_sheets(_decode_inbox(spark, data_dir))
+    return grids.list_sheets(_outline_inbox(spark, data_dir, last_row=0))
 
 
 def publish_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The glossary of the inbox, with codes and descriptions from the dictionaries in it."""
     inbox, register = _restore_inbox(spark, data_dir)
-    return glossary.publish_from_folder(spark, inbox, work_folder(spark, "glossary"), register=register)
+    return glossary.publish_from_folder(spark, inbox, output_folder(spark, "glossary"), register=register)
+
+
+def glossary_against_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox's variables in their own old glossaries and in the archived dictionaries, and where those disagree."""
+    (inbox, register), output = _restore_inbox(spark, data_dir), output_folder(spark, "glossary")
+    return glossary.compare_with_dictionary(spark, inbox, _cells(spark, data_dir), output, register=register)
+
+
+def pool_workbook_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data of all archived template sheets as one long table in common units."""
+    cells, factors = read_tables(spark, data_dir, "workbook_cells", "unit_factors")
+    return observations.pool_observations(cells, factors, output_folder(spark, "observations"))
 
 
 def sheet_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +98,7 @@ def build_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_glossaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One glossary of archive and inbox, to compare newly handed-in variables and units with the known ones."""
-    inbox = staged(workbooks.readable_cells(_decode_inbox(spark, data_dir)))
+    inbox = staged(workbooks.readable_cells(_outline_inbox(spark, data_dir, grids.NAME_ROW)))
     catalogs = {"archive": _cells(spark, data_dir), "inbox": inbox}
     return union_tagged({name: glossary.list_variables(cells) for name, cells in catalogs.items()}, "source")
 
@@ -112,10 +133,10 @@ def export_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_into_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived template sheets, as cells, filled with the series of the sites that they name."""
-    stored = select_series(*read_tables(spark, data_dir, "records", "datasets"))
-    output = work_folder(spark, "workbook_export")
-    return series.export_into_workbooks(stored, _directives(spark, data_dir), _cells(spark, data_dir), output)
+    """The template sheets of archive and drafts, as cells, filled with the series that each workbook requests."""
+    store = Measurements(*read_tables(spark, data_dir, "records", "datasets", "valuetypes"))
+    requests, output = read_table(spark, data_dir, "export_requests"), output_folder(spark, "workbook_export")
+    return series.export_into_workbooks(store, requests, _all_cells(spark, data_dir), output)
 
 
 def rename_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +150,13 @@ def merge_key_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_samples_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived growth sheets, as cells, filled with their own workbook's samples."""
-    return samples.import_own_samples(_cells(spark, data_dir), work_folder(spark, "workbook_import"))
+    """The growth sheets of archive and drafts, as cells, filled with their own workbook's samples."""
+    return _import(spark, data_dir, summarise=False)
+
+
+def summarise_workbook_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the growth sheets, once they are filled with the means, deviations and counts of their samples."""
+    return samples.sheet_values(_import(spark, data_dir, summarise=True))
 
 
 def sheet_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,12 @@ def skip_report(
     asked = asked.join(directive_table(cells.sparkSession, directives), "step")
     delivering = datasets.join(records.select("dataset_id").distinct(), "dataset_id", "left_semi")
     delivering = delivering.where(F.isnotnull("site_id")).select("valuetype_id", F.lit(True).alias("has_data"))
-    dated = header_cells(cells).where(F.col("name").isin(*DATE_NAMES)).select(*SHEET, F.lit(True).alias("has_date"))
+    return skip_reasons(lookup(asked, delivering.distinct(), ["valuetype_id"]), cells, directives)
+
 
-    asked = lookup(asked, delivering.distinct(), ["valuetype_id"])
+def skip_reasons(asked: DataFrame, cells: DataFrame, directives: Sequence[Directive]) -> DataFrame:
+    """Of rows that pair a workbook with a directive, and have ``has_data`` true or null, those that are skipped."""
+    dated = header_cells(cells).where(F.col("name").isin(*DATE_NAMES)).select(*SHEET, F.lit(True).alias("has_date"))
     asked = lookup(asked, find_columns(cells, {d.variable for d in directives}), ["workbook_id", "variable"])
     asked = lookup(asked, dated.distinct(), SHEET)
     obstacle = (

@@ -2,19 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.functions.text import as_clock_seconds, as_number, is_blank
+from tilth.functions.times import clock_text
+from tilth.functions.values import finite
 from tilth.operators.joins import join_on, lookup
+from tilth.plans.samples.harmonise import DATE, TIME
+from tilth.plans.samples.plots import TREATMENT
+from tilth.plans.samples.replicates import COUNT, DEVIATION_SUFFIX
 from tilth.plans.workbooks import grids, merge
 from tilth.plans.workbooks.grids import SHEET
-from tilth.session import staged
+from tilth.session import literal_table, staged
+from tilth.sources.catalog import SCHEMAS
 from tilth.sources.tables import publish
 
 SAMPLES_SHEET, NAMES_SHEET, IDS_SHEET, GROWTH_SHEET = "Samples", "variables", "ids", "FINAL_GROWTH"
-_TREATMENT = "treatment_number"
 # The columns that are merge keys if both sheets have them, in key order, with their roles.
-_KEY_ROLES = {_TREATMENT: "site", "date_of_measurement": "date", "RP": "replicate"}
+_KEY_ROLES = {TREATMENT: "treatment_number", DATE: "sampled_at", "RP": "rp"}
+
+
+@dataclass(frozen=True)
+class SheetNames:
+    """What the workbooks call their samples, the sheet to fill, their two mapping sheets and the id column."""
+
+    samples: str = SAMPLES_SHEET
+    target: str = GROWTH_SHEET
+    variables: str = NAMES_SHEET
+    ids: str = IDS_SHEET
+    id_column: str = "id"
 
 
 def standard_names(cells: DataFrame) -> DataFrame:
@@ -49,7 +68,7 @@ def import_plans(cells: DataFrame, target_sheet: str = GROWTH_SHEET) -> DataFram
     sheets = cells.where(F.col("sheet").isin(SAMPLES_SHEET, target_sheet)).groupBy("workbook_id")
     with_both = sheets.agg(F.count_distinct("sheet").alias("n_sheets")).where(F.col("n_sheets") == 2)
     candidates = F.lit(list(_KEY_ROLES))
-    keys = F.when(F.array_contains("shared", _TREATMENT), F.array_join(F.array_intersect(candidates, "shared"), ","))
+    keys = F.when(F.array_contains("shared", TREATMENT), F.array_join(F.array_intersect(candidates, "shared"), ","))
     return with_both.join(names, "workbook_id", "left").select(
         "workbook_id",
         keys.alias("merge_keys"),
@@ -59,49 +78,136 @@ def import_plans(cells: DataFrame, target_sheet: str = GROWTH_SHEET) -> DataFram
 
 
 def import_own_samples(
-    cells: DataFrame, output: str, target_sheet: str = GROWTH_SHEET, id_column: str = "id", overwrite: bool = False
+    cells: DataFrame,
+    output: str,
+    names: SheetNames = SheetNames(),
+    *,
+    unit_factors: DataFrame | None = None,
+    summarise: bool = False,
+    overwrite: bool = False,
 ) -> DataFrame:
-    """Merge every workbook's samples into its target sheet, and publish those as ``<output>/cells``.
+    """Merge every workbook's samples into its target sheet, and publish those sheets as ``<output>/cells``.
 
-    A sample without a treatment number of its own gets the one that the workbook's id sheet lists for
-    its ``id_column``. Workbooks whose samples cannot be placed go to ``<output>/skipped_workbooks``.
+    The samples first get their workbook's standard names and treatment numbers, and are multiplied by its
+    ``unit_factors``. They merge on the treatment, and on the date with its time and the replicate number if
+    both sheets have them. With ``summarise``, each treatment and date instead gives one row of means,
+    deviations and a count.
+
+    ``<output>/skipped_workbooks`` says why a workbook's samples were left out. A summary also lists its
+    ``dropped_samples``, which lack a treatment or date, and the ``unreadable_cells`` that it passed over.
     """
-    ids = grids.read_mappings(cells, IDS_SHEET).toDF("workbook_id", "text", "treatment")
-    sources = staged(_source_columns(cells, ids, id_column))
-    layout = staged(_target_layout(cells, sources, target_sheet))
-    skipped = sources.select("workbook_id").distinct().join(layout, "workbook_id", "left_anti")
-    publish(skipped.withColumn("reason", F.lit("no_shared_treatment_number")), f"{output}/skipped_workbooks")
-
-    samples = grids.data_cells(grids.sheet_cells(cells, SAMPLES_SHEET), header_row=1)
-    samples = join_on(samples, sources, ["workbook_id", "sheet_pos", "col_no"])
-    translated = join_on(samples.where("by_id"), ids, ["workbook_id", "text"]).withColumn("text", F.col("treatment"))
-    values = (
-        samples.where(~F.col("by_id"))
-        .unionByName(translated.drop("treatment"))
-        .groupBy("workbook_id", F.struct("sheet_pos", "row_no").alias("source"), "name")
-        .agg(F.min_by("text", "by_id").alias("text"))
+    if unit_factors is None:
+        unit_factors = literal_table(cells.sparkSession, [], SCHEMAS["unit_factors"])
+    cells = staged(cells.where(F.col("sheet").isin(names.samples, names.target, names.variables, names.ids)))
+    samples, target = grids.pooled_sheet(cells, names.samples, header_row=1), grids.pooled_sheet(cells, names.target)
+    factors = grids.column_factors(unit_factors).where(F.col("sheet") == names.samples).drop("sheet")
+    keys = [TREATMENT, DATE] if summarise else list(_KEY_ROLES)
+    role = F.coalesce(*[F.when(F.isnotnull("source_col") & (F.col("name") == key), _KEY_ROLES[key]) for key in keys])
+    columns = staged(
+        _mapped_columns(cells, samples, names)
+        .join(grids.columns_by_name(target), ["workbook_id", "name"], "full")
+        .join(factors, ["workbook_id", "name"], "full")
+        .join(grids.sheet_cells(cells, names.samples).select("workbook_id").distinct(), "workbook_id", "right")
+        .withColumn("role", role)
     )
-    incoming = staged(merge.keyed_rows(join_on(values, layout, ["workbook_id", "name"]), ["source"]))
-    merged = merge.merge_rows(cells, staged(merge.existing_rows(cells, layout)), incoming, layout, overwrite)
-    return publish(merged, f"{output}/cells")
+    skipped = publish(_obstacles(columns, keys if summarise else [TREATMENT]), f"{output}/skipped_workbooks")
+    columns = staged(columns.where(F.isnotnull("col_no")).join(skipped, "workbook_id", "left_anti"))
+
+    values = staged(_mapped_cells(cells, samples, columns, names))
+    incoming = _summaries(values, columns, output) if summarise else _replicates(values)
+    layout = columns.select(*SHEET, "col_no", "name", "role")
+    existing, incoming = staged(merge.existing_rows(target, layout)), staged(merge.keyed_rows(incoming, ["source"]))
+    return publish(merge.merge_rows(target, existing, incoming, layout, overwrite), f"{output}/cells")
 
 
-def _source_columns(cells: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """The leftmost sample column of each standard name, and the id column as a second treatment column."""
-    names = standard_names(cells)
-    own_ids = names.where((F.col("source_name") == id_column) | (F.col("name") == id_column))
-    own_ids = own_ids.join(ids.select("workbook_id").distinct(), "workbook_id", "left_semi")
+def sheet_values(merged: DataFrame) -> DataFrame:
+    """Merged sheets with a row for every cell, filled or not, beside its row's treatment and date.
+
+    A cell is given as ``value`` if it is a number and else as ``text``.
+    """
+    layout = merge.with_roles(grids.columns_by_name(merged), {_KEY_ROLES[key]: [key] for key in (TREATMENT, DATE)})
+    text = F.try_element_at("texts", "col_no")
+    return join_on(merge.existing_rows(merged, layout), layout.where(F.isnull("role")), SHEET).select(
+        "workbook_id",
+        TREATMENT,
+        F.col("sampled_at").alias(DATE),
+        F.col("name").alias("variable"),
+        as_number(text).alias("value"),
+        F.when(as_number(text).isNull(), text).alias("text"),
+    )
+
+
+def _mapped_columns(cells: DataFrame, samples: DataFrame, names: SheetNames) -> DataFrame:
+    """The ``source_col`` of each standard ``name``: the leftmost, or the id column if the treatment goes ``by_id``."""
+    own = grids.columns_by_name(samples, header_row=1).withColumnRenamed("name", "source")
+    has_ids = grids.sheet_cells(cells, names.ids).select("workbook_id", F.lit(True).alias("has_ids")).distinct()
+    renamed = F.coalesce("target", "source")
+    by_id = F.isnotnull("has_ids") & (renamed == names.id_column)
     return (
-        names.withColumn("by_id", F.lit(False))
-        .unionByName(own_ids.withColumns({"name": F.lit(_TREATMENT), "by_id": F.lit(True)}))
-        .groupBy("workbook_id", "sheet_pos", "name", "by_id")
-        .agg(F.min("col_no").alias("col_no"))
+        lookup(own, grids.read_mappings(cells, names.variables), ["workbook_id", "source"])
+        .transform(lookup, has_ids, ["workbook_id"])
+        .groupBy("workbook_id", F.when(by_id, TREATMENT).otherwise(renamed).alias("name"))
+        .agg(F.min_by("col_no", F.struct(~by_id, "col_no")).alias("source_col"), F.bool_or(by_id).alias("by_id"))
     )
 
 
-def _target_layout(cells: DataFrame, sources: DataFrame, target_sheet: str) -> DataFrame:
-    """The columns of the target sheets that share a treatment number with their workbook's samples."""
-    role = F.coalesce(*[F.when(F.col("name") == name, role) for name, role in _KEY_ROLES.items()])
-    keys = sources.select("workbook_id", "name", role.alias("role")).dropna().distinct()
-    layout = lookup(grids.columns_by_name(grids.sheet_cells(cells, target_sheet)), keys, ["workbook_id", "name"])
-    return join_on(layout, layout.where(F.col("role") == "site").select(SHEET), SHEET, "left_semi")
+def _obstacles(columns: DataFrame, required: list[str]) -> DataFrame:
+    shared = F.isnotnull("source_col") & F.isnotnull("col_no")
+    reason = F.when(F.count("col_no") == 0, "no_target_sheet")
+    for name in required:
+        reason = reason.when(~F.bool_or(shared & (F.col("name") == name)), f"no_shared_{name}")
+    reason = reason.when(F.bool_or(F.isnotnull("factor") & ~shared), "factor_for_unshared_column")
+    return columns.groupBy("workbook_id").agg(reason.alias("reason")).dropna()
+
+
+def _mapped_cells(cells: DataFrame, samples: DataFrame, columns: DataFrame, names: SheetNames) -> DataFrame:
+    """The sample cells, by their ``source`` row, each with the target column that shares its name, if there is one."""
+    own = grids.data_cells(samples, header_row=1).selectExpr("workbook_id", "row_no source", "col_no source_col", "text")
+    ids = grids.read_mappings(cells, names.ids, withdrawable=True).toDF("workbook_id", "text", "target")
+    placed = join_on(own, columns, ["workbook_id", "source_col"], "left").fillna({"by_id": False})
+    translated = lookup(placed.where("by_id"), ids.where(~is_blank("target")), ["workbook_id", "text"])
+    return placed.where("NOT by_id").unionByName(translated.drop("text").withColumnRenamed("target", "text"))
+
+
+def _replicates(values: DataFrame) -> DataFrame:
+    converted = F.when(F.isnull("role"), finite(as_number("text") * F.col("factor")).cast("string"))
+    return values.dropna(subset=["col_no", "text"]).withColumn("text", F.coalesce(converted, "text"))
+
+
+def _summaries(values: DataFrame, columns: DataFrame, output: str) -> DataFrame:
+    """The cells of one row per treatment and date. Deviations and the count win over samples' columns of their name."""
+    row, group, name = ["workbook_id", "source"], ["workbook_id", TREATMENT, "sampled_at"], F.col("name")
+    keys = staged(merge.row_keys(values, row).select(*row, *group[1:]))
+    unplaced = keys.where(F.isnull(TREATMENT) | F.isnull("sampled_at"))
+    publish(unplaced.withColumnRenamed("source", "row_no"), f"{output}/dropped_samples")
+
+    is_measure = F.isnotnull("source_col") & ~name.isin(*_KEY_ROLES)
+    reading = F.when(name == TIME, as_clock_seconds("text")).otherwise(as_number("text") * F.nvl("factor", F.lit(1)))
+    measured = values.where(is_measure).withColumn("value", finite(reading))
+    unreadable = measured.where(F.isnull("value")).selectExpr("workbook_id", "source row_no", "name variable", "text")
+    publish(unreadable, f"{output}/unreadable_cells")
+
+    def cell(rank: int, column_name: Column, text: Column) -> Column:
+        return F.struct(F.lit(rank).alias("rank"), column_name.alias("name"), text.cast("string").alias("text"))
+
+    keys, source = keys.dropna(), F.struct(*group[1:]).alias("source")
+    readings = measured.join(keys, row).groupBy(*group, "name")
+    statistics = readings.agg(F.avg("value").alias("mean"), F.stddev("value").alias("stdev"), F.count("value").alias("n"))
+    leftmost = F.col("source_col") == F.min("source_col").over(Window.partitionBy("workbook_id"))
+    measures = columns.where(is_measure).select("workbook_id", "name", leftmost.alias("counted"))
+    results = F.array(
+        cell(0, F.lit(TREATMENT), F.col(TREATMENT)),
+        cell(0, F.lit(DATE), F.regexp_replace(F.col("sampled_at").cast("string"), " 00:00:00", "")),
+        cell(0, F.when(F.col("counted"), COUNT), F.zeroifnull("n")),
+        cell(0, F.when(name != TIME, F.concat(name, F.lit(DEVIATION_SUFFIX))), finite("stdev")),
+        cell(1, name, F.when(name == TIME, clock_text(F.floor("mean"))).otherwise(finite("mean").cast("string"))),
+    )
+    return (
+        join_on(keys.select(group).distinct(), measures, ["workbook_id"], "left")
+        .join(statistics, [*group, "name"], "left")
+        .select("workbook_id", source, F.inline(results))
+        .transform(join_on, columns, ["workbook_id", "name"])
+        .groupBy(*SHEET, "source", "col_no", "role")
+        .agg(F.min_by("text", "rank").alias("text"))
+        .dropna(subset=["text"])
+    )

@@ -2,101 +2,138 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilth.functions.text import read_as
 from tilth.functions.times import clock_text
 from tilth.operators.joins import join_on, lookup
-from tilth.operators.ordered import OrderedGroups
-from tilth.plans.series.directives import Directive, directive_table, standard_values
-from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS, KeyColumns
-from tilth.plans.workbooks import grids, merge
+from tilth.operators.upsert import StepwiseUpsert
+from tilth.plans.exports.export import Measurements
+from tilth.plans.series.directives import Directive, collect_directives, directive_table, standard_values
+from tilth.plans.series.selection import attach_metadata, select_days
+from tilth.plans.workbooks import grids, merge, routing
 from tilth.plans.workbooks.grids import SHEET
-from tilth.plans.workbooks.routing import find_columns
 from tilth.session import staged
 from tilth.sources.tables import publish
 
-_ROLES = ["site", "date", "time_s", "level"]
+_ROLES = list(merge.SERIES_KEYS)
+_CRITERIA = ["project_id", "site_id", "valuetype_id"]
 
 
 def export_into_workbooks(
-    series: DataFrame,
-    directives: Sequence[Directive],
-    cells: DataFrame,
-    output: str,
-    key_columns: Sequence[KeyColumns] = (SOIL_COLUMNS, WEATHER_COLUMNS),
-    overwrite: bool = False,
+    store: Measurements, requests: DataFrame, cells: DataFrame, output: str, overwrite: bool = False
 ) -> DataFrame:
-    """Merge a series table into all workbooks, and publish the sheets concerned as ``<output>/cells``.
+    """Give every workbook the series that it requests, and publish the sheets concerned as ``<output>/cells``.
 
-    In each workbook a variable goes to the last template sheet that has it, and rows merge on
-    whichever of the ``key_columns`` that sheet has. A workbook documents its own trial, so a sheet
-    gets the series of the sites that it already names. Variables that cannot be written to their
-    sheet are listed in ``<output>/skipped_variables``.
+    A request names a ``workbook_id``, ``first_day`` and ``last_day``, a ``site_id`` or a ``valuetype_id`` or both,
+    and optionally a ``project_id``. A record that several requests of one workbook select counts once. In each
+    workbook a variable goes to the last template sheet that has it, blank or not, and merges on whichever of site,
+    date, time and level that sheet has, exactly as :mod:`tilth.operators.upsert` merges.
+
+    Nothing is left out silently. Under ``output`` go the ``empty_requests`` that select no dataset, the
+    ``skipped_variables`` of the requested value types with their reasons, the ``unfilled_sheets`` that have a
+    variable but got no row, and the ``multiplied_keys`` that got several values from one directive.
     """
-    directives = [directive for directive in directives if not directive.problem]
-    columns = grids.columns_by_name(grids.template_cells(cells))
-    routes = find_columns(cells, {directive.variable for directive in directives})
-    routes = staged(join_on(routes, _key_places(columns, key_columns), SHEET))
-    role = F.coalesce(*[F.when(F.col("col_no") == F.col(f"{role}_at"), role) for role in _ROLES])
-    obstacle = (
-        F.when(F.isnull("date_at"), "no_date_column")
-        .when(F.isnull("site_at"), "no_site_column")
-        .when(role.isNotNull(), "key_column")
+    spark, directives = cells.sparkSession, collect_directives(store.valuetypes, store.marker)
+    described = directive_table(spark, directives)
+    headers = staged(grids.template_cells(cells).where(F.col("row_no") == grids.NAME_ROW))
+    layout = staged(merge.with_roles(grids.columns_by_name(headers), merge.SERIES_KEYS))
+    routes = staged(_routes(headers, layout, directives).join(described, "variable"))
+    open_routes = routes.where(F.isnull("problem") & F.isnull("role") & F.isnotnull("date_at"))
+
+    chosen = staged(_requested_datasets(requests, store.datasets))
+    wanted = join_on(chosen, open_routes, ["workbook_id", "valuetype_id"], "left_semi")
+    values = standard_values(_requested_series(store, wanted), directives, by=["workbook_id"])
+    own_keys = [F.when(F.isnotnull(f"{role}_at"), F.col(role)).alias(role) for role in _ROLES]
+    values = staged(join_on(values, open_routes, ["workbook_id", "step"]).select(*SHEET, *own_keys, "step", "value"))
+    update, delivered = StepwiseUpsert(values, [*SHEET, *_ROLES]), staged(values.select(*SHEET, "step").distinct())
+
+    asked = _asked(requests, chosen, described, routes, delivered)
+    reports = {
+        "empty_requests": requests.join(chosen.select("request_no").distinct(), "request_no", "left_anti"),
+        "skipped_variables": routing.skip_reasons(asked, headers, directives),
+        "unfilled_sheets": routes.select(SHEET).subtract(delivered.select(SHEET)),
+        "multiplied_keys": update.multiplying_keys().join(described.select("step", "variable"), "step").drop("step"),
+    }
+    for name, report in reports.items():
+        publish(report, f"{output}/{name}")
+    layout = join_on(layout, delivered, SHEET, "left_semi")
+    existing, incoming = merge.existing_rows(cells, layout), _as_keyed_rows(update.offers(), open_routes, overwrite)
+    return publish(merge.merge_rows(cells, staged(existing), staged(incoming), layout, overwrite), f"{output}/cells")
+
+
+def _routes(headers: DataFrame, layout: DataFrame, directives: Sequence[Directive]) -> DataFrame:
+    """Each variable's column and its ``role``, with the column number of each key of that sheet as ``<role>_at``."""
+    places = [F.max(F.when(F.col("role") == role, F.col("col_no"))).alias(f"{role}_at") for role in _ROLES]
+    return (
+        routing.find_columns(headers, {directive.variable for directive in directives})
+        .join(layout.drop("name"), [*SHEET, "col_no"])
+        .join(layout.groupBy(*SHEET).agg(*places), SHEET)
     )
-    publish(routes.select(*SHEET, "variable", obstacle.alias("reason")).dropna(), f"{output}/skipped_variables")
-
-    routes = routes.where(obstacle.isNull())
-    places = routes.select(*SHEET, *[f"{role}_at" for role in _ROLES]).distinct()
-    layout = staged(join_on(columns, places, SHEET).select(*SHEET, "col_no", "name", role.alias("role")))
-    existing = staged(merge.existing_rows(cells, layout))
-
-    routed = {row.variable for row in routes.select("variable").distinct().collect()}
-    directives = [directive for directive in directives if directive.variable in routed]
-    wanted = join_on(existing.select(*SHEET, "site").dropna().distinct(), routes, SHEET)
-    wanted = wanted.join(directive_table(cells.sparkSession, directives).select("variable", "step"), "variable")
-    values = standard_values(series, directives).distinct()
-    incoming = staged(_as_keyed_rows(join_on(values, wanted, ["site", "step"]), places, overwrite))
-    return publish(merge.merge_rows(cells, existing, incoming, layout, overwrite), f"{output}/cells")
-
-
-def _key_places(columns: DataFrame, key_columns: Sequence[KeyColumns]) -> DataFrame:
-    """Per sheet, the column number of each key as ``<role>_at``, null if it has none."""
-    names = {role: [getattr(spelling, role) for spelling in key_columns] for role in _ROLES}
-    return columns.groupBy(*SHEET).agg(
-        *[F.min(F.when(F.col("name").isin(names[role]), F.col("col_no"))).alias(f"{role}_at") for role in _ROLES]
+
+
+def _requested_datasets(requests: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Pair requests with their datasets. Each dataset lists the ways of asking for it, for an equi-join."""
+    ways = [
+        F.struct(*[F.when(F.lit(given), F.col(name)).alias(name) for name, given in zip(_CRITERIA, named)])
+        for named in itertools.product((True, False), repeat=len(_CRITERIA))
+        if any(named[1:])
+    ]
+    way = F.explode(F.array_distinct(F.array(*ways))).alias("way")
+    offered = datasets.where(F.isnotnull("site_id")).select("dataset_id", "valuetype_id", way)
+    days = F.struct("first_day", "last_day").alias("days")
+    asking = requests.where("first_day <= last_day").withColumn("way", F.struct(*_CRITERIA))
+    return asking.select("request_no", "workbook_id", days, "way").join(offered, "way").drop("way")
+
+
+def _requested_series(store: Measurements, wanted: DataFrame) -> DataFrame:
+    """The series table of the wanted datasets and days, with each record once for every workbook that wants it."""
+    periods = staged(wanted.groupBy("workbook_id", "dataset_id").agg(F.collect_set("days").alias("periods")))
+    extent = periods.agg(F.min(F.array_min("periods.first_day")), F.max(F.array_max("periods.last_day"))).first()
+    datasets = store.datasets.join(periods, "dataset_id", "left_semi")
+    in_a_period = F.exists("periods", lambda days: F.col("date").between(days["first_day"], days["last_day"]))
+    return attach_metadata(select_days(store.records, *extent), datasets).join(periods, "dataset_id").where(in_a_period)
+
+
+def _asked(
+    requests: DataFrame, chosen: DataFrame, described: DataFrame, routes: DataFrame, delivered: DataFrame
+) -> DataFrame:
+    """The directives of each workbook's requested value types. Data was looked for only where it had a route."""
+    pair, keys = ["workbook_id", "valuetype_id"], ["workbook_id", "step"]
+    asked = requests.select(pair).union(chosen.select(pair)).distinct().join(described, "valuetype_id")
+    outcomes = routes.select(*keys, "role", "date_at").join(delivered.select(*keys, "sheet"), keys, "left")
+    came_back_empty = F.isnotnull("date_at") & F.isnull("sheet")
+    return lookup(asked, outcomes, keys).select(
+        *pair,
+        "position",
+        "variable",
+        F.coalesce("problem", F.when(F.isnotnull("role"), "key_column")).alias("problem"),
+        F.when(~came_back_empty, True).alias("has_data"),
     )
 
 
-def _as_keyed_rows(values: DataFrame, places: DataFrame, overwrite: bool) -> DataFrame:
-    """Put values side by side. Of two directives for one cell the first wins, or the last when overwriting."""
-    row = [*SHEET, *_ROLES, "source"]
-    offer = F.struct("col_no", (-F.col("step") if overwrite else F.col("step")).alias("rank"), "value")
-    rows = _assign_rows(values).groupBy(*row).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
+def _as_keyed_rows(rows: DataFrame, routes: DataFrame, overwrite: bool) -> DataFrame:
+    """Spell out keys and offers as cells. Of two offers for one cell the first wins, or the last when overwriting."""
 
     def cell(col_no: Column, text: Column) -> Column:
         return F.struct(col_no.alias("col_no"), text.cast("string").alias("text"))
 
-    winners = F.filter("offers", lambda own, index: ~own["col_no"].eqNullSafe(F.get("offers", index - 1)["col_no"]))
-    value_cells = F.transform(winners, lambda own: cell(own["col_no"], own["value"]))
+    columns = F.map_from_entries(F.collect_list(F.struct("step", "col_no"))).alias("column_of")
+    targets = routes.groupBy(*SHEET, *[f"{role}_at" for role in _ROLES]).agg(columns)
+    offers = F.reverse("offers") if overwrite else F.col("offers")
+    offered = F.transform(offers, lambda offer: cell(F.element_at("column_of", offer["step"]), offer["value"]))
+    winners = F.filter("offered", lambda own, index: F.array_position("offered.col_no", own["col_no"]) == index + 1)
     shown = {role: F.col(role) for role in _ROLES} | {"time_s": clock_text("time_s")}
     key_cells = [F.when(text.isNotNull(), cell(F.col(f"{role}_at"), text)) for role, text in shown.items()]
-    texts = F.map_from_entries(F.concat(F.array_compact(F.array(*key_cells)), value_cells))
-    unused_keys = [F.lit(None).cast("bigint").alias("replicate"), F.lit("").alias("unreadable")]
-    return lookup(rows, places, SHEET).select(*row, *unused_keys, texts.alias("texts"))
-
-
-def _assign_rows(values: DataFrame) -> DataFrame:
-    """Blank out the keys that a value's sheet lacks, and number the values that then share a key as ``source``.
-
-    They go to successive rows in order of level and time, instead of being paired with every value of the
-    other variables. A row thus gets at most one value from each directive.
-    """
-    optional = [F.when(F.isnotnull(f"{role}_at"), F.col(role)).alias(role) for role in ("time_s", "level")]
-    reading = F.struct("level", "time_s", "value").alias("reading")
-    values = staged(values.select(*SHEET, "site", "date", *optional, "step", "col_no", reading))
-    order = OrderedGroups(values, [*_ROLES, *SHEET, "step"], ["reading"])
-    numbered = order.with_running_sum(values, "source", F.lit(1))
-    return numbered.withColumn("value", F.col("reading.value")).where(F.isnotnull("value"))
+    texts = F.map_from_entries(F.concat(F.array_compact(F.array(*key_cells)), winners))
+    unused = {role: read_as(kind, F.lit("")) for role, kind in merge.KIND_OF_ROLE.items() if role not in _ROLES}
+    return (
+        lookup(rows, targets, SHEET)
+        .withColumn("offered", offered)
+        .select(*SHEET, *_ROLES, F.col("offers").alias("source"), texts.alias("texts"))
+        .withColumns({**unused, "unreadable": F.lit("")})
+    )

@@ -35,10 +35,11 @@ def duckdb_sql() -> dict[str, str]:
     ``a as b`` lets the first stand in for the second, also within the files that use that.
     """
     files = {name: Path(inspect.getfile(query)).with_name(f"{name}.sql") for name, query in all_queries().items()}
-    return {name: _with_shared(file.read_text("utf-8")) for name, file in files.items() if file.exists()}
+    return {name: with_shared_sql(file.read_text("utf-8")) for name, file in files.items() if file.exists()}
 
 
-def _with_shared(sql: str) -> str:
+def with_shared_sql(sql: str) -> str:
+    """Put before a statement the shared tables that its first line names."""
     tables: dict[str, str] = {}
 
     def add_used(text: str) -> None:

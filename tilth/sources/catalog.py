@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.operators.columns import normalise_missing
 from tilth.session import configure
 
+_CELLS = "workbook_id bigint, sheet_pos int, sheet string, row_no int, col_no int, text string"
 SCHEMAS = {
     "records": "dataset_id bigint, time timestamp_ntz, value double, stored_at timestamp_ntz",
     "datasets": "dataset_id bigint, project_id bigint, site_id bigint, valuetype_id bigint, level double",
@@ -31,8 +32,14 @@ SCHEMAS = {
         "weather_station_id bigint, weather_date date, t_min double, t_max double, t_mean double, rain double, "
         "humidity double, radiation double, wind_run double, wind_max double, evaporation double, note string"
     ),
-    "workbook_cells": "workbook_id bigint, sheet_pos int, sheet string, row_no int, col_no int, text string",
+    "workbook_cells": _CELLS,
     "workbook_files": "workbook_id bigint, path string, content binary",
+    "draft_cells": _CELLS,
+    "export_requests": (
+        "request_no bigint, workbook_id bigint, project_id bigint, site_id bigint, valuetype_id bigint, "
+        "first_day date, last_day date"
+    ),
+    "unit_factors": "entry_no bigint, workbook_id bigint, sheet string, variable_name string, factor double",
 }
 
 

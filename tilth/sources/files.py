@@ -8,13 +8,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tilth.operators.columns import union_all
 
-_FILES_PER_SUBFOLDER = 10_000
+_FILES_PER_SUBFOLDER = 1_000
+# What a file name has room for beside its id and suffix.
+_LONGEST_LABEL = 220
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,22 +39,29 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix:
 
 
 def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
-    """Add to each row of a register the ``content`` of its file, ``<id><suffix>``.
+    """The rows of a register with the ``content`` of their files, which are named ``<id><suffix>``.
 
-    A file that is missing or empty has null content, so that checks still see it. Files that Spark's text
-    writer has put into a folder of that name are read too, without the line end that it adds.
+    A file named ``<id>.<label><suffix>`` by :func:`unpack_archive` carries its row in its name, so it needs no
+    join and its bytes are never shuffled. A file that is missing or empty has null content, so that checks
+    still see it. Files that Spark's text writer has put into a folder of such a name are read too, without
+    the line end that it adds.
     """
-    path, content = F.col("path"), F.col("content")
-    file_id = F.regexp_extract(path, rf"[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
+    path, content = F.col("_metadata.file_path"), F.col("content")
+    name = rf"[/=](-?\d+)(?:\.([\w-]+))?{re.escape(suffix)}(?:/part-[^/]+)?\z"
+    file_id = F.regexp_extract(path, name, 1).try_cast("bigint").alias(id_column)
+    label = F.regexp_extract(path, name, 2)
     original = F.when(path.endswith(suffix), content).otherwise(content.substr(F.lit(1), F.length(content) - 1))
+    details = F.from_json(F.unbase64(F.translate(label, "-_", "+/")).cast("string"), register.drop(id_column).schema)
     files = read_folder(register.sparkSession.read, folder, f"{{{suffix},.txt}}")
-    files = files.select(file_id.alias(id_column), original.alias("content"))
-    # Two joins instead of one left join: this way the side that can be broadcast is the register.
-    return union_all([files.join(register, id_column), register.join(files, id_column, "left_anti")])
+    labelled = files.where(label != "").select(file_id, details.alias("details"), original.alias("content"))
+    plain = files.where(label == "").select(file_id, original.alias("content"))
+    missing = register.join(files.select(file_id), id_column, "left_anti")
+    parts = [labelled.select(id_column, "details.*", "content"), missing]
+    return union_all(parts if plain.drop("content").isEmpty() else [*parts, plain.join(register, id_column)])
 
 
 def unpack_archive(archive: DataFrame, folder: str, id_column: str, suffix: str) -> DataFrame:
-    """Restore the ``content`` of an archive table as files ``<id><suffix>``, and return their register.
+    """Restore the ``content`` of an archive table as files for :func:`read_registered`, and return their register.
 
     The executors write the files, so ``folder`` must be on shared storage, and it must be new. On storage
     that PyArrow cannot open, Spark's slower text writer does it, with a folder around each file.
@@ -61,33 +70,42 @@ def unpack_archive(archive: DataFrame, folder: str, id_column: str, suffix: str)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    contents = archive.select(id_column, F.col("content").cast("binary")).where(F.length("content") > 0)
+    name = F.concat(F.concat_ws(".", id_column, _label(archive.drop(id_column, "content").columns)), F.lit(suffix))
+    contents = archive.select(id_column, name.alias("name"), F.col("content").cast("binary"))
+    contents = contents.where(F.length("content") > 0)
     uri = location.toUri().toASCIIString()
     try:
         FileSystem.from_uri(uri)
     except (pa.ArrowException, OSError):
-        named = contents.select(F.concat(id_column, F.lit(suffix)).alias("name"), F.col("content").cast("string"))
+        named = contents.select("name", F.col("content").cast("string"))
         named.write.mode("append").partitionBy("name").text(folder, compression="none")
     else:
-        _write_directly(contents, uri, suffix)
+        _write_directly(contents, uri)
     return archive.drop("content")
 
 
-def _write_directly(contents: DataFrame, uri: str, suffix: str) -> None:
+def _label(columns: list[str]) -> Column:
+    """The columns as JSON in letters that any file name may hold, or null if that is too long for one."""
+    details = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    label = F.translate(F.base64(details.cast("binary")), "+/=\r\n", "-_")
+    return F.when(F.length(label) <= _LONGEST_LABEL, label)
+
+
+def _write_directly(contents: DataFrame, uri: str) -> None:
     """Each file appears at once and always with the same bytes, which makes repeated tasks harmless."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
-            ids = batch.column(0).to_pylist()
+            ids, names = batch.column(0).to_pylist(), batch["name"].to_pylist()
             subfolders = [f"{root}/{file_id // _FILES_PER_SUBFOLDER}" for file_id in ids]
             for subfolder in set(subfolders):
                 storage.create_dir(subfolder)
-            for subfolder, file_id, content in zip(subfolders, ids, batch.column(1)):
+            for subfolder, name, content in zip(subfolders, names, batch["content"]):
                 unfinished = f"{subfolder}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(unfinished) as file:
                     file.write(content.as_buffer())
-                storage.move(unfinished, f"{subfolder}/{file_id}{suffix}")
+                storage.move(unfinished, f"{subfolder}/{name}")
             yield batch.select([0])
 
     contents.mapInArrow(write, contents.schema[:1]).write.format("noop").mode("append").save()

@@ -22,6 +22,8 @@ TIME_COLUMN = "TIMESTAMP"
 CHANNELS = tuple(f"SEVolt_Avg({number})" for number in range(1, 13))
 SUFFIX = ".dat"
 _HEADER_LINES = 4
+# Up to this many channels of all loggers together are broadcast, at eight bytes each, so that no file is shuffled.
+MAX_BROADCAST_CHANNELS = 10_000_000
 
 
 def read_logger_folder(
@@ -91,7 +93,10 @@ def check_files(files: DataFrame, channel_map: DataFrame, channels: Sequence[str
     ``unmapped_channel`` that applies, or ``ok``. ``first_bad_line`` and ``channel`` locate the
     fault. A file passes or fails as a whole, because dropping single lines would hide damage.
     """
-    checked = split_files(lookup(files, channel_datasets(channel_map, channels), ["datalogger"]))
+    datasets = channel_datasets(channel_map, channels)
+    if datasets.count() * len(channels) <= MAX_BROADCAST_CHANNELS:
+        datasets = F.broadcast(datasets)
+    checked = split_files(lookup(files, datasets, ["datalogger"]))
     named = F.size(F.array_except(F.lit([TIME_COLUMN, *channels]), "names")) == 0
     unmapped = F.coalesce(F.array_position(F.transform("datasets", lambda d: d.isNull()), True), F.lit(1))
     verdict = (

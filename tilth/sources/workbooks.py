@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tilth.functions.times import SECONDS_PER_DAY, at_clock, clock_text
+from tilth.operators.joins import join_on
 from tilth.operators.ordered import sorted_with_position
 from tilth.sources import xlsx
 from tilth.sources.files import read_folder, read_registered
@@ -25,17 +27,24 @@ _FORMAT_DECORATION = r'(?i)"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]'
 _LAST_DAY = dt.date(9999, 12, 31)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
-    """One row per ``.xlsx`` file: ``workbook_id``, ``path`` and ``content``.
+def decode_folder(
+    spark: SparkSession,
+    folder: str,
+    register: DataFrame | None = None,
+    reduce: Callable[[DataFrame], DataFrame] = lambda decoded: decoded,
+) -> DataFrame:
+    """:func:`decode_workbooks` for the ``.xlsx`` files in a folder, each by the task that reads it.
 
-    A ``register`` supplies the first two for files named ``<workbook_id>.xlsx``. Without one, the
-    files are numbered in the order of their paths.
+    A ``register`` supplies ``workbook_id`` and ``path`` for files named by their id. Without one, the files are
+    numbered in the order of their paths. That takes a join, so it comes after ``reduce``, which is to leave out
+    the cells that the caller does not need.
     """
     if register is not None:
-        return read_registered(folder, register, "workbook_id", SUFFIX)
+        return reduce(decode_workbooks(read_registered(folder, register, "workbook_id", SUFFIX)))
     files = read_folder(spark.read, folder, SUFFIX)
     numbered = sorted_with_position(files.select("path"), [F.col("path")], "workbook_id")
-    return files.join(numbered, "path").select("workbook_id", "path", "content")
+    reduced = reduce(decode_workbooks(files.withColumn("workbook_id", F.lit(0))))
+    return join_on(reduced.drop("workbook_id"), numbered, ["path"]).select(reduced.columns)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

@@ -95,10 +95,10 @@ def _cells(content: bytes) -> Iterator[tuple]:
         for position, sheet in enumerate(sheets, 1):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
             with archive.open(relations[attributes["id"]][1]) as grid:
-                values = list(_values(grid, texts)) or [(1, 1, None, None, 0)]
-            for *cell, style in values:
-                format_id = formats.get(style, 0)
-                yield position, attributes["name"], *cell, format_id, codes.get(format_id), from_1904
+                values = _values(grid, texts)
+                for *cell, style in itertools.chain([next(values, (1, 1, None, None, 0))], values):
+                    format_id = formats.get(style, 0)
+                    yield position, attributes["name"], *cell, format_id, codes.get(format_id), from_1904
 
 
 def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
