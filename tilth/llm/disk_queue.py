@@ -10,10 +10,12 @@ import numpy.typing as npt
 
 from tilth.llm.arrays import offsets_of
 
+_BLOCKS_IN_MEMORY = 8
+
 
 @dataclass(frozen=True)
 class Scratch:
-    """A task's working space. It handles ``block`` items at a time, and anything longer is a file in ``folder``.
+    """A task's working space. It handles ``block`` items at a time, and keeps long arrays in files in ``folder``.
 
     The files have no name, so they vanish with their arrays or with a lost executor. Without a folder,
     everything stays in memory.
@@ -23,7 +25,7 @@ class Scratch:
     block: int
 
     def zeros(self, length: int, dtype: npt.DTypeLike) -> np.ndarray:
-        if self.folder is None or length <= self.block:
+        if self.folder is None or length <= _BLOCKS_IN_MEMORY * self.block:
             return np.zeros(length, dtype)
         with tempfile.TemporaryFile(dir=self.folder) as file:
             return np.asarray(np.memmap(file, dtype, "w+", shape=length))

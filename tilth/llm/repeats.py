@@ -15,7 +15,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest_of
 
@@ -27,7 +27,7 @@ from tilth.operators.joins import join_on
 from tilth.session import shared_folder, staged
 
 # A stretch of a document: the document's identity, and the byte of it at which the stretch begins.
-_PLACE = "place struct<identity: struct<id: long, hash: long>, origin: int>"
+_PLACE = "struct<identity: struct<id: long, hash: long>, origin: int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _BYTES_AT_ONCE = 4 << 20
@@ -40,7 +40,7 @@ _POSITION_BITS = np.uint64(0xFFFFFFFF)
 def remove_repeats(
     docs: DataFrame,
     window: int = 400,
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 3 << 20,
     block_items: int = 1 << 19,
     spill_folder: str | None = None,
 ) -> DataFrame:
@@ -50,8 +50,8 @@ def remove_repeats(
     ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``, exclusive ``end``) and the bytes ``kept``,
     which may begin or end within a character.
 
-    Shards hold about ``shard_bytes``, and a task sorts one with ``block_items`` per array in memory; neither changes
-    the result. The rest goes to ``spill_folder``, a path that the executors have mounted. It defaults to the
+    Shards hold about ``shard_bytes``, and a task sorts one ``block_items`` suffixes at a time; neither changes
+    the result. Long arrays go to ``spill_folder``, a path that the executors have mounted. It defaults to the
     shared folder if that is such a path; with neither, shards are sorted in memory.
 
     A null text is empty, and a text shorter than the window is kept. A repeated row repeats its text, so both
@@ -60,38 +60,41 @@ def remove_repeats(
     if min(window, shard_bytes, block_items) < 1:
         raise ValueError("window, shard_bytes and block_items must be at least 1")
     scratch = Scratch(spill_folder or _mounted_shared_folder(docs.sparkSession), block_items)
-    texts = docs.select(
-        F.struct(identity("text"), F.lit(0).alias("origin")).alias("place"),
-        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"),
-    )
+    texts = docs.select(_whole(identity("text")), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
     spans = (
         _repeated_spans(texts, window, math.ceil(window / 3), shard_bytes, scratch)
-        .groupBy(F.struct("identity", F.lit(0).alias("origin")).alias("place"))
+        .groupBy(_whole(F.col("identity")))
         .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
     marked = texts.join(spans, "place", "left").select("place.identity.id", "data", "spans")
     return marked.mapInArrow(_remove, _RESULT)
 
 
+def _whole(document: Column) -> Column:
+    """The place of a whole document. With one type for all places, both joins with the texts share one shuffle."""
+    return F.struct(document, F.lit(0)).cast(_PLACE).alias("place")
+
+
 def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int, scratch: Scratch) -> DataFrame:
     """Spans of documents (``identity, start, end``) that together cover the repeated windows among ``texts``.
 
     A core that has too many different fragments for one shard is split: those fragments are cut again with a
     shorter ``stride``, which makes their cores longer. At stride 1 a core is its window and has one fragment.
     """
-    schema = f"{_PLACE}, start int, end int, core long, digest long"
+    schema = f"place {_PLACE}, start int, end int, last_end int, core long, digest long"
     fragments = staged(texts.mapInArrow(lambda batches: _fragments(batches, window, stride), schema))
     shared = staged(join_on(fragments, fragments.groupBy("core").count().where("count > 1"), ["core"], "left_semi"))
+    copied = (F.count("*") > 1) | F.bool_or(F.col("last_end") > F.col("end"))
     distinct = staged(
         shared.groupBy("core", "digest")
-        .agg(F.count("*").alias("copies"), F.min(F.struct("place", "start", "end")).alias("first"))
-        .select("core", "digest", "copies", "first.*")
+        .agg(copied.alias("copied"), F.min(F.struct("place", "start", "end")).alias("first"))
+        .select("core", "digest", "copied", "first.*")
     )
     length = F.col("end") - F.col("start")
     undecided = staged(
         distinct.groupBy("core")
-        .agg(F.count("*").alias("variants"), F.min("copies").alias("rarest"), F.sum(length).alias("bytes"))
-        .where("variants > 1 AND rarest = 1")
+        .agg(F.count("*").alias("variants"), F.every("copied").alias("all_copied"), F.sum(length).alias("bytes"))
+        .where("variants > 1 AND NOT all_copied")
         .select("core", "bytes", ((F.col("bytes") > shard_bytes) & F.lit(stride > 1)).alias("crowded"))
     )
     to_sort, any_crowded = undecided.agg(F.expr("sum(bytes) FILTER (WHERE NOT crowded)"), F.bool_or("crowded")).first()
@@ -106,8 +109,8 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
             F.substring("data", F.col("start") + 1, length).alias("data"),
         )
     )
-    copies = shared.join(distinct.where("copies > 1"), ["core", "digest"], "left_semi")
-    spans = copies.select("place.identity", start.alias("start"), (start + length).alias("end"))
+    copies = shared.join(distinct.where("copied"), ["core", "digest"], "left_semi")
+    spans = copies.selectExpr("place.identity", "place.origin + start AS start", "place.origin + last_end AS end")
     if any_crowded:
         cut = staged(cut)
         crowded = cut.where("crowded").select("place", "data")
@@ -123,6 +126,10 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
 
 
 def _fragments(batches: Iterator[pa.RecordBatch], window: int, stride: int) -> Iterator[pa.RecordBatch]:
+    """Each fragment with the hashes of its core and of all its bytes.
+
+    Periodic text gives the same fragment over and over. Such a series is one row, which reaches to ``last_end``.
+    """
     core_length = window - stride + 1
     for batch in batches:
         for rows in text_slices(batch["data"], _BYTES_AT_ONCE):
@@ -132,8 +139,10 @@ def _fragments(batches: Iterator[pa.RecordBatch], window: int, stride: int) -> I
                 for start, end, core in _cut_at_cores(text, window, stride)
             ]
             row, start, end, core, digest = np.array(found, np.uint64).reshape(-1, 5).view(np.int64).T
-            columns = [batch["place"].take(row), start.astype(np.int32), end.astype(np.int32), core, digest]
-            yield pa.record_batch(columns, names=["place", "start", "end", "core", "digest"])
+            first = changes(row, core, digest)
+            extents = [np.int32(edge) for edge in (start[first], end[first], end[np.roll(first, -1)])]
+            columns = [batch["place"].take(row[first]), *extents, core[first], digest[first]]
+            yield pa.record_batch(columns, names=["place", "start", "end", "last_end", "core", "digest"])
 
 
 def _cut_at_cores(text: bytes, window: int, stride: int) -> Iterator[list[int]]:
