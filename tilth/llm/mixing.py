@@ -71,7 +71,8 @@ class Mix:
             F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"),
             (F.sum("n_words") == F.max("size")).alias("whole"),
         )
-        text = F.when(F.col("whole"), F.col("document.text")).otherwise(F.concat_ws("", F.flatten(_cut(_WORD_AND_SPACE))))
+        some_words = F.concat_ws("", F.flatten(_cut(_WORD_AND_SPACE)))
+        text = F.when(F.col("whole"), F.col("document.text")).otherwise(some_words)
         return rewritten(with_documents(passes, self.docs, *_CONTENT), text)
 
 
@@ -164,10 +165,11 @@ def _fill_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     block = F.when(place < full_blocks, permuted(place, full_blocks, F.xxhash64("key", epoch))).otherwise(place)
     length = F.least(F.lit(block_words), F.least(size, words - epoch * size) - place * block_words)
     slot = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64("key", draw), "name", draw)) - 1
-    return (
+    # A few counts become many slots, which Spark cannot foresee: it must neither merge their tasks nor broadcast them.
+    return staged(
         _draw_counts(drawn, shard_blocks, seed)
         .join(drawn, "source_no")
-        .repartition("shard")
+        .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard")
         .withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
         .withColumns({"epoch": _div(draw, per_pass), "place": draw % per_pass})
         .select("shard", slot.alias("slot"), "source_no", epoch, block.alias("block"), length.alias("length"))
