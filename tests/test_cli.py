@@ -115,7 +115,8 @@ def test_an_export_fills_a_cell_that_is_marked_as_missing(spark, table, run, boo
 
 
 def test_a_glossary_from_a_separate_dictionary_with_its_own_column_names(spark, run, book, tmp_path, output):
-    (tmp_path / "words.xlsx").write_bytes(workbook({"Words": [["Meaning", "Name", "Code"], ["Daylight", "light", "LUX"]]}))
+    entries = [["Meaning", "Name", "Code"], ["Daylight", "light", "LUX"]]
+    (tmp_path / "words.xlsx").write_bytes(workbook({"Words": entries}))
     lookup = ["--lookup-sheet", "Words", "--lookup-columns", "Name", "Code", "Meaning"]
     run("glossary", book, "--dictionary", tmp_path / "words.xlsx", *lookup)
     described = read_parquet(spark, f"{output}/glossary").select("variable_name", "code_query", "description")

@@ -75,7 +75,8 @@ def test_replicates_are_converted_pooled_and_summarised(spark, table, output):
     names = [TREATMENT, DATE, "height", "height_stdev", "number_of_samples", TIME]
     first = [["id", DATE, "height", "height_stdev"], ["A", "2026-04-01", 100, 9], ["A", "2026-04-01", "NA"], ["B", "x"]]
     second = [[TIME, "height", DATE, "id"], ["9:00:00", 300, "2026-04-01", "A"], ["9:00:03", "tall", "2026-04-01", "A"]]
-    sheets = {"Samples": first, "ids": [[], [7, "A"]], "FINAL_GROWTH": template(names, [7, "2026-04-01", "n/a"]), "2": second}
+    growth = template(names, [7, "2026-04-01", "n/a"])
+    sheets = {"Samples": first, "ids": [[], [7, "A"]], "FINAL_GROWTH": growth, "2": second}
     misconfigured = {"Samples": [names[:2]], "FINAL_GROWTH": template(names)}
     cells = table("workbook_cells", *cells_of(1, sheets), *cells_of(2, misconfigured)).replace("2", "Samples", "sheet")
     factors = [(1, 1, "Samples", "height", 9.0), (2, 1, "Samples", "height", 0.01), (3, 2, "Samples", "height", 1.0)]
@@ -93,7 +94,7 @@ def test_each_workbook_gets_what_it_requests_on_its_own_keys(spark, table, outpu
     water = [(1, 7, 5, 10, 0.1), (2, 7, 5, 10, 0.3), (3, 8, 6, 10, None), (6, 7, 9, 10, None)]
     datasets = table("datasets", *water, (4, 7, 6, 13, None), (5, 7, 6, 13, None), (7, 7, 9, 13, None))
     comments = {10: f"STDVAR: water*100, mean\nSTDVAR: n, size\nSTDVAR: {DEPTH}", 13: "STDVAR: table\nSTDVAR: table*0"}
-    store = Measurements(records, datasets, table("valuetypes", *[(n, None, None, text) for n, text in comments.items()]))
+    store = Measurements(records, datasets, table("valuetype_id bigint, comment string", *comments.items()))
     books = [
         {"OLD": template([SITE, DATE, "water"]), "SOIL": template([SITE, DATE, DEPTH, "water"], [5, first, ".10", 9])},
         {"SOIL": template([SITE, DATE, "water", "n"], [5, first, "NA"], [4])},
@@ -103,7 +104,8 @@ def test_each_workbook_gets_what_it_requests_on_its_own_keys(spark, table, outpu
     ]
     cells = table("workbook_cells", *[cell for n, book in enumerate(books) for cell in cells_of(n, book)])
     asked = [(0, 7, 5, None), (1, None, 5, 10), (2, None, 6, None), (2, 8, None, 10), (3, 7, 5, 10), (4, 7, 9, None)]
-    requests = table("export_requests", *[(n, *own, first, first) for n, own in enumerate([*asked, (0, 7, None, None)])])
+    asked += [(0, 7, None, None)]
+    requests = table("export_requests", *[(n, *own, first, first) for n, own in enumerate(asked)])
     found = data_rows(export_into_workbooks(store, requests, cells, output), 4)
     assert {book: rows for (book, _), rows in found.items()} == {
         0: [["5", "2026-04-01", ".10", "9"], ["5", "2026-04-01", "0.3", "0.3"]],
@@ -177,7 +179,7 @@ def grids(sample_data):
 
 
 def test_import_of_the_sample_workbooks(spark, sample_data, grids):
-    all_factors, expected = sql_rows("-- uses: column_factors\nFROM column_factors WHERE sheet = 'Samples'", sample_data), {}
+    all_factors, expected = sql_rows("-- uses: column_factors\nFROM column_factors", sample_data), {}
     for book in {book for book, _ in grids}:
         samples, target, *mappings = (
             grids.get((book, name), {}) for name in ("Samples", "FINAL_GROWTH", "variables", "ids")
@@ -188,7 +190,7 @@ def test_import_of_the_sample_workbooks(spark, sample_data, grids):
         if by_id := ids and "id" in own:
             own[TREATMENT] = own.pop("id")
         shared = {name: col_no for name, col_no in places(target).items() if name in own}
-        factors = {name: factor for owner, _, name, factor in all_factors if owner == book}
+        factors = {name: factor for *owner, name, factor in all_factors if owner == [book, "Samples"]}
         if {TREATMENT, *factors} <= shared.keys():
             incoming = []
             for row in below(samples, 1):
@@ -204,7 +206,8 @@ def test_import_of_the_sample_workbooks(spark, sample_data, grids):
 
 def requested_values(book, data_dir):
     """What an export of just this workbook's records writes: per directive, the site, date, clock, level and value."""
-    selects = " AND ".join(f"(r.{name} IS NULL OR r.{name} = d.{name})" for name in ("project_id", "site_id", "valuetype_id"))
+    criteria = ("project_id", "site_id", "valuetype_id")
+    selects = " AND ".join(f"(r.{name} IS NULL OR r.{name} = d.{name})" for name in criteria)
     own_records = f"""FROM records s WHERE EXISTS (
         FROM export_requests r, datasets d
         WHERE workbook_id = {book} AND d.dataset_id = s.dataset_id AND {selects}
@@ -225,8 +228,8 @@ def test_export_into_the_sample_workbooks_against_one_merge_per_directive(spark,
         home = {variable: sheet for sheet in sheets for variable in places(grids[sheet])}
         for (_, _, variable), values in sorted(requested_values(book, sample_data).items()):
             named = places(grids[home[variable]]) if variable in home else {}
-            site_at, date_at = named.get(SITE) or named.get("weather_station_id"), named.get(DATE) or named.get("weather_date")
-            if date_at:
+            site_at = named.get(SITE) or named.get("weather_station_id")
+            if date_at := named.get(DATE) or named.get("weather_date"):
                 keys, sheet = [site_at, date_at, named.get(TIME), named.get(DEPTH)], home[variable]
                 cells = (zip([*keys, named[variable]], row) for row in values)
                 incoming = [{col_no: str(text) for col_no, text in row if col_no and text is not None} for row in cells]

@@ -110,7 +110,7 @@ def _import_samples(options: argparse.Namespace) -> None:
 
 def _glossary(options: argparse.Namespace) -> None:
     """List the sheets, variables and units of a folder of workbooks, with codes and descriptions."""
-    source = glossary.LookupSheet(options.lookup_sheet, options.lookup_row, options.own_workbook, *options.lookup_columns)
+    lookup = options.lookup_sheet, options.lookup_row, options.own_workbook, *options.lookup_columns
     glossary.publish_from_folder(
         build_session(),
         options.folder,
@@ -118,7 +118,7 @@ def _glossary(options: argparse.Namespace) -> None:
         unit_row=options.unit_row,
         name_row=options.name_row,
         excluded=options.exclude,
-        source=source,
+        source=glossary.LookupSheet(*lookup),
         dictionary=options.dictionary,
         as_csv=options.csv,
     )

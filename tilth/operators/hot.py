@@ -27,7 +27,7 @@ _BYTES_PER_FIELD = 8
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of all hot groups, each with its estimated ``_size``, and whether they are ``few`` enough to broadcast."""
+    """The keys and estimated ``_size`` of all hot groups, and whether they are ``few`` enough to broadcast."""
 
     sized: DataFrame
     few: bool

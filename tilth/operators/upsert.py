@@ -58,7 +58,7 @@ class StepwiseUpsert:
         return _merge(sheet, [_typed_like(side, sheet) for side in self._sides()], self._key_names, offered, overwrite)
 
     def offers(self) -> DataFrame:
-        """The rows that the merges bring to a sheet: the keys, and the ``offers`` of ``step`` and non-null ``value``."""
+        """The rows that the merges bring to a sheet: the keys, and ``offers`` of ``step`` and non-null ``value``."""
         sides = self._sides()
         wide = outer_join(sides, self._key_names) if len(sides) > 1 else (sides or [self._values])[0]
         offers = F.array(*[F.struct(F.lit(step), F.col(f"_new_{step}").alias("value")) for step in self.steps])

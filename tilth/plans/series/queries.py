@@ -101,7 +101,8 @@ def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh_after_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily means as of the first publication, refresh them, and show what changed."""
-    (records, datasets), output = read_tables(spark, data_dir, "records", "datasets"), output_folder(spark, "daily_means")
+    records, datasets = read_tables(spark, data_dir, "records", "datasets")
+    output = output_folder(spark, "daily_means")
     store, early = open_store(spark, work_folder(spark, "store")), F.col("stored_at") < moment(FIRST_PUBLICATION)
     for load in (early, ~early):
         append_records(records.where(load), store.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -31,6 +32,7 @@ class LookupSheet:
 
 OLD_GLOSSARY = LookupSheet("Glossary", header_row=4, own_workbook=True)
 DICTIONARY = LookupSheet("Dictionary", header_row=1, own_workbook=False)
+_PLACE = ["workbook_id", "sheet_pos", "col_no"]
 
 
 def list_variables(
@@ -93,9 +95,8 @@ def publish_from_folder(
     cells = readable_cells(outlined)
     entries = cells if dictionary is None else _dictionary_cells(spark, dictionary, output, source)
     glossary = add_definitions(list_variables(cells, unit_row, name_row, excluded), entries, source)
-    place = ["workbook_id", "sheet_pos", "col_no"]
-    glossary = glossary.select(*place, "sheet", "variable_name", "unit_or_type", "code_query", "description")
-    return (CsvTable if as_csv else Table)(spark, f"{output}/glossary").publish(glossary.orderBy(*place))
+    glossary = glossary.select(*_PLACE, "sheet", "variable_name", "unit_or_type", "code_query", "description")
+    return (CsvTable if as_csv else Table)(spark, f"{output}/glossary").publish(glossary.orderBy(*_PLACE))
 
 
 def compare_with_dictionary(
@@ -116,7 +117,8 @@ def compare_with_dictionary(
     """
     cells = readable_cells(_outline_folder(spark, folder, output, register, NAME_ROW, old))
     names = grids.header_cells(grids.template_cells(cells, [*NON_TEMPLATE_SHEETS, old.sheet]))
-    before = read_definitions(cells, old).withColumnsRenamed({"code_query": "old_code", "description": "old_description"})
+    earlier = {"code_query": "old_code", "description": "old_description"}
+    before = read_definitions(cells, old).withColumnsRenamed(earlier)
     now = read_definitions(_dictionary_cells(spark, dictionary, output, source), source)
     status = (
         F.when(F.isnull("in_dictionary"), "unknown")
@@ -124,12 +126,11 @@ def compare_with_dictionary(
         .when(F.col("old_code") != F.col("code_query"), "recoded")
         .otherwise("kept")
     )
-    place, looked_up = ["workbook_id", "sheet_pos", "col_no"], ["old_code", "old_description", "code_query", "description"]
     compared = (
         names.withColumnRenamed("name", "variable_name")
         .transform(lookup, before.withColumn("in_glossary", F.lit(True)), _scope(old))
         .transform(lookup, now.withColumn("in_dictionary", F.lit(True)), _scope(source))
-        .select(*place, "sheet", "variable_name", *looked_up, status.alias("status"))
+        .select(*_PLACE, "sheet", "variable_name", *earlier.values(), *earlier, status.alias("status"))
     )
     return publish(compared, f"{output}/comparison")
 
@@ -138,7 +139,8 @@ def _outline_folder(
     spark: SparkSession, folder: str, output: str, register: DataFrame | None, last_row: int, source: LookupSheet
 ) -> DataFrame:
     """Keep only the header rows and lookup sheets of a folder, and publish the list of its unreadable files."""
-    outlined = staged(decode_folder(spark, folder, register, lambda cells: grids.outline(cells, last_row, [source.sheet])))
+    reduce = functools.partial(grids.outline, last_row=last_row, whole_sheets=[source.sheet])
+    outlined = staged(decode_folder(spark, folder, register, reduce))
     publish(unreadable_files(outlined), f"{output}/rejected_files")
     return outlined
 

@@ -115,7 +115,8 @@ def read_sheets(cells: DataFrame, sheet: str | None, header_row: int, schema: Ma
     rows = join_on(data_cells(cells, header_row), wanted, [*SHEET, "col_no"], "left").groupBy(*SHEET, "row_no")
     rows = rows.agg(*[F.max(F.when(F.col("name") == name, F.col("text"))).alias(texts[name]) for name in schema])
     typed = {name: read_as(kind, texts[name]) for name, kind in schema.items()}
-    readable = {name: is_number(texts[name]) if schema[name] == "number" else typed[name].isNotNull() for name in schema}
+    readable = {name: value.isNotNull() for name, value in typed.items()}
+    readable |= {name: is_number(texts[name]) for name, kind in schema.items() if kind == "number"}
     unreadable = [(F.isnotnull(texts[name]) & ~readable[name]).cast("int") for name in schema]
     return rows.select(
         "workbook_id",

@@ -39,7 +39,8 @@ def _restore_inbox(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 
 
 def _outline_inbox(spark: SparkSession, data_dir: str, last_row: int) -> DataFrame:
-    return workbooks.decode_folder(spark, *_restore_inbox(spark, data_dir), lambda cells: grids.outline(cells, last_row))
+    inbox, register = _restore_inbox(spark, data_dir)
+    return workbooks.decode_folder(spark, inbox, register, lambda cells: grids.outline(cells, last_row))
 
 
 def _all_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,8 @@ def _obstacles(columns: DataFrame, required: list[str]) -> DataFrame:
 
 def _mapped_cells(cells: DataFrame, samples: DataFrame, columns: DataFrame, names: SheetNames) -> DataFrame:
     """The sample cells, by their ``source`` row, each with the target column that shares its name, if there is one."""
-    own = grids.data_cells(samples, header_row=1).selectExpr("workbook_id", "row_no source", "col_no source_col", "text")
+    own = grids.data_cells(samples, header_row=1)
+    own = own.selectExpr("workbook_id", "row_no AS source", "col_no AS source_col", "text")
     ids = grids.read_mappings(cells, names.ids, withdrawable=True).toDF("workbook_id", "text", "target")
     placed = join_on(own, columns, ["workbook_id", "source_col"], "left").fillna({"by_id": False})
     translated = lookup(placed.where("by_id"), ids.where(~is_blank("target")), ["workbook_id", "text"])
@@ -191,8 +192,8 @@ def _summaries(values: DataFrame, columns: DataFrame, output: str) -> DataFrame:
         return F.struct(F.lit(rank).alias("rank"), column_name.alias("name"), text.cast("string").alias("text"))
 
     keys, source = keys.dropna(), F.struct(*group[1:]).alias("source")
-    readings = measured.join(keys, row).groupBy(*group, "name")
-    statistics = readings.agg(F.avg("value").alias("mean"), F.stddev("value").alias("stdev"), F.count("value").alias("n"))
+    figures = F.avg("value").alias("mean"), F.stddev("value").alias("stdev"), F.count("value").alias("n")
+    statistics = measured.join(keys, row).groupBy(*group, "name").agg(*figures)
     leftmost = F.col("source_col") == F.min("source_col").over(Window.partitionBy("workbook_id"))
     measures = columns.where(is_measure).select("workbook_id", "name", leftmost.alias("counted"))
     results = F.array(

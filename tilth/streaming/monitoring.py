@@ -75,6 +75,9 @@ def watch_sensors(records: DataFrame, output: str, every: str | None = None) ->
     )
 
     def handle(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # A repeated batch has been written already, but must still run for its state to be saved.
+            batch.write.format("noop").mode("append").save()
         table.append(batch, label)
         if len(table.versions()) % _CHANGES_PER_SNAPSHOT == 0:
             table.publish(_newest(table.read()))
