@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tilth.llm.arrays import utf8
 from tilth.llm.documents import identity, with_documents
 from tilth.llm.linkage import LINK_SCHEMA, linked_groups, stars
+from tilth.operators.joins import join_on
 from tilth.session import staged
 
 BITS = 64
@@ -84,7 +85,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     keepers = rooted.groupBy("root").agg(F.min("first")["identity"].alias("keeper"))
-    return members, rooted.drop("first").join(keepers, "root")
+    return members, join_on(rooted.drop("first"), keepers, ["root"])
 
 
 def close_fingerprints(distinct: DataFrame, radius: int, tile_size: int) -> DataFrame:
@@ -93,7 +94,7 @@ def close_fingerprints(distinct: DataFrame, radius: int, tile_size: int) -> Data
     counted = distinct.select("fingerprint", _population_counts(widths).alias("counts"))
     sizes = counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
     tiles = staged(
-        counted.join(sizes, "counts")
+        join_on(counted, sizes, ["counts"])
         .groupBy(F.struct("counts", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("number")).alias("tile"))
         .agg(F.collect_list("fingerprint").alias("fingerprints"))
     )
