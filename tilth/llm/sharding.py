@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tilth.llm.documents import identity, with_documents
 from tilth.llm.offsets import with_offset
+from tilth.operators.joins import join_on
 from tilth.session import literal_table, staged
 
 _STOPS = "stop_arc int, first long, end long, shard int, first_slot long, hops int"
@@ -61,7 +62,7 @@ def assign_shards(docs: DataFrame, shards: int, virtual_nodes: int = 256, slack:
         ).withColumn("arc", arc_of("point"))
     )
     groups = keys.groupBy("point").count().where("count > 1")
-    waiting = staged(keys.join(groups, "point", "left").withColumn("single", F.isnull("count")).drop("count"))
+    waiting = staged(join_on(keys, groups, ["point"], "left").withColumn("single", F.isnull("count")).drop("count"))
     # At most two rows per virtual node, whatever the size of the corpus.
     arrivals = [(arc, count) for _, arc, count in sorted(waiting.groupBy("single", "arc").count().collect())]
     capacities = _capacities(sum(count for _, count in arrivals), shards, slack)
