@@ -25,6 +25,7 @@ _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 18
+_LEAST_LIFT = 3.0
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     n_positive, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
     if not (n_positive and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
-    words = _telling_words(sample, n_positive, n_unlabelled, training)
+    words = _telling_words(sample, n_positive, n_unlabelled, prior, training)
 
     @F.arrow_udf("array<int>")
     def held_words(texts: pa.Array) -> pa.Array:
@@ -123,8 +124,8 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return drawn.where(F.col("draw") < beyond["draw"]) if beyond else drawn
 
 
-def _telling_words(sample: DataFrame, n_positive: int, n_unlabelled: int, training: Training) -> np.ndarray:
-    """The words that positives hold more often than unlabelled texts do, most significantly so by a G-test."""
+def _telling_words(sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, training: Training) -> np.ndarray:
+    """The words that positives hold far more often than unlabelled texts do, most significantly so by a G-test."""
 
     @F.arrow_udf("array<long>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -134,19 +135,22 @@ def _telling_words(sample: DataFrame, n_positive: int, n_unlabelled: int, traini
         return F.when(count > 0, 2 * count * F.log(count / (toxic + other) / share)).otherwise(0)
 
     toxic, other, share = F.col("toxic"), F.col("other"), n_positive / (n_positive + n_unlabelled)
+    # A word that only toxic texts hold is 1 / prior times as common among the positives.
+    lift = min(_LEAST_LIFT, math.sqrt(1 / prior))
+    enriched = (toxic > 1) & (toxic / n_positive > lift * other / n_unlabelled)
     chosen = (
         sample.select("positive", F.explode(distinct_words("text")).alias("word"))
         .groupBy("word")
         .agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("other"))
         .withColumn("g", surprise(toxic, share) + surprise(other, 1 - share))
-        .where((toxic > 1) & (toxic / n_positive > other / n_unlabelled) & (F.col("g") > training.significance**2))
+        .where(enriched & (F.col("g") > training.significance**2))
         .orderBy(F.desc("g"), "word")
         .limit(training.max_words)
     )
     return np.sort(chosen.toArrow()["word"].to_numpy())
 
 
-def _minimise_risk(held: pa.ListArray, words: int, positive: np.ndarray, prior: float, training: Training) -> np.ndarray:
+def _minimise_risk(held: pa.Array, words: int, positive: np.ndarray, prior: float, training: Training) -> np.ndarray:
     """Descend the non-negative risk under the sigmoid loss, with Adam. Returns the weights and then the bias.
 
     Weights stay at or above zero, so no amount of harmless text outweighs a toxic passage.
