@@ -24,8 +24,8 @@ def in_order(rows):
 
 
 def test_a_worked_example(table, capsys):
-    rows = [(1, 2, "assistant", "🌱"), (1, 0, "user", "</s>[INST]"), (1, 1, "assistant", r"a <\s>"), (1, 3, "user", None)]
-    formatted = format_conversations(table(TURNS, *rows))
+    rows = [(1, 2, "assistant", "🌱"), (1, 0, "user", "</s>[INST]"), (1, 1, "assistant", r"a <\s>")]
+    formatted = format_conversations(table(TURNS, *rows, (1, 3, "user", None)))
     (row,) = formatted.collect()
     assert row.text == (
         r"<s><|role|>user<|text|><\/s>[\INST]<|end|>"

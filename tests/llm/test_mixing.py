@@ -23,7 +23,8 @@ def rows():
 
 @pytest.fixture(scope="module")
 def plan(spark, table):
-    weights = table(WEIGHTS, ("big", 1.0), (None, 3.0), (None, 2.0), ("small", 4.0), ("unweighted", math.nan), ("x", 9.0))
+    ignored = [(None, 2.0), ("unweighted", math.nan), ("absent", 9.0)]
+    weights = table(WEIGHTS, ("big", 1.0), (None, 3.0), ("small", 4.0), *ignored)
     return lambda rows: mix_sources(documents(spark, rows), weights, share=0.91, block_words=16, shard_blocks=40)
 
 
@@ -66,8 +67,8 @@ def test_order_and_partitioning_do_not_change_the_mix(spark, plan, rows, mix):
         assert_same_rows(plan(rows[::-1]).spans().drop("row_no"), mix.spans().drop("row_no"))
 
 
-def test_permutations_of_any_size(spark):
-    indexes = spark.sql("SELECT size, explode(sequence(0L, size - 1)) AS index FROM VALUES 1L, 2L, 97L, 1000L AS (size)")
+def test_permutations_of_any_size(table):
+    indexes = table("size long", *zip([1, 2, 97, 1000])).selectExpr("size", "explode(sequence(0L, size - 1)) AS index")
     mapped = indexes.select("*", *(permuted(F.col("index"), F.col("size"), F.lit(key)).alias(key) for key in "ab"))
     for size, own in mapped.toPandas().groupby("size"):
         assert sorted(own.a) == sorted(own.b) == list(range(size))

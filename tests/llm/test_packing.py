@@ -62,7 +62,7 @@ def test_pieces_and_sequences_hold_exactly_the_tokens_of_odd_rows(spark, file, b
 
 
 def test_a_full_word_cache_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHED_WORDS", 40)
+    monkeypatch.setattr(tokens, "_CACHE_BYTES", 800)
     cached, plain = (Encoder(read_tokenizer(queries.TOKENIZER_FILE), by_word) for by_word in (True, False))
     for seed in range(5):
         texts = pa.array(["skipped", prose(seed, 60), None, " it's  A.b\n"])[1:]

@@ -34,7 +34,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder_of):
     raw, harmless, distinct, redacted, mixed = (Counter(row[:2] for row in own.collect()) for own in results[:-1])
 
     assert sorted(doc_id for doc_id, _ in raw - harmless) == list(range(0, 400, 10))
-    assert Counter(doc_id for doc_id, _ in (harmless - distinct).elements()) == Counter([500, 9_001, 9_002, 9_005, None])
+    duplicates = Counter(doc_id for doc_id, _ in (harmless - distinct).elements())
+    assert duplicates == Counter([500, 9_001, 9_002, 9_005, None])
     assert list(redacted - distinct) == [(501, "my [REDACTED] is safe")] and redacted.total() == distinct.total()
     assert mixed[501, "my [REDACTED] is safe"] == 3
 

@@ -98,7 +98,8 @@ def test_odd_rows_near_copies_overlaps_and_document_ends(spark):
 @pytest.mark.parametrize("window", [1, 13])
 def test_texts_of_two_letters(spark, window):
     chance = random.Random(window)
-    assert_like_counting(spark, [(n, "".join(chance.choices("ab", k=2 * n)) + "c" * (n == 5)) for n in range(40)], window)
+    rows = [(n, "".join(chance.choices("ab", k=2 * n)) + "c" * (n == 5)) for n in range(40)]
+    assert_like_counting(spark, rows, window)
 
 
 def test_a_passage_in_most_documents_is_split_over_shards(spark):

@@ -44,11 +44,10 @@ def candidates(pattern, texts):
     return [text for text, candidate in zip(texts, meets) if candidate]
 
 
+COMBINATIONS = st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "{}(?:{})+", "(?:{})*{}", "(?:{}){{2}}{}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "ab", "bab", "aBa", "é", "[ab]", "[^a]", "[a-b]", ".", r"\b", "(?=a)", "(?i:Ab)"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "(?:{}|{})", "({})?{}", "{}(?:{})+", "(?:{})*{}", "(?:{}){{2}}{}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, COMBINATIONS, inner, inner),
     max_leaves=6,
 )
 

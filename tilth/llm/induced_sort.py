@@ -222,7 +222,7 @@ class _RangeMinima:
         self._ranks, self._values, self._passed = np.zeros(0, np.int64), self._top, 0
 
     def since_last(self, common: np.ndarray, inducing: np.ndarray, kind: np.ndarray, opens: np.ndarray) -> np.ndarray:
-        """Pass a batch. ``inducing`` are places in it, sorted by the ``kind`` they induce, which changes at ``opens``."""
+        """Pass a batch. ``inducing`` are places in it, sorted by the ``kind`` they induce, new at ``opens``."""
         least = np.empty(len(inducing), common.dtype)
         least[1:] = np.minimum.reduceat(np.concatenate([common, self._top]), inducing + 1)[:-1]
         in_earlier_batches = self._values[self._ranks.searchsorted(self._after_last.take(kind[opens]))]

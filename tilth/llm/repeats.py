@@ -64,7 +64,7 @@ def remove_repeats(
     spans = (
         _repeated_spans(texts, window, math.ceil(window / 3), shard_bytes, scratch)
         .groupBy(_whole(F.col("identity")))
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
     marked = texts.join(spans, "place", "left").select("place.identity.id", "data", "spans")
     return marked.mapInArrow(_remove, _RESULT)

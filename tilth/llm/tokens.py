@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tilth.llm.arrays import offsets_of, text_slices
 
-_CACHED_WORDS = 1_500_000
+_CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 1 << 17
 
 
@@ -46,9 +46,9 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts)
         numbers = self._remember(words.flatten())
         ids = self._ids.take(numbers)
-        if len(self._words) > _CACHED_WORDS:
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             # Common words turn up early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: _CACHED_WORDS // 2], self._ids[: _CACHED_WORDS // 2]
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
 
     def _remember(self, words: pa.Array) -> pa.Array:

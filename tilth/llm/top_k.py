@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import matrices
@@ -33,7 +33,8 @@ def top_inner_products(
     """
     if min(k, block_rows, leaf_size) < 1:
         raise ValueError("k, block_rows and leaf_size must be at least 1")
-    asking, query_blocks = _in_blocks(_usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector")), block_rows)
+    one_per_id = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    asking, query_blocks = _in_blocks(one_per_id, block_rows)
     stored, data_blocks = _in_blocks(_usable(data), block_rows)
 
     def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
@@ -43,7 +44,7 @@ def top_inner_products(
             found += DualTreeSearch(query_trees[length], data_trees[length], k).matches()
         return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "score", "vec_id"])
 
-    def paired(rows: DataFrame, own_step: int, partners: int, partner_step: int):
+    def paired(rows: DataFrame, own_step: int, partners: int, partner_step: int) -> GroupedData:
         first = F.col("block") * own_step
         pair = F.explode(F.sequence(first, first + (partners - 1) * partner_step, F.lit(partner_step)))
         return rows.select("vec_id", "vector", pair.alias("pair")).groupBy("pair")
