@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, handing each result on as a Parquet table in the shared folder."""
+    """Apply the stages to the folder's ``documents``, handing each result on as Parquet in the shared folder."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
