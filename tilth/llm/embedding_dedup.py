@@ -1,7 +1,9 @@
 """Near duplicates among embeddings: list each vector's spherical-cap filters, join on them, and verify.
 
-Equal vectors are handled once. The vectors in one filter are compared in tiles of bounded size, and a pair counts
-only in the lowest filter that it shares. Tasks pass on counts and spanning links, never the pairs themselves.
+Equal vectors are handled once. The vectors in one filter are compared in tiles of bounded size, and tasks pass on
+counts and spanning links, never the pairs themselves. Close vectors share many filters, but each pair must count
+once. A vector's *home* is its fullest filter; a pair with one home counts there, and any other in the lowest filter
+that it shares. So a large tight group is compared in its home, and most of its other filters are never opened.
 """
 
 from __future__ import annotations
@@ -12,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import changes, expand, matrices
+from tilth.llm.arrays import changes, matrices
 from tilth.llm.cap_filters import BOOKS, ProductCode
 from tilth.llm.linkage import LINK_SCHEMA, linked_groups, stars
 from tilth.llm.vectors import all_finite
@@ -37,8 +40,8 @@ def near_duplicate_vectors(
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id that
     links lead to) and ``kept``. Every link is verified in double precision. A pair is missed if it shares no
-    filter, which at the default ``effort`` befalls fewer than one in a thousand at the threshold and fewer still
-    above it. The lists of filters grow quickly with the effort and with thresholds below about 0.95.
+    filter, which at the default ``effort`` befalls about one in a thousand at the threshold, or fewer, and
+    fewer still above it. The lists of filters grow quickly with the effort and with thresholds below about 0.95.
 
     A row links with nothing if its id, label or vector is null, or the vector is zero or not finite. Vectors of
     different lengths do not link. Repeated rows link with each other, and are all kept if their id is the
@@ -101,8 +104,16 @@ def _with_filters(batches: Iterator[pa.RecordBatch], words: int, reach: float, s
 def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
     """The vectors of each cell, a pair of tiles (``low``, ``high``) of one shared filter, with the cell's task."""
     postings = distinct.select("node", "space", F.explode("filters").alias("filter"))
-    shared = postings.groupBy("space", "filter").count().where("count > 1")
-    shared = staged(shared.withColumn("tiles", F.ceil(F.col("count") / tile_rows)))
+    sizes = postings.groupBy("space", "filter").count().where("count > 1")
+    postings = staged(join_on(postings, sizes, ["space", "filter"]))
+    fullest = F.max(F.struct(F.col("count").alias("home_size"), F.col("filter").alias("home")))
+    postings = postings.withColumn("fullest", fullest.over(Window.partitionBy("node"))).select("*", "fullest.*")
+    shared = staged(
+        postings.groupBy("space", "filter", "count")
+        .agg(((F.min("home") < F.max("home")) | (F.min("home") == F.col("filter"))).alias("needed"))
+        .where("needed")
+        .withColumn("tiles", F.ceil(F.col("count") / tile_rows))
+    )
     (total,) = shared.agg(F.zeroifnull(F.sum(F.col("count") * F.col("tiles")))).first()
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, math.ceil(total / (tile_rows * _TILES_PER_TASK)))
@@ -113,14 +124,16 @@ def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .withColumn("task", F.pmod(F.xxhash64(*_CELL), F.lit(tasks)))
-        .drop("count", "tiles", "partner")
+        .drop("count", "tiles", "partner", "fullest", "needed")
     )
 
 
 def _verify(cells: pa.Table, threshold: float) -> pa.Table:
     """For each vector with links in a cell: how many rows they lead to, and one node for all that they connect."""
-    (cells,) = cells.sort_by([(name, "ascending") for name in (*_CELL, "tile")]).combine_chunks().to_batches()
-    space, code, low, high, tile, node, copies = (cells[name].to_numpy() for name in (*_CELL, "tile", "node", "copies"))
+    order = [(name, "ascending") for name in (*_CELL, "tile", "home_size", "home")]
+    (cells,) = cells.sort_by(order).combine_chunks().to_batches()
+    space, code, low, high = (cells[name].to_numpy() for name in _CELL)
+    tile, home, node, copies = (cells[name].to_numpy() for name in ("tile", "home", "node", "copies"))
     components, starts = cells["embedding"].values.to_numpy(), cells["embedding"].offsets.to_numpy()
     links, root = np.zeros(len(cells), np.int64), node.copy()
     bounds = np.append(np.flatnonzero(changes(space, code, low, high)), len(cells))
@@ -128,12 +141,16 @@ def _verify(cells: pa.Table, threshold: float) -> pa.Table:
         units = _units(components[starts[first] : starts[end]].reshape(end - first, -1))
         one, other = np.flatnonzero(tile[first:end] == low[first]), np.flatnonzero(tile[first:end] == high[first])
         close = (units[one] @ units[other].T >= threshold) & (one[:, None] < other)
-        if not close.any():
-            continue
-        lower = _in_lower_filters(cells["filters"][first:end], code[first])
-        close &= lower[one] @ lower[other].T == 0
+        one, other = one + first, other + first
+        strangers = close & (home[one, None] != home[other])
+        close &= strangers | (home[other] == code[first])
+        if len(rows := np.flatnonzero(strangers.any(axis=1))):
+            filters = cells["filters"].take(one[rows]), cells["filters"].take(other)
+            close[rows] &= ~(strangers[rows] & _share_lower_filter(*filters, code[first]))
         rows, columns = np.nonzero(close)
-        one, other = one[rows] + first, other[columns] + first
+        if not len(rows):
+            continue
+        one, other = one[rows], other[columns]
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])
         members, hubs = stars(one, other)
@@ -141,13 +158,16 @@ def _verify(cells: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node, "root": root, "links": links}).filter(links > 0)
 
 
-def _in_lower_filters(filters: pa.ListArray, code: int) -> np.ndarray:
-    """A matrix with a row for each vector, and a column for each filter below ``code`` that holds any of them."""
-    codes, (vector, _) = filters.flatten().to_numpy(), expand(np.diff(filters.offsets.to_numpy()))
-    lower, column = np.unique(codes[codes < code], return_inverse=True)
-    member = np.zeros((len(filters), len(lower)), np.float32)
-    member[vector[codes < code], column] = 1
-    return member
+def _share_lower_filter(one: pa.ListArray, other: pa.ListArray, code: int) -> np.ndarray:
+    """For each list of filters in ``one`` and each in ``other``, whether both hold a filter below ``code``."""
+    lower = one.values.filter(pc.less(one.values, code)).unique()
+
+    def membership(lists: pa.ListArray) -> np.ndarray:
+        member = np.zeros((len(lists), len(lower) + 1), np.float32)
+        member[pc.list_parent_indices(lists).to_numpy(), pc.index_in(lists.values, lower).fill_null(-1).to_numpy()] = 1
+        return member[:, :-1]
+
+    return membership(one) @ membership(other).T > 0
 
 
 def _units(matrix: np.ndarray) -> np.ndarray:
