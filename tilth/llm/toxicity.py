@@ -32,7 +32,7 @@ _LEAST_LIFT = 3.0
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_positives`` and ``max_unlabelled`` texts are sampled. Of each, the driver gets only which of the
+    At most ``max_positives`` and ``max_unlabelled`` texts are sampled. Of each, the fit gathers only which of the
     at most ``max_words`` model words it holds. A model word stands out among the positives by ``significance``
     standard deviations. Each step hides a share ``dropout`` of the words in every text, so that words which mostly
     come together each learn to count alone. ``sparsity`` is the cost of a unit of weight, in misjudged positives.
@@ -85,12 +85,12 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
     # Sampling the ids first bounds them, so they can be broadcast and no text is shuffled.
-    present = confirmed.select("doc_id").intersect(docs.select("doc_id"))
-    chosen = staged(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_positives))
-    sample = staged(
-        _sample(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), training.max_positives)
+    chosen = _sample(confirmed.select("doc_id").intersect(docs.select("doc_id")), training.max_positives)
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    sample = (
+        _sample(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), training.max_positives)
         .withColumn("positive", F.lit(True))
-        .unionByName(_sample(docs, training.max_unlabelled).withColumn("positive", F.lit(False)))
+        .unionByName(_sample(texts, training.max_unlabelled).withColumn("positive", F.lit(False)))
     )
     n_positive, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
     if not (n_positive and n_unlabelled and prior):
@@ -117,8 +117,9 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """The ``most`` rows of least hash. The hash takes in the id, so that copies are sampled one by one."""
-    drawn = rows.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"))
+    """At most ``most`` rows, those of least hash. One scan thins the table to about that many before any are ranked."""
+    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    drawn = staged(rows.withColumn("draw", draw).where(F.col("draw") <= most / max(1, rows.count())))
     # The first draw that is left out; leaving out all its equals keeps the bound for repeated rows too.
     beyond = drawn.select("draw").orderBy("draw").offset(most).first()
     return drawn.where(F.col("draw") < beyond["draw"]) if beyond else drawn
