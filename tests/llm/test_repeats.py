@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import os
 import random
+import string
 import tracemalloc
 from collections import Counter
 
@@ -102,6 +103,13 @@ def test_texts_of_two_letters(spark, window):
     assert_like_counting(spark, rows, window)
 
 
+def test_periodic_stretches_that_barely_repeat_themselves(spark):
+    chance = random.Random(2)
+    units = ["".join(chance.choices(string.ascii_letters, k=1 + n % 25)) for n in range(300)]
+    stretches = enumerate((unit * 99)[: chance.randint(38, 99)] for unit in units)
+    assert_like_counting(spark, [(n, prose(n, n % 3) + stretch + "." * (n % 2)) for n, stretch in stretches], 40)
+
+
 def test_a_passage_in_most_documents_is_split_over_shards(spark):
     passage = prose(12, 40).encode()[:50].decode(errors="ignore")
     rows = [(n, prose(100 + n, 12) + passage + prose(300 + n, 12)) for n in range(150)]

@@ -83,11 +83,11 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
     """
     schema = f"place {_PLACE}, start int, end int, last_end int, core long, digest long"
     fragments = staged(texts.mapInArrow(lambda batches: _fragments(batches, window, stride), schema))
-    shared = staged(join_on(fragments, fragments.groupBy("core").count().where("count > 1"), ["core"], "left_semi"))
-    copied = (F.count("*") > 1) | F.bool_or(F.col("last_end") > F.col("end"))
+    copied = ((F.count("*") > 1) | F.bool_or(F.col("last_end") > F.col("end"))).alias("copied")
+    shared = staged(join_on(fragments, fragments.groupBy("core").agg(copied).where("copied"), ["core"], "left_semi"))
     distinct = staged(
         shared.groupBy("core", "digest")
-        .agg(copied.alias("copied"), F.min(F.struct("place", "start", "end")).alias("first"))
+        .agg(copied, F.min(F.struct("place", "start", "end")).alias("first"))
         .select("core", "digest", "copied", "first.*")
     )
     length = F.col("end") - F.col("start")

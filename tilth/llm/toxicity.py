@@ -125,7 +125,9 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
     return drawn.where(F.col("draw") < beyond["draw"]) if beyond else drawn
 
 
-def _telling_words(sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, training: Training) -> np.ndarray:
+def _telling_words(
+    sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, training: Training
+) -> np.ndarray:
     """The words that positives hold far more often than unlabelled texts do, most significantly so by a G-test."""
 
     @F.arrow_udf("array<long>")
