@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tilth.llm.arrays import offsets_of, text_slices
 
-_CACHE_BYTES = 64 << 20
+_CACHE_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 17
 
 
