@@ -107,3 +107,10 @@ def test_the_sample_corpus(spark, sample_data):
 
 def test_an_empty_table(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
+
+
+def test_a_long_text_full_of_secrets_is_redacted(spark):
+    # Made-up checksums, as a lock file lists them.
+    text = "".join(f"{n:032x} é{n}\n" for n in range(100_000))
+    (row,) = redact_secrets(documents(spark, [(1, text)])).collect()
+    assert row.text.splitlines() == [f"[REDACTED] é{n}" for n in range(100_000)]

@@ -41,6 +41,14 @@ def test_whole_words_count_anywhere_and_in_any_case(model):
     assert list(model.scores(pa.array(texts)) >= 0.7) == [True, True] + [False] * 5
 
 
+def test_forms_too_rare_to_stand_out_are_found_by_their_stem(spark, table):
+    rows = [(n, prose(n, 30) + f" grobnik{n}" * (n % 10 == 0)) for n in range(2_000)]
+    docs = documents(spark, rows)
+    model = fit_toxicity(docs, table("doc_id long", *zip(range(0, 2_000, 20))), 0.1)
+    toxic = with_toxicity(docs, model).where("score >= 0.7")
+    assert sorted(row.doc_id for row in toxic.collect()) == list(range(0, 2_000, 10))
+
+
 def test_odd_rows_pass_through_unchanged(spark, model):
     clean = documents(spark, odd_rows())
     assert_same_rows(drop_toxic(clean.union(documents(spark, [(None, "grobnik")] * 2)), model, 0.7), clean)

@@ -131,3 +131,10 @@ def test_daily_shapes_and_their_clusters(spark, data):
     distances = np.square(points[:, None] - centres.to_numpy()).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4] and (distances.argmin(axis=1) == rows.cluster).mean() >= 0.99
     assert distances.min(axis=1).sum() <= 0.3 * np.square(points - points.mean(axis=0)).sum()
+
+
+def test_a_poor_or_unfinished_clustering_is_reported(spark):
+    shapeless = spark.range(200).selectExpr("id AS dataset_id", *[f"hash(id, {n}) / 2e9 AS q{n}" for n in range(4)])
+    with pytest.warns(UserWarning) as said:
+        assert recognition.cluster_shapes(shapeless, restarts=1, iterations=1).count() == 200
+    assert all(any(words in str(warning.message) for warning in said) for words in ("of the scatter", "settled"))

@@ -114,6 +114,13 @@ def test_records_are_read_at_most_twice_also_with_hot_groups(spark, sample_data,
     assert (rows["written"] > 0) == (scans > 1), "only the histograms of hot groups are written"
 
 
+@pytest.mark.parametrize("name", ["import_samples", "import_samples_summarized"])
+def test_an_import_reads_the_samples_once(spark, tiny_data, name):
+    with settings(spark, NOTHING_IS_SMALL), counting_rows(spark, "field_samples") as rows:
+        all_queries()[name](spark, tiny_data)
+    assert rows["scanned"] == read_table(spark, tiny_data, "field_samples").count()
+
+
 def test_the_hot_key_of_a_join_is_split(spark, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k")
     skewed = spark.range(60_000, numPartitions=8).select(key, F.sqrt("id").alias("x"))

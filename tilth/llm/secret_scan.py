@@ -74,24 +74,23 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     A null or empty text has no secrets. Rows are judged one by one, so null ids and repeated rows pass through,
     and an empty table stays empty.
     """
-    return _flattened(_scanned(docs, rules))
+    return _flattened(docs.mapInArrow(lambda batches: _search(rules, _index(batches)), _result_schema(docs.schema)))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace each stretch of text that :func:`find_secrets` covers by ``mark``. Clean rows stay as they are."""
-    text = F.col("document.text")
+    """Replace each stretch of text that :func:`find_secrets` covers by ``mark``, in one pass over the text.
 
-    def cover(done: Column, secret: Column) -> Column:
-        resume = F.greatest(done["end"], F.lit(0))
-        clean = F.substring(text, resume + 1, secret["start"] - resume)
-        head = F.when(secret["start"] > done["end"], F.concat(done["head"], clean, F.lit(mark))).otherwise(done["head"])
-        return F.struct(head.alias("head"), F.greatest(done["end"], secret["end"]).alias("end"))
+    Secrets that overlap or touch share a mark. Rows without a secret, null texts included, stay as they are.
+    """
 
-    def add_rest(done: Column) -> Column:
-        return F.concat(done["head"], F.substr(text, done["end"] + 1))
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _search(rules, _index(batches)):
+            found = zip(batch["document"].field("text"), batch["secrets"].to_pylist())
+            texts = [_covered(text.as_py(), own, mark) if own and text.is_valid else None for text, own in found]
+            yield pa.record_batch({"document": batch["document"], "redacted": pa.array(texts, pa.string())})
 
-    nothing = F.struct(F.lit("").alias("head"), F.lit(-1).cast("long").alias("end"))
-    return rewritten(_scanned(docs, rules), F.aggregate("secrets", nothing, cover, add_rest))
+    schema = StructType([StructField("document", docs.schema), *StructType.fromDDL("redacted string")])
+    return rewritten(docs.mapInArrow(redact, schema), F.coalesce("redacted", "document.text"))
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -106,8 +105,13 @@ def search_index(index: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     return _flattened(index.mapInArrow(functools.partial(_search, rules), schema))
 
 
-def _scanned(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return docs.mapInArrow(lambda batches: _search(rules, _index(batches)), _result_schema(docs.schema))
+def _covered(text: str, secrets: list[dict], mark: str) -> str:
+    clean, end = [], 0
+    for secret in secrets:
+        if secret["start"] > end or not clean:
+            clean.append(text[end : secret["start"]])
+        end = max(end, secret["end"])
+    return mark.join([*clean, text[end:]])
 
 
 def _result_schema(document: StructType) -> StructType:

@@ -26,6 +26,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 18
 _LEAST_LIFT = 3.0
+_STEM_BYTES = (5, 7)
 
 
 @dataclass(frozen=True)
@@ -34,14 +35,16 @@ class Training:
 
     At most ``max_positives`` and ``max_unlabelled`` texts are sampled. Of each, the fit gathers only which of the
     at most ``max_words`` model words it holds. A model word stands out among the positives by ``significance``
-    standard deviations. Each step hides a share ``dropout`` of the words in every text, so that words which mostly
-    come together each learn to count alone. ``sparsity`` is the cost of a unit of weight, in misjudged positives.
+    standard deviations. It may also be a *stem*, the first bytes of several different words among the positives,
+    which pools forms that are each too rare to stand out. Each step hides a share ``dropout`` of the words in every
+    text, so that words which mostly come together each learn to count alone. ``sparsity`` is the cost of a unit of
+    weight, in misjudged positives.
     """
 
     max_positives: int = 10_000
     max_unlabelled: int = 50_000
     max_words: int = 2048
-    significance: float = 3.0
+    significance: float = 3.5
     dropout: float = 0.3
     sparsity: float = 0.02
     steps: int = 500
@@ -130,7 +133,7 @@ def _telling_words(
 ) -> np.ndarray:
     """The words that positives hold far more often than unlabelled texts do, most significantly so by a G-test."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<word: long, form: long>>")
     def distinct_words(texts: pa.Array) -> pa.Array:
         return _distinct_words(texts)
 
@@ -141,12 +144,15 @@ def _telling_words(
     # A word that only toxic texts hold is 1 / prior times as common among the positives.
     lift = min(_LEAST_LIFT, math.sqrt(1 / prior))
     enriched = (toxic > 1) & (toxic / n_positive > lift * other / n_unlabelled)
+    # A stem with a single toxic form says nothing about the other words that begin like it.
+    form = F.when(F.col("positive"), F.col("form"))
+    attested = ((F.min(form) == F.col("word")) | (F.min(form) < F.max(form))).alias("attested")
     chosen = (
-        sample.select("positive", F.explode(distinct_words("text")).alias("word"))
+        sample.select("positive", F.inline(distinct_words("text")))
         .groupBy("word")
-        .agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("other"))
+        .agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("other"), attested)
         .withColumn("g", surprise(toxic, share) + surprise(other, 1 - share))
-        .where(enriched & (F.col("g") > training.significance**2))
+        .where(F.col("attested") & enriched & (F.col("g") > training.significance**2))
         .orderBy(F.desc("g"), "word")
         .limit(training.max_words)
     )
@@ -182,29 +188,43 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every word: a run of letters and digits, in lower case."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and the hash of every word and stem, and the hash of the whole word, its *form*, in which it stands.
+
+    A word is a run of letters and digits, in lower case.
+    """
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, offsets = flat_bytes(pc.binary_join_element_wise(spaced.cast(pa.string()), "", " "))
     start, end = np.flatnonzero(np.diff(_IN_WORD.take(data), prepend=False)).reshape(-1, 2).T
-    eights, hashes, longer = eight_bytes_at(data), np.zeros(len(start), np.uint64), np.arange(len(start))
-    at = start
+    row, eights = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets))), eight_bytes_at(data)
+    forms = _hashes(eights, start, end)
+    found = [(row, forms, forms)]
+    for length in _STEM_BYTES:
+        longer = np.flatnonzero(end - start > length)
+        # Inverting the hash keeps a stem apart from the word that is spelled like it.
+        found.append((row[longer], ~_hashes(eights, start[longer], start[longer] + length), forms[longer]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _hashes(eights: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
+    hashes, longer = np.zeros(len(at), np.uint64), np.arange(len(at))
     while len(longer):
         mixed = (hashes[longer] ^ eights[at] & _FIRST_BYTES[np.minimum(end - at, 8)]) * _GOLDEN
         hashes[longer] = mixed ^ mixed >> np.uint64(32)
         more = np.flatnonzero(end - at > 8)
         longer, at, end = longer[more], at[more] + 8, end[more]
-    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets))), hashes.view(np.int64)
+    return hashes.view(np.int64)
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    """For each text, the hashes of its words, once each."""
-    parts = [pa.array([], pa.list_(pa.int64()))]
+    """For each text, the hashes of its words and stems, once each and with the first form in which they stand."""
+    parts = [pa.array([], pa.list_(pa.struct({"word": pa.int64(), "form": pa.int64()})))]
     for rows in text_slices(texts, _BYTES_AT_ONCE):
-        row, hashes = _words(texts[rows])
-        known, word = np.unique(hashes, return_inverse=True)
-        offsets, word = _once_per_row(row, word, rows)
-        parts.append(pa.ListArray.from_arrays(offsets, known[word]))
+        row, hashes, forms = _words(texts[rows])
+        order = np.lexsort((hashes, row))
+        first = order[changes(row[order], hashes[order])]
+        found = pa.StructArray.from_arrays([hashes[first], forms[first]], ["word", "form"])
+        parts.append(pa.ListArray.from_arrays(_row_offsets(row[first], rows), found))
     return pa.concat_arrays(parts)
 
 
@@ -213,16 +233,15 @@ def _held_words(texts: pa.Array, words: np.ndarray) -> pa.ListArray:
     sieve, parts = np.zeros(1 << _SIEVE_BITS, bool), [pa.array([], pa.list_(pa.int32()))]
     sieve[words >> 64 - _SIEVE_BITS] = True
     for rows in text_slices(texts, _BYTES_AT_ONCE):
-        row, hashes = _words(texts[rows])
+        row, hashes, _ = _words(texts[rows])
         likely = np.flatnonzero(sieve[hashes >> 64 - _SIEVE_BITS])
         word = np.searchsorted(words, hashes[likely])
         found = words.take(word, mode="clip") == hashes[likely]
-        parts.append(pa.ListArray.from_arrays(*_once_per_row(row[likely[found]], word[found], rows)))
+        pairs = np.sort(row[likely[found]] << 32 | word[found])
+        pairs = pairs[changes(pairs)]
+        parts.append(pa.ListArray.from_arrays(_row_offsets(pairs >> 32, rows), pairs.astype(np.int32)))
     return pa.concat_arrays(parts)
 
 
-def _once_per_row(row: np.ndarray, word: np.ndarray, rows: slice) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(row << 32 | word)
-    pairs = pairs[changes(pairs)]
-    counts = np.bincount(pairs >> 32, minlength=rows.stop - rows.start)
-    return offsets_of(counts).astype(np.int32), pairs.astype(np.int32)
+def _row_offsets(row: np.ndarray, rows: slice) -> np.ndarray:
+    return offsets_of(np.bincount(row, minlength=rows.stop - rows.start)).astype(np.int32)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
@@ -91,11 +93,14 @@ def daily_shapes(records: DataFrame) -> DataFrame:
     return current_readings(records).groupBy("dataset_id").agg(*scores).dropna()
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int = 5, good_enough: float = 0.25, restarts: int = 8) -> DataFrame:
+def cluster_shapes(
+    shapes: DataFrame, clusters: int = 5, good_enough: float = 0.25, restarts: int = 8, iterations: int = 200
+) -> DataFrame:
     """Add a k-means ``cluster`` to daily shapes.
 
     K-means can settle on a poor solution. It is restarted until the scatter within clusters is at most
-    the share ``good_enough`` of the total, and otherwise the best of all attempts is taken.
+    the share ``good_enough`` of the total, and otherwise the best of all attempts is taken. A warning
+    says so if that one misses the share, or used up its ``iterations``.
     """
     points = staged(shapes).withColumn("features", array_to_vector(F.array(*_QUARTERS)))
     scatter = points.agg(sum(map(F.var_pop, _QUARTERS)) * F.count("*")).first()[0]
@@ -104,7 +109,12 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 5, good_enough: float = 0.
     models = []
     with cached(points):
         for seed in range(restarts):
-            models.append(KMeans(k=clusters, seed=seed, maxIter=200, predictionCol="cluster").fit(points))
+            models.append(KMeans(k=clusters, seed=seed, maxIter=iterations, predictionCol="cluster").fit(points))
             if models[-1].summary.trainingCost <= good_enough * scatter:
                 break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if (share := best.summary.trainingCost / scatter) > good_enough:
+        warnings.warn(f"The best of {restarts} clusterings leaves {share:.0%} of the scatter", stacklevel=2)
+    if best.summary.numIter >= iterations:
+        warnings.warn(f"The clusters may not have settled within {iterations} iterations", stacklevel=2)
+    return best.transform(points).drop("features")

@@ -15,6 +15,7 @@ from tilth.operators.upsert import upsert
 from tilth.plans.samples.plots import CODE, TREATMENT, with_treatment
 from tilth.plans.samples.replicates import COUNT, DEVIATION_SUFFIX, summarise_replicates
 from tilth.plans.workbooks.grids import kinds_of
+from tilth.session import cached
 from tilth.sources.tables import Table, publish
 
 DATE, TIME, NOTE = "date_of_measurement", "time_of_measurement", "note"
@@ -52,14 +53,18 @@ def import_into_sheet(
     samples = rename_columns(samples, column_map or {})
     if id_map is not None:
         samples = with_treatment(samples, id_map, id_column)
-        unknown = samples.where(F.isnull(TREATMENT)).groupBy(column(id_column)).agg(F.count("*").alias("n_samples"))
-        publish(unknown, f"{output}/unknown_codes")
-    incoming = fit_to_sheet(samples, sheet, unit_factors or {})
-    if {dict(rows.dtypes).get(DATE) for rows in (incoming, sheet)} == {"date", "timestamp_ntz"}:
-        incoming, sheet = (rows.withColumn(DATE, F.col(DATE).cast("timestamp_ntz")) for rows in (incoming, sheet))
-    if summarise:
-        incoming = _summarise(incoming, sheet, counted)
-    return table.publish(upsert(sheet, incoming, merge_keys(incoming.columns), overwrite))
+    needed = {*common_columns(samples, sheet).columns, id_column, TREATMENT}
+    # The report, the merge's keys and the merge's values all come from one scan and one lookup.
+    with cached(samples.drop(*(name for name in samples.columns if name not in needed))) as samples:
+        if id_map is not None:
+            unknown = samples.where(F.isnull(TREATMENT)).groupBy(column(id_column))
+            publish(unknown.agg(F.count("*").alias("n_samples")), f"{output}/unknown_codes")
+        incoming = fit_to_sheet(samples, sheet, unit_factors or {})
+        if {dict(rows.dtypes).get(DATE) for rows in (incoming, sheet)} == {"date", "timestamp_ntz"}:
+            incoming, sheet = (rows.withColumn(DATE, F.col(DATE).cast("timestamp_ntz")) for rows in (incoming, sheet))
+        if summarise:
+            incoming = _summarise(incoming, sheet, counted)
+        return table.publish(upsert(sheet, incoming, merge_keys(incoming.columns), overwrite))
 
 
 def merge_keys(shared_columns: Sequence[str]) -> list[str]:
