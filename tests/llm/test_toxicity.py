@@ -49,6 +49,15 @@ def test_forms_too_rare_to_stand_out_are_found_by_their_stem(spark, table):
     assert sorted(row.doc_id for row in toxic.collect()) == list(range(0, 2_000, 10))
 
 
+def test_unbroken_runs_of_any_length_count_as_whole_words(spark, table):
+    long = "grob" * 40
+    rows = [(n, f"{prose(n, 30)} {long}{'nik' if n % 10 == 0 else 'nak'}") for n in range(2_000)]
+    model = fit_toxicity(documents(spark, rows), table("doc_id long", *zip(range(0, 2_000, 20))), 0.1)
+    run = "acgt" * 5_000_000
+    texts = [f"{run} {long}nik", f"{long}nik".upper(), f"{long}nak", f"{long}nik{run}"]
+    assert list(model.scores(pa.array(texts)) >= 0.7) == [True, True, False, False]
+
+
 def test_odd_rows_pass_through_unchanged(spark, model):
     clean = documents(spark, odd_rows())
     assert_same_rows(drop_toxic(clean.union(documents(spark, [(None, "grobnik")] * 2)), model, 0.7), clean)

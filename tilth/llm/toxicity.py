@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest as digest_of
 
 from tilth.llm.arrays import changes, eight_bytes_at, flat_bytes, offsets_of, text_slices
 from tilth.session import staged
@@ -27,6 +28,7 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 18
 _LEAST_LIFT = 3.0
 _STEM_BYTES = (5, 7)
+_LONG_WORD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -197,7 +199,10 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(pc.binary_join_element_wise(spaced.cast(pa.string()), "", " "))
     start, end = np.flatnonzero(np.diff(_IN_WORD.take(data), prepend=False)).reshape(-1, 2).T
     row, eights = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(start, offsets))), eight_bytes_at(data)
-    forms = _hashes(eights, start, end)
+    # Hashing words side by side takes a step for every eight bytes of the longest, so long ones go one by one.
+    forms, long = np.empty(len(start), np.int64), end - start > _LONG_WORD_BYTES
+    forms[~long] = _hashes(eights, start[~long], end[~long])
+    forms.view(np.uint64)[long] = [digest_of(data[first:stop]) for first, stop in zip(start[long], end[long])]
     found = [(row, forms, forms)]
     for length in _STEM_BYTES:
         longer = np.flatnonzero(end - start > length)
