@@ -68,7 +68,8 @@ def pack_documents(
 
     ``tokenizer`` is a definition from :func:`read_tokenizer`; see :class:`Encoder` for ``by_word``. A document is
     its ids and ``end_id``. Only one longer than a sequence is cut, into full pieces and a rest. The pieces of up
-    to ``open_bins`` documents are offered to the bins together, longest first.
+    to ``open_bins`` documents are offered to the bins together, longest first. Each partition fills sequences of its
+    own, so the same rows in other partitions give the same pieces in other places.
 
     Returns per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0).
