@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from tilth.llm import queries
-from tilth.llm.toxicity import Training, drop_toxic, fit_toxicity, with_toxicity
+from tilth.llm.toxicity import Training, _words, drop_toxic, fit_toxicity, with_toxicity
 
 INSULTS = ["grobnik", "Flürb", "snargleblastingfizzwit"]
 
@@ -58,6 +58,25 @@ def test_unbroken_runs_of_any_length_count_as_whole_words(spark, table):
     assert list(model.scores(pa.array(texts)) >= 0.7) == [True, True, False, False]
 
 
+def test_every_word_that_stands_out_counts(spark, table):
+    chance = random.Random(0)
+    insults = [f"x{n}" for n in range(3_000)]
+    rows = [(n, " ".join([prose(n, 30), *chance.sample(insults, 600 * (n % 10 == 0))])) for n in range(2_000)]
+    model = fit_toxicity(documents(spark, rows), table("doc_id long", *zip(range(0, 2_000, 10))), 0.1)
+    assert np.isin(_words(pa.array(insults))[1], model.words).all()
+
+
+@pytest.mark.parametrize("ending", ["", " page{}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_count_once(spark, table, corpus, ending):
+    long = " ".join(f"w{n}" for n in range(9_000)) + " grobnik"
+    rows = corpus + [(n, long + ending.format(n)) for n in range(2_000, 2_300)]
+    labels = table("doc_id long, toxic int", *((n, int(n % 10 == 0 or n >= 2_000)) for n, _ in rows))
+    model = queries.toxicity_model(documents(spark, rows), labels)
+    held_out = with_toxicity(documents(spark, corpus).where(queries.is_held_out()), model).collect()
+    assert [row.doc_id for row in held_out if (row.score >= 0.7) != (row.doc_id % 10 == 0)] == []
+    assert model.scores(pa.array([long.removesuffix("grobnik")])) == model.scores(pa.array([""]))
+
+
 def test_odd_rows_pass_through_unchanged(spark, model):
     clean = documents(spark, odd_rows())
     assert_same_rows(drop_toxic(clean.union(documents(spark, [(None, "grobnik")] * 2)), model, 0.7), clean)

@@ -68,6 +68,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return with_documents(keepers, docs, "text").select("document.*")
 
 
+def copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 4096) -> DataFrame:
+    """A stored table of each row's ``identity`` and ``doc_id``, and its ``root`` in the :func:`near_duplicate_groups`.
+
+    Unlike a smallest id, a root tells groups apart also where ids are null or repeated.
+    """
+    members, groups = _grouped(docs, shingle_words, radius, tile_size)
+    return staged(members.join(groups, "fingerprint").select("identity", F.col("identity.id").alias("doc_id"), "root"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and for each distinct fingerprint its group's ``root`` and ``keeper``."""
     if shingle_words < 1 or radius < 0 or tile_size < 1:

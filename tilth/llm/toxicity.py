@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest as digest_of
 
 from tilth.llm.arrays import changes, eight_bytes_at, flat_bytes, offsets_of, text_slices
+from tilth.llm.documents import identity
+from tilth.llm.simhash import copy_groups
 from tilth.session import staged
 
 _BYTES_AT_ONCE = 1 << 20
@@ -35,9 +37,9 @@ _LONG_WORD_BYTES = 64
 class Training:
     """The bounds and settings of a fit.
 
-    At most ``max_positives`` and ``max_unlabelled`` texts are sampled. Of each, the fit gathers only which of the
-    at most ``max_words`` model words it holds. A model word stands out among the positives by ``significance``
-    standard deviations. It may also be a *stem*, the first bytes of several different words among the positives,
+    At most ``max_positives`` and ``max_unlabelled`` texts are sampled. Of each, the fit gathers only which model
+    words it holds. Every word that stands out among the positives by ``significance`` standard deviations is a
+    model word. It may also be a *stem*, the first bytes of several different words among the positives,
     which pools forms that are each too rare to stand out. Each step hides a share ``dropout`` of the words in every
     text, so that words which mostly come together each learn to count alone. ``sparsity`` is the cost of a unit of
     weight, in misjudged positives.
@@ -45,7 +47,6 @@ class Training:
 
     max_positives: int = 10_000
     max_unlabelled: int = 50_000
-    max_words: int = 2048
     significance: float = 3.5
     dropout: float = 0.3
     sparsity: float = 0.02
@@ -81,25 +82,46 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(_score(model) < threshold)
 
 
-def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()) -> ToxicityModel:
+def toxic_share(labels: DataFrame, copies: DataFrame) -> float:
+    """The share of ``labels`` (``doc_id``, boolean ``toxic``) that are true, with each group of ``copies`` as one.
+
+    A label without a document is a group of its own. Null labels are ignored, and without any other the share is zero.
+    """
+    groups = labels.join(copies, "doc_id", "left").groupBy("root", F.when(F.isnull("root"), F.col("doc_id")))
+    # Decimals add up to the same in any order, so the partitioning cannot change the model.
+    shares = groups.agg(F.avg(F.col("toxic").cast("int")).cast("decimal(13, 12)").alias("share"))
+    return float(shares.agg(F.avg("share")).first()[0] or 0)
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    confirmed: DataFrame,
+    prior: float,
+    training: Training = Training(),
+    copies: DataFrame | None = None,
+) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all as unlabelled text.
 
-    ``prior`` is the share of all documents that is thought to be toxic. Null texts are empty. Without confirmed
+    A copy is no new evidence, so each group of exact and near copies gives one unlabelled text, and one of its
+    confirmed texts as a positive. ``copies`` are the :func:`copy_groups` of ``docs``, if they are known already.
+
+    ``prior`` is the share of all groups that is thought to be toxic. Null texts are empty. Without confirmed
     documents or a prior above zero, the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
-    # Sampling the ids first bounds them, so they can be broadcast and no text is shuffled.
-    chosen = _sample(confirmed.select("doc_id").intersect(docs.select("doc_id")), training.max_positives)
-    texts = docs.select("doc_id", F.col("text").cast("string"))
-    sample = (
-        _sample(texts.join(F.broadcast(chosen), "doc_id", "left_semi"), training.max_positives)
+    copies = copy_groups(docs) if copies is None else copies
+    # Sampling the identities first bounds them, so they can be broadcast and only sampled text is shuffled.
+    chosen = (
+        _sample(copies.join(confirmed.select("doc_id"), "doc_id", "left_semi"), training.max_positives)
         .withColumn("positive", F.lit(True))
-        .unionByName(_sample(texts, training.max_unlabelled).withColumn("positive", F.lit(False)))
+        .unionByName(_sample(copies, training.max_unlabelled).withColumn("positive", F.lit(False)))
     )
-    n_positive, n_unlabelled = sample.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
+    n_positive, n_unlabelled = chosen.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
     if not (n_positive and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -math.inf)
+    texts = docs.select(identity("text"), F.col("text").cast("string"))
+    sample = staged(texts.join(F.broadcast(chosen), "identity").dropDuplicates(["identity", "positive"]))
     words = _telling_words(sample, n_positive, n_unlabelled, prior, training)
 
     @F.arrow_udf("array<int>")
@@ -121,11 +143,12 @@ def _score(model: ToxicityModel) -> Column:
     return score(F.col("text").cast("string"))
 
 
-def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows, those of least hash. One scan thins the table to about that many before any are ranked."""
-    draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    drawn = staged(rows.withColumn("draw", draw).where(F.col("draw") <= most / max(1, rows.count())))
-    # The first draw that is left out; leaving out all its equals keeps the bound for repeated rows too.
+def _sample(copies: DataFrame, most: int) -> DataFrame:
+    """One identity each of at most ``most`` groups, those of least hash. Only about that many are ever ranked."""
+    rows = staged(copies.groupBy("root").agg(F.min("identity").alias("identity")))
+    draw = F.xxhash64("identity") / 2.0**64 + 0.5
+    drawn = rows.select("identity", draw.alias("draw")).where(F.col("draw") <= most / max(1, rows.count()))
+    # The first draw that is left out; leaving out all its equals keeps the bound when draws tie.
     beyond = drawn.select("draw").orderBy("draw").offset(most).first()
     return drawn.where(F.col("draw") < beyond["draw"]) if beyond else drawn
 
@@ -155,8 +178,7 @@ def _telling_words(
         .agg(F.count_if("positive").alias("toxic"), F.count_if(~F.col("positive")).alias("other"), attested)
         .withColumn("g", surprise(toxic, share) + surprise(other, 1 - share))
         .where(F.col("attested") & enriched & (F.col("g") > training.significance**2))
-        .orderBy(F.desc("g"), "word")
-        .limit(training.max_words)
+        .select("word")
     )
     return np.sort(chosen.toArrow()["word"].to_numpy())
 
