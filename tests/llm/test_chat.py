@@ -70,6 +70,25 @@ def test_digests_cover_a_conversation_of_several_parts(table):
     assert_same_rows(queries.chat_round_trip(table(TURNS, *rows)).drop("formatted_chars", "n_messages"), expected)
 
 
+def test_long_conversations_are_digested_without_joining_their_parts(table, capsys):
+    lengths = {None: 2_100, 1: 1_025, 2: 1_024, 3: 1_500}
+    rows = [(key, n, "assistant" if key else "user", f"{n}🌱") for key, length in lengths.items() for n in range(length)]
+    digested = queries.chat_round_trip(table(TURNS, *reversed(rows)))
+    expected = []
+    for conv_id, turns in in_order(rows).items():
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
+        learned = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), *(hashlib.sha256(text.encode()).hexdigest() for text in (said, learned))))
+    assert_same_rows(digested.select("conv_id", "n_turns", "turns_sha256", "loss_sha256"), expected)
+    digested.explain()
+    assert set(re.findall(r"collect_list\((\w+)", capsys.readouterr().out)) == {"entry"}
+
+
+def test_short_conversations_are_digested_without_python(table, capsys):
+    queries.chat_round_trip(table(TURNS, (1, 0, "user", "a"), (1, 1, "assistant", "b"))).explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("also", ["\n", "<|a<b|>", "<s>more", "[\\]"])
 def test_a_template_that_could_not_be_read_back_is_refused(also):
     with pytest.raises(ValueError, match="confused"):

@@ -5,8 +5,12 @@ Results carry digests in place of texts and token ids, so that two runs can be c
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ RECORD_HEADER_BYTES = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 
+_CHAT_DIGESTS = {"said": "turns_sha256", "loss": "loss_sha256"}
+
 # What DuckDB makes of the search, by scoring every pair.
 NEAREST_BY_INNER_PRODUCT_SQL = Path(__file__).with_name("nearest_by_inner_product.sql").read_text("utf-8")
 
@@ -143,34 +149,52 @@ def mixed_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations, read them back, and digest each one's turns and the text under its loss mask."""
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    whole = F.col("parts") == 1
-
-    # A digest cannot be put together from parts, so only a conversation in several parts passes on its text.
-    def early(text: Column) -> Column:
-        return F.when(whole, F.sha2(text, 256)).otherwise(text)
-
-    def digest(name: str) -> Column:
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
-        return F.when(whole, joined).otherwise(F.sha2(joined, 256))
+    """Format conversations, read them back, and digest each one's turns and the text under its loss mask.
 
+    Spark can only digest a whole string, so conversations of several parts, and no others, stream through Python.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = chat.format_conversations(turns).withColumns(
         {
             "turns": chat.read_turns(F.col("text")),
             "loss": F.array_join(chat.read_loss_texts(F.col("text"), F.col("loss_spans")), ""),
         }
     )
-    return (
-        read_back.withColumns({"said": early(F.array_join(lines, "")), "learned": early(F.col("loss"))})
-        .groupBy("conv_id", "parts")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            digest("said").alias("turns_sha256"),
-            F.sum(F.length("loss")).alias("loss_chars"),
-            digest("learned").alias("loss_sha256"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.sum("n_messages").alias("n_messages"),
-        )
-        .drop("parts")
+    parts = read_back.select(
+        "conv_id",
+        "part",
+        "parts",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("said"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        "loss",
+        F.length("text").cast("long").alias("formatted_chars"),
+        F.col("n_messages").cast("long"),
+    )
+    whole = (
+        parts.where("parts = 1")
+        .withColumns({text: F.sha2(text, 256) for text in _CHAT_DIGESTS})
+        .withColumnsRenamed(_CHAT_DIGESTS)
+        .drop("part", "parts")
     )
+    split = parts.where("parts > 1")
+    if split.isEmpty():
+        return whole
+    in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.unionByName(in_order.mapInArrow(_digest_parts, whole.schema.toNullable()))
+
+
+def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of sums and digests for each conversation, from parts that arrive in order and are never joined."""
+    parts = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for conv_id, own in itertools.groupby(parts, lambda part: part["conv_id"][0]):
+        totals = {}
+        for part in own:
+            (values,) = part.drop_columns(["conv_id", "part", "parts"]).to_pylist()
+            for name, value in values.items():
+                if name in _CHAT_DIGESTS:
+                    totals.setdefault(_CHAT_DIGESTS[name], hashlib.sha256()).update(value.encode())
+                else:
+                    totals[name] = totals.get(name, 0) + value
+        totals |= {name: totals[name].hexdigest() for name in _CHAT_DIGESTS.values()}
+        yield pa.RecordBatch.from_pylist([totals]).add_column(0, "conv_id", pa.repeat(conv_id, 1))
