@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tilth.operators.joins import join_on
 from tilth.session import staged
 
 
@@ -33,3 +34,22 @@ def with_offset(rows: DataFrame, order: Sequence[Column | str], size: Column, na
         .join(F.broadcast(starts), "range")
         .select("row.*", (F.col("start") + F.col("within")).alias(name))
     )
+
+
+def with_group_rank(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add, as ``name``, each row's place from 0 within its ``group``, in ascending ``order``.
+
+    A large group spreads over many ranges, and only its counts, one per range, meet. ``rows`` is read twice.
+    """
+    place = F.struct(group, *order, F.spark_partition_id())
+    ranged = staged(
+        rows.select(F.struct("*").alias("row"), F.col(group).alias("group"), place.alias("place"))
+        .repartitionByRange("place")
+        .sortWithinPartitions("place")
+        .select("row", "group", F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("serial"))
+    )
+    earlier = Window.partitionBy("group").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = ranged.groupBy("group", "range").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
+    shifts = runs.select("group", "range", (F.zeroifnull(F.sum("size").over(earlier)) - F.col("first")).alias("shift"))
+    shifted = join_on(ranged, staged(shifts), ["group", "range"])
+    return shifted.select("row.*", (F.col("serial") + F.col("shift")).alias(name))

@@ -14,7 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.llm import chat, embedding_dedup, mixing, packing, repeats, secret_scan, sharding, simhash, top_k, toxicity
+from tilth.llm import (
+    chat,
+    context_tree,
+    embedding_dedup,
+    lexical_search,
+    merkle,
+    mixing,
+    packing,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    top_k,
+    toxicity,
+    word_model,
+)
 from tilth.llm.tokens import read_tokenizer
 from tilth.llm.vectors import quantised
 from tilth.session import configure
@@ -33,11 +48,16 @@ SHARDS = 24
 RECORD_HEADER_BYTES = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+MERKLE_FANOUT = 8
+CONTEXT_BYTES = 4
+MATCHES = 20
 
 _CHAT_DIGESTS = {"said": "turns_sha256", "loss": "loss_sha256"}
 
 # What DuckDB makes of the search, by scoring every pair.
 NEAREST_BY_INNER_PRODUCT_SQL = Path(__file__).with_name("nearest_by_inner_product.sql").read_text("utf-8")
+# What it makes of the ranking, by joining on terms.
+BENCHMARK_MATCHES_SQL = Path(__file__).with_name("benchmark_matches.sql").read_text("utf-8")
 
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -148,6 +168,45 @@ def mixed_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return weighted_mix(read_corpus_table(spark, sf_dir, "documents")).taken()
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a context tree and under word frequencies, learned from nine in ten."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    training = docs.where(~held_out)
+    model, words = context_tree.fit_context_tree(training, CONTEXT_BYTES), word_model.fit_words(training)
+    return context_tree.score_documents(docs, model, words.scorer()).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that match its terms best."""
+    items, docs = (read_corpus_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return lexical_search.rank_documents(items, docs, MATCHES)
+
+
+def proof_checks(docs: DataFrame, presented_text: Column) -> DataFrame:
+    """Every document's entry in the manifest, and whether its proof holds for the text that is presented as its own."""
+    fields = [presented_text if name == "text" else name for name in merkle.DOCUMENT_FIELDS]
+    presented = merkle.leaf_hash(*fields).alias("presented")
+    checked = merkle.build_manifest(docs, carried=[presented], fanout=MERKLE_FANOUT).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(merkle.siblings("proof"), ""), 256).alias("proof_sha256"),
+        merkle.fold_proof("presented", "proof").alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and the text under its loss mask.
 
