@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, at, day
 from tests.test_loggers import CHANNELS, SOUND
+from tests.test_workbook_merges import data_rows
 from tests.workbook_builder import template, workbook
 from tilth.cli import main
 from tilth.registry import all_queries
@@ -139,3 +140,74 @@ def test_a_sheet_that_would_lose_cells_is_refused(run, tmp_path):
     (tmp_path / "cut.xlsx").write_bytes(b"PK")
     with pytest.raises(ValueError, match="not a readable workbook"):
         run("deliver", tmp_path / "cut.xlsx")
+
+
+def published_rows(spark, output, width):
+    """The data rows of the merged sheets by file and sheet name."""
+    names = {row.workbook_id: Path(row.path).stem for row in read_parquet(spark, f"{output}/workbooks").collect()}
+    found = data_rows(read_parquet(spark, f"{output}/cells"), width)
+    return {(names[workbook_id], sheet): rows for (workbook_id, sheet), rows in found.items()}
+
+
+def test_a_folder_of_templates_is_filled_under_their_own_key_names(spark, table, run, book, tmp_path, output):
+    (folder := tmp_path / "templates").mkdir()
+    days = template(["Ort", "Tag", "light"], [5, "2026-05-13", 1], [5, "2026-05-15", "NA"], [5, "im Mai"])
+    (folder / "days.xlsx").write_bytes(workbook({"LICHT": days, "BODEN": template(["Ort", "Tag", "water"])}))
+    exact = template(["light", "Höhe", "Uhr", "Tag", "Ort"], [None, 0.5, "12:00:00", "2026-05-14", 5])
+    (folder / "exact.xlsx").write_bytes(workbook({"LICHT": exact}))
+    usual = template(["weather_station_id", "date_of_measurement", "light"])
+    (folder / "usual.xlsx").write_bytes(workbook({"ORTE": template(["Ort", "Tag"], [5, "2026-05-14"]), "L": usual}))
+    (folder / "cut.xlsx").write_bytes(b"PK")
+    noons = [at(f"2026-05-{number} 12:00") for number in range(12, 17)]
+    table("records", *[(1, noon, 2.0 * noon.day, noon) for noon in noons]).write.parquet(f"{tmp_path}/records")
+    store = ["--records", tmp_path / "records", "--datasets", f"{book}#datasets", "--valuetypes", f"{book}#valuetypes"]
+    keys = ["--site-column", "Ort", "--date-column", "Tag", "--time-column", "Uhr", "--level-column", "Höhe"]
+    run("fill-workbooks", folder, *store, *keys, "--marker", "TO:", "--overwrite")
+    filled = [["5", f"2026-05-{number}", f"{number}.0", None, None] for number in (13, 14, 15)]
+    assert published_rows(spark, output, 5) == {
+        ("days", "LICHT"): [*filled, ["5", "im Mai", None, None, None]],
+        ("exact", "LICHT"): [["14.0", "0.5", "12:00:00", "2026-05-14", "5"]],
+    }
+    skipped = read_parquet(spark, f"{output}/skipped_variables").select("workbook_id", "variable", "reason")
+    assert_same_rows(skipped, [(4, "light", "no_date_column")])
+    assert read_parquet(spark, f"{output}/rejected_files").first().path.endswith("cut.xlsx")
+    with pytest.raises(ValueError, match="--date-column"):
+        run("fill-workbooks", folder, *store, *keys[:2])
+
+
+def test_workbooks_are_imported_as_files_and_pooled_as_cells(spark, run, book, tmp_path, output):
+    factors = [["workbook_id", "sheet", "variable_name", "factor"], *([1, "Straw", "height", n] for n in (9, 2))]
+    (tmp_path / "units.xlsx").write_bytes(workbook({"Factors": factors}))
+    run("import-workbooks", book, "--samples-sheet", "Straw", "--unit-factors", tmp_path / "units.xlsx")
+    heights = [["3", "2026-04-01", None, height] for height in ("200.0", "280.0")]
+    assert published_rows(spark, output, 4) == {("trial", "FINAL_GROWTH"): heights}
+    run("pool-observations", f"{output}/cells")
+    pooled = read_parquet(spark, f"{output}/observations").select("treatment_number", "variable", "value")
+    assert_same_rows(pooled, [(3, "height", 200.0), (3, "height", 280.0)])
+
+
+def test_a_scanned_dictionary_serves_the_archive_and_the_comparison(spark, run, book, tmp_path, output):
+    (tmp_path / "words.xlsx").write_bytes(workbook({"Dictionary": [["Variable_Name"], ["light"]]}))
+    run("scan-workbooks", tmp_path / "words.xlsx")
+    run("archive-workbooks", book, "--archive", tmp_path / "archive", "--dictionary", f"{output}/cells")
+    receipt = read_parquet(spark, f"{output}/receipts").first()
+    assert (receipt.verdict, receipt.n_cells) == ("archived", read_parquet(spark, f"{tmp_path}/archive").count())
+    run("compare-glossary", book, "--dictionary", tmp_path / "words.xlsx")
+    known = read_parquet(spark, f"{output}/comparison").where("status <> 'unknown'")
+    assert_same_rows(known.select("variable_name", "status"), [("light", "new")])
+
+
+def test_registered_downloads_are_scanned_loaded_and_corrected(spark, run, book, tmp_path, output):
+    (folder := tmp_path / "inbox").mkdir()
+    for file_id in (7, 8):
+        (folder / f"{file_id}.dat").write_text(SOUND)
+    register = [["file_id", "datalogger", "received_at"], [7, "T2", "2026-05-15 08:00:00"]]
+    corrected = [["Datalogger", "Channel_Name", "dataset_id"], ["T2", CHANNELS[0], 1], ["T2", CHANNELS[1], 3]]
+    (lists := tmp_path / "lists.xlsx").write_bytes(workbook({"Register": register, "Channels": corrected}))
+    run("scan-loggers", folder, "--register", lists)
+    assert_same_rows(read_parquet(spark, f"{output}/lines").select("file_id"), [(7,)] * 4)
+    source = [folder, "--register", lists, "--readings", tmp_path / "readings", "--channels", *CHANNELS]
+    run("load-readings", *source, "--channel-map", book)
+    run("correct-readings", *source, "--old-map", book, "--channel-map", f"{lists}#Channels")
+    assert_same_rows(read_parquet(spark, f"{output}/changes").select("old_dataset_id", "dataset_id"), [(2, 3)] * 4)
+    assert_same_rows(read_parquet(spark, f"{tmp_path}/readings").select("file_id", "dataset_id"), [(7, 1), (7, 3)] * 4)

@@ -1,3 +1,4 @@
+import contextlib
 import csv
 from pathlib import Path
 
@@ -137,3 +138,24 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark, output, fails):
+    shared, given = Path(spark.conf.get("spark.checkpoint.dir")), session.staged(spark.range(3))
+    before = set(shared.iterdir())
+
+    @session.cleans_up
+    def double(rows):
+        return Table(spark, output).publish(session.staged(rows.union(rows)))
+
+    @session.cleans_up
+    def job():
+        own = session.staged(given)
+        assert double(own).count() == 2 * own.count() and len(set(shared.iterdir()) - before) == 1
+        if fails:
+            raise InterruptedError
+
+    with contextlib.suppress(InterruptedError):
+        job()
+    assert set(shared.iterdir()) == before and (given.count(), read_parquet(spark, output).count()) == (3, 6)

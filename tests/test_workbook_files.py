@@ -54,8 +54,13 @@ CELLS = {
     formatted(61, 14): ("datetime", "1900-03-01 00:00:00"),
     formatted(0.5, 21): ("time", "12:00:00"),
     formatted(0, 165): ("time", "00:00:00"),
-    formatted("1E+300", 14): ("number", "1E+300"),
-    formatted(3_000_000, 14): ("number", "3000000"),
+    formatted(-0.25, 21): ("datetime", "1899-12-29 18:00:00"),
+    formatted(-693_593, 14): ("datetime", "0001-01-01 00:00:00"),
+    formatted(-693_593.00001, 14): ("error", "#VALUE!"),
+    formatted(2_958_465.99999, 14): ("datetime", "9999-12-31 23:59:59"),
+    formatted(2_958_465.999999, 14): ("error", "#VALUE!"),
+    formatted("1E+300", 14): ("error", "#VALUE!"),
+    formatted("-1E+999", 14): ("error", "#VALUE!"),
     formatted(12, 166): ("number", "12"),
     formatted(12, 167): ("number", "12"),
     formatted(12, 168): ("number", "12"),
@@ -137,8 +142,12 @@ def cells_by_pattern(content):
 
 @pytest.fixture(scope="module")
 def inbox(sample_data):
+    return sample_files(sample_data)
+
+
+def sample_files(data_dir):
     """Per sample file its id, its path and its cells, or ``None`` if it is no zip file."""
-    files = pq.read_table(f"{sample_data}/workbook_files.parquet").to_pylist()
+    files = pq.read_table(f"{data_dir}/workbook_files.parquet").to_pylist()
     readable = [zipfile.is_zipfile(io.BytesIO(file["content"] or b"")) for file in files]
     return [
         (f["workbook_id"], f["path"], list(cells_by_pattern(f["content"])) if ok else None)

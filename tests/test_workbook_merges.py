@@ -1,18 +1,22 @@
 """Merges into workbooks' own sheets, by hand-worked cases and against a workbook-by-workbook version."""
 
+import functools
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from tests import plain_sheets as plain
 from tests.helpers import assert_same_rows, at, day, rows_of, run_sql, settings
 from tests.workbook_builder import cells_of, template
 from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.plans.exports.export import Measurements
 from tilth.plans.workbooks import queries
-from tilth.plans.workbooks.samples import import_own_samples
+from tilth.plans.workbooks.samples import import_own_samples, sheet_values
 from tilth.plans.workbooks.series import export_into_workbooks
 from tilth.registry import with_shared_sql
+from tilth.session import OUTPUT_SETTING
 from tilth.sources.tables import read_parquet
 
 TREATMENT, DEPTH = "treatment_number", "me_soil_layer_top_depth"
@@ -69,6 +73,17 @@ def test_each_workbook_is_imported_by_its_own_mappings_and_keys(spark, table, ou
         (2, "FINAL_GROWTH"): [["1", "3", "7", None]],
     }
     assert read_parquet(spark, f"{output}/skipped_workbooks").first().workbook_id == 3
+    assert_same_rows(read_parquet(spark, f"{output}/unmapped_ids"), [(1, "?", 1)])
+
+
+def test_a_sample_without_shared_cells_is_a_row_and_unshared_keys_are_variables(table, output):
+    samples = [[TREATMENT, "mass", "remark"], [None, None, "lost"], [1, "1e308"], [2, "heavy"], [3, " 4 "]]
+    growth = template([TREATMENT, "RP", "mass"], [3, 2])
+    cells = table("workbook_cells", *cells_of(1, {"Samples": samples, "FINAL_GROWTH": growth}))
+    merged = import_own_samples(cells, output, unit_factors=table("unit_factors", (1, 1, "Samples", "mass", 10.0)))
+    masses = [(None, "mass", None, None), (1, "mass", None, None), (2, "mass", None, "heavy"), (3, "mass", 40.0, None)]
+    replicates = [(treatment, "RP", 2.0 if treatment == 3 else None, None) for treatment, *_ in masses]
+    assert_same_rows(sheet_values(merged), [(1, own, None, None, *cell) for own, *cell in masses + replicates])
 
 
 def test_replicates_are_converted_pooled_and_summarised(spark, table, output):
@@ -178,7 +193,23 @@ def grids(sample_data):
     return dict(grids_of(run_sql(with_shared_sql("-- uses: read_cells\nFROM read_cells WHERE NOT blank"), sample_data)))
 
 
-def test_import_of_the_sample_workbooks(spark, sample_data, grids):
+def archive_and_drafts(data_dir):
+    return plain.workbooks_of(sql_rows("-- uses: read_cells\nSELECT #1, #2, #3, #4, #5, #6 FROM read_cells", data_dir))
+
+
+def plain_import(data_dir):
+    all_factors = sql_rows("-- uses: column_factors\nFROM column_factors", data_dir)
+    for book, sheets in archive_and_drafts(data_dir).items():
+        factors = {name: factor for *owner, name, factor in all_factors if owner == [book, "Samples"]}
+        yield from ((book, *row[:-1]) for row in plain.imported(sheets, factors))
+
+
+def published_cells(spark, output):
+    (cells,) = Path(output).glob("*/cells")
+    return read_parquet(spark, str(cells))
+
+
+def test_import_of_the_sample_workbooks(spark, sample_data, grids, output):
     all_factors, expected = sql_rows("-- uses: column_factors\nFROM column_factors", sample_data), {}
     for book in {book for book, _ in grids}:
         samples, target, *mappings = (
@@ -200,18 +231,25 @@ def test_import_of_the_sample_workbooks(spark, sample_data, grids):
                 texts |= {name: str(float(texts[name]) * factors[name]) for name in numbers}
                 incoming.append({shared[name]: text for name, text in texts.items() if text is not None})
             keys = [shared[name] for name in (TREATMENT, DATE, "RP") if name in shared]
-            expected[book, "FINAL_GROWTH"] = filled(below(target, 4), filter(None, incoming), keys, with_time=True)
-    assert_same_sheets(queries.import_samples_from_workbooks(spark, sample_data), grids, expected)
+            expected[book, "FINAL_GROWTH"] = [*filter(None, filled(below(target, 4), incoming, keys, with_time=True))]
+    with settings(spark, {OUTPUT_SETTING: output}):
+        assert_same_rows(queries.import_samples_from_workbooks(spark, sample_data), list(plain_import(sample_data)))
+    assert_same_sheets(published_cells(spark, output), grids, expected)
 
 
+@functools.cache
 def requested_values(book, data_dir):
-    """What an export of just this workbook's records writes: per directive, the site, date, clock, level and value."""
     criteria = ("project_id", "site_id", "valuetype_id")
     selects = " AND ".join(f"(r.{name} IS NULL OR r.{name} = d.{name})" for name in criteria)
-    own_records = f"""FROM records s WHERE EXISTS (
-        FROM export_requests r, datasets d
+    selecting = f"""FROM export_requests r, datasets d
         WHERE workbook_id = {book} AND d.dataset_id = s.dataset_id AND {selects}
-            AND coalesce(r.site_id, r.valuetype_id) IS NOT NULL AND time::DATE BETWEEN first_day AND last_day)"""
+            AND coalesce(r.site_id, r.valuetype_id) IS NOT NULL AND time::DATE BETWEEN first_day AND last_day"""
+    return exported_values(selecting, data_dir)
+
+
+def exported_values(selecting, data_dir):
+    """Per directive the site, date, clock, level and value, from the records ``s`` for which a subquery has rows."""
+    own_records = f"FROM records s WHERE EXISTS ({selecting})"
     clock = "TIME '00:00:00' + to_seconds(time_s)"
     sql = f"-- uses: exported\nSELECT valuetype_id, position, variable, site, date, {clock}, level, value FROM exported"
     values = defaultdict(list)
@@ -220,7 +258,13 @@ def requested_values(book, data_dir):
     return values
 
 
-def test_export_into_the_sample_workbooks_against_one_merge_per_directive(spark, sample_data, grids):
+def plain_export(data_dir):
+    for book, sheets in archive_and_drafts(data_dir).items():
+        for sheet, _, rows in plain.exported(sheets, requested_values(book, data_dir)):
+            yield from ((book, *sheet, *row[:-1]) for row in rows)
+
+
+def test_export_into_the_sample_workbooks_against_one_merge_per_directive(spark, sample_data, grids, output):
     templates, expected = sql_rows("-- uses: templates\nSELECT DISTINCT #1, #2, #3 FROM templates", sample_data), {}
     templates += sql_rows("SELECT DISTINCT #1, #2, #3 FROM draft_cells WHERE sheet = upper(sheet)", sample_data)
     for book in {book for book, _, _ in templates}:
@@ -234,5 +278,6 @@ def test_export_into_the_sample_workbooks_against_one_merge_per_directive(spark,
                 cells = (zip([*keys, named[variable]], row) for row in values)
                 incoming = [{col_no: str(text) for col_no, text in row if col_no and text is not None} for row in cells]
                 expected[sheet] = filled(expected.get(sheet, below(grids[sheet], 4)), incoming, keys)
-    with settings(spark, {SLICE_ROWS_SETTING: 160}):
-        assert_same_sheets(queries.export_into_workbook_sheets(spark, sample_data), grids, expected)
+    with settings(spark, {SLICE_ROWS_SETTING: 160, OUTPUT_SETTING: output}):
+        assert_same_rows(queries.export_into_workbook_sheets(spark, sample_data), list(plain_export(sample_data)))
+    assert_same_sheets(published_cells(spark, output), grids, expected)

@@ -1,7 +1,8 @@
 """Harmonise field-trial data on Spark.
 
 A TABLE is a Parquet file or folder, a table published by an earlier job, or a sheet written
-as book.xlsx#Sheet (the first sheet if none is named). Results are published under --output as new
+as book.xlsx#Sheet (the first sheet if none is named). WORKBOOKS are an .xlsx file, a folder of them,
+or their cells as a published table or one named *.parquet. Results are published under --output as new
 versions; nothing there is ever overwritten.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import functools
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
 
@@ -18,24 +20,35 @@ from pyspark.sql import functions as F
 from tilth.operators.columns import conform_columns, normalise_missing
 from tilth.operators.joins import last_entries
 from tilth.plans.exports.export import Measurements, export_series
-from tilth.plans.loggers.convert import convert_folder, load_new_files
+from tilth.plans.loggers import remap
+from tilth.plans.loggers.convert import convert_folder, load_new_files, wide_table
 from tilth.plans.samples.harmonise import import_into_sheet
 from tilth.plans.series.directives import MARKER
 from tilth.plans.series.selection import Selection
 from tilth.plans.sheets.delivery import export_csv
 from tilth.plans.sheets.layout import SAMPLING_POINTS, STATIONS, KeyColumns, Sheet
-from tilth.plans.workbooks import glossary, grids
+from tilth.plans.workbooks import archive, folders, glossary, grids, observations
 from tilth.plans.workbooks.inference import STANDARD_KINDS, read_inferred
+from tilth.plans.workbooks.samples import SheetNames, import_own_samples
+from tilth.plans.workbooks.series import export_into_workbooks
 from tilth.registry import all_queries
-from tilth.session import OUTPUT_SETTING, build_session, staged
+from tilth.session import OUTPUT_SETTING, build_session, cleans_up, staged
 from tilth.sources import loggers, workbooks
+from tilth.sources.files import Inbox
 from tilth.sources.tables import CsvTable, Table, read_parquet
 
+_LISTED_ID = "_listed_workbook_id"
+_KINDS_IN_LISTS = {
+    **dict.fromkeys(("file_id", _LISTED_ID, "request_no"), "integer"),
+    **dict.fromkeys(("datalogger", "path", "sheet", "variable_name"), "text"),
+    **{"received_at": "datetime", "first_day": "date", "last_day": "date", "factor": "number"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(argv)
-    options.job(options)
+    cleans_up(options.job)(options)
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -58,28 +71,46 @@ def _run(options: argparse.Namespace) -> None:
 
 def _convert_loggers(options: argparse.Namespace) -> None:
     """Convert logger downloads into a CSV of long records."""
-    channel_map = _read_channel_map(build_session(), options.channel_map)
-    settings = {"datalogger": options.datalogger, "channels": options.channels}
+    spark = build_session()
+    channel_map, register = _read_channel_map(spark, options.channel_map), _read_optional(spark, options.register)
+    settings = {"register": register, "datalogger": options.datalogger, "channels": options.channels}
     convert_folder(options.folder, channel_map, options.start, options.end, options.output, **settings)
 
 
 def _load_loggers(options: argparse.Namespace) -> None:
     """Append to a store the logger downloads that it does not hold yet."""
     spark = build_session()
-    files = loggers.read_logger_folder(spark, options.folder, datalogger=options.datalogger)
     channel_map = _read_channel_map(spark, options.channel_map)
-    load_new_files(files, channel_map, options.store, options.output, options.channels)
+    load_new_files(_list_downloads(spark, options), channel_map, options.store, options.output, options.channels)
+
+
+def _scan_loggers(options: argparse.Namespace) -> None:
+    """Read logger downloads into one typed wide table."""
+    wide_table(_list_downloads(build_session(), options), options.output)
+
+
+def _load_readings(options: argparse.Namespace) -> None:
+    """Publish the readings of logger downloads, traceable to file, line and channel."""
+    spark = build_session()
+    inbox, channel_map = _list_downloads(spark, options), _read_channel_map(spark, options.channel_map)
+    remap.load_readings(inbox, channel_map, options.readings, options.output, options.channels)
+
+
+def _correct_readings(options: argparse.Namespace) -> None:
+    """Repair loaded readings after the channel map was corrected, and list every change."""
+    spark = build_session()
+    maps = [_read_channel_map(spark, table) for table in (options.old_map, options.channel_map)]
+    remap.correct_readings(_list_downloads(spark, options), options.readings, *maps, options.output, options.channels)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Export stored series into template sheets."""
     spark = build_session()
-    tables = [_read(spark, table) for table in (options.records, options.datasets, options.valuetypes)]
     site_column = options.site_column or (SAMPLING_POINTS if options.site is None else STATIONS).site
     key_columns = KeyColumns(site_column, options.date_column, options.time_column, options.level_column)
     sheets = [Sheet(*_read_template(spark, table), key_columns, options.merge_on) for table in options.sheets]
     selection = Selection(options.valuetype, options.site, options.project, options.first_day, options.last_day)
-    store = Measurements(*tables, options.marker)
+    store = _read_store(spark, options)
     export_series(store, sheets, options.output, selection, overwrite=options.overwrite, run=options.run)
 
 
@@ -124,6 +155,58 @@ def _glossary(options: argparse.Namespace) -> None:
     )
 
 
+def _compare_glossary(options: argparse.Namespace) -> None:
+    """Show where the old glossaries in a folder of workbooks disagree with a dictionary."""
+    spark = build_session()
+    dictionary, register = _read_dictionary(spark, options), _read_optional(spark, options.register)
+    glossary.compare_with_dictionary(spark, options.folder, dictionary, options.output, register=register)
+
+
+def _scan_workbooks(options: argparse.Namespace) -> None:
+    """Decode a folder of workbooks into one table of typed cells."""
+    spark = build_session()
+    cells = folders.read_cells(spark, options.folder, options.output, _read_optional(spark, options.register))
+    Table(spark, f"{options.output}/cells").publish(cells)
+
+
+def _archive_workbooks(options: argparse.Namespace) -> None:
+    """Take a folder of workbooks into an archive, each once, and give every file a receipt."""
+    spark = build_session()
+    tables = {name: _read_optional(spark, getattr(options, name)) for name in ("register", "unit_factors")}
+    archive.archive_folder(options.folder, options.archive, _read_dictionary(spark, options), options.output, **tables)
+
+
+def _fill_workbooks(options: argparse.Namespace) -> None:
+    """Fill every workbook's own template sheets with stored series."""
+    spark = build_session()
+    names = [options.site_column, options.date_column, options.time_column, options.level_column]
+    if any(names) and not all(names[:2]):
+        raise ValueError("Own key columns must include --site-column and --date-column")
+    key_columns, requests = KeyColumns(*names) if any(names) else None, _read_optional(spark, options.requests)
+    store, cells = _read_store(spark, options), _read_all_workbooks(spark, options)
+    export_into_workbooks(store, requests, cells, options.output, options.overwrite, key_columns)
+
+
+def _import_workbooks(options: argparse.Namespace) -> None:
+    """Import every workbook's samples into its own growth sheet, by its own mapping sheets."""
+    spark = build_session()
+    import_own_samples(
+        _read_all_workbooks(spark, options),
+        options.output,
+        SheetNames(options.samples, options.target, options.variables, options.ids, options.id_column),
+        unit_factors=_read_optional(spark, options.unit_factors),
+        summarise=options.summarise,
+        overwrite=options.overwrite,
+    )
+
+
+def _pool_observations(options: argparse.Namespace) -> None:
+    """Gather the data of all template sheets into one long table in common units."""
+    spark = build_session()
+    cells, factors = _read_all_workbooks(spark, options), _read_optional(spark, options.unit_factors)
+    observations.pool_observations(cells, factors, f"{options.output}/observations")
+
+
 def _deliver(options: argparse.Namespace) -> None:
     """Write a sheet as CSV in key order, with dates and times as text, and print the folder of the files."""
     print(export_csv(_read_template(build_session(), options.sheet)[1], options.keys, options.output).folder)
@@ -133,13 +216,53 @@ def _read(spark: SparkSession, table: str, header_row: int = 1, known: Mapping[s
     """Read a TABLE. The rows of a sheet get their order as ``entry_no``."""
     path, _, sheet = table.partition("#")
     if path.endswith(workbooks.SUFFIX):
-        rows = read_inferred(_read_cells(spark, path), sheet or None, header_row, {**STANDARD_KINDS, **(known or {})})
+        # A sheet's own column of this name must be kept apart from the id of the workbook that it lies in.
+        clashes = (F.col("row_no") == header_row) & (F.col("text") == "workbook_id")
+        cells = _read_cells(spark, path).withColumn("text", F.when(clashes, _LISTED_ID).otherwise(F.col("text")))
+        rows = read_inferred(cells, sheet or None, header_row, {**STANDARD_KINDS, **(known or {})})
         if (row_no := rows.where(F.col("bad_cells") > 0).agg(F.min("row_no")).first()[0]) is not None:
             raise ValueError(f"Row {row_no} of {table} has an id, date or time that cannot be read")
-        return rows.drop("workbook_id", "sheet_pos", "bad_cells").withColumnRenamed("row_no", "entry_no")
+        rows = rows.drop("workbook_id", "sheet_pos", "bad_cells")
+        return rows.withColumnsRenamed({"row_no": "entry_no", _LISTED_ID: "workbook_id"})
     return normalise_missing(read_parquet(spark, path))
 
 
+def _read_optional(spark: SparkSession, table: str | None) -> DataFrame | None:
+    """Read a register, requests or unit factors, if given."""
+    return _read(spark, table, known=_KINDS_IN_LISTS) if table else None
+
+
+def _read_store(spark: SparkSession, options: argparse.Namespace) -> Measurements:
+    tables = [_read(spark, table) for table in (options.records, options.datasets, options.valuetypes)]
+    return Measurements(*tables, options.marker)
+
+
+def _list_downloads(spark: SparkSession, options: argparse.Namespace) -> Inbox:
+    register = _read_optional(spark, options.register)
+    return loggers.list_logger_folder(spark, options.folder, register, options.datalogger)
+
+
+def _is_cell_table(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or bool(Table(spark, path).versions())
+
+
+def _read_all_workbooks(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The cells of a command's WORKBOOKS. Of several cell tables, the first that has a workbook counts."""
+    if all(_is_cell_table(spark, path) for path in options.workbooks) and not options.register:
+        cell = [*grids.SHEET, "row_no", "col_no", "text"]
+        tables = [read_parquet(spark, path).select(cell) for path in options.workbooks]
+        return functools.reduce(grids.with_drafts, tables)
+    if len(options.workbooks) > 1 or _is_cell_table(spark, options.workbooks[0]):
+        raise ValueError("Name either cell tables, or one file or folder of workbooks with its register, if any")
+    return folders.read_cells(spark, options.workbooks[0], options.output, _read_optional(spark, options.register))
+
+
+def _read_dictionary(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if _is_cell_table(spark, options.dictionary):
+        return read_parquet(spark, options.dictionary)
+    return folders.read_cells(spark, options.dictionary, f"{options.output}/dictionary")
+
+
 def _read_cells(spark: SparkSession, path: str) -> DataFrame:
     decoded = staged(workbooks.decode_folder(spark, path))
     if unreadable := workbooks.unreadable_files(decoded).first():
@@ -192,19 +315,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--data", required=True, help="the folder of Parquet tables")
     add("--csv", action="store_true", help="publish CSV instead of Parquet")
 
-    convert, load = command(_convert_loggers), command(_load_loggers)
-    for add in (convert, load):
-        add("folder", help="a .dat file, or a folder of them")
-        add("--channel-map", required=True, metavar="TABLE", help="with datalogger, channel_name and dataset_id")
-        add("--datalogger", help="the logger of all files; by default the name of each file's folder")
-        add("--channels", nargs="+", default=loggers.CHANNELS, help="by default the twelve voltage inputs")
-    convert("--start", required=True, help="the first time to keep")
-    convert("--end", required=True, help="the last time to keep")
-    load("--store", required=True, help="the store's folder")
+    _add_logger_commands(command)
+    _add_workbook_commands(command)
 
     add = command(_export)
-    for name in ("--records", "--datasets", "--valuetypes"):
-        add(name, required=True, metavar="TABLE")
+    _add_store_options(add)
     add("--sheets", nargs="+", required=True, metavar="TABLE", help="a variable goes to the last one that has it")
     for name in ("--valuetype", "--site", "--project"):
         add(name, type=int, help="by default all")
@@ -215,7 +330,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--time-column", default=SAMPLING_POINTS.time_s)
     add("--level-column")
     add("--merge-on", nargs="+", metavar="COLUMN", help="by default all of those four that a sheet has")
-    add("--marker", default=MARKER, help="the word that starts a directive")
     add("--overwrite", action="store_true", help="replace values instead of only filling gaps")
     add("--run", help="a name under which a stopped export can be resumed")
 
@@ -246,3 +360,55 @@ def _parser() -> argparse.ArgumentParser:
     add("sheet", metavar="TABLE")
     add("--keys", nargs="+", default=[], metavar="COLUMN", help="the columns to sort by first")
     return parser
+
+
+def _add_store_options(add: Callable[..., object]) -> None:
+    for name in ("--records", "--datasets", "--valuetypes"):
+        add(name, required=True, metavar="TABLE")
+    add("--marker", default=MARKER, help="the word that starts a directive")
+
+
+def _add_logger_commands(command: Callable[..., Callable[..., object]]) -> None:
+    jobs = _scan_loggers, _convert_loggers, _load_loggers, _load_readings, _correct_readings
+    scan, convert, load, trace, correct = map(command, jobs)
+    for add in (scan, convert, load, trace, correct):
+        add("folder", help="a .dat file, or a folder of them")
+        add("--datalogger", help="the logger of all files; by default the name of each file's folder")
+        add("--register", metavar="TABLE", help="file_id, datalogger and received_at of the <file_id>.dat to take")
+    for add in (convert, load, trace, correct):
+        add("--channel-map", required=True, metavar="TABLE", help="with datalogger, channel_name and dataset_id")
+        add("--channels", nargs="+", default=loggers.CHANNELS, help="by default the twelve voltage inputs")
+    convert("--start", required=True, help="the first time to keep")
+    convert("--end", required=True, help="the last time to keep")
+    load("--store", required=True, help="the store's folder")
+    for add in (trace, correct):
+        add("--readings", required=True, help="the folder of the table of readings")
+    correct("--old-map", required=True, metavar="TABLE", help="the channel map under which they were loaded")
+
+
+def _add_workbook_commands(command: Callable[..., Callable[..., object]]) -> None:
+    scan, intake, compare = map(command, (_scan_workbooks, _archive_workbooks, _compare_glossary))
+    fill, merge, pool = map(command, (_fill_workbooks, _import_workbooks, _pool_observations))
+    for add in (scan, intake, compare, fill, merge, pool):
+        add("--register", metavar="TABLE", help="workbook_id and path of the <workbook_id>.xlsx to take")
+    for add in (scan, intake, compare):
+        add("folder", help="an .xlsx file, or a folder of them")
+    for add in (fill, merge, pool):
+        add("workbooks", nargs="+", metavar="WORKBOOKS", help="of several cell tables, earlier ones go first")
+    for add in (intake, compare):
+        add("--dictionary", required=True, metavar="WORKBOOKS", help="their Dictionary sheets list the known names")
+    for add in (intake, merge, pool):
+        add("--unit-factors", metavar="TABLE", help="by workbook_id, sheet and variable_name; the last entry wins")
+    for add in (fill, merge):
+        add("--overwrite", action="store_true", help="replace values instead of only filling gaps")
+    intake("--archive", required=True, help="the archive's folder")
+
+    _add_store_options(fill)
+    fill("--requests", metavar="TABLE", help="by default a workbook gets the sites and days that its sheets name")
+    for role in ("site", "date", "time", "level"):
+        fill(f"--{role}-column", help="by default all four are found under their usual names")
+
+    for sheet in ("samples", "target", "variables", "ids"):
+        merge(f"--{sheet}-sheet", dest=sheet, default=getattr(SheetNames, sheet), help="by default %(default)s")
+    merge("--id-column", default=SheetNames.id_column, help="the samples' column of own ids")
+    merge("--summarise", action="store_true", help="import means, deviations and counts instead of replicates")

@@ -22,7 +22,7 @@ from tilth.operators.upsert import StepwiseUpsert
 from tilth.plans.series.directives import MARKER, Directive, collect_directives, directive_table, standard_values
 from tilth.plans.series.selection import EVERYTHING, Day, Selection, select_datasets, select_series
 from tilth.plans.sheets.layout import SAMPLING_POINTS, STATIONS, KeyColumns, Sheet
-from tilth.session import literal_table, staged
+from tilth.session import cleans_up, literal_table, staged
 from tilth.sources.tables import Table, publish
 
 _SKIPPED_SCHEMA = "valuetype_id bigint, position int, variable string, reason string"
@@ -37,6 +37,7 @@ class Measurements(NamedTuple):
     marker: str = MARKER
 
 
+@cleans_up
 def export_series(
     store: Measurements,
     sheets: Sequence[Sheet],

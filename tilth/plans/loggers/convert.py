@@ -1,7 +1,7 @@
 """From logger downloads to records.
 
-``files`` is a table as returned by :func:`tilth.sources.loggers.read_logger_folder`. Every job
-takes a file whole or not at all, and lists the refused ones in the table ``<output>/rejected_files``.
+``files`` is the inbox of :func:`tilth.sources.loggers.list_logger_folder`, or a table that holds the files' text.
+Every job takes a file whole or not at all, and lists the refused ones in the table ``<output>/rejected_files``.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from tilth.functions.aggregates import last_non_null
 from tilth.functions.times import Moment, moment
 from tilth.operators.columns import union_all
 from tilth.plans.store.records import append_records, replace_records
-from tilth.session import cached, staged
+from tilth.session import cached, cleans_up, staged
 from tilth.sources import loggers
+from tilth.sources.files import Files
 from tilth.sources.loggers import CHANNELS, TIME_COLUMN
 from tilth.sources.tables import CsvTable, Table, publish
 
@@ -32,17 +33,17 @@ STANDARD_COLUMNS = {
 
 @contextmanager
 def accepted_readings(
-    files: DataFrame, channel_map: DataFrame, output: str, channels: Sequence[str] = CHANNELS
+    files: Files, channel_map: DataFrame, output: str, channels: Sequence[str] = CHANNELS
 ) -> Iterator[DataFrame]:
     """Publish the list of refused files, and lend out the readings of the others. Each file is parsed once."""
-    with _screened(files, channel_map, output, channels) as accepted:
+    with _screened(loggers.check_files(files, channel_map, channels), output) as accepted:
         yield loggers.readings(accepted)
 
 
 @contextmanager
-def _screened(files: DataFrame, channel_map: DataFrame, output: str, channels: Sequence[str]) -> Iterator[DataFrame]:
-    """Check the files once for a job that writes several outputs from them."""
-    with cached(loggers.check_files(files, channel_map, channels)) as checked:
+def _screened(checked: DataFrame, output: str) -> Iterator[DataFrame]:
+    """Keep checked files for a job that writes several outputs from them."""
+    with cached(checked):
         publish(loggers.rejected_files(checked), f"{output}/rejected_files")
         yield checked.where(F.col("verdict") == "ok")
 
@@ -62,35 +63,35 @@ def convert_folder(
 
     Both ends are included, and a bare date means its midnight. The columns are ``time``,
     ``dataset_id`` and ``value``; a download's rows follow each other channel by channel.
-    """
-
-    def in_range(time: Column) -> Column:
-        return time.between(moment(start), moment(end))
 
+    Every file is checked whole, but only its verdict and its lines within the range outlive the task that opened it.
+    """
     spark = channel_map.sparkSession
-    files = loggers.read_logger_folder(spark, folder, register, datalogger)
-    with _screened(files, channel_map, output, channels) as accepted:
-        records = loggers.readings(accepted.where(F.exists("times", in_range))).where(in_range(F.col("time")))
-        records = records.sortWithinPartitions("file_id", "channel", "line_no").select("time", "dataset_id", "value")
-        return CsvTable(spark, f"{output}/records").publish(records)
+    inbox = loggers.list_logger_folder(spark, folder, register, datalogger)
+    checked = loggers.check_files(inbox, channel_map, channels)
+    with _screened(loggers.lines_between(checked, moment(start), moment(end)), output) as accepted:
+        records = loggers.readings(accepted).sortWithinPartitions("file_id", "channel", "line_no")
+        return CsvTable(spark, f"{output}/records").publish(records.select("time", "dataset_id", "value"))
 
 
+@cleans_up
 def load_new_files(
-    files: DataFrame, channel_map: DataFrame, store_path: str, output: str, channels: Sequence[str] = CHANNELS
+    files: Files, channel_map: DataFrame, store_path: str, output: str, channels: Sequence[str] = CHANNELS
 ) -> None:
     """Append to the store the readings of all files that it does not hold yet.
 
     A load first notes its files in ``<store_path>/loaded_files`` and then appends under its own
     label. A note counts only if the store has that label, so a stop at any point neither loses nor
-    repeats a file. Refused files are tried again by the next load.
+    repeats a file. Refused files are tried again by the next load, and loaded ones in an inbox are not even opened.
     """
-    spark = files.sparkSession
+    spark = channel_map.sparkSession
     ledger = Table(spark, f"{store_path}/loaded_files", "file_id bigint")
     finished = {version.label for version in Table(spark, store_path).versions()}
     loaded = ledger.read(versions=[note for note in ledger.versions() if note.label in finished])
     # The files still to load are usually few, and an inner join can broadcast them however long the ledger is.
-    waiting = files.join(staged(files.select("file_id").subtract(loaded)), "file_id") if loaded.inputFiles() else files
-    with _screened(waiting, channel_map, output, channels) as accepted:
+    if loaded.inputFiles():
+        files = files.transform(lambda rows: rows.join(staged(rows.select("file_id").subtract(loaded)), "file_id"))
+    with _screened(loggers.check_files(files, channel_map, channels), output) as accepted:
         if not accepted.isEmpty():
             label = f"load-{uuid.uuid4().hex}"
             ledger.append(accepted.select("file_id"), label)
@@ -131,10 +132,10 @@ def merge_readings(records: DataFrame, readings: DataFrame, store_path: str) ->
     return replace_records(merged, store_path)
 
 
-def wide_table(files: DataFrame, output: str, columns: Mapping[str, tuple[str, str]] = STANDARD_COLUMNS) -> DataFrame:
+def wide_table(files: Files, output: str, columns: Mapping[str, tuple[str, str]] = STANDARD_COLUMNS) -> DataFrame:
     """Publish all files as one typed table of ``<output>/lines``. This needs no channel map, only valid times."""
     has_time = F.coalesce(F.array_contains("names", TIME_COLUMN), F.lit(False))
     reason = F.when(~has_time, "bad_header").when(F.isnotnull("first_bad_line"), "bad_time")
     with cached(loggers.split_files(files).withColumn("reason", reason)) as split:
-        publish(split.where(F.isnotnull("reason")).drop("names", "lines", "times"), f"{output}/rejected_files")
+        publish(split.where(F.isnotnull("reason")).drop("names", *loggers.LINE_COLUMNS), f"{output}/rejected_files")
         return publish(loggers.wide_lines(split.where(F.isnull("reason")), columns, ["file_id"]), f"{output}/lines")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.columns import union_tagged
-from tilth.plans.loggers import audit, convert
+from tilth.plans.loggers import audit, convert, remap
 from tilth.plans.season import LIGHT_CAMPAIGN
 from tilth.plans.series.directives import collect_directives, daily_variables
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.store.records import append_records, open_store
-from tilth.session import output_folder, staged, work_folder
+from tilth.session import cleans_up, output_folder, staged, work_folder
 from tilth.sources import loggers
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.files import unpack_archive
@@ -25,6 +25,7 @@ def _restore_inbox(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     return inbox, unpack_archive(read_table(spark, data_dir, "logger_files"), inbox, "file_id", loggers.SUFFIX)
 
 
+@cleans_up
 def logger_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The light campaign's readings as a CSV of long records."""
     inbox, register = _restore_inbox(spark, data_dir)
@@ -37,9 +38,10 @@ def map_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return loggers.readings(loggers.check_files(*_downloads(spark, data_dir)))
 
 
+@cleans_up
 def logger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All downloads as one typed wide table."""
-    files = loggers.read_logger_folder(spark, *_restore_inbox(spark, data_dir))
+    files = loggers.list_logger_folder(spark, *_restore_inbox(spark, data_dir))
     return convert.wide_table(files, output_folder(spark, "logger_scan"))
 
 
@@ -58,6 +60,14 @@ def logger_merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
         return convert.merge_readings(records, readings, f"{output}/store").drop("stored_at")
 
 
+def correct_remapped_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all downloads under the channel map as first entered, correct that to the map in force, list the changes."""
+    (files, channel_map), output = _downloads(spark, data_dir), output_folder(spark, "logger_remap")
+    old_map = remap.as_first_entered(channel_map)
+    remap.load_readings(files, old_map, f"{output}/readings", output)
+    return remap.correct_readings(files, f"{output}/readings", old_map, channel_map, output)
+
+
 def logger_daily_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily standard variables straight from the downloads, without going through the store."""
     datasets, valuetypes = read_tables(spark, data_dir, "datasets", "valuetypes")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ from tilth.functions.aggregates import first_non_null
 from tilth.operators.joins import join_on, lookup
 from tilth.plans.workbooks import grids
 from tilth.plans.workbooks.grids import NAME_ROW, NON_TEMPLATE_SHEETS, SHEET, UNIT_ROW
-from tilth.session import staged
+from tilth.session import cleans_up, staged
 from tilth.sources.tables import CsvTable, Table, publish
 from tilth.sources.workbooks import decode_folder, readable_cells, unreadable_files
 
@@ -71,6 +70,7 @@ def add_definitions(glossary: DataFrame, cells: DataFrame, source: LookupSheet =
     return lookup(glossary, read_definitions(cells, source), _scope(source))
 
 
+@cleans_up
 def publish_from_folder(
     spark: SparkSession,
     folder: str,
@@ -99,6 +99,7 @@ def publish_from_folder(
     return (CsvTable if as_csv else Table)(spark, f"{output}/glossary").publish(glossary.orderBy(*_PLACE))
 
 
+@cleans_up
 def compare_with_dictionary(
     spark: SparkSession,
     folder: str,
@@ -139,8 +140,7 @@ def _outline_folder(
     spark: SparkSession, folder: str, output: str, register: DataFrame | None, last_row: int, source: LookupSheet
 ) -> DataFrame:
     """Keep only the header rows and lookup sheets of a folder, and publish the list of its unreadable files."""
-    reduce = functools.partial(grids.outline, last_row=last_row, whole_sheets=[source.sheet])
-    outlined = staged(decode_folder(spark, folder, register, reduce))
+    outlined = staged(grids.outline(decode_folder(spark, folder, register), last_row, [source.sheet]))
     publish(unreadable_files(outlined), f"{output}/rejected_files")
     return outlined
 

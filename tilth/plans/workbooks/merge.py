@@ -12,11 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.text import read_as
-from tilth.operators.columns import union_all
+from tilth.functions.text import as_number, read_as
 from tilth.operators.joins import join_on, outer_join
 from tilth.operators.ordered import OrderedGroups
-from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS
+from tilth.plans.sheets.layout import SOIL_COLUMNS, WEATHER_COLUMNS, KeyColumns
 from tilth.plans.workbooks.grids import NAME_ROW, SHEET, data_cells, without_blanks
 from tilth.session import staged
 
@@ -35,6 +34,15 @@ SERIES_KEYS = {role: [name, WEATHER_COLUMNS.by_role.get(role, name)] for role, n
 KEYS = [*KIND_OF_ROLE, "unreadable"]
 
 
+def series_keys(key_columns: KeyColumns | None) -> dict[str, list[str]]:
+    """The names that each role may have: just the caller's own, or else the usual ``SERIES_KEYS``."""
+    if key_columns is None:
+        return SERIES_KEYS
+    if len(set(key_columns.by_role.values())) < len(key_columns.by_role):
+        raise ValueError("Site, date, time and level need columns of their own")
+    return {role: [name] for role, name in key_columns.by_role.items()}
+
+
 def with_roles(columns: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Make a layout of sheets' named columns, given the names that each role may have."""
     named = {name: (role, names.index(name)) for role, names in keys.items() for name in names}
@@ -42,6 +50,12 @@ def with_roles(columns: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFra
     return columns.withColumn("role", F.when(rank == F.min(rank).over(Window.partitionBy(*SHEET, role)), role))
 
 
+def is_unreadable_key() -> Column:
+    """Whether a cell has a ``role``, and a ``text`` that cannot be read as a key of that kind."""
+    faults = [F.when(F.col("role") == role, read_as(kind, "text").isNull()) for role, kind in KIND_OF_ROLE.items()]
+    return F.coalesce(*faults, F.lit(False))
+
+
 def row_keys(cells: DataFrame, row: Sequence[str]) -> DataFrame:
     """The typed keys alone, for each ``row`` of cells with ``role`` and ``text``. Unreadable ones are null."""
     texts = cells.groupBy(*row).agg(*_key_texts())
@@ -51,7 +65,7 @@ def row_keys(cells: DataFrame, row: Sequence[str]) -> DataFrame:
 def keyed_rows(cells: DataFrame, row: Sequence[str]) -> DataFrame:
     """Gather cells with ``col_no``, ``role`` and ``text`` into keyed rows, identified by ``row``."""
     rows = cells.groupBy(*SHEET, *row).agg(
-        F.map_from_entries(F.collect_list(F.struct("col_no", "text"))).alias("texts"),
+        F.map_from_entries(F.collect_list(F.when(F.isnotnull("text"), F.struct("col_no", "text")))).alias("texts"),
         *_key_texts(),
     )
     typed = {role: read_as(kind, role) for role, kind in KIND_OF_ROLE.items()}
@@ -71,8 +85,8 @@ def merge_rows(
     """Upsert keyed rows as :mod:`tilth.operators.upsert` does, and return those sheets as a cell table.
 
     ``incoming`` tells rows of equal key apart by a ``source`` column. Each sheet keeps its header and has
-    its data in key order. Data cells also carry their ``variable_name``, and ``origin`` is ``sheet`` for
-    a cell that was there and ``new`` otherwise.
+    its data in key order; a row without any value has one empty cell. Cells also carry their column's
+    ``variable_name`` and ``role``, and ``origin`` is ``sheet`` for a cell that was there and ``new`` otherwise.
     """
     sides = [existing.withColumnRenamed("texts", "old"), incoming.withColumnRenamed("texts", "new")]
     nulls_last = [part for role in KIND_OF_ROLE for part in (F.isnull(role), F.col(role))]
@@ -81,7 +95,31 @@ def merge_rows(
     numbered = OrderedGroups(merged, SHEET, ["place"]).with_running_sum(merged, "number", F.lit(1))
     headers = _laid_out(cells.where((F.col("row_no") <= NAME_ROW) & F.isnotnull("text")), layout)
     headers = headers.select(*SHEET, "row_no", "col_no", "text", F.lit("sheet").alias("origin"))
-    return union_all([_winning_cells(numbered, layout, overwrite), headers])
+    headers = join_on(headers, layout.withColumnRenamed("name", "variable_name"), [*SHEET, "col_no"], "left")
+    return _winning_cells(numbered, layout, overwrite).unionByName(headers)
+
+
+def sheet_values(merged: DataFrame) -> DataFrame:
+    """The result of :func:`merge_rows` with one row per sheet row and ``variable``, a named column that is no key.
+
+    Each has its row's typed keys by role, and its cell as ``value`` if that is a number and else as ``text``.
+    ``filled`` tells whether the merge supplied it.
+    """
+    variables = merged.where((F.col("row_no") == NAME_ROW) & F.isnotnull("variable_name") & F.isnull("role"))
+    variables = variables.select(*SHEET, "col_no", F.col("variable_name").alias("variable"))
+    cells = F.map_from_entries(F.collect_list(F.struct("col_no", F.struct("text", "origin")))).alias("cells")
+    rows = merged.where(F.col("row_no") > NAME_ROW).groupBy(*SHEET, "row_no").agg(cells, *_key_texts())
+    rows = rows.withColumns({role: read_as(kind, role) for role, kind in KIND_OF_ROLE.items()})
+    text, origin = (F.try_element_at("cells", "col_no")[part] for part in ("text", "origin"))
+    return join_on(rows, variables, SHEET).select(
+        *SHEET,
+        "row_no",
+        *KIND_OF_ROLE,
+        "variable",
+        as_number(text).alias("value"),
+        F.when(as_number(text).isNull(), text).alias("text"),
+        (text.isNotNull() & (origin == "new")).alias("filled"),
+    )
 
 
 def _key_texts() -> list[Column]:
@@ -100,13 +138,14 @@ def _winning_cells(rows: DataFrame, layout: DataFrame, overwrite: bool) -> DataF
         F.coalesce("new", no_cells),
         lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
     )
-    cells = rows.select(*SHEET, "number", F.explode(pairs).alias("col_no", "cell"))
+    cells = rows.select(*SHEET, "number", F.explode_outer(pairs).alias("col_no", "cell")).fillna({"col_no": 1})
     takes_new = F.isnull("cell.old") | (F.lit(overwrite) & F.isnull("role") & F.isnotnull("cell.new"))
     return join_on(cells, layout, [*SHEET, "col_no"], "left").select(
         *SHEET,
         (F.col("number") + NAME_ROW).cast("int").alias("row_no"),
         "col_no",
         F.col("name").alias("variable_name"),
+        "role",
         F.when(takes_new, F.col("cell.new")).otherwise(F.col("cell.old")).alias("text"),
         F.when(takes_new, "new").otherwise("sheet").alias("origin"),
     )

@@ -10,24 +10,27 @@ from tilth.functions.values import finite
 from tilth.operators.joins import join_on, lookup
 from tilth.plans.workbooks import grids, merge
 from tilth.plans.workbooks.grids import SHEET
+from tilth.sources.catalog import empty_table
 from tilth.sources.tables import publish
 
-_KEYS = {"treatment_number": ["treatment_number"], "rp": ["RP"], **merge.SERIES_KEYS}
+KEYS = {"treatment_number": ["treatment_number"], "rp": ["RP"], **merge.SERIES_KEYS}
 
 
-def pool_observations(cells: DataFrame, unit_factors: DataFrame, output: str) -> DataFrame:
+def pool_observations(cells: DataFrame, unit_factors: DataFrame | None, output: str) -> DataFrame:
     """Publish one row per filled cell of a named column that is no key, with the keys of its sheet row.
 
     A number becomes ``value`` and anything else stays ``text``. Values and levels are multiplied by their
     column's unit factor, if it has one. A key that is absent, blank or unreadable is null.
     """
+    if unit_factors is None:
+        unit_factors = empty_table(cells.sparkSession, "unit_factors")
     templates = grids.template_cells(cells)
-    layout = merge.with_roles(grids.columns_by_name(templates), _KEYS)
+    layout = merge.with_roles(grids.columns_by_name(templates), KEYS)
     layout = lookup(layout, grids.column_factors(unit_factors), ["workbook_id", "sheet", "name"])
     value = finite(as_number("text") * F.nvl("factor", F.lit(1)))
     # A sheet row is no longer than its sheet is wide, so it can share its keys in one window.
     sheet_row = Window.partitionBy(*SHEET, "row_no")
-    readings = {role: read_as(merge.KIND_OF_ROLE[role], "text") for role in ("site", *_KEYS)} | {"level": value}
+    readings = {role: read_as(merge.KIND_OF_ROLE[role], "text") for role in ("site", *KEYS)} | {"level": value}
     keys = {role: F.max(F.when(F.col("role") == role, reading)).over(sheet_row) for role, reading in readings.items()}
     text = F.when(~is_number("text"), F.col("text"))
     observed = [F.col("name").alias("variable"), value.alias("value"), text.alias("text")]

@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.operators.columns import union_tagged
 from tilth.plans.exports.export import Measurements
 from tilth.plans.series.directives import Directive, collect_directives
-from tilth.plans.workbooks import glossary, grids, inference, observations, review, routing, samples, series
-from tilth.session import output_folder, staged, work_folder
+from tilth.plans.sheets.layout import KeyColumns
+from tilth.plans.workbooks import (
+    archive,
+    folders,
+    glossary,
+    grids,
+    inference,
+    merge,
+    observations,
+    review,
+    routing,
+    samples,
+    series,
+)
+from tilth.session import cleans_up, output_folder, staged, work_folder
 from tilth.sources import workbooks
 from tilth.sources.catalog import read_table, read_tables
 from tilth.sources.files import unpack_archive
-from tilth.sources.tables import publish
 
 SOIL_SCHEMA = {
     "sampling_location_number": "integer",
@@ -23,6 +35,7 @@ SOIL_SCHEMA = {
     "soil_temperature": "number",
     "note": "text",
 }
+STATION_DAYS = KeyColumns(site="weather_station_id", date="weather_date", time_s=None)
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +46,17 @@ def _directives(spark: SparkSession, data_dir: str) -> list[Directive]:
     return collect_directives(read_table(spark, data_dir, "valuetypes"))
 
 
+def _store(spark: SparkSession, data_dir: str) -> Measurements:
+    return Measurements(*read_tables(spark, data_dir, "records", "datasets", "valuetypes"))
+
+
 def _restore_inbox(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     inbox = work_folder(spark, "workbook_inbox")
     return inbox, unpack_archive(read_table(spark, data_dir, "workbook_files"), inbox, "workbook_id", workbooks.SUFFIX)
 
 
 def _outline_inbox(spark: SparkSession, data_dir: str, last_row: int) -> DataFrame:
-    inbox, register = _restore_inbox(spark, data_dir)
-    return workbooks.decode_folder(spark, inbox, register, lambda cells: grids.outline(cells, last_row))
+    return grids.outline(workbooks.decode_folder(spark, *_restore_inbox(spark, data_dir)), last_row)
 
 
 def _all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +65,31 @@ def _all_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _import(spark: SparkSession, data_dir: str, summarise: bool) -> DataFrame:
     factors, output = read_table(spark, data_dir, "unit_factors"), output_folder(spark, "workbook_import")
-    return samples.import_own_samples(_all_cells(spark, data_dir), output, unit_factors=factors, summarise=summarise)
+    merged = samples.import_own_samples(_all_cells(spark, data_dir), output, unit_factors=factors, summarise=summarise)
+    return samples.sheet_values(merged)
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox as one table of typed cells. Unreadable files are published as a quarantine list."""
-    decoded = staged(workbooks.decode_folder(spark, *_restore_inbox(spark, data_dir)))
-    publish(workbooks.unreadable_files(decoded), output_folder(spark, "rejected_workbooks"))
-    return workbooks.readable_cells(decoded)
+    inbox, register = _restore_inbox(spark, data_dir)
+    return folders.read_cells(spark, inbox, output_folder(spark, "workbook_scan"), register)
+
+
+@cleans_up
+def archive_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an archive from the archived cells, take the inbox into it, and return every file's receipt."""
+    (inbox, register), output = _restore_inbox(spark, data_dir), output_folder(spark, "workbook_intake")
+    cells = _cells(spark, data_dir)
+    archive.open_archive(spark, f"{output}/archive").append(cells, label="initial")
+    return archive.archive_folder(inbox, f"{output}/archive", cells, output, register=register).drop("path")
+
+
+@cleans_up
+def fill_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inbox's weather variables, once each file has got the stored series of the stations and days it names."""
+    (inbox, register), output = _restore_inbox(spark, data_dir), output_folder(spark, "workbook_fill")
+    folders.fill_folder(_store(spark, data_dir), inbox, output, STATION_DAYS, register=register)
+    return series.exported_values(spark, output).select(*grids.SHEET, "site", "date", "variable", "value", "filled")
 
 
 def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +97,14 @@ def sheet_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.list_sheets(_outline_inbox(spark, data_dir, last_row=0))
 
 
+@cleans_up
 def publish_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The glossary of the inbox, with codes and descriptions from the dictionaries in it."""
     inbox, register = _restore_inbox(spark, data_dir)
     return glossary.publish_from_folder(spark, inbox, output_folder(spark, "glossary"), register=register)
 
 
+@cleans_up
 def glossary_against_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox's variables in their own old glossaries and in the archived dictionaries, and where those disagree."""
     (inbox, register), output = _restore_inbox(spark, data_dir), output_folder(spark, "glossary")
@@ -134,10 +169,10 @@ def export_skip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_into_workbook_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The template sheets of archive and drafts, as cells, filled with the series that each workbook requests."""
-    store = Measurements(*read_tables(spark, data_dir, "records", "datasets", "valuetypes"))
+    """Every cell of the template sheets of archive and drafts, once they are filled with the series requested."""
     requests, output = read_table(spark, data_dir, "export_requests"), output_folder(spark, "workbook_export")
-    return series.export_into_workbooks(store, requests, _all_cells(spark, data_dir), output)
+    merged = series.export_into_workbooks(_store(spark, data_dir), requests, _all_cells(spark, data_dir), output)
+    return merge.sheet_values(merged).select(*grids.SHEET, *merge.SERIES_KEYS, "variable", "value", "text")
 
 
 def rename_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,13 +186,13 @@ def merge_key_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_samples_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth sheets of archive and drafts, as cells, filled with their own workbook's samples."""
+    """Every cell of the growth sheets of archive and drafts, once they are filled with their workbook's samples."""
     return _import(spark, data_dir, summarise=False)
 
 
 def summarise_workbook_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the growth sheets, once they are filled with the means, deviations and counts of their samples."""
-    return samples.sheet_values(_import(spark, data_dir, summarise=True))
+    return _import(spark, data_dir, summarise=True).drop("rp")
 
 
 def sheet_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

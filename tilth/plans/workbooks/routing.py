@@ -42,9 +42,11 @@ def skip_report(
     return skip_reasons(lookup(asked, delivering.distinct(), ["valuetype_id"]), cells, directives)
 
 
-def skip_reasons(asked: DataFrame, cells: DataFrame, directives: Sequence[Directive]) -> DataFrame:
+def skip_reasons(
+    asked: DataFrame, cells: DataFrame, directives: Sequence[Directive], date_names: Sequence[str] = DATE_NAMES
+) -> DataFrame:
     """Of rows that pair a workbook with a directive, and have ``has_data`` true or null, those that are skipped."""
-    dated = header_cells(cells).where(F.col("name").isin(*DATE_NAMES)).select(*SHEET, F.lit(True).alias("has_date"))
+    dated = header_cells(cells).where(F.col("name").isin(*date_names)).select(*SHEET, F.lit(True).alias("has_date"))
     asked = lookup(asked, find_columns(cells, {d.variable for d in directives}), ["workbook_id", "variable"])
     asked = lookup(asked, dated.distinct(), SHEET)
     obstacle = (

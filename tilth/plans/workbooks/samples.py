@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.text import as_clock_seconds, as_number, is_blank
+from tilth.functions.text import as_clock_seconds, as_number, is_blank, is_number
 from tilth.functions.times import clock_text
 from tilth.functions.values import finite
+from tilth.operators.columns import union_all
 from tilth.operators.joins import join_on, lookup
 from tilth.plans.samples.harmonise import DATE, TIME
 from tilth.plans.samples.plots import TREATMENT
 from tilth.plans.samples.replicates import COUNT, DEVIATION_SUFFIX
 from tilth.plans.workbooks import grids, merge
 from tilth.plans.workbooks.grids import SHEET
-from tilth.session import literal_table, staged
-from tilth.sources.catalog import SCHEMAS
+from tilth.session import cleans_up, staged
+from tilth.sources.catalog import empty_table
 from tilth.sources.tables import publish
 
 SAMPLES_SHEET, NAMES_SHEET, IDS_SHEET, GROWTH_SHEET = "Samples", "variables", "ids", "FINAL_GROWTH"
@@ -77,6 +78,7 @@ def import_plans(cells: DataFrame, target_sheet: str = GROWTH_SHEET) -> DataFram
     )
 
 
+@cleans_up
 def import_own_samples(
     cells: DataFrame,
     output: str,
@@ -93,11 +95,12 @@ def import_own_samples(
     both sheets have them. With ``summarise``, each treatment and date instead gives one row of means,
     deviations and a count.
 
-    ``<output>/skipped_workbooks`` says why a workbook's samples were left out. A summary also lists its
-    ``dropped_samples``, which lack a treatment or date, and the ``unreadable_cells`` that it passed over.
+    ``<output>/skipped_workbooks`` says why a workbook's samples were left out, and ``unmapped_ids`` which of the
+    others' ids have no treatment. A summary also lists its ``dropped_samples``, which lack a treatment or date,
+    and the ``unreadable_cells`` that it passed over.
     """
     if unit_factors is None:
-        unit_factors = literal_table(cells.sparkSession, [], SCHEMAS["unit_factors"])
+        unit_factors = empty_table(cells.sparkSession, "unit_factors")
     cells = staged(cells.where(F.col("sheet").isin(names.samples, names.target, names.variables, names.ids)))
     samples, target = grids.pooled_sheet(cells, names.samples, header_row=1), grids.pooled_sheet(cells, names.target)
     factors = grids.column_factors(unit_factors).where(F.col("sheet") == names.samples).drop("sheet")
@@ -114,6 +117,8 @@ def import_own_samples(
     columns = staged(columns.where(F.isnotnull("col_no")).join(skipped, "workbook_id", "left_anti"))
 
     values = staged(_mapped_cells(cells, samples, columns, names))
+    unmapped = values.where(F.col("by_id") & F.isnull("text")).groupBy("workbook_id", "id")
+    publish(unmapped.agg(F.count("*").alias("n_samples")), f"{output}/unmapped_ids")
     incoming = _summaries(values, columns, output) if summarise else _replicates(values)
     layout = columns.select(*SHEET, "col_no", "name", "role")
     existing, incoming = staged(merge.existing_rows(target, layout)), staged(merge.keyed_rows(incoming, ["source"]))
@@ -121,20 +126,12 @@ def import_own_samples(
 
 
 def sheet_values(merged: DataFrame) -> DataFrame:
-    """Merged sheets with a row for every cell, filled or not, beside its row's treatment and date.
+    """Merged sheets with a row for every cell, filled or not, beside those of its row's keys that were merged on.
 
     A cell is given as ``value`` if it is a number and else as ``text``.
     """
-    layout = merge.with_roles(grids.columns_by_name(merged), {_KEY_ROLES[key]: [key] for key in (TREATMENT, DATE)})
-    text = F.try_element_at("texts", "col_no")
-    return join_on(merge.existing_rows(merged, layout), layout.where(F.isnull("role")), SHEET).select(
-        "workbook_id",
-        TREATMENT,
-        F.col("sampled_at").alias(DATE),
-        F.col("name").alias("variable"),
-        as_number(text).alias("value"),
-        F.when(as_number(text).isNull(), text).alias("text"),
-    )
+    keys = TREATMENT, F.col("sampled_at").alias(DATE), "rp"
+    return merge.sheet_values(merged).select("workbook_id", *keys, "variable", "value", "text")
 
 
 def _mapped_columns(cells: DataFrame, samples: DataFrame, names: SheetNames) -> DataFrame:
@@ -165,14 +162,17 @@ def _mapped_cells(cells: DataFrame, samples: DataFrame, columns: DataFrame, name
     own = grids.data_cells(samples, header_row=1)
     own = own.selectExpr("workbook_id", "row_no AS source", "col_no AS source_col", "text")
     ids = grids.read_mappings(cells, names.ids, withdrawable=True).toDF("workbook_id", "text", "target")
-    placed = join_on(own, columns, ["workbook_id", "source_col"], "left").fillna({"by_id": False})
+    own = join_on(own, columns.select(SHEET).distinct(), ["workbook_id"])
+    placed = join_on(own, columns, [*SHEET, "source_col"], "left").fillna({"by_id": False})
     translated = lookup(placed.where("by_id"), ids.where(~is_blank("target")), ["workbook_id", "text"])
-    return placed.where("NOT by_id").unionByName(translated.drop("text").withColumnRenamed("target", "text"))
+    return union_all([placed.where("NOT by_id"), translated.withColumnsRenamed({"text": "id", "target": "text"})])
 
 
 def _replicates(values: DataFrame) -> DataFrame:
-    converted = F.when(F.isnull("role"), finite(as_number("text") * F.col("factor")).cast("string"))
-    return values.dropna(subset=["col_no", "text"]).withColumn("text", F.coalesce(converted, "text"))
+    """Unshared cells lose their text but stay, so that a sample with nothing else still makes a row."""
+    converts = F.isnull("role") & F.isnotnull("factor") & is_number("text")
+    text = F.when(converts, finite(as_number("text") * F.col("factor")).cast("string"))
+    return values.withColumn("text", text.when(F.isnotnull("col_no"), F.col("text")))
 
 
 def _summaries(values: DataFrame, columns: DataFrame, output: str) -> DataFrame:

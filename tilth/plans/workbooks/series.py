@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.text import read_as
@@ -15,33 +15,46 @@ from tilth.operators.upsert import StepwiseUpsert
 from tilth.plans.exports.export import Measurements
 from tilth.plans.series.directives import Directive, collect_directives, directive_table, standard_values
 from tilth.plans.series.selection import attach_metadata, select_days
+from tilth.plans.sheets.layout import KeyColumns
 from tilth.plans.workbooks import grids, merge, routing
 from tilth.plans.workbooks.grids import SHEET
-from tilth.session import staged
-from tilth.sources.tables import publish
+from tilth.session import cleans_up, staged
+from tilth.sources.tables import publish, read_parquet
 
 _ROLES = list(merge.SERIES_KEYS)
 _CRITERIA = ["project_id", "site_id", "valuetype_id"]
 
 
+@cleans_up
 def export_into_workbooks(
-    store: Measurements, requests: DataFrame, cells: DataFrame, output: str, overwrite: bool = False
+    store: Measurements,
+    requests: DataFrame | None,
+    cells: DataFrame,
+    output: str,
+    overwrite: bool = False,
+    key_columns: KeyColumns | None = None,
 ) -> DataFrame:
     """Give every workbook the series that it requests, and publish the sheets concerned as ``<output>/cells``.
 
     A request names a ``workbook_id``, ``first_day`` and ``last_day``, a ``site_id`` or a ``valuetype_id`` or both,
-    and optionally a ``project_id``. A record that several requests of one workbook select counts once. In each
-    workbook a variable goes to the last template sheet that has it, blank or not, and merges on whichever of site,
-    date, time and level that sheet has, exactly as :mod:`tilth.operators.upsert` merges.
+    and optionally a ``project_id``. A record that several requests of one workbook select counts once. Without
+    ``requests``, a workbook asks for each site that its sheets name, from that site's first to its last date in them.
+
+    In each workbook a variable goes to the last template sheet that has it, blank or not, and merges on whichever of
+    site, date, time and level that sheet has, exactly as :mod:`tilth.operators.upsert` merges. These are found under
+    the names in ``key_columns``, or else under those usual in soil and weather sheets.
 
     Nothing is left out silently. Under ``output`` go the ``empty_requests`` that select no dataset, the
     ``skipped_variables`` of the requested value types with their reasons, the ``unfilled_sheets`` that have a
-    variable but got no row, and the ``multiplied_keys`` that got several values from one directive.
+    variable but got no row, and the ``multiplied_keys`` that got several values from one directive. The
+    ``merged_variables`` say what each sheet did get.
     """
     spark, directives = cells.sparkSession, collect_directives(store.valuetypes, store.marker)
-    described = directive_table(spark, directives)
+    described, keys = directive_table(spark, directives), merge.series_keys(key_columns)
     headers = staged(grids.template_cells(cells).where(F.col("row_no") == grids.NAME_ROW))
-    layout = staged(merge.with_roles(grids.columns_by_name(headers), merge.SERIES_KEYS))
+    layout = staged(merge.with_roles(grids.columns_by_name(headers), keys))
+    if requests is None:
+        requests = staged(_requests_for_named_sites(cells, layout))
     routes = staged(_routes(headers, layout, directives).join(described, "variable"))
     open_routes = routes.where(F.isnull("problem") & F.isnull("role") & F.isnotnull("date_at"))
 
@@ -53,11 +66,13 @@ def export_into_workbooks(
     update, delivered = StepwiseUpsert(values, [*SHEET, *_ROLES]), staged(values.select(*SHEET, "step").distinct())
 
     asked = _asked(requests, chosen, described, routes, delivered)
+    variables = described.select("step", "variable")
     reports = {
         "empty_requests": requests.join(chosen.select("request_no").distinct(), "request_no", "left_anti"),
-        "skipped_variables": routing.skip_reasons(asked, headers, directives),
+        "skipped_variables": routing.skip_reasons(asked, headers, directives, keys["date"]),
         "unfilled_sheets": routes.select(SHEET).subtract(delivered.select(SHEET)),
-        "multiplied_keys": update.multiplying_keys().join(described.select("step", "variable"), "step").drop("step"),
+        "multiplied_keys": update.multiplying_keys().join(variables, "step").drop("step"),
+        "merged_variables": delivered.join(variables, "step").drop("step").distinct(),
     }
     for name, report in reports.items():
         publish(report, f"{output}/{name}")
@@ -66,6 +81,21 @@ def export_into_workbooks(
     return publish(merge.merge_rows(cells, staged(existing), staged(incoming), layout, overwrite), f"{output}/cells")
 
 
+def exported_values(spark: SparkSession, output: str) -> DataFrame:
+    """:func:`tilth.plans.workbooks.merge.sheet_values` of a finished export, for the variables that it merged."""
+    values = merge.sheet_values(read_parquet(spark, f"{output}/cells"))
+    return join_on(values, read_parquet(spark, f"{output}/merged_variables"), [*SHEET, "variable"], "left_semi")
+
+
+def _requests_for_named_sites(cells: DataFrame, layout: DataFrame) -> DataFrame:
+    key_cells = join_on(grids.data_cells(cells), layout.where(F.col("role").isin("site", "date")), [*SHEET, "col_no"])
+    rows = merge.row_keys(key_cells, [*SHEET, "row_no"]).where(F.isnotnull("site"))
+    days = F.min("date").alias("first_day"), F.max("date").alias("last_day")
+    unset = dict.fromkeys(("project_id", "valuetype_id"), F.lit(None).cast("bigint"))
+    requests = rows.groupBy("workbook_id", F.col("site").alias("site_id")).agg(*days)
+    return requests.withColumns({**unset, "request_no": F.monotonically_increasing_id()})
+
+
 def _routes(headers: DataFrame, layout: DataFrame, directives: Sequence[Directive]) -> DataFrame:
     """Each variable's column and its ``role``, with the column number of each key of that sheet as ``<role>_at``."""
     places = [F.max(F.when(F.col("role") == role, F.col("col_no"))).alias(f"{role}_at") for role in _ROLES]

@@ -34,7 +34,8 @@ def duckdb_sql() -> dict[str, str]:
     A first line ``-- uses: a, b`` makes the files of those names in ``shared_sql`` available as tables.
     ``a as b`` lets the first stand in for the second, also within the files that use that.
     """
-    files = {name: Path(inspect.getfile(query)).with_name(f"{name}.sql") for name, query in all_queries().items()}
+    sources = {name: Path(inspect.getfile(inspect.unwrap(query))) for name, query in all_queries().items()}
+    files = {name: source.with_name(f"{name}.sql") for name, source in sources.items()}
     return {name: with_shared_sql(file.read_text("utf-8")) for name, file in files.items() if file.exists()}
 
 

@@ -6,8 +6,10 @@ import atexit
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ SQL_DEFAULTS = {
 }
 OUTPUT_SETTING = "spark.tilth.outputDir"
 
+_Arguments, _Result = ParamSpec("_Arguments"), TypeVar("_Result")
+_running_job: ContextVar[ExitStack | None] = ContextVar("running_job", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""
@@ -35,6 +40,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Every streaming batch and every pass of a loop generates the same code again.
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # Spark removes a checkpoint once nothing refers to it any more.
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )
@@ -69,9 +76,35 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in full."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It lasts until a job that :func:`cleans_up` ends."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if job := _running_job.get():
+        file_system, location = locate(spark, path)
+        job.callback(file_system.delete, location, True)
+    return path
+
+
+def cleans_up(job: Callable[_Arguments, _Result]) -> Callable[_Arguments, _Result]:
+    """Make a job remove the work folders and staged tables that it has made itself, when it ends or fails.
+
+    Only for jobs that publish their results: what they return must not be read from those tables.
+    """
+
+    @functools.wraps(job)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> _Result:
+        with ExitStack() as made:
+            made.callback(_running_job.reset, _running_job.set(made))
+            return job(*arguments, **options)
+
+    return run
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.operators.columns import normalise_missing
-from tilth.session import configure
+from tilth.session import configure, literal_table
 
 _CELLS = "workbook_id bigint, sheet_pos int, sheet string, row_no int, col_no int, text string"
 SCHEMAS = {
@@ -48,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return normalise_missing(configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the catalog without rows, to stand in for an optional input."""
+    return literal_table(spark, [], SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]

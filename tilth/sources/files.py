@@ -1,94 +1,175 @@
-"""Folders of whole files, such as an inbox of downloads."""
+"""Folders of whole files, such as an inbox of downloads.
+
+A folder is listed first and opened last. In between, an :class:`Inbox` is one narrow row per file, which can be
+matched with a register, filtered and joined like any table. Each file is then opened by the task that holds its row,
+so files that are not wanted are never read, and the bytes of the others are never shuffled.
+"""
 
 from __future__ import annotations
 
+import dataclasses
+import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from tilth.operators.joins import lookup
+from tilth.session import locate
 
-from tilth.operators.columns import union_all
+Decoder = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _FILES_PER_SUBFOLDER = 1_000
-# What a file name has room for beside its id and suffix.
-_LONGEST_LABEL = 220
+_BYTES_AT_ONCE = 16 << 20
+# Small files on remote storage are mostly waited for, so a task asks for several at a time.
+_OPEN_FILES = 8
+
+
+@dataclasses.dataclass(frozen=True)
+class Inbox:
+    """Files that have not been opened yet. Their ``entries`` must keep the columns ``_location`` and ``_length``."""
+
+    entries: DataFrame
+    # Spark's own reader of the folder.
+    scan: DataFrame
+    # The root of its storage, if PyArrow can open that.
+    storage_uri: str | None
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> Inbox:
+        """Filter or extend the entries, just as ``DataFrame.transform`` would a table of opened files."""
+        return dataclasses.replace(self, entries=step(self.entries, *arguments))
+
+    def open(self, decode: Decoder | None = None, schema: StructType | None = None) -> DataFrame:
+        """The entries with their ``content``; or what ``decode`` makes of them, without the bytes entering the JVM.
+
+        A missing or empty file has null content, so that checks still see it. A file that has grown since it was
+        listed is read up to its length at that time. Storage that only Spark can read gives the same rows, but
+        there the contents are joined to the entries.
+        """
+        if self.storage_uri is None:
+            contents = self.scan.select(F.col("path").alias("_location"), "content")
+            found = contents.join(self.entries, "_location").withColumn("content", F.substring("content", 1, "_length"))
+            files = self.entries.where(F.isnull("_location")).unionByName(found, allowMissingColumns=True)
+            return opened(files.drop("_location", "_length"), decode, schema)
+        # An entry is a few bytes but stands for many, so there are as many tasks as Spark would read the folder with.
+        entries, fetch = self.entries.repartition(max(1, self.scan.rdd.getNumPartitions())), _fetcher(self.storage_uri)
+        if decode:
+            return entries.mapInArrow(lambda batches: decode(fetch(batches)), schema)
+        return entries.mapInArrow(fetch, entries.drop("_location", "_length").schema.add("content", "binary"))
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
+# A table with the ``content`` of each file, or files that are still to be opened.
+Files = DataFrame | Inbox
+
+
+def opened(files: Files, decode: Decoder | None = None, schema: StructType | None = None) -> DataFrame:
+    """:meth:`Inbox.open` for either kind of files."""
+    if isinstance(files, Inbox):
+        return files.open(decode, schema)
+    return files.mapInArrow(decode, schema) if decode else files
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can read."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``content`` of the non-empty files in and below a folder."""
+    """``path``, ``modificationTime``, ``length`` and ``content`` of the non-empty files in and below a folder."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = reader.format("binaryFile").schema(schema).options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return reader.load(folder).drop("length")
+    return reader.load(folder)
 
 
-def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
-    """The rows of a register with the ``content`` of their files, which are named ``<id><suffix>``.
+def list_folder(spark: SparkSession, folder: str, suffix: str) -> Inbox:
+    """The ``path`` and ``modificationTime`` of the non-empty files in and below a folder."""
+    scan = read_folder(spark.read, folder, suffix)
+    entries = scan.selectExpr("path", "modificationTime", "path AS _location", "length AS _length")
+    return Inbox(entries, scan, _storage_uri(spark, folder))
+
 
-    A file named ``<id>.<label><suffix>`` by :func:`unpack_archive` carries its row in its name, so it needs no
-    join and its bytes are never shuffled. A file that is missing or empty has null content, so that checks
-    still see it. Files that Spark's text writer has put into a folder of such a name are read too, without
-    the line end that it adds.
+def list_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> Inbox:
+    """The rows of a register, each with its file, which is named ``<id><suffix>`` and lies in or below the folder.
+
+    The register alone decides: a file that it does not list is left out, and a row without a file stays. Of several
+    files of one name the newest counts. A file that Spark's text writer has put into a folder of such a name is
+    found too, and read without the line end that the writer adds.
     """
-    path, content = F.col("_metadata.file_path"), F.col("content")
-    name = rf"[/=](-?\d+)(?:\.([\w-]+))?{re.escape(suffix)}(?:/part-[^/]+)?\z"
-    file_id = F.regexp_extract(path, name, 1).try_cast("bigint").alias(id_column)
-    label = F.regexp_extract(path, name, 2)
-    original = F.when(path.endswith(suffix), content).otherwise(content.substr(F.lit(1), F.length(content) - 1))
-    details = F.from_json(F.unbase64(F.translate(label, "-_", "+/")).cast("string"), register.drop(id_column).schema)
-    files = read_folder(register.sparkSession.read, folder, f"{{{suffix},.txt}}")
-    labelled = files.where(label != "").select(file_id, details.alias("details"), original.alias("content"))
-    plain = files.where(label == "").select(file_id, original.alias("content"))
-    missing = register.join(files.select(file_id), id_column, "left_anti")
-    parts = [labelled.select(id_column, "details.*", "content"), missing]
-    return union_all(parts if plain.drop("content").isEmpty() else [*parts, plain.join(register, id_column)])
+    spark, path = register.sparkSession, F.col("path")
+    scan = read_folder(spark.read, folder, f"{{{suffix},.txt}}")
+    file_id = F.regexp_extract(path, rf"[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
+    length = F.col("length") - F.when(path.endswith(suffix), 0).otherwise(1)
+    newest = F.max(F.struct("modificationTime", path.alias("_location"), length.alias("_length"))).alias("file")
+    files = scan.groupBy(file_id.alias(id_column)).agg(newest).select(id_column, "file._location", "file._length")
+    return Inbox(lookup(register.drop("content"), files, [id_column]), scan, _storage_uri(spark, folder))
+
+
+def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
+    """The rows of :func:`list_registered` with the ``content`` of their files."""
+    return list_registered(folder, register, id_column, suffix).open()
 
 
 def unpack_archive(archive: DataFrame, folder: str, id_column: str, suffix: str) -> DataFrame:
-    """Restore the ``content`` of an archive table as files for :func:`read_registered`, and return their register.
+    """Restore the ``content`` of an archive table as files named ``<id><suffix>``, and return their register.
 
     The executors write the files, so ``folder`` must be on shared storage, and it must be new. On storage
     that PyArrow cannot open, Spark's slower text writer does it, with a folder around each file.
     """
-    file_system, location = _locate(archive.sparkSession, folder)
+    file_system, location = locate(archive.sparkSession, folder)
     if file_system.exists(location):
         raise FileExistsError(folder)
     file_system.mkdirs(location)
-    name = F.concat(F.concat_ws(".", id_column, _label(archive.drop(id_column, "content").columns)), F.lit(suffix))
+    name = F.concat(F.col(id_column).cast("string"), F.lit(suffix))
     contents = archive.select(id_column, name.alias("name"), F.col("content").cast("binary"))
     contents = contents.where(F.length("content") > 0)
-    uri = location.toUri().toASCIIString()
-    try:
-        FileSystem.from_uri(uri)
-    except (pa.ArrowException, OSError):
+    if _storage_uri(archive.sparkSession, folder):
+        _write_directly(contents, location.toUri().toASCIIString())
+    else:
         named = contents.select("name", F.col("content").cast("string"))
         named.write.mode("append").partitionBy("name").text(folder, compression="none")
-    else:
-        _write_directly(contents, uri)
     return archive.drop("content")
 
 
-def _label(columns: list[str]) -> Column:
-    """The columns as JSON in letters that any file name may hold, or null if that is too long for one."""
-    details = F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
-    label = F.translate(F.base64(details.cast("binary")), "+/=\r\n", "-_")
-    return F.when(F.length(label) <= _LONGEST_LABEL, label)
+def _storage_uri(spark: SparkSession, folder: str) -> str | None:
+    uri = locate(spark, folder)[1].toUri().resolve("/").toASCIIString()
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError):
+        return None
+    return uri
+
+
+def _fetcher(storage_uri: str) -> Decoder:
+    """Task code that replaces ``_location`` and ``_length`` by ``content``, a bounded number of bytes at a time."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(storage_uri)
+
+        def read(location: str | None, length: int) -> bytes | None:
+            if location is None:
+                return None
+            path = root.rstrip("/") + re.sub(r"\A[^:/]+:(//[^/]*)?", "", location)
+            with storage.open_input_stream(path, compression=None) as file:
+                return file.read(length)
+
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            for batch in batches:
+                locations, lengths = batch["_location"].to_pylist(), batch["_length"].fill_null(0).to_pylist()
+                entries, start = batch.drop_columns(["_location", "_length"]), 0
+                for _, portion in itertools.groupby(end // _BYTES_AT_ONCE for end in itertools.accumulate(lengths)):
+                    rows = slice(start, start := start + len(list(portion)))
+                    contents = pa.array(pool.map(read, locations[rows], lengths[rows]), pa.binary())
+                    yield entries[rows].append_column("content", contents)
+
+    return fetch
 
 
 def _write_directly(contents: DataFrame, uri: str) -> None:

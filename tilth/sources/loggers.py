@@ -2,7 +2,7 @@
 
 Line 2 names the columns, and their order differs from file to file, so Spark's CSV reader cannot
 take a folder of them. Here a file is one row. It is checked and taken apart by column
-expressions within that row, which needs neither Python nor a shuffle of the readings.
+expressions within that row, which needs no shuffle of the readings.
 """
 
 from __future__ import annotations
@@ -13,32 +13,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.text import as_number, as_timestamp, read_as, unquoted
-from tilth.operators.columns import computed_once
+from tilth.operators.columns import computed_once, require_columns
 from tilth.operators.joins import lookup
-from tilth.sources.files import read_folder, read_registered
+from tilth.sources.files import Files, Inbox, list_folder, list_registered, opened, read_folder
 
 TIME_COLUMN = "TIMESTAMP"
 # The twelve voltage inputs of a logger.
 CHANNELS = tuple(f"SEVolt_Avg({number})" for number in range(1, 13))
 SUFFIX = ".dat"
 _HEADER_LINES = 4
+# The arrays in which a split file holds the number, the text and the time of each line below its header.
+LINE_COLUMNS = ("line_nos", "lines", "times")
 # Up to this many channels of all loggers together are broadcast, at eight bytes each, so that no file is shuffled.
 MAX_BROADCAST_CHANNELS = 10_000_000
 
 
-def read_logger_folder(
+def list_logger_folder(
     spark: SparkSession, folder: str, register: DataFrame | None = None, datalogger: str | None = None
-) -> DataFrame:
-    """One row per ``.dat`` file: ``file_id``, ``datalogger``, ``received_at`` and ``content``.
+) -> Inbox:
+    """One entry per download, not opened yet: ``file_id``, ``datalogger`` and ``received_at``.
 
-    A ``register`` supplies the first three for files named ``<file_id>.dat``. Without one, a file
-    was received when it was last changed, and its id is a hash of that time and its ``path``, so a new
-    download under an old name is a new file. Its logger is ``datalogger``, or else the name of the
+    A ``register`` supplies these for files named ``<file_id>.dat``, and only its rows are taken. Without one, every
+    ``.dat`` file is. It was received when it was last changed, and its id is a hash of that time and its ``path``,
+    so a new download under an old name is a new file. Its logger is ``datalogger``, or else the name of the
     folder that it lies in.
     """
     if register is None:
-        return _identified(read_folder(spark.read, folder, SUFFIX), datalogger)
-    return read_registered(folder, register, "file_id", SUFFIX).withColumn("content", F.col("content").cast("string"))
+        return list_folder(spark, folder, SUFFIX).transform(_identified, datalogger)
+    if datalogger is not None:
+        raise ValueError("A register names the logger of each file, so no datalogger can be given with it")
+    require_columns(register, ["file_id", "datalogger", "received_at"], "register")
+    return list_registered(folder, register, "file_id", SUFFIX)
+
+
+def read_logger_folder(
+    spark: SparkSession, folder: str, register: DataFrame | None = None, datalogger: str | None = None
+) -> DataFrame:
+    """The downloads of :func:`list_logger_folder` as a table, with their ``content`` as text."""
+    files = list_logger_folder(spark, folder, register, datalogger).open()
+    return files.withColumn("content", F.col("content").cast("string"))
 
 
 def watch_logger_folder(
@@ -47,34 +60,38 @@ def watch_logger_folder(
     """The same rows as a stream. Each download must appear in the folder complete and under a new name."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # Spark would otherwise ignore a download that is a week older than the newest one it has seen.
-    return _identified(read_folder(reader.option("maxFileAge", "36500d"), folder, SUFFIX), datalogger)
+    files = _identified(read_folder(reader.option("maxFileAge", "36500d"), folder, SUFFIX).drop("length"), datalogger)
+    return files.withColumn("content", F.col("content").cast("string"))
 
 
 def _identified(files: DataFrame, datalogger: str | None) -> DataFrame:
-    files = computed_once(
+    identified = computed_once(
         files,
         file_id=F.xxhash64("path", "modificationTime"),
         datalogger=F.element_at(F.split("path", "/"), -2) if datalogger is None else F.lit(datalogger),
         received_at=F.col("modificationTime").cast("timestamp_ntz"),
     )
-    return files.select("file_id", "path", "datalogger", "received_at", F.col("content").cast("string"))
+    return identified.select("file_id", "path", "datalogger", "received_at", *files.columns[2:])
 
 
-def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by the column ``names``, the ``lines`` below the header and their ``times``.
+def split_files(files: Files) -> DataFrame:
+    """Open the files, and replace ``content`` by the column ``names`` and the ``LINE_COLUMNS``.
 
     ``first_bad_line`` is the number of the first non-empty line without a valid time, if any.
     """
-    lines = F.split(F.replace(F.coalesce("content", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+    content = F.coalesce(F.col("content").cast("string"), F.lit(""))
+    lines = F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
     time_fields = F.transform("lines", lambda line: F.get(F.split(line, ","), "_time_at"))
     faults = F.zip_with("lines", "times", lambda line, time: (line != "") & time.isNull())
     return (
-        files.transform(computed_once, lines=lines)
+        opened(files)
+        .transform(computed_once, lines=lines)
         .transform(computed_once, names=F.transform(F.split(F.get("lines", 1), ","), unquoted))
         .transform(computed_once, _time_at=_place_of(TIME_COLUMN))
         .withColumn("lines", F.slice("lines", _HEADER_LINES + 1, F.size("lines")))
         .transform(computed_once, times=F.transform(F.transform(time_fields, unquoted), as_timestamp))
         .transform(computed_once, _fault_at=F.array_position(faults, True))
+        .withColumn("line_nos", F.transform("lines", lambda _, offset: offset + _HEADER_LINES + 1))
         .withColumn("first_bad_line", (F.nullifzero("_fault_at") + _HEADER_LINES).cast("int"))
         .drop("content", "_time_at", "_fault_at")
     )
@@ -86,17 +103,22 @@ def channel_datasets(channel_map: DataFrame, channels: Sequence[str] = CHANNELS)
     return channel_map.groupBy("datalogger").agg(F.array(*latest).alias("datasets"))
 
 
-def check_files(files: DataFrame, channel_map: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Split the files and give each a ``verdict``.
+def check_files(files: Files, channel_map: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Give each file the ``datasets`` of its logger, and its verdict. An inbox gets them before it is opened."""
+    datasets = channel_datasets(channel_map, channels)
+    if isinstance(files, DataFrame) and datasets.count() * len(channels) <= MAX_BROADCAST_CHANNELS:
+        datasets = F.broadcast(datasets)
+    return with_verdicts(files.transform(lookup, datasets, ["datalogger"]), channels)
+
+
+def with_verdicts(files: Files, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Split files that have their ``datasets``, and give each a ``verdict``.
 
     It is the first of ``bad_header`` (the time or a channel is not named), ``bad_time`` and
     ``unmapped_channel`` that applies, or ``ok``. ``first_bad_line`` and ``channel`` locate the
     fault. A file passes or fails as a whole, because dropping single lines would hide damage.
     """
-    datasets = channel_datasets(channel_map, channels)
-    if datasets.count() * len(channels) <= MAX_BROADCAST_CHANNELS:
-        datasets = F.broadcast(datasets)
-    checked = split_files(lookup(files, datasets, ["datalogger"]))
+    checked = split_files(files)
     named = F.size(F.array_except(F.lit([TIME_COLUMN, *channels]), "names")) == 0
     unmapped = F.coalesce(F.array_position(F.transform("datasets", lambda d: d.isNull()), True), F.lit(1))
     verdict = (
@@ -118,26 +140,31 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     """The quarantine list of :func:`check_files`: which files were refused, why, and where."""
     refused = checked.where(F.col("verdict") != "ok").withColumnRenamed("verdict", "reason")
     refused = refused.withColumn("channel_name", F.try_element_at("channels", "channel"))
-    return refused.drop("names", "lines", "times", "datasets", "channels")
+    return refused.drop("names", *LINE_COLUMNS, "datasets", "channels")
+
+
+def lines_between(checked: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Keep every file's verdict, but only the lines of accepted files from ``start`` to ``end``, both included."""
+    accepted = F.col("verdict") == "ok"
+    kept = F.filter(F.arrays_zip(*LINE_COLUMNS), lambda line: accepted & line["times"].between(start, end))
+    lines = {name: F.col("_kept")[name] for name in LINE_COLUMNS}
+    for_lines = {name: F.when(F.size("_kept") > 0, F.col(name)) for name in ("names", "datasets")}
+    return computed_once(checked, _kept=kept).withColumns(lines | for_lines).drop("_kept")
 
 
 def readings(checked: DataFrame) -> DataFrame:
-    """One row per line and channel of the files that :func:`check_files` accepted.
+    """One row per line and channel of the files that :func:`check_files` accepted, under its dataset."""
+    values = channel_values(checked.where(F.col("verdict") == "ok"), ["file_id", "received_at", "datasets"])
+    dataset = F.try_element_at("datasets", "channel").alias("dataset_id")
+    return values.select("file_id", "received_at", "line_no", "channel", "time", dataset, "value")
 
-    A field that is not a number gives a null ``value``; its row stays.
-    """
-    accepted = checked.where(F.col("verdict") == "ok").withColumn("places", F.transform("channels", _place_of))
-    fields = _data_lines(accepted, ["file_id", "received_at", "datasets", "places"]).select(
-        "*", F.posexplode("places").alias("index", "place")
-    )
+
+def channel_values(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``line_no``, ``channel`` (from 1), ``time`` and ``value``. A field that is not a number gives a null value."""
+    placed = checked.withColumn("places", F.transform("channels", _place_of))
+    fields = _data_lines(placed, [*keep, "places"]).select("*", F.posexplode("places").alias("index", "place"))
     return fields.withColumn("field", unquoted(F.get("fields", "place"))).select(
-        "file_id",
-        "received_at",
-        "line_no",
-        (F.col("index") + 1).alias("channel"),
-        "time",
-        F.get("datasets", "index").alias("dataset_id"),
-        as_number("field").alias("value"),
+        *keep, "line_no", (F.col("index") + 1).alias("channel"), "time", as_number("field").alias("value")
     )
 
 
@@ -155,10 +182,10 @@ def wide_lines(split: DataFrame, columns: Mapping[str, tuple[str, str]], keep: S
 
 
 def _data_lines(split: DataFrame, keep: Sequence[str]) -> DataFrame:
-    lines = split.select(*keep, F.posexplode(F.arrays_zip("lines", "times")).alias("offset", "line"))
+    lines = split.select(*keep, F.explode(F.arrays_zip(*LINE_COLUMNS)).alias("line"))
     return lines.where(F.isnotnull("line.times")).select(
         *keep,
-        (F.col("offset") + _HEADER_LINES + 1).alias("line_no"),
+        F.col("line.line_nos").alias("line_no"),
         F.col("line.times").alias("time"),
         F.split("line.lines", ",").alias("fields"),
     )

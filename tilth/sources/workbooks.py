@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tilth.functions.times import SECONDS_PER_DAY, at_clock, clock_text
-from tilth.operators.joins import join_on
+from tilth.operators.columns import conform_columns
 from tilth.operators.ordered import sorted_with_position
 from tilth.sources import xlsx
-from tilth.sources.files import read_folder, read_registered
+from tilth.sources.files import Files, Inbox, list_folder, list_registered, opened
 
 # The helper travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -24,47 +23,52 @@ SUFFIX = ".xlsx"
 _DATE_FORMAT_IDS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]
 # Parts of a format code that show no digits: quoted and escaped text, padding, colours and conditions.
 _FORMAT_DECORATION = r'(?i)"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]'
-_LAST_DAY = dt.date(9999, 12, 31)
+_CALENDAR = ("0001-01-01", "9999-12-31")
+_NO_SUCH_DATE = "#VALUE!"
 
 
-def decode_folder(
-    spark: SparkSession,
-    folder: str,
-    register: DataFrame | None = None,
-    reduce: Callable[[DataFrame], DataFrame] = lambda decoded: decoded,
-) -> DataFrame:
-    """:func:`decode_workbooks` for the ``.xlsx`` files in a folder, each by the task that reads it.
+def list_workbooks(
+    spark: SparkSession, folder: str, register: DataFrame | None = None, lasting_ids: bool = False
+) -> Inbox:
+    """One entry per workbook file, not opened yet: ``workbook_id`` and ``path``.
 
-    A ``register`` supplies ``workbook_id`` and ``path`` for files named by their id. Without one, the files are
-    numbered in the order of their paths. That takes a join, so it comes after ``reduce``, which is to leave out
-    the cells that the caller does not need.
+    A ``register`` supplies both for files named ``<workbook_id>.xlsx``, and only its rows are taken. Without one,
+    every ``.xlsx`` file is, numbered in the order of the paths. ``lasting_ids`` do not depend on the other files
+    instead: each is a hash of the path and the time of the last change.
     """
     if register is not None:
-        return reduce(decode_workbooks(read_registered(folder, register, "workbook_id", SUFFIX)))
-    files = read_folder(spark.read, folder, SUFFIX)
-    numbered = sorted_with_position(files.select("path"), [F.col("path")], "workbook_id")
-    reduced = reduce(decode_workbooks(files.withColumn("workbook_id", F.lit(0))))
-    return join_on(reduced.drop("workbook_id"), numbered, ["path"]).select(reduced.columns)
+        named = conform_columns(register, ["workbook_id", "path"])
+        return list_registered(folder, named, "workbook_id", SUFFIX)
+    inbox = list_folder(spark, folder, SUFFIX)
+    if lasting_ids:
+        return inbox.transform(lambda files: files.withColumn("workbook_id", F.xxhash64("path", "modificationTime")))
+    return inbox.transform(sorted_with_position, [F.col("path")], "workbook_id")
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_folder(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
+    """:func:`decode_workbooks` for the files of :func:`list_workbooks`, each by the task that opens it."""
+    return decode_workbooks(list_workbooks(spark, folder, register))
+
+
+def decode_workbooks(files: Files) -> DataFrame:
     """Every value of every sheet, with its ``kind`` and its ``text``.
 
     Formulas give their saved result. Numbers keep their stored digits, unless they are formatted
-    as a date or time. A sheet without values has one cell of kind ``empty``, and an unreadable
-    file one row with sheet position 0 and a ``problem``.
+    as a date or time; a date outside the years 1 to 9999 is an error. A sheet without values has one
+    cell of kind ``empty``, and an unreadable file one row with sheet position 0 and a ``problem``.
     """
-    raw = files.select("workbook_id", "path", "content").mapInArrow(xlsx.decode, from_arrow_schema(xlsx.RAW_CELLS))
+    raw = opened(files, xlsx.decode, from_arrow_schema(xlsx.RAW_CELLS))
     cell_type, stored, serial = F.col("cell_type"), F.col("stored"), F.col("serial")
     shows_date = F.col("format_id").isin(_DATE_FORMAT_IDS)
     shows_date = F.coalesce(F.regexp_replace("format_code", _FORMAT_DECORATION, "").rlike("(?i)[ymdhs]"), shows_date)
     # The 1900 system counts a 29 February 1900, so its first two months have their own day zero.
     day_zero = (
         F.when(F.col("from_1904"), dt.date(1904, 1, 1))
-        .when(serial < 60, dt.date(1899, 12, 31))
+        .when((serial >= 0) & (serial < 60), dt.date(1899, 12, 31))
         .otherwise(dt.date(1899, 12, 30))
     )
     seconds = F.round(serial * SECONDS_PER_DAY).try_cast("bigint")
+    first_day, last_day = (F.date_diff(F.lit(day).cast("date"), day_zero) for day in _CALENDAR)
     iso_time = stored.try_cast("timestamp_ntz").cast("string").substr(1, 19)
     kind = (
         F.when(stored.isNull(), "empty")
@@ -72,13 +76,15 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
         .when(cell_type == "e", "error")
         .when((cell_type == "d") & iso_time.isNotNull(), "datetime")
         .when(cell_type != "n", "string")
-        .when((serial < 1) & seconds.isNotNull(), "time")
-        .when(seconds / SECONDS_PER_DAY < F.date_diff(F.lit(_LAST_DAY), day_zero) + 1, "datetime")
-        .otherwise("number")
+        .when(serial.isNull(), "number")
+        .when((serial >= 0) & (serial < 1), "time")
+        .when(F.floor(seconds / SECONDS_PER_DAY).between(first_day, last_day), "datetime")
+        .otherwise("error")
     )
     text = (
         F.when(F.col("kind") == "boolean", F.when(stored.isin("1", "true"), "TRUE").otherwise("FALSE"))
         .when(F.col("kind") == "time", clock_text(F.pmod(seconds, F.lit(SECONDS_PER_DAY))))
+        .when((F.col("kind") == "error") & serial.isNotNull(), _NO_SUCH_DATE)
         .when(F.col("kind") != "datetime", stored)
         .when(cell_type == "d", iso_time)
         .otherwise(at_clock(day_zero, seconds).cast("string"))

@@ -54,7 +54,7 @@ def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     its end gives only one row, with sheet position 0 and the ``problem``.
     """
     for batch in batches:
-        for workbook_id, path, content in zip(*batch.columns):
+        for workbook_id, path, content in zip(batch["workbook_id"], batch["path"], batch["content"]):
             file = (workbook_id.as_py(), path.as_py())
             try:
                 pieces = _pieces(file, content)
