@@ -123,6 +123,18 @@ def test_a_late_reading_unites_two_rain_events(spark, table, tmp_path, output):
     assert_same_rows(deliver_and_run(7), [(3, 21.0, 13.0)])
 
 
+def test_a_rain_batch_scans_only_the_events_of_the_days_in_its_reach(spark, table, tmp_path):
+    arrivals, gauges, scanned = str(tmp_path / "arrivals"), table("datasets", (1, None, None, 2, None)), []
+    for days in ([1], [2], range(3, 30), [30]):
+        readings = [(1, at(f"2026-04-{number:02} 03:00"), 1.0, at("2026-06-01")) for number in days]
+        table("records", *readings).coalesce(1).write.mode("append").parquet(arrivals)
+        with counting_rows(spark, "rain") as rows:
+            stream = read_arrivals(spark, arrivals, "records")
+            weather.track_rain_events(stream, gauges, f"{tmp_path}/rain.parquet").awaitTermination()
+        scanned.append(rows["scanned"])
+    assert scanned[1] == scanned[-1] == 1 and weather.rain_events(spark, f"{tmp_path}/rain.parquet").count() == 30
+
+
 def test_a_watched_folder_loads_each_download_once_however_old(spark, table, tmp_path, output):
     channel_map = table("channel_map", *[(n, "T2", name, n) for n, name in enumerate(CHANNELS)])
     inbox = tmp_path / "inbox"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilth.operators.columns import normalise_missing
+from tilth.session import cleans_up
 from tilth.sources.catalog import SCHEMAS
 
 _KEY_HASHES = 1 << 22
@@ -56,4 +57,4 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).start()
+    return writer.foreachBatch(lambda batch, number: cleans_up(handle)(batch, f"batch-{number}")).start()

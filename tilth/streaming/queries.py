@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.session import output_folder, work_folder
+from tilth.session import cleans_up, output_folder, work_folder
 from tilth.sources.catalog import read_table, read_tables
 from tilth.streaming import ingest, monitoring, weather
 from tilth.streaming.batches import replay
@@ -16,6 +16,7 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame,
     return replay(read_table(spark, data_dir, table), work_folder(spark, "arrivals"), table), output
 
 
+@cleans_up
 def stream_logger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of all downloads, loaded as they arrive."""
     files, output = _replay(spark, data_dir, "logger_files")
@@ -23,6 +24,7 @@ def stream_logger_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingested_readings(spark, output).drop("stored_at", "date")
 
 
+@cleans_up
 def stream_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without those that were sent again."""
     records, output = _replay(spark, data_dir, "records")
@@ -30,6 +32,7 @@ def stream_records_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.distinct_records(spark, output).drop("date")
 
 
+@cleans_up
 def stream_sample_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every replicate with all its corrections applied."""
     samples, output = _replay(spark, data_dir, "field_samples")
@@ -37,6 +40,7 @@ def stream_sample_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.current_replicates(spark, output)
 
 
+@cleans_up
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics of the records that came within 48 hours, and a count of the others."""
     records, output = _replay(spark, data_dir, "records")
@@ -44,6 +48,7 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.current_days(spark, output)
 
 
+@cleans_up
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor's newest value, and which sensors have fallen silent."""
     records, output = _replay(spark, data_dir, "records")
@@ -51,6 +56,7 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.sensor_status(spark, output)
 
 
+@cleans_up
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather sheet with the sensors' temperature extremes and rain."""
     records, output = _replay(spark, data_dir, "records")
@@ -59,6 +65,7 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_sheet(spark, output)
 
 
+@cleans_up
 def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain events of every gauge."""
     records, output = _replay(spark, data_dir, "records")
@@ -66,6 +73,7 @@ def stream_rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.rain_events(spark, output)
 
 
+@cleans_up
 def stream_vapour_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How dry the air was at every station, reading by reading."""
     records, output = _replay(spark, data_dir, "records")

@@ -88,6 +88,7 @@ def track_rain_events(
     to a row per gauge and period. However fast a gauge reports, the window that then joins these
     pieces with the known events sees a few rows per day. A late reading can unite two events.
     A batch appends only the events that it made or changed, and marks their earlier forms as replaced.
+    An event is kept under every day that it touches, so a batch reads only the days within its reach.
     """
     table, gauges = _events(datasets.sparkSession, output), datasets.where(_of_type(RAIN))
     time, value = F.col("time"), F.col("value")
@@ -96,7 +97,8 @@ def track_rain_events(
     in_order = Window.partitionBy("dataset_id").orderBy("first_time", "last_time")
     wet_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     dry_spell = duration(hours=dry_hours)
-    days_in_reach = _each_day(F.col("first_time") - dry_spell, F.col("last_time") + dry_spell)
+    days_in_reach = _each_day(time - dry_spell, time + dry_spell).alias("date")
+    own_days = _each_day(F.col("first_time"), F.col("last_time"))
 
     def unite(pieces: DataFrame, event: Column, *more: Column) -> DataFrame:
         events = pieces.withColumn("event", event).groupBy("dataset_id", "event")
@@ -104,22 +106,22 @@ def track_rain_events(
 
     def handle(batch: DataFrame, label: str) -> None:
         wet = attach_metadata(batch.where(value > 0), gauges).withColumns(shares)
-        gauge_day = ["dataset_id", "date"]
-        near = sharing_keys(table.read().withColumn("date", days_in_reach), gauge_day, wet.select(gauge_day))
+        reach = wet.select("dataset_id", days_in_reach)
+        near = sharing_keys(table.read(days_of(reach)), reach.columns, reach)
         known = _in_force(near.drop("date")).withColumn("earlier", F.struct(*ways, F.lit(True).alias("replaced")))
         pieces = union_all([known, unite(wet, _period(time, dry_hours * 3_600))])
         pieces = pieces.withColumn("starts", F.col("first_time") > wet_until + dry_spell)
         history = F.collect_list("earlier").alias("earlier"), F.bool_or(F.isnull("earlier")).alias("changed")
         events = unite(pieces, F.count_if("starts").over(in_order), *history).where("changed")
         forms = F.array_append("earlier", F.struct(*ways, F.lit(False).alias("replaced")))
-        table.append(events.select("dataset_id", F.inline(forms)), label)
+        table.append(events.select("dataset_id", F.inline(forms)).withColumn("date", own_days), label)
 
     return for_each_batch(records, handle, output, every)
 
 
 def rain_events(spark: SparkSession, output: str) -> DataFrame:
     """The events that :func:`track_rain_events` has found and not replaced since."""
-    return _in_force(_events(spark, output).read())
+    return _in_force(_events(spark, output).read().drop("date"))
 
 
 def _in_force(events: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def _in_force(events: DataFrame) -> DataFrame:
 
 def _events(spark: SparkSession, output: str) -> Table:
     schema = "dataset_id bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_rows bigint"
-    return Table(spark, f"{output}/events", f"{schema}, rain_mm double, peak_mm double, replaced boolean")
+    schema += ", rain_mm double, peak_mm double, replaced boolean, date date"
+    return Table(spark, f"{output}/events", schema, by_day=True)
 
 
 def derive_vapour_deficit(
