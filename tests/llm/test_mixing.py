@@ -1,3 +1,4 @@
+import itertools
 import math
 import re
 from collections import Counter, defaultdict
@@ -80,6 +81,27 @@ def test_weights_repeat_in_code_point_order_with_null_last(spark):
     assert dict(repeating_weights(docs, (5, 2, 1)).collect()) == {"": 5, "Z": 2, "a": 1, "￿": 5, "🌱": 2, None: 1}
 
 
+def test_the_query_on_the_sample_corpus_against_plain_resharing(spark, sample_data):
+    docs = queries.read_corpus_table(spark, sample_data, "documents").collect()
+    sizes, totals, taken = {doc.doc_id: len(re.findall(WORD, doc.text or "")) for doc in docs}, Counter(), Counter()
+    for doc in docs:
+        totals[doc.source] += sizes[doc.doc_id]
+    weights, full = dict(zip(sorted(totals, key=lambda name: (name is None, name)), itertools.cycle((5, 2, 1)))), {}
+    while True:
+        free = {name: weight for name, weight in weights.items() if name not in full}
+        level = (totals.total() - sum(full.values())) / sum(free.values())
+        if not (above := {name: 3.0 * totals[name] for name in free if free[name] * level > 3 * totals[name]}):
+            break
+        full |= above
+    targets = {name: weight * level for name, weight in free.items()} | full
+    found = {row.doc_id: row for row in queries.mixed_word_counts(spark, sample_data).collect()}
+    expected = [(doc.doc_id, sizes[doc.doc_id], totals[doc.source], targets[doc.source]) for doc in docs]
+    assert_same_rows([row[:4] for row in found.values()], expected)
+    for doc in docs:
+        taken[doc.source] += found[doc.doc_id].taken
+    assert taken == pytest.approx(targets, abs=1) and all(0 <= row.taken <= 3 * row.size for row in found.values())
+
+
 def test_odd_rows_without_python_on_the_executors(spark, capsys):
     rows = odd_rows()
     mix = queries.weighted_mix(docs := documents(spark, rows))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 from tilth.llm import queries
-from tilth.llm.toxicity import Training, _words, drop_toxic, fit_toxicity, with_toxicity
+from tilth.llm.toxicity import Training, _minimise_risk, _words, drop_toxic, fit_toxicity, with_toxicity
 
 INSULTS = ["grobnik", "Flürb", "snargleblastingfizzwit"]
 
@@ -35,6 +35,32 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark, corpus, model)
     assert sorted(row.doc_id for row in scored.where("score >= 0.7").collect()) == list(range(0, 2_000, 10))
 
 
+def test_training_descends_the_non_negative_risk_as_a_dense_version_does():
+    random, prior, training = np.random.default_rng(0), 0.4, Training(dropout=0, steps=40)
+    holds, positive = random.random((60, 12)) < 0.3, np.arange(60) < 10
+    holds[:, 0] = positive
+
+    def risks(parameters):
+        score = 1 / (1 + np.exp(-(holds @ parameters[:-1] + parameters[-1])))
+        return prior * (1 - score[positive]).mean(), score[~positive].mean() - prior * score[positive].mean()
+
+    def objective(parameters, backing_off):
+        toxic, clean = risks(parameters)
+        return (-clean if backing_off else toxic + clean) + training.sparsity * prior / 10 * parameters[:-1].sum()
+
+    parameters, mean, square, branches = np.append(np.zeros(12), np.log(prior)), 0, 0, set()
+    for step in range(1, training.steps + 1):
+        branches.add(negative := risks(parameters)[1] < 0)
+        # A tiny imaginary step gives a derivative without any formula for it, and without rounding error.
+        gradient = np.array([objective(parameters + 1e-20j * unit, negative).imag * 1e20 for unit in np.eye(13)])
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        parameters -= training.rate * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.999**step))
+        parameters[:-1] = parameters[:-1].clip(0)
+    held = pa.array([np.flatnonzero(row) for row in holds])
+    assert branches == {True, False}
+    assert _minimise_risk(held, 12, positive, prior, training) == pytest.approx(parameters, abs=1e-6)
+
+
 def test_whole_words_count_anywhere_and_in_any_case(model):
     long = prose(1, 300_000)
     texts = [f"{long} grobnik", "«FLÜRB»", long, "grobniks", "snargleblosting" + "fizzwit", "grob", "nik"]

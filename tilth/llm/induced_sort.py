@@ -7,8 +7,9 @@ and recursing on the names. Every tuple in a queue carries its common prefix wit
 which the common prefixes of the suffixes that it induces follow, at every level of the recursion.
 
 See Nong, Zhang and Chan (2009) for the induction, Fischer (2011) for the common prefixes, and Bingmann, Fischer
-and Osipov (2013) for the queues. Here the queues are paged to disk, and the text and the other long arrays are
-mapped files, so a task's own memory is a fixed number of blocks however long its shard is.
+and Osipov (2013) for the queues. Given a mounted spill folder, the queues are paged to disk and the text and the
+other long arrays are mapped files, so a task's own memory is a fixed number of blocks however long its shard is.
+Without one, as when the shared folder is on HDFS or an object store, memory grows with the shard.
 """
 
 from __future__ import annotations

@@ -92,8 +92,9 @@ def mix_sources(
     Shards hold about ``shard_blocks`` blocks. The same input and ``seed`` give the same mix.
 
     Null is a source like any other. A source without a positive weight gets nothing, and of several weights the
-    greatest counts. Null, empty and blank texts have no words and are never taken. Repeated rows and rows with a
-    null id are documents of their own. An empty table gives an empty mix.
+    greatest counts. Null, empty and blank texts have no words and are never taken, and a very long text spans
+    many blocks. Repeated rows and rows with a null id are documents of their own. Other columns pass through,
+    whatever their names. An empty table gives an empty mix, in each of its forms.
     """
     if block_words < 1 or shard_blocks < 1 or max_epochs < 0 or share < 0:
         raise ValueError("block_words and shard_blocks must be positive, and max_epochs and share not negative")

@@ -54,8 +54,9 @@ def remove_repeats(
     the result. Long arrays go to ``spill_folder``, a path that the executors have mounted. It defaults to the
     shared folder if that is such a path; with neither, shards are sorted in memory.
 
-    A null text is empty, and a text shorter than the window is kept. A repeated row repeats its text, so both
-    lose it. A null id stays null. An empty table gives no rows.
+    A null text is empty, and a text shorter than the window is kept. A very long text counts whole, and its
+    fragments spread over the shards. A repeated row repeats its text, so both lose it. A null id stays null. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
     """
     if min(window, shard_bytes, block_items) < 1:
         raise ValueError("window, shard_bytes and block_items must be at least 1")

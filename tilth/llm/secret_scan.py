@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -71,8 +71,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     mandatory trigrams, or on all if it has none. Each segment is searched as soon as it is indexed; to search a
     corpus again and again, store :func:`build_index` and use :func:`search_index`.
 
-    A null or empty text has no secrets. Rows are judged one by one, so null ids and repeated rows pass through,
-    and an empty table stays empty.
+    A null or empty text has no secrets, and a very long one is searched whole. Rows are judged one by one, so null
+    ids, repeated rows and columns of any name but ``secrets`` pass through. An empty table stays empty.
     """
     return _flattened(docs.mapInArrow(lambda batches: _search(rules, _index(batches)), _result_schema(docs.schema)))
 

@@ -42,7 +42,8 @@ def assign_shards(docs: DataFrame, shards: int, virtual_nodes: int = 256, slack:
     Returns ``doc_id``, ``n_bytes`` and ``text_crc32`` of the UTF-8 text, ``shard``, ``slot`` (gapless from 0),
     ``hops`` (the full nodes passed) and the ``identity`` by which :func:`write_shards` finds the document.
 
-    A null text counts as empty. Null ids and repeated rows get a slot each. An empty table gives no rows.
+    A null text counts as empty, and a very long one is hashed whole and takes one slot. Null ids and repeated rows
+    get a slot each. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
@@ -80,7 +81,10 @@ def assign_shards(docs: DataFrame, shards: int, virtual_nodes: int = 256, slack:
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str, rows_per_task: int = 100_000) -> None:
-    """Write the documents, with their ``slot``, into one Parquet folder per shard below the new folder ``path``."""
+    """Write the documents, with their ``slot``, into one Parquet folder per shard below the new folder ``path``.
+
+    Every row of the manifest is written, null and repeated ones too. Columns named ``shard`` or ``slot`` are replaced.
+    """
     placed = F.col("document").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     (
         with_documents(manifest, docs, "text")
