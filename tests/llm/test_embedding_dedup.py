@@ -4,10 +4,10 @@ import math
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, counting_rows
 from tests.llm.corpora import lowest_reachable, with_clashing_columns
 from tilth.llm import queries
-from tilth.llm.cap_filters import ProductCode
+from tilth.llm.cap_filters import ProductCode, code_size
 from tilth.llm.embedding_dedup import near_duplicate_vectors
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -44,9 +44,11 @@ def test_decoding_lists_exactly_the_filters_that_a_vector_exceeds():
         assert sorted(own) == list(np.flatnonzero(scores >= min(code.height, scores.max() - 0.03)))
 
 
-@pytest.mark.parametrize("length, words", [(3, 64), (64, 600), (64, 4096), (384, 600)])
-def test_pairs_at_the_threshold_share_a_filter_and_random_pairs_do_not(length, words):
-    random, code = np.random.default_rng(1), ProductCode(length, words, seed=0)
+@pytest.mark.parametrize(
+    "length, words, n_books", [(3, 64, 3), (64, 600, 3), (64, 4096, 3), (384, 600, 3), (64, *code_size(10**9))]
+)
+def test_pairs_at_the_threshold_share_a_filter_and_random_pairs_do_not(length, words, n_books):
+    random, code = np.random.default_rng(1), ProductCode(length, words, 0, n_books)
     vectors = units(random.normal(size=(2_000, length)))
 
     def filter_sets(rows):
@@ -74,6 +76,28 @@ def test_odd_rows_a_chain_and_a_hot_group_against_all_pairs(table, tile_rows):
     assert_same_rows(found, by_all_pairs(rows) + [(row[0], 0, row[0], True) for row in unusable])
 
 
+def test_small_cores_around_a_large_one_with_borders_and_copies_against_all_pairs(table):
+    random = np.random.default_rng(3)
+    centre = units(random.normal(size=64))
+    groups = [(centre, 40, cosine) for cosine in (0.9999, 0.9952, 0.99)]
+    groups += [(turned(random, centre, cosine), 4, 0.9999) for cosine in np.linspace(0.9, 0.985, 30)]
+    vectors = [vector for own, size, cosine in groups for vector in turned(random, np.tile(own, (size, 1)), cosine)]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate([*vectors, *vectors[::7], 1e-120 * vectors[0]])]
+    assert_same_rows(near_duplicate_vectors(table(VECTORS, *rows), tile_rows=32), by_all_pairs(rows))
+
+
+def test_four_times_a_tight_group_is_about_four_times_the_work(spark, table):
+    random, shuffled = np.random.default_rng(4), []
+    centre = units(random.normal(size=64))
+    for size in (250, 1_000):
+        rows = [(n, own.tolist(), 0) for n, own in enumerate(turned(random, np.tile(centre, (size, 1)), 0.999))]
+        with counting_rows(spark) as counted:
+            found = near_duplicate_vectors(table(VECTORS, *rows), tile_rows=8)
+            assert_same_rows(found, [(n, size - 1, 0, n == 0) for n in range(size)])
+        shuffled.append(counted["shuffled"])
+    assert shuffled[1] < 4.2 * shuffled[0]
+
+
 def test_the_sample_embeddings(spark, sample_data):
     rows = queries.read_corpus_table(spark, sample_data, "embeddings").collect()
     assert_same_rows(queries.embedding_groups(spark, sample_data), by_all_pairs(rows))

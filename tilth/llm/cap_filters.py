@@ -15,26 +15,35 @@ import numpy as np
 
 from tilth.llm.arrays import expand, offsets_of
 
-BOOKS = 3
+# With this many filters for each vector, a vector meets only a few others by chance.
+_FILTERS_PER_ROW = 4000
+_LEAST_BOOKS, _LEAST_WORDS, _WORDS_BEFORE_ANOTHER_BOOK = 3, 64, 4096
 # Shorter vectors are turned into this many dimensions, in which the words of a book are well apart.
 _LEAST_DIMENSIONS = 48
 # The caps are so high that about this many hold a random vector.
 _CAPS_PER_VECTOR = 8
 
 
+def code_size(rows: int) -> tuple[int, int]:
+    """The words per book, and the books, of a code for so many vectors. It grows without a limit, by adding books."""
+    filters = rows * _FILTERS_PER_ROW
+    n_books = max(_LEAST_BOOKS, math.ceil(math.log(filters, _WORDS_BEFORE_ANOTHER_BOOK)))
+    return max(_LEAST_WORDS, math.ceil(filters ** (1 / n_books))), n_books
+
+
 class ProductCode:
-    """``words ** BOOKS`` filter directions for vectors of one length, fixed by the ``seed``."""
+    """``words ** n_books`` filter directions for vectors of one length, fixed by the ``seed``."""
 
-    def __init__(self, length: int, words: int, seed: int):
+    def __init__(self, length: int, words: int, seed: int, n_books: int = _LEAST_BOOKS):
         random = np.random.default_rng([seed, length])
-        width = math.ceil(max(length, _LEAST_DIMENSIONS) / BOOKS)
-        self.dimensions = BOOKS * width
+        width = math.ceil(max(length, _LEAST_DIMENSIONS) / n_books)
+        self.dimensions = n_books * width
         # A random rotation spreads every vector evenly over the books, whatever the axes of the embedding mean.
         rotation, _ = np.linalg.qr(random.standard_normal((self.dimensions, length)))
-        books = random.standard_normal((BOOKS, words, width))
-        books /= np.linalg.norm(books, axis=2, keepdims=True) * math.sqrt(BOOKS)
-        self.books = books @ rotation.reshape(BOOKS, width, length)
-        rarity = -NormalDist().inv_cdf(min(0.5, _CAPS_PER_VECTOR / words**BOOKS))
+        books = random.standard_normal((n_books, words, width))
+        books /= np.linalg.norm(books, axis=2, keepdims=True) * math.sqrt(n_books)
+        self.books = books @ rotation.reshape(n_books, width, length)
+        rarity = -NormalDist().inv_cdf(min(0.5, _CAPS_PER_VECTOR / words**n_books))
         self.height = math.tanh(rarity / math.sqrt(self.dimensions - 2))
 
     def decode(self, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:

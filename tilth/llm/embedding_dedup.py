@@ -4,37 +4,45 @@ Equal vectors are handled once. The vectors in one filter are compared in tiles
 counts and spanning links, never the pairs themselves. Close vectors share many filters, but each pair must count
 once. A vector's *home* is its fullest filter; a pair with one home counts there, and any other in the lowest filter
 that it shares. So a large tight group is compared in its home, and most of its other filters are never opened.
+Its *core*, the members within half the threshold's angle of its centre, all link with each other. Those links are
+counted without comparing anything, and only the members outside the core are held against the rest.
 """
 
 from __future__ import annotations
 
 import functools
 import math
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import changes, matrices
-from tilth.llm.cap_filters import BOOKS, ProductCode
+from tilth.llm.cap_filters import ProductCode, code_size
 from tilth.llm.linkage import LINK_SCHEMA, linked_groups, stars
 from tilth.llm.vectors import all_finite
+from tilth.operators.columns import computed_once
 from tilth.operators.joins import join_on
 from tilth.session import staged
 
-# With this many filters for each vector in the table, a vector meets only a few others by chance.
-_FILTERS_PER_ROW = 4000
-_LEAST_WORDS, _MOST_WORDS = 64, 8192
+# Far more than rounding can move a cosine.
+_LEEWAY = 1e-9
 _SCORES_AT_ONCE = 1 << 20
 _TILES_PER_TASK = 16
 _CELL = ("space", "filter", "low", "high")
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.98, effort: float = 2.0, tile_rows: int = 1024, seed: int = 0
+    vectors: DataFrame,
+    threshold: float = 0.98,
+    effort: float = 2.0,
+    tile_rows: int = 1024,
+    seed: int = 0,
+    planned_rows: int = 100_000,
 ) -> DataFrame:
     """Link rows of ``vec_id, embedding, label`` whose labels are equal and whose cosine is at least ``threshold``.
 
@@ -43,12 +51,15 @@ def near_duplicate_vectors(
     filter, which at the default ``effort`` befalls about one in a thousand at the threshold, or fewer, and
     fewer still above it. The lists of filters grow quickly with the effort and with thresholds below about 0.95.
 
+    The code is sized for ``planned_rows`` distinct vectors under one label, so whether two rows link never depends
+    on the others. A label with far more is still handled whole, but slowly, as strangers meet; that gives a warning.
+
     A row links with nothing if its id, label or vector is null, or the vector is zero or not finite. Vectors of
     different lengths do not link. Repeated rows link with each other, and are all kept if their id is the
-    smallest. An empty table gives no rows.
+    smallest. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
-    if not 0 < threshold <= 1 or effort < 0 or tile_rows < 1:
-        raise ValueError("threshold must lie in (0, 1], effort must not be negative, and tile_rows at least 1")
+    if not 0 < threshold <= 1 or effort < 0 or min(tile_rows, planned_rows) < 1:
+        raise ValueError("threshold must lie in (0, 1], effort must not be negative, and numbers of rows at least 1")
     has_direction = all_finite("embedding") & F.exists("embedding", lambda x: x != 0)
     content = F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label"))
     rows = vectors.select(
@@ -63,12 +74,17 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    words = min(max(math.ceil((vectors.count() * _FILTERS_PER_ROW) ** (1 / BOOKS)), _LEAST_WORDS), _MOST_WORDS)
-    reach = effort * math.sqrt(2 - 2 * threshold)
+    size, reach = code_size(planned_rows), effort * math.sqrt(2 - 2 * threshold)
     schema = distinct.withColumn("filters", F.lit(None).cast("array<long>")).schema
-    distinct = staged(distinct.mapInArrow(lambda batches: _with_filters(batches, words, reach, seed), schema))
-    tasks = _cells(distinct, tile_rows).groupBy("task")
-    verified = staged(tasks.applyInArrow(lambda cells: _verify(cells, threshold), f"{LINK_SCHEMA}, links long"))
+    distinct = staged(distinct.mapInArrow(lambda batches: _with_filters(batches, size, reach, seed), schema))
+    (most,) = distinct.groupBy("space").count().agg(F.zeroifnull(F.max("count"))).first()
+    if most > 4 * planned_rows:
+        warnings.warn(f"A label has {most} distinct vectors; raise planned_rows to about that", stacklevel=2)
+    postings = _shared_filters(distinct)
+    cores = _cores(distinct, postings.where(F.col("count") > tile_rows), threshold)
+    tasks = _cells(distinct, postings, cores, tile_rows).groupBy("task")
+    compared = tasks.applyInArrow(lambda cells: _verify(cells, threshold), f"{LINK_SCHEMA}, links long")
+    verified = staged(compared).unionByName(cores)
     component = F.coalesce("component_id", "vec_id")
     return rows.join(_linked_contents(distinct, verified), "content", "left").select(
         "vec_id",
@@ -90,8 +106,11 @@ def _linked_contents(distinct: DataFrame, verified: DataFrame) -> DataFrame:
     return join_on(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
 
 
-def _with_filters(batches: Iterator[pa.RecordBatch], words: int, reach: float, seed: int) -> Iterator[pa.RecordBatch]:
-    code_for = functools.lru_cache(4)(lambda length: ProductCode(length, words, seed))
+def _with_filters(
+    batches: Iterator[pa.RecordBatch], size: tuple[int, int], reach: float, seed: int
+) -> Iterator[pa.RecordBatch]:
+    words, n_books = size
+    code_for = functools.lru_cache(4)(lambda length: ProductCode(length, words, seed, n_books))
     for batch in batches:
         for rows, matrix in matrices(batch["embedding"]):
             code, step = code_for(matrix.shape[1]), _SCORES_AT_ONCE // words
@@ -101,30 +120,70 @@ def _with_filters(batches: Iterator[pa.RecordBatch], words: int, reach: float, s
                 yield batch.take(rows[start : start + step]).append_column("filters", lists)
 
 
-def _cells(distinct: DataFrame, tile_rows: int) -> DataFrame:
-    """The vectors of each cell, a pair of tiles (``low``, ``high``) of one shared filter, with the cell's task."""
+def _shared_filters(distinct: DataFrame) -> DataFrame:
+    """A stored row per vector and filter that it shares with others: the filter's ``count``, and the vector's home."""
     postings = distinct.select("node", "space", F.explode("filters").alias("filter"))
     sizes = postings.groupBy("space", "filter").count().where("count > 1")
-    postings = staged(join_on(postings, sizes, ["space", "filter"]))
     fullest = F.max(F.struct(F.col("count").alias("home_size"), F.col("filter").alias("home")))
-    postings = postings.withColumn("fullest", fullest.over(Window.partitionBy("node"))).select("*", "fullest.*")
-    shared = staged(
-        postings.groupBy("space", "filter", "count")
-        .agg(((F.min("home") < F.max("home")) | (F.min("home") == F.col("filter"))).alias("needed"))
-        .where("needed")
-        .withColumn("tiles", F.ceil(F.col("count") / tile_rows))
+    shared = join_on(postings, sizes, ["space", "filter"])
+    shared = shared.withColumn("fullest", fullest.over(Window.partitionBy("node")))
+    return staged(shared.select("*", "fullest.*").drop("fullest"))
+
+
+def _cores(distinct: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """For each ``node`` in the core of a crowded home: the core's lowest node, and how many other rows it has."""
+
+    def dot(one: Column | str, other: Column | str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+    group, vector = ["space", "home"], F.col("embedding").cast("array<double>")
+    members = crowded.where("home = filter").join(distinct.select("node", "copies", "embedding"), "node")
+    members = computed_once(members, norm=F.sqrt(dot(vector, vector))).where(F.col("norm").between(1e-100, 1e100))
+    unit = F.transform(vector, lambda x: x / F.col("norm")).alias("unit")
+    members = staged(members.select(*group, "node", "copies", unit))
+    sums = members.select(*group, F.posexplode("unit")).groupBy(*group, "pos").agg(F.sum("col").alias("total"))
+    centres = sums.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+    least = (math.sqrt((1 + threshold) / 2) + _LEEWAY) * F.sqrt(dot("centre", "centre"))
+    core = join_on(members, centres.withColumn("least", least), group).where(dot("unit", "centre") > F.col("least"))
+    core = staged(core.select(*group, "node", "copies"))
+    totals = core.groupBy(*group).agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return staged(join_on(core, totals, group).selectExpr("node", "root", "rows - copies AS links"))
+
+
+def _cells(distinct: DataFrame, postings: DataFrame, cores: DataFrame, tile_rows: int) -> DataFrame:
+    """The vectors of each cell, a pair of tiles (``low``, ``high``) of one shared filter, with the cell's task.
+
+    A *clan* is a filter's core, or its members from one other home: their pairs count elsewhere. The largest clan
+    of a crowded filter gets tiles of its own, which are paired only with the filter's other, *open* tiles.
+    """
+    in_clan = (F.col("count") > tile_rows) & ((F.col("home") != F.col("filter")) | F.col("in_core"))
+    members = postings.join(cores, "node", "left").withColumn("in_core", F.isnotnull("root"))
+    members = members.withColumn("clan", F.when(in_clan, F.col("home")))
+    clans = members.groupBy("space", "filter", "count", "clan").agg(
+        F.count("*").alias("size"), F.min("home").alias("first"), F.max("home").alias("last")
     )
-    (total,) = shared.agg(F.zeroifnull(F.sum(F.col("count") * F.col("tiles")))).first()
+    needed = ((F.min("first") < F.max("last")) | (F.min("first") == F.col("filter"))).alias("needed")
+    largest = F.max(F.when(F.isnotnull("clan"), F.struct("size", "clan"))).alias("largest")
+    apart, open_tiles, clan_tiles = F.zeroifnull("largest.size"), F.col("open_tiles"), F.col("clan_tiles")
+    tiles = {"open_tiles": F.ceil((F.col("count") - apart) / tile_rows), "clan_tiles": F.ceil(apart / tile_rows)}
+    shared = clans.groupBy("space", "filter", "count").agg(needed, largest).withColumns(tiles)
+    shared = staged(shared.where("needed AND open_tiles > 0"))
+    copies = F.col("count") * open_tiles + (F.col("count") - apart) * clan_tiles
+    (total,) = shared.agg(F.zeroifnull(F.sum(copies))).first()
     partitions = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, math.ceil(total / (tile_rows * _TILES_PER_TASK)))
+    set_apart, draw = F.col("clan") == F.col("largest.clan"), F.xxhash64("node")
+    tile = F.when(set_apart, open_tiles + F.pmod(draw, clan_tiles)).otherwise(F.pmod(draw, open_tiles))
+    partners = F.when(set_apart, open_tiles).otherwise(open_tiles + clan_tiles)
     return (
-        postings.join(shared, ["space", "filter"])
+        members.join(shared, ["space", "filter"])
+        .withColumns({"tile": tile, "partners": partners})
+        .select("node", "space", "filter", "home", "home_size", "in_core", "tile", "partners")
         .join(distinct.select("node", "copies", "embedding", "filters"), "node")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
         .withColumn("task", F.pmod(F.xxhash64(*_CELL), F.lit(tasks)))
-        .drop("count", "tiles", "partner", "fullest", "needed")
+        .drop("partners", "partner")
     )
 
 
@@ -135,7 +194,7 @@ def _verify(cells: pa.Table, threshold: float) -> pa.Table:
     space, code, low, high = (cells[name].to_numpy() for name in _CELL)
     tile, home, node, copies = (cells[name].to_numpy() for name in ("tile", "home", "node", "copies"))
     components, starts = cells["embedding"].values.to_numpy(), cells["embedding"].offsets.to_numpy()
-    links, root = np.zeros(len(cells), np.int64), node.copy()
+    links, root, in_core = np.zeros(len(cells), np.int64), node.copy(), cells["in_core"].to_numpy(zero_copy_only=False)
     bounds = np.append(np.flatnonzero(changes(space, code, low, high)), len(cells))
     for first, end in zip(bounds[:-1], bounds[1:]):
         units = _units(components[starts[first] : starts[end]].reshape(end - first, -1))
@@ -143,7 +202,7 @@ def _verify(cells: pa.Table, threshold: float) -> pa.Table:
         close = (units[one] @ units[other].T >= threshold) & (one[:, None] < other)
         one, other = one + first, other + first
         strangers = close & (home[one, None] != home[other])
-        close &= strangers | (home[other] == code[first])
+        close &= strangers | (home[other] == code[first]) & ~(in_core[one, None] & in_core[other])
         if len(rows := np.flatnonzero(strangers.any(axis=1))):
             filters = cells["filters"].take(one[rows]), cells["filters"].take(other)
             close[rows] &= ~(strangers[rows] & _share_lower_filter(*filters, code[first]))
