@@ -75,6 +75,19 @@ def test_a_task_packs_alike_in_whatever_order_its_rows_come(spark):
     assert_same_rows(one, other)
 
 
+def test_scattered_repeats_never_share_a_sequence_and_cost_little_room(spark):
+    rows = [(n if n % 9 else None, prose(n, 1 + n % 23)) for n in range(300)] * 3
+    definition = read_tokenizer(queries.TOKENIZER_FILE)
+    one, other = (
+        pack_documents(documents(spark, own).coalesce(1), definition, 256, scatter=True).collect()
+        for own in (rows, rows[::-1])
+    )
+    assert_same_rows([piece[:5] for piece in one], list(plain_pieces(rows, definition, 256)))
+    sequences = gapless_sequences(one, 256).values()
+    assert one == other and all(len({(piece.doc_id, piece.ids) for piece in own}) == len(own) for own in sequences)
+    assert len(sequences) <= 1.02 * sum(piece.length for piece in one) / 256 + 3
+
+
 def test_the_sample_corpus_is_packed_tightly(spark, sample_data):
     pieces = queries.packed_pieces(spark, sample_data).collect()
     rows = queries.read_corpus_table(spark, sample_data, "documents").select("doc_id", "text").collect()

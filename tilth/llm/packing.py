@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,30 +31,45 @@ class OpenBins:
         self._capacity, self._limit = capacity, limit
         self._free_spaces = 0
         self._bins_by_space: dict[int, list[int]] = defaultdict(list)
-        self._open = self._opened = 0
+        self._keys_of_open: dict[int, set[Hashable]] = {}
+        self._opened = 0
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put an item into the bin that it fills best, or into a new one. Returns the bin and the offset in it."""
-        if fitting := self._free_spaces >> length:
-            space = length + _lowest_bit(fitting)
-            number = self._take(space)
+    def place(self, length: int, key: Hashable = None) -> tuple[int, int]:
+        """Put an item into the bin that it fills best, or into a new one. Returns the bin and the offset in it.
+
+        No bin gets two items with the same ``key``, unless that is ``None``.
+        """
+        if fitting := self._best_fit(length, key):
+            space, (number, keys) = fitting[0], self._take(*fitting)
         else:
-            if self._open == self._limit and length < self._capacity:
-                self._take(_lowest_bit(self._free_spaces))  # the fullest bin closes
-            space, number = self._capacity, self._opened
+            if len(self._keys_of_open) == self._limit and length < self._capacity:
+                self._take(_lowest_bit(self._free_spaces), -1)  # the fullest bin closes
+            space, number, keys = self._capacity, self._opened, set()
             self._opened += 1
         if left := space - length:
             self._bins_by_space[left].append(number)
             self._free_spaces |= 1 << left
-            self._open += 1
+            self._keys_of_open[number] = keys
+            keys.add(key)
         return number, self._capacity - space
 
-    def _take(self, space: int) -> int:
+    def _best_fit(self, length: int, key: Hashable) -> tuple[int, int] | None:
+        """The least free space that will do, and the place of a bin without the key among those that have it."""
+        fitting = self._free_spaces >> length
+        while fitting:
+            space = length + _lowest_bit(fitting)
+            for place, number in enumerate(reversed(self._bins_by_space[space])):
+                if key is None or key not in self._keys_of_open[number]:
+                    return space, -1 - place
+            fitting &= fitting - 1
+        return None
+
+    def _take(self, space: int, place: int) -> tuple[int, set[Hashable]]:
         bins = self._bins_by_space[space]
         if len(bins) == 1:
             self._free_spaces ^= 1 << space
-        self._open -= 1
-        return bins.pop()
+        number = bins.pop(place)
+        return number, self._keys_of_open.pop(number)
 
 
 def _lowest_bit(bits: int) -> int:
@@ -62,7 +77,13 @@ def _lowest_bit(bits: int) -> int:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, open_bins: int = 4096, by_word: bool = False
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    open_bins: int = 4096,
+    by_word: bool = False,
+    scatter: bool = False,
 ) -> DataFrame:
     """Tokenise documents and give each piece a place in a sequence of at most ``capacity`` tokens.
 
@@ -71,11 +92,14 @@ def pack_documents(
     to ``open_bins`` documents are offered to the bins together, longest first. Each partition fills sequences of its
     own, so the same rows in other partitions give the same pieces in other places.
 
+    ``scatter`` is for a mix, which repeats documents on purpose. Every row then gets its own pseudorandom place in
+    its partition, and no sequence holds two pieces of one id, or two equal pieces without an id.
+
     Returns per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``,
     ``ids`` (little-endian unsigned 32-bit), ``sequence_id`` and ``offset`` (gapless from 0).
 
     A null or empty text is the one token ``end_id``. Every row is packed, so a repeated row gives its pieces
-    again and a null id stays null. An empty table gives no pieces.
+    again and a null id stays null. Other columns are ignored, whatever their names. An empty table gives no pieces.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be at least 1")
@@ -94,13 +118,22 @@ def pack_documents(
                 lengths = pieces["length"].to_numpy()
                 order = np.argsort(-lengths, kind="stable")
                 places = np.empty((len(order), 2), np.int64)
-                places[order] = [bins.place(length) for length in lengths[order].tolist()]
+                keys = _repeat_keys(pieces) if scatter else [None] * len(order)
+                places[order] = [bins.place(int(lengths[row]), keys[row]) for row in order.tolist()]
                 pieces = pieces.append_column("sequence_id", pa.array(places[:, 0] + first_sequence))
                 yield pieces.append_column("offset", pa.array(places[:, 1]))
 
     # The local sort makes a repeated task fill the same sequences, in whatever order its rows arrive.
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    texts = texts.sortWithinPartitions("doc_id", "text")
+    if scatter:
+        texts = texts.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())).sortWithinPartitions("draw")
+    return texts.mapInArrow(pack, PIECE_SCHEMA)
+
+
+def _repeat_keys(pieces: pa.RecordBatch) -> list[Hashable]:
+    ids = pieces["doc_id"].to_pylist()
+    return [pieces["ids"][row].as_py() if doc_id is None else doc_id for row, doc_id in enumerate(ids)]
 
 
 def _cut(docs: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -122,7 +155,10 @@ def _cut(docs: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) ->
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces for attention masks.
+
+    A sequence is bounded by its capacity. Null and repeated ids keep their places, and no pieces give no rows.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")

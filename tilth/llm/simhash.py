@@ -52,8 +52,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Returns per row ``doc_id``, ``fingerprint`` (a signed long) and ``component_id``, the smallest id in its
     group. ``tile_size`` decides only how the work is cut.
 
-    Null, empty and blank texts have fingerprint zero and link like any other. Repeated rows each get their
-    row. A null id is grouped too, but names a group only if that has no other. An empty table gives no rows.
+    Null, empty and blank texts have fingerprint zero and link like any other. A very long text counts whole, in
+    the task that reads it. Repeated rows each get their row. A null id is grouped too, but names a group only if
+    that has no other. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     members, groups = _grouped(docs, shingle_words, radius, tile_size)
     return members.join(groups, "fingerprint").select(
@@ -62,10 +63,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 4096) -> DataFrame:
-    """Keep, with all its columns, one row of each of the :func:`near_duplicate_groups`: that with the smallest id."""
-    _, groups = _grouped(docs, shingle_words, radius, tile_size)
-    keepers = groups.where("fingerprint = root").select(F.col("keeper").alias("identity"))
-    return with_documents(keepers, docs, "text").select("document.*")
+    """Keep, with all its columns, one row of each of the :func:`near_duplicate_groups`: that with the smallest id.
+
+    The others go by an anti-join on narrow keys. Only rows that repeat both id and text are sorted to choose one.
+    """
+    members, groups = _grouped(docs, shingle_words, radius, tile_size)
+    counted = members.groupBy("identity", "fingerprint").count()
+    verdicts = join_on(counted, groups, ["fingerprint"]).withColumn("kept", F.col("identity") == F.col("keeper"))
+    surplus = staged(verdicts.where("count > 1 OR NOT kept").select("identity", "kept"))
+    keyed, repeated = docs.select(identity("text"), F.struct("*").alias("document")), surplus.where("kept")
+    kept = keyed.join(surplus, "identity", "left_anti").select("document.*")
+    if repeated.isEmpty():
+        return kept
+    copies = keyed.join(repeated, "identity", "left_semi").select("document.*")
+    return kept.union(with_documents(repeated, copies, "text").select("document.*"))
 
 
 def copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_size: int = 4096) -> DataFrame:
