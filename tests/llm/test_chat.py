@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,7 +49,8 @@ def test_hostile_and_odd_turns_come_back_exactly(table, turns_per_row):
     rows += [*rows[:9], (1, 9, "assistant", None), (2, 9, "assistant", prose(0, 100_000) + "<" + "\\" * 50_000 + "s>")]
     formatted = format_conversations(with_clashing_columns(table(TURNS, *rows)), turns_per_row=turns_per_row)
     text, turns, learned = F.col("text"), defaultdict(list), defaultdict(list)
-    parts = formatted.select("conv_id", "part", read_turns(text), read_loss_texts(text, F.col("loss_spans"))).collect()
+    read_back = read_turns(text, F.col("open_role")), read_loss_texts(text, F.col("loss_spans"))
+    parts = formatted.select("conv_id", "part", *read_back).collect()
     for conv_id, _, own_turns, own_learned in sorted(parts, key=lambda part: part[1]):
         assert 0 < len(own_turns) <= turns_per_row
         turns[conv_id] += map(tuple, own_turns)
@@ -58,7 +59,25 @@ def test_hostile_and_odd_turns_come_back_exactly(table, turns_per_row):
     assert learned == {key: [text for role, text in own if role == "assistant"] for key, own in turns.items()}
 
 
-def test_digests_cover_a_conversation_of_several_parts(table):
+def test_parts_are_slices_of_one_text_under_any_bounds(table):
+    roles = "user assistant assistant assistant assistant user user assistant system".split()
+    rows = [(key, n, role, prose(n, n % 4 * 40 * key) + "<s>") for key in (0, 1) for n, role in enumerate(roles)]
+
+    def joined(**bounds):
+        texts, masks, messages = defaultdict(str), defaultdict(list), Counter()
+        parts = sorted(format_conversations(table(TURNS, *rows), **bounds).collect())
+        for part in parts:
+            masks[part.conv_id] += [len(texts[part.conv_id]) + edge for span in part.loss_spans for edge in span]
+            texts[part.conv_id] += part.text
+            messages[part.conv_id, part.n_bytes] += part.n_messages
+        return len(parts), texts, masks, messages
+
+    cut = [joined(), joined(turns_per_row=1), joined(turns_per_row=3), joined(bytes_per_row=400)]
+    assert [own[0] for own in cut[:3]] == [2, 18, 6] and cut[3][0] > 4
+    assert all(own[1:] == cut[0][1:] for own in cut)
+
+
+def test_digests_cover_a_conversation_of_several_parts(table, capsys):
     rows = [(n % 1_000 == 0, n, "user" if n % 3 else "assistant", f"<s>{n}é") for n in range(2_500)]
     rows = [(int(short), *turn) for short, *turn in rows]
     expected = []
@@ -67,13 +86,16 @@ def test_digests_cover_a_conversation_of_several_parts(table):
         learned = "".join(text for role, text in turns if role == "assistant")
         digests = hashlib.sha256(said).hexdigest(), hashlib.sha256(learned.encode()).hexdigest()
         expected.append((conv_id, len(turns), digests[0], len(learned), digests[1]))
-    assert_same_rows(queries.chat_round_trip(table(TURNS, *rows)).drop("formatted_chars", "n_messages"), expected)
+    digested = queries.chat_round_trip(table(TURNS, *rows))
+    assert_same_rows(digested.drop("formatted_chars", "n_messages"), expected)
+    digested.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
 def test_long_conversations_are_digested_without_joining_their_parts(table, capsys):
     lengths = {None: 2_100, 1: 1_025, 2: 1_024, 3: 1_500}
     rows = [(key, n, "assistant" if key else "user", f"{n}🌱") for key, length in lengths.items() for n in range(length)]
-    digested = queries.chat_round_trip(table(TURNS, *reversed(rows)))
+    digested = queries.chat_round_trip(table(TURNS, *reversed(rows)), most_joined_bytes=10_000)
     expected = []
     for conv_id, turns in in_order(rows).items():
         said = "".join(f"{role}\n{text}\n" for role, text in turns)

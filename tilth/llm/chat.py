@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.offsets import with_offset
+from tilth.operators.columns import union_all
 from tilth.session import staged
 
+_STRIP = 256
+
 
 @dataclass(frozen=True)
 class Template:
@@ -58,72 +61,112 @@ def format_conversations(
     template: Template = Template(),
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_row: int = 1024,
+    bytes_per_row: int = 4 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into training texts with loss masks.
 
-    Adjacent turns of one role are merged into one message, within which they can still be told apart. Returns
-    ``conv_id``, ``part``, ``parts``, ``n_messages``, ``text`` and ``loss_spans``: the ``start`` and exclusive ``end``,
-    in code points from 0, of every text by one of the ``loss_roles``. A conversation is one row unless it has more
-    than ``turns_per_row`` turns; then it continues in further parts, so that no task gathers all of it.
+    Adjacent turns of one role are merged into one message, within which they can still be told apart. A conversation
+    of more than ``turns_per_row`` turns or about ``bytes_per_row`` comes in several parts, so that no task gathers
+    all of it. They are plain slices, cut between turns: joined, they give the same text under any bounds.
+
+    Returns ``conv_id``, ``part``, ``parts``, the conversation's ``n_bytes``, the ``open_role`` that the part before
+    ended in, the ``n_messages`` begun, ``text``, and ``loss_spans``: the ``start`` and exclusive ``end``, in code
+    points from the part's start, of every text by one of the ``loss_roles``.
 
-    A null text or role is empty. Turns are ordered by number, with null last, then by role and text; repeated
-    rows are repeated turns. Rows with a null ``conv_id`` are one conversation. An empty table gives no rows.
+    A null text or role is empty, and a very long text stays whole. Turns are ordered by number, with null last, then
+    by role and text; repeated rows are repeated turns. Rows with a null ``conv_id`` are one conversation. Other
+    columns are ignored, whatever their names. An empty table gives no rows.
     """
-    if turns_per_row < 1:
-        raise ValueError("turns_per_row must be at least 1")
+    if turns_per_row < 1 or bytes_per_row < 1:
+        raise ValueError("turns_per_row and bytes_per_row must be at least 1")
     role, text = (F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text"))
     entries = turns.select("conv_id", F.struct(F.isnull("turn").alias("last"), "turn", role, text).alias("entry"))
-    body = F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"], piece["trail"]))
+    body = F.array_join(F.transform("pieces", lambda piece: F.concat(piece["lead"], piece["text"])), "")
+    ending = F.when(F.col("part") == F.col("parts") - 1, template.close + template.end).otherwise("")
     return (
-        _in_parts(entries, turns_per_row)
-        .groupBy("conv_id", "part", "parts")
-        .agg(_merge_roles(F.sort_array(F.collect_list("entry"))).alias("messages"))
-        .withColumn("pieces", _pieces(F.col("messages"), template, loss_roles))
+        _in_parts(entries, turns_per_row, bytes_per_row)
+        .groupBy("conv_id", "part", "parts", "long_bytes")
+        .agg(
+            _merge_roles(F.sort_array(F.collect_list("entry"))).alias("messages"),
+            F.sum(_entry_bytes()).alias("own_bytes"),
+            F.max("open_role").alias("open_role"),
+        )
+        .withColumn("pieces", _pieces(F.col("messages"), F.col("open_role"), template, loss_roles))
         .select(
             "conv_id",
             "part",
             "parts",
-            F.size("messages").alias("n_messages"),
-            F.concat(F.lit(template.begin), F.array_join(body, ""), F.lit(template.end)).alias("text"),
-            _loss_spans(F.col("pieces"), len(template.begin)).alias("loss_spans"),
+            F.coalesce("long_bytes", "own_bytes").alias("n_bytes"),
+            "open_role",
+            F.size(F.array_remove("pieces.opens", False)).alias("n_messages"),
+            F.concat(body, ending).alias("text"),
+            _loss_spans(F.col("pieces")).alias("loss_spans"),
         )
     )
 
 
-def read_turns(text: Column, template: Template = Template()) -> Column:
-    """The original turns of a formatted text, as an array of ``role`` and ``text``."""
+def read_turns(text: Column, open_role: Column | None = None, template: Template = Template()) -> Column:
+    """The original turns of a formatted text, or of a part with its ``open_role``, as ``role`` and ``text``."""
 
-    def turns_of(message: Column) -> Column:
-        role = template.unescape(F.substring_index(message, template.body, 1))
+    def turns_of(message: Column, number: Column) -> Column:
+        role = F.when(number == 0, open_role).otherwise(template.unescape(F.substring_index(message, template.body, 1)))
         body = F.substring_index(F.substring_index(message, template.close, 1), template.body, -1)
-        texts = F.split(body, re.escape(template.also))
+        # What precedes the first header holds turns only after an ``also``: they go on with the part before.
+        texts = F.filter(F.split(body, re.escape(template.also)), lambda _, place: (number > 0) | (place > 0))
         return F.transform(texts, lambda said: F.struct(role.alias("role"), template.unescape(said).alias("text")))
 
-    messages = F.filter(F.split(text, re.escape(template.open)), lambda _, number: number > 0)
-    return F.flatten(F.transform(messages, turns_of))
+    return F.flatten(F.transform(F.split(text, re.escape(template.open)), turns_of))
 
 
 def read_loss_texts(text: Column, loss_spans: Column, template: Template = Template()) -> Column:
-    """The original texts under the loss mask of a formatted text, as an array."""
-    return F.transform(
-        loss_spans, lambda span: template.unescape(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
-    )
+    """The original texts under the loss mask of a formatted text, as an array.
+
+    Finding a code point means counting from a string's start, so the text is first cut into short strips, once.
+    """
+
+    def spans_in(strips: Column) -> Column:
+        def under(span: Column) -> Column:
+            first, last = ((span[edge] / _STRIP).cast("int") for edge in ("start", "end"))
+            around = F.array_join(F.slice(strips, first + 1, last - first + 1), "")
+            return template.unescape(F.substring(around, span["start"] % _STRIP + 1, span["end"] - span["start"]))
+
+        return F.transform(loss_spans, under)
+
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRIP}}}+"), 0)), spans_in)[0]
+
 
+def _entry_bytes() -> Column:
+    """A turn's role and text in UTF-8, with a byte to end each."""
+    return F.octet_length("entry.role").cast("long") + F.octet_length("entry.text") + 2
 
-def _in_parts(entries: DataFrame, turns_per_row: int) -> DataFrame:
-    """Add ``part`` and ``parts``. Only the turns of long conversations have to be ranked for that."""
-    long = staged(entries.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_row))
-    one_part = {"part": F.lit(0).cast("long"), "parts": F.lit(1).cast("long")}
+
+def _in_parts(entries: DataFrame, turns_per_row: int, bytes_per_row: int) -> DataFrame:
+    """Add ``part``, ``parts`` and ``long_bytes``. Only the turns of long conversations have to be ranked for that.
+
+    A long turn takes the room of several. The last turn of a part sends its role ahead, in a row without an entry.
+    """
+    room = F.least(F.ceil(_entry_bytes() * turns_per_row / bytes_per_row), F.lit(turns_per_row))
+    sizes = entries.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(room).alias("room"))
+    long = staged(sizes.where(F.col("room") > turns_per_row))
+    whole = {name: F.lit(value).cast("long") for name, value in {"part": 0, "parts": 1, "long_bytes": None}.items()}
+    whole["open_role"] = F.lit(None).cast("string")
     if long.isEmpty():
-        return entries.withColumns(one_part)
-    same = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    ranked = with_offset(entries.join(long, same, "left_semi"), ["conv_id", "entry"], F.lit(1), "rank")
+        return entries.withColumns(whole)
+
+    def part_at(place: Column) -> Column:
+        return F.floor((place - F.col("first")) / turns_per_row)
+
+    same, place = F.col("conv_id").eqNullSafe(F.col("long_id")), F.col("place")
+    ranked = with_offset(entries.join(long, same, "left_semi"), ["conv_id", "entry"], room, "place")
     extents = ranked.groupBy(F.col("conv_id").alias("long_id")).agg(
-        F.min("rank").alias("first"), F.ceil(F.count("*") / turns_per_row).alias("parts")
+        F.min(place).alias("first"), F.max(place).alias("last"), F.sum(_entry_bytes()).alias("long_bytes")
     )
-    part = F.floor((F.col("rank") - F.col("first")) / turns_per_row).alias("part")
-    cut = ranked.join(extents, same).select("conv_id", "entry", part, "parts")
-    return entries.join(long, same, "left_anti").withColumns(one_part).unionByName(cut)
+    placed = ranked.join(staged(extents.withColumn("parts", part_at(F.col("last")) + 1)), same)
+    cut = placed.select("conv_id", part_at(place).alias("part"), "parts", "long_bytes", "entry")
+    ahead = placed.where((place < F.col("last")) & (part_at(place + room) > part_at(place))).select(
+        "conv_id", part_at(place + room).alias("part"), "parts", "long_bytes", F.col("entry.role").alias("open_role")
+    )
+    return union_all([entries.join(long, same, "left_anti").withColumns(whole), cut, ahead])
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -140,31 +183,34 @@ def _merge_roles(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(messages: Column, template: Template, loss_roles: Sequence[str]) -> Column:
-    """Per turn: its escaped ``text``, the markup before and after it, and whether it is ``learned``."""
+def _pieces(messages: Column, open_role: Column, template: Template, loss_roles: Sequence[str]) -> Column:
+    """Per turn: the markup before it, its escaped ``text``, and whether it ``opens`` a message and is ``learned``."""
+
+    def pieces_of(message: Column, place: Column) -> Column:
+        goes_on = (place == 0) & message["role"].eqNullSafe(open_role)
+        before = F.when((place == 0) & open_role.isNull(), template.begin).otherwise(template.close)
+        header = F.concat(before, F.lit(template.open), template.escape(message["role"]), F.lit(template.body))
 
-    def pieces_of(message: Column) -> Column:
-        header = F.concat(F.lit(template.open), template.escape(message["role"]), F.lit(template.body))
-        return F.transform(
-            message["texts"],
-            lambda text, number: F.struct(
-                F.when(number == 0, header).otherwise(template.also).alias("lead"),
+        def piece(text: Column, number: Column) -> Column:
+            opens = (number == 0) & ~goes_on
+            return F.struct(
+                F.when(opens, header).otherwise(template.also).alias("lead"),
                 template.escape(text).alias("text"),
-                F.when(number == F.size(message["texts"]) - 1, template.close).otherwise("").alias("trail"),
+                opens.alias("opens"),
                 message["role"].isin(*loss_roles).alias("learned"),
-            ),
-        )
+            )
+
+        return F.transform(message["texts"], piece)
 
     return F.flatten(F.transform(messages, pieces_of))
 
 
-def _loss_spans(pieces: Column, first: int) -> Column:
+def _loss_spans(pieces: Column) -> Column:
     def advance(done: Column, piece: Column) -> Column:
         start = done["length"] + F.length(piece["lead"])
         end = start + F.length(piece["text"])
         longer = F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-        spans = F.when(piece["learned"], longer).otherwise(done["spans"])
-        return F.struct((end + F.length(piece["trail"])).alias("length"), spans.alias("spans"))
+        return F.struct(end.alias("length"), F.when(piece["learned"], longer).otherwise(done["spans"]).alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    return F.aggregate(pieces, F.struct(F.lit(first).alias("length"), no_spans.alias("spans")), advance)["spans"]
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), advance)["spans"]

@@ -65,9 +65,10 @@ def read_corpus_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def pack_with_checksums(docs: DataFrame) -> DataFrame:
+def pack_with_checksums(docs: DataFrame, scatter: bool = False) -> DataFrame:
     """Pack documents into training sequences, and add the checksum of each piece's ids."""
-    pieces = packing.pack_documents(docs, read_tokenizer(TOKENIZER_FILE), SEQUENCE_TOKENS, by_word=True)
+    tokenizer = read_tokenizer(TOKENIZER_FILE)
+    pieces = packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, by_word=True, scatter=scatter)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
@@ -207,40 +208,44 @@ def proof_checks(docs: DataFrame, presented_text: Column) -> DataFrame:
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
+def chat_round_trip(turns: DataFrame, most_joined_bytes: int = 64 << 20) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and the text under its loss mask.
 
-    Spark can only digest a whole string, so conversations of several parts, and no others, stream through Python.
+    Spark can only digest a whole string, so parts are joined again. Only a conversation of more than
+    ``most_joined_bytes``, which is too much for one row, streams through Python instead, with the same result.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     read_back = chat.format_conversations(turns).withColumns(
         {
-            "turns": chat.read_turns(F.col("text")),
+            "turns": chat.read_turns(F.col("text"), F.col("open_role")),
             "loss": F.array_join(chat.read_loss_texts(F.col("text"), F.col("loss_spans")), ""),
         }
     )
-    parts = read_back.select(
-        "conv_id",
-        "part",
-        "parts",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.array_join(lines, "").alias("said"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        "loss",
-        F.length("text").cast("long").alias("formatted_chars"),
-        F.col("n_messages").cast("long"),
-    )
-    whole = (
-        parts.where("parts = 1")
-        .withColumns({text: F.sha2(text, 256) for text in _CHAT_DIGESTS})
-        .withColumnsRenamed(_CHAT_DIGESTS)
-        .drop("part", "parts")
-    )
-    split = parts.where("parts > 1")
-    if split.isEmpty():
-        return whole
-    in_order = split.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return whole.unionByName(in_order.mapInArrow(_digest_parts, whole.schema.toNullable()))
+    figures = {
+        "n_turns": F.size("turns").cast("long"),
+        "said": F.array_join(lines, ""),
+        "loss_chars": F.length("loss").cast("long"),
+        "loss": F.col("loss"),
+        "formatted_chars": F.length("text").cast("long"),
+        "n_messages": F.col("n_messages").cast("long"),
+    }
+
+    def parts(condition: Column) -> DataFrame:
+        return read_back.where(condition).withColumns(figures).select("conv_id", "part", *figures)
+
+    def total(name: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "")
+        return (joined if name in _CHAT_DIGESTS else F.sum(name)).alias(name)
+
+    is_split, fits = F.col("parts") > 1, F.col("n_bytes") <= most_joined_bytes
+    whole = parts(~is_split).drop("part")
+    if not (joinable := parts(is_split & fits)).isEmpty():
+        whole = whole.unionByName(joinable.groupBy("conv_id").agg(*map(total, figures)))
+    digested = whole.withColumns({text: F.sha2(text, 256) for text in _CHAT_DIGESTS}).withColumnsRenamed(_CHAT_DIGESTS)
+    if (huge := parts(is_split & ~fits)).isEmpty():
+        return digested
+    in_order = huge.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digested.unionByName(in_order.mapInArrow(_digest_parts, digested.schema.toNullable()))
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +254,7 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for conv_id, own in itertools.groupby(parts, lambda part: part["conv_id"][0]):
         totals = {}
         for part in own:
-            (values,) = part.drop_columns(["conv_id", "part", "parts"]).to_pylist()
+            (values,) = part.drop_columns(["conv_id", "part"]).to_pylist()
             for name, value in values.items():
                 if name in _CHAT_DIGESTS:
                     totals.setdefault(_CHAT_DIGESTS[name], hashlib.sha256()).update(value.encode())
