@@ -1,15 +1,20 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return
-the columns of ``docs``. The docstrings of the operators say what becomes of null, empty and repeated rows.
+the columns of ``docs``, whatever their names. Every stage judges a text whole, however long it is, and only the last
+two may cut it. The docstrings of the operators say what becomes of null, empty and repeated rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.llm import queries, secret_scan, simhash, toxicity
-from tilth.session import staged
+from tilth.session import cleans_up, work_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeats included, and return its pieces with their ids and places in the sequences."""
-    return queries.pack_with_checksums(docs)
+    """Tokenise every row, repeats included, and return its pieces with their ids and places in the sequences.
+
+    Each pass over a document gets its own pseudorandom place, and no two of them share a sequence.
+    """
+    return queries.pack_with_checksums(docs, scatter=True)
 
 
 STAGES = [
@@ -56,6 +64,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, handing each result on as Parquet in the shared folder."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _write_stage(stage, docs, sf_dir, work_folder(spark, name))
     return docs
+
+
+@cleans_up
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, path: str) -> DataFrame:
+    """Of all the tables that a stage writes on its way, only the result stays."""
+    result = stage(docs.sparkSession, docs, sf_dir)
+    result.write.parquet(path)
+    return docs.sparkSession.read.schema(result.schema).parquet(path)
