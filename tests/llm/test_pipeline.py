@@ -46,7 +46,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder_of):
     pieces = results[-1].collect()
     expected = plain_pieces(mixed.elements(), read_tokenizer(queries.TOKENIZER_FILE), 2048)
     assert_same_rows([(*piece[:4], piece.ids) for piece in pieces], list(expected))
-    assert gapless_sequences(pieces, 2048)
+    sequences = gapless_sequences(pieces, 2048).values()
+    assert sequences and all(len({(piece.doc_id, piece.ids) for piece in own}) == len(own) for own in sequences)
 
 
 def test_empty_tables(spark, folder_of):
