@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
-from tilth.llm import queries
+from tilth.llm import queries, toxicity
 from tilth.llm.toxicity import Training, _minimise_risk, _words, drop_toxic, fit_toxicity, with_toxicity
 
 INSULTS = ["grobnik", "Flürb", "snargleblastingfizzwit"]
@@ -103,6 +103,16 @@ def test_copies_of_a_long_toxic_text_count_once(spark, table, corpus, ending):
     assert model.scores(pa.array([long.removesuffix("grobnik")])) == model.scores(pa.array([""]))
 
 
+def test_only_an_oversampled_draw_is_searched_for_copies(spark, table, corpus, monkeypatch):
+    searched, copy_groups = [], toxicity.copy_groups
+    monkeypatch.setattr(toxicity, "copy_groups", lambda pool: searched.append(pool.count()) or copy_groups(pool))
+    docs, labels = documents(spark, corpus), table("doc_id long, toxic boolean", *((n, n % 10 == 0) for n, _ in corpus))
+    model = toxicity.fit_from_labels(docs, labels, Training(max_positives=60, max_unlabelled=300))
+    toxic = with_toxicity(docs, model).where("score >= 0.7")
+    assert sorted(row.doc_id for row in toxic.collect()) == list(range(0, 2_000, 10))
+    assert len(searched) == 1 and 550 < searched[0] < 2 * (60 + 300)
+
+
 def test_odd_rows_pass_through_unchanged(spark, model):
     clean = documents(spark, odd_rows())
     assert_same_rows(drop_toxic(clean.union(documents(spark, [(None, "grobnik")] * 2)), model, 0.7), clean)

@@ -97,8 +97,7 @@ def is_held_out() -> Column:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit on the documents that are marked toxic and on all as unlabelled text. Other labels only give the prior."""
     known = labels.where(~is_held_out()).groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic"))
-    copies = simhash.copy_groups(docs, SHINGLE_WORDS, SIMHASH_RADIUS)
-    return toxicity.fit_toxicity(docs, known.where("toxic"), toxicity.toxic_share(known, copies), copies=copies)
+    return toxicity.fit_from_labels(docs, known)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

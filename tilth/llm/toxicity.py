@@ -42,7 +42,8 @@ class Training:
     model word. It may also be a *stem*, the first bytes of several different words among the positives,
     which pools forms that are each too rare to stand out. Each step hides a share ``dropout`` of the words in every
     text, so that words which mostly come together each learn to count alone. ``sparsity`` is the cost of a unit of
-    weight, in misjudged positives.
+    weight, in misjudged positives. :func:`fit_from_labels` looks for copies among ``oversampling`` times as many rows
+    as it may sample, and takes the prior from about that many times ``max_unlabelled`` labels.
     """
 
     max_positives: int = 10_000
@@ -52,6 +53,7 @@ class Training:
     sparsity: float = 0.02
     steps: int = 500
     rate: float = 0.2
+    oversampling: float = 2.0
 
 
 @dataclass(frozen=True)
@@ -93,17 +95,39 @@ def toxic_share(labels: DataFrame, copies: DataFrame) -> float:
     return float(shares.agg(F.avg("share")).first()[0] or 0)
 
 
+def fit_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+    """:func:`fit_toxicity` with the true ``labels`` (``doc_id``, boolean ``toxic``) confirmed, and the prior of all.
+
+    Copies are grouped only among the rows that are drawn, so beyond reading the corpus the cost is bounded.
+    """
+
+    def drawn(most: int, among: int) -> Column:
+        return F.xxhash64(F.col("doc_id").cast("long")) / 2.0**64 + 0.5 <= training.oversampling * most / max(1, among)
+
+    n_labels, n_toxic = labels.agg(F.count("toxic"), F.count_if("toxic")).first()
+    for_prior = F.isnotnull("toxic") & drawn(training.max_unlabelled, n_labels)
+    confirmed = F.col("toxic") & drawn(training.max_positives, n_toxic)
+    unlabelled, labels = drawn(training.max_unlabelled, docs.count()), staged(labels.where(for_prior | confirmed))
+    wanted = labels.select("doc_id", F.lit(True).alias("wanted")).distinct()
+    pool = docs.select("doc_id", "text").join(staged(wanted), "doc_id", "left").where(unlabelled | F.col("wanted"))
+    copies = copy_groups(pool)
+    prior = toxic_share(labels.where(for_prior), copies)
+    return fit_toxicity(docs, labels.where(confirmed), prior, training, copies, unlabelled)
+
+
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
     training: Training = Training(),
     copies: DataFrame | None = None,
+    unlabelled: Column | str = "true",
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all as unlabelled text.
 
     A copy is no new evidence, so each group of exact and near copies gives one unlabelled text, and one of its
     confirmed texts as a positive. ``copies`` are the :func:`copy_groups` of ``docs``, if they are known already.
+    Should they cover only some documents, ``unlabelled`` says which of their rows are a fair draw from all.
 
     ``prior`` is the share of all groups that is thought to be toxic. Null texts are empty. Without confirmed
     documents or a prior above zero, the model finds nothing toxic.
@@ -115,7 +139,7 @@ def fit_toxicity(
     chosen = (
         _sample(copies.join(confirmed.select("doc_id"), "doc_id", "left_semi"), training.max_positives)
         .withColumn("positive", F.lit(True))
-        .unionByName(_sample(copies, training.max_unlabelled).withColumn("positive", F.lit(False)))
+        .unionByName(_sample(copies.where(unlabelled), training.max_unlabelled).withColumn("positive", F.lit(False)))
     )
     n_positive, n_unlabelled = chosen.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
     if not (n_positive and n_unlabelled and prior):
