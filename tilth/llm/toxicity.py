@@ -31,6 +31,7 @@ _SIEVE_BITS = 18
 _LEAST_LIFT = 3.0
 _STEM_BYTES = (5, 7)
 _LONG_WORD_BYTES = 64
+_MOST_BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +110,9 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Tra
     confirmed = F.col("toxic") & drawn(training.max_positives, n_toxic)
     unlabelled, labels = drawn(training.max_unlabelled, docs.count()), staged(labels.where(for_prior | confirmed))
     wanted = labels.select("doc_id", F.lit(True).alias("wanted")).distinct()
-    pool = docs.select("doc_id", "text").join(staged(wanted), "doc_id", "left").where(unlabelled | F.col("wanted"))
+    if labels.count() <= _MOST_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    pool = docs.select("doc_id", "text").join(wanted, "doc_id", "left").where(unlabelled | F.col("wanted"))
     copies = copy_groups(pool)
     prior = toxic_share(labels.where(for_prior), copies)
     return fit_toxicity(docs, labels.where(confirmed), prior, training, copies, unlabelled)
