@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
-from tilth.llm import queries
+from tilth.llm import queries, repeats
 from tilth.llm.disk_queue import DiskQueue, Scratch
 from tilth.llm.induced_sort import sort_suffixes
 from tilth.llm.repeats import remove_repeats
@@ -116,6 +117,25 @@ def test_a_passage_in_most_documents_is_split_over_shards(spark):
     assert_like_counting(spark, rows, 54, shard_bytes=1_500)
 
 
+@pytest.fixture
+def replace_in_tasks(monkeypatch):
+    """Replace a name in the module of the operator, also for its tasks."""
+    cloudpickle.register_pickle_by_value(repeats)
+    yield lambda name, value: monkeypatch.setattr(repeats, name, value)
+    cloudpickle.unregister_pickle_by_value(repeats)
+
+
+def test_no_byte_goes_unless_a_suffix_array_finds_it_repeated(spark, replace_in_tasks):
+    replace_in_tasks("sort_suffixes", lambda text, alphabet, scratch: iter(()))
+    rows = [(n, prose(13, 100)) for n in range(5)] + [(5, "ab" * 300), (6, prose(13, 100)[:300] + prose(14, 20))]
+    assert [row.removed for row in remove_repeats(documents(spark, rows), 40).collect()] == [[]] * len(rows)
+
+
+def test_equal_hashes_alone_remove_nothing(spark, replace_in_tasks):
+    replace_in_tasks("digest_of", lambda data: 0)
+    assert_like_counting(spark, [(1, string.ascii_letters[:40]), (2, string.ascii_letters[:39] + "?")], 40)
+
+
 def test_the_sample_corpus(spark, tiny_data):
     rows = queries.read_corpus_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     expected = [

@@ -3,8 +3,10 @@
 Equal windows must meet in one shard, wherever they lie. Each window therefore picks a *core*, a long stretch
 inside it that depends on nothing but the window's own bytes, and consecutive windows with one core form a
 *fragment*. Fragments go to the shard of their core, which sorts all their suffixes; a window is repeated if it
-shares its whole length with a neighbour in that order. Two kinds of fragment need not travel: those whose core
-occurs only once, and further copies of a fragment, which are counted instead.
+shares its whole length with a neighbour in that order. Fragments whose core occurs only once need not travel.
+
+Fragments with the same hashes form a *class*, which may hold a third of the corpus. Two members stand for it in a
+suffix array, and only if that finds their windows equal do all members lose theirs.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _BYTES_AT_ONCE = 4 << 20
 _WINDOWS_AT_ONCE = 1 << 18
 _FINER = 8
+# Neighbouring fragments that stand for their classes travel together, in stretches of about this many windows.
+_STRETCH_WINDOWS = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -86,10 +90,11 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
     fragments = staged(texts.mapInArrow(lambda batches: _fragments(batches, window, stride), schema))
     copied = ((F.count("*") > 1) | F.bool_or(F.col("last_end") > F.col("end"))).alias("copied")
     shared = staged(join_on(fragments, fragments.groupBy("core").agg(copied).where("copied"), ["core"], "left_semi"))
+    first, last = F.min(F.struct("place", "start", "end")), F.max(F.struct("place", F.col("last_end").alias("end")))
     distinct = staged(
         shared.groupBy("core", "digest")
-        .agg(copied, F.min(F.struct("place", "start", "end")).alias("first"))
-        .select("core", "digest", "copied", "first.*")
+        .agg(copied, first.alias("first"), last.alias("last"))
+        .select("core", "digest", "copied", "first.*", F.when(F.col("copied"), F.col("last")).alias("last"))
     )
     length = F.col("end") - F.col("start")
     undecided = staged(
@@ -110,7 +115,8 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
             F.substring("data", F.col("start") + 1, length).alias("data"),
         )
     )
-    copies = shared.join(distinct.where("copied"), ["core", "digest"], "left_semi")
+    repeated = _repeated_classes(distinct.where("copied"), texts, window, shard_bytes, scratch)
+    copies = shared.join(repeated, ["core", "digest"], "left_semi")
     spans = copies.selectExpr("place.identity", "place.origin + start AS start", "place.origin + last_end AS end")
     if any_crowded:
         cut = staged(cut)
@@ -126,6 +132,38 @@ def _repeated_spans(texts: DataFrame, window: int, stride: int, shard_bytes: int
     )
 
 
+def _repeated_classes(
+    classes: DataFrame, texts: DataFrame, window: int, shard_bytes: int, scratch: Scratch
+) -> DataFrame:
+    """The ``core`` and ``digest`` of the classes whose first and ``last`` member have equal windows in a suffix array.
+
+    Fragments overlap by nearly a window, so the members that a pair of documents provides are joined into two
+    stretches first. That sorts a copied passage about twice, however many fragments and copies it has.
+    """
+    shift, part = F.col("last.end") - F.col("end"), F.floor(F.col("start") / (_STRETCH_WINDOWS * window))
+    members = F.collect_list(F.struct("core", "digest", "start", "end")).alias("members")
+    pairs = staged(
+        classes.groupBy("place", F.col("last.place").alias("other"), shift.alias("shift"), part.alias("part"))
+        .agg(F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("length"), members)
+        .withColumn("pair", F.monotonically_increasing_id())
+    )
+    shards = max(1, math.ceil(2 * (pairs.agg(F.sum("length")).first()[0] or 0) / shard_bytes))
+    one = F.struct(F.lit(0), "place", "start", "members")
+    other = F.struct(F.lit(1), "other", F.col("start") + F.col("shift"), F.slice("members", 1, 0))
+    side = f"struct<side: int, place: {_PLACE}, start: int, members: {pairs.schema['members'].dataType.simpleString()}>"
+    shard = F.pmod(F.xxhash64("pair"), F.lit(shards)).cast("int").alias("shard")
+    data = F.substring("data", F.col("start") + 1, "length").alias("data")
+    return (
+        pairs.select("pair", "length", F.inline(F.array(one.cast(side), other.cast(side))))
+        .join(texts, "place")
+        .select(shard, "pair", "side", "start", "members", data)
+        .repartitionById(shards, "shard")
+        .distinct()
+        .sortWithinPartitions("pair", "side")
+        .mapInArrow(lambda batches: _search_pairs(batches, window, scratch), "core long, digest long")
+    )
+
+
 def _fragments(batches: Iterator[pa.RecordBatch], window: int, stride: int) -> Iterator[pa.RecordBatch]:
     """Each fragment with the hashes of its core and of all its bytes.
 
@@ -173,8 +211,37 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, scratch: Scrat
     if fragments is None:
         return
     bounds = offsets_of(fragments["length"].to_numpy())
-    # A window that runs from one fragment into the next is none of the corpus.
-    whole, repeated = scratch.zeros(len(text), bool), scratch.zeros(len(text), bool)
+    repeated = _equal_windows(text, bounds, window, scratch)
+    for block in scratch.blocks(len(text)):
+        found = np.flatnonzero(repeated[block]) + block.start
+        fragment = np.searchsorted(bounds, found, "right") - 1
+        opens = np.flatnonzero(changes(found - np.arange(len(found)), fragment))
+        owners = fragments.take(fragment[opens])
+        start = owners["origin"].to_numpy() + found[opens] - bounds[fragment[opens]]
+        end = start + np.diff(opens, append=len(found)) + window - 1
+        yield pa.record_batch({"identity": owners["identity"], "start": np.int32(start), "end": np.int32(end)})
+
+
+def _search_pairs(batches: Iterator[pa.RecordBatch], window: int, scratch: Scratch) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of stretches that come two by two, and yield the classes whose windows are equal in both."""
+    text, stretches = _spool(batches, scratch)
+    if stretches is None:
+        return
+    bounds = offsets_of(stretches["length"].to_numpy())
+    repeated = _equal_windows(text, bounds, window, scratch)
+    members = pa.RecordBatch.from_struct_array(stretches["members"].flatten())
+    stretch = stretches["members"].value_parent_indices().to_numpy()
+    # A fragment is shorter than two windows, so its first and its last cover it.
+    ends = np.array([members["start"].to_numpy(), members["end"].to_numpy() - window])
+    within = ends - stretches["start"].to_numpy()[stretch]
+    one, other = repeated[bounds[stretch] + within], repeated[bounds[stretch + 1] + within]
+    yield members.select(["core", "digest"]).filter(pa.array(((one > 0) & (one == other)).all(axis=0)))
+
+
+def _equal_windows(text: np.ndarray, bounds: np.ndarray, window: int, scratch: Scratch) -> np.ndarray:
+    """For each position, a number that just the starts of equal windows share, or 0 if its window has no equal."""
+    # A window that runs over one of the bounds is none of the corpus.
+    whole, repeated = scratch.zeros(len(text), bool), scratch.zeros(len(text), np.min_scalar_type(len(text)))
     for start, end in zip(bounds[:-1], bounds[1:]):
         whole[start : end - window + 1] = True
     last_suffix, last_group, group = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
@@ -183,20 +250,13 @@ def _search_shard(batches: Iterator[pa.RecordBatch], window: int, scratch: Scrat
         group, real = groups[-1], whole.take(suffixes)
         suffixes, groups = np.concatenate([last_suffix, suffixes[real]]), np.concatenate([last_group, groups[real]])
         equal = np.flatnonzero(groups[1:] == groups[:-1])
-        repeated[suffixes[equal]] = repeated[suffixes[equal + 1]] = True
+        repeated[suffixes[equal]] = repeated[suffixes[equal + 1]] = groups[equal]
         last_suffix, last_group = suffixes[-1:], groups[-1:]
-    for block in scratch.blocks(len(text)):
-        found = np.flatnonzero(repeated[block]) + block.start
-        fragment = np.searchsorted(bounds, found, "right") - 1
-        opens = np.flatnonzero(changes(found - np.arange(len(found)), fragment))
-        owners = fragments.take(fragment[opens])
-        start = owners["origin"].to_numpy() + found[opens] - bounds[fragment[opens]]
-        end = start + np.diff(opens, append=len(found)) + window - 1
-        yield pa.record_batch({"identity": owners["identity"], "start": np.int32(start), "end": np.int32(end)})
+    return repeated
 
 
 def _spool(batches: Iterator[pa.RecordBatch], scratch: Scratch) -> tuple[np.ndarray, pa.RecordBatch | None]:
-    """The bytes of a shard's fragments end to end, and each fragment's ``identity``, ``origin`` and ``length``."""
+    """The ``data`` of a shard's rows end to end, and the rows with its ``length`` in its place."""
     text, filled, fragments = scratch.zeros(0, np.uint8), 0, []
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
@@ -206,7 +266,7 @@ def _spool(batches: Iterator[pa.RecordBatch], scratch: Scratch) -> tuple[np.ndar
         text[filled : filled + len(data)] = data
         filled += len(data)
         # Taking the rows copies them, which lets go of the batch and its bytes.
-        places = batch.select(["identity", "origin"]).take(np.arange(len(batch)))
+        places = batch.drop_columns("data").take(np.arange(len(batch)))
         fragments.append(places.append_column("length", pa.array(np.diff(offsets))))
     return text[:filled], pa.concat_batches(fragments) if fragments else None
 
