@@ -6,9 +6,9 @@ import pytest
 
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
-from tilth.llm import queries
+from tilth.llm import queries, top_k
 from tilth.llm.cover_tree import CoverTree, DualTreeSearch
-from tilth.llm.top_k import top_inner_products
+from tilth.llm.top_k import VectorIndex, top_inner_products
 from tilth.llm.vectors import quantised
 
 
@@ -64,6 +64,33 @@ def test_odd_rows_in_blocks_of_any_size(table, block_rows):
     assert_same_rows(found, list(by_all_pairs({row for row in stored if row[0] % 2 == 0}, stored, 5)))
 
 
+def test_on_clustered_data_queries_travel_to_few_of_many_blocks(spark, table, monkeypatch):
+    met, search_block = spark.sparkContext.accumulator(0), top_k._search_block
+
+    def counted(party, block, *settings):
+        met.add(len(party) * len(block))
+        return search_block(party, block, *settings)
+
+    monkeypatch.setattr(top_k, "_search_block", counted)
+    random, n_rows, block_rows = np.random.default_rng(4), 2_400, 100
+    centres = random.integers(-1000, 1000, (29, 16))
+    rows = list(enumerate((centres[np.arange(n_rows) % 29] + random.integers(-20, 20, (n_rows, 16))).tolist()))
+    vectors, asking = table("vec_id long, vector array<long>", *rows), rows[::20]
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 10, block_rows, leaf_size=16)
+    assert_same_rows(found, list(by_all_pairs(asking, rows, 10)))
+    assert 0 < met.value < len(asking) * n_rows / 10
+
+
+def test_one_index_serves_several_searches_through_a_mass_of_equal_vectors(table):
+    random = np.random.default_rng(5)
+    rows = [(n, [50, 50, 50] if n % 3 == 0 else random.integers(-40, 40, 3).tolist()) for n in range(300)]
+    rows += [(300, [7, 7]), (301, [-7, 1]), (302, [0, 0, 0])]
+    vectors = table("vec_id long, vector array<long>", *rows)
+    index = VectorIndex(vectors, block_rows=32, leaf_size=8)
+    for k in (1, 40):
+        assert_same_rows(index.search(vectors.where("vec_id % 2 = 0"), k), list(by_all_pairs(rows[::2], rows, k)))
+
+
 def test_empty_tables(table):
     some, none = table("vec_id long, vector array<long>", (1, [1])), table("vec_id long, vector array<long>")
     assert top_inner_products(some, none, 3).isEmpty() and top_inner_products(none, some, 3).isEmpty()

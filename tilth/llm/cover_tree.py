@@ -19,6 +19,8 @@ _BASE = 1.1
 _SLACK = 1e-9
 _ROWS_AT_ONCE = 2048
 _LONG = np.iinfo(np.int64)
+# The k-th score of a query that has fewer than k matches so far.
+NO_SCORE = _LONG.min
 
 # Rows of (query's row, score, data id), by query and then best first.
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -46,7 +48,7 @@ class CoverTree:
                     spans.append((start, len(child)))
                     start += len(child)
             nodes.append((radius, first_child, len(spans) - first_child))
-        self.vectors, self.points, self.ids = vectors[order], points[order], ids[order]
+        self.order, self.vectors, self.points, self.ids = order, vectors[order], points[order], ids[order]
         self.start, self.size = np.array(spans).T
         self.radius, self.first_child, self.children = map(np.array, zip(*nodes))
         self.centre = self.points[self.start]
@@ -66,13 +68,24 @@ def _distances(points: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
+def best_possible(queries: np.ndarray, query_radius: float, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each ball around one of ``queries`` and each around one of ``centres``, a score that no pair exceeds."""
+    norms, longest = np.linalg.norm(centres, axis=1), np.linalg.norm(queries, axis=1) + query_radius
+    spread = query_radius * norms + np.outer(longest, (1 + _SLACK) * radii + _SLACK * norms)
+    return np.maximum(queries @ centres.T + spread, _LONG.min)
+
+
 class DualTreeSearch:
     """Walks both trees together. A pair of nodes is dropped once its best possible score is below the *floor* of
     the query node: a score that even the query with the worst k-th match is known to reach.
+
+    ``kth`` are the k-th scores that the queries, in their original order, have reached elsewhere. Lower scores are
+    not reported.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int):
+    def __init__(self, queries: CoverTree, data: CoverTree, k: int, kth: np.ndarray | None = None):
         self._queries, self._data, self._k = queries, data, k
+        self._kth = np.full(len(queries.ids), NO_SCORE) if kth is None else kth[queries.order]
         # Among this many data points at least k do not have a query's own id.
         self._enough = k + int(np.unique(data.ids, return_counts=True)[1].max())
         self._fits_double = (queries.norm[0] + queries.radius[0]) * (data.norm[0] + data.radius[0]) < 2.0**52
@@ -81,7 +94,7 @@ class DualTreeSearch:
     def matches(self) -> Iterator[Matches]:
         """Each query's k best ``(query id, score, data id)``, ties to the smaller id, a leaf of queries at a time."""
         queries, data = self._queries, self._data
-        waiting = [(0, np.array([0]), -math.inf)]
+        waiting = [(0, np.array([0]), self._kth.min())]
         while waiting:
             node, partners, floor = waiting.pop()
             if not queries.children[node]:
@@ -107,10 +120,8 @@ class DualTreeSearch:
 
     def _prune_by_query(self, asking: np.ndarray, partners: np.ndarray, kth: np.ndarray) -> np.ndarray:
         """The same bound for single queries, whose radius is zero. Each query's favourite partners come first."""
-        points, data = self._queries.points[asking], self._data
-        spread = (1 + _SLACK) * data.radius[partners] + _SLACK * data.norm[partners]
-        best = points @ data.centre[partners].T + np.outer(np.linalg.norm(points, axis=1), spread)
-        hopeful = np.maximum(best, _LONG.min) >= kth[:, None]
+        best = best_possible(self._queries.points[asking], 0, self._data.centre[partners], self._data.radius[partners])
+        hopeful = best >= kth[:, None]
         behind = np.where(hopeful, best.max(axis=1, keepdims=True, initial=-np.inf) - best, np.inf).min(axis=0)
         return partners[np.argsort(behind)[: np.isfinite(behind).sum()]]
 
@@ -118,7 +129,7 @@ class DualTreeSearch:
         """Open the most promising data nodes first, since their scores lift the floor above the others."""
         data, asking = self._data, self._queries.rows_of(np.array([node]))
         found: Matches = tuple(np.zeros((3, 0), np.int64))
-        kth, appetite = np.full(len(asking), _LONG.min), self._enough
+        kth, appetite = self._kth[asking], self._enough
         while True:
             partners, floor = self._prune(node, partners, max(floor, kth.min()))
             partners = self._prune_by_query(asking, partners, kth)

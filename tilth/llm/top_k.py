@@ -1,22 +1,34 @@
-"""Exact top-k search by inner product.
+"""Exact top-k search by inner product, with one cover tree whose top level is spread over the cluster.
 
-Queries and data are both dealt into blocks of bounded size. Each pair of blocks is indexed in two cover trees and
-searched by one task, and the blocks' best matches are merged per query.
+Queries and data are placed in the same top nodes, and a large node is cut into blocks of bounded size. Every query
+first searches one block of its most promising node, which gives it a k-th score. It then travels only to the nodes
+whose covering radius lets them reach that score. Within a task, two cover trees carry the same walk on.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tilth.llm.arrays import matrices
-from tilth.llm.cover_tree import CoverTree, DualTreeSearch
+from tilth.llm.cover_tree import NO_SCORE, CoverTree, DualTreeSearch
+from tilth.llm.tree_top import TreeTop
 from tilth.llm.vectors import all_finite
-from tilth.session import staged
+from tilth.session import literal_table, staged
+
+# The top has this many nodes for each block of data, up to a bound. Beyond it, the nodes hold more blocks.
+_NODES_PER_BLOCK = 2
+_MOST_NODES = 4096
+# Its centres come from a sample that is bounded in rows and in components. Radii are measured on all rows.
+_SAMPLE_ROWS_PER_NODE = 16
+_SAMPLE_COMPONENTS = 1 << 22
+_TASK = ("node", "block", "party")
 
 
 def top_inner_products(
@@ -30,33 +42,81 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. A repeated data row is a further candidate; of queries
     with one id, the greatest vector asks. A query with fewer candidates gets them all, and empty tables no rows.
+    Other columns are ignored, whatever their names.
     """
-    if min(k, block_rows, leaf_size) < 1:
-        raise ValueError("k, block_rows and leaf_size must be at least 1")
-    one_per_id = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    asking, query_blocks = _in_blocks(one_per_id, block_rows)
-    stored, data_blocks = _in_blocks(_usable(data), block_rows)
-
-    def search(query_block: pa.Table, data_block: pa.Table) -> pa.Table:
-        query_trees, data_trees = _trees(query_block, leaf_size), _trees(data_block, leaf_size)
-        found = [np.zeros((3, 0), np.int64)]
-        for length in query_trees.keys() & data_trees.keys():
-            found += DualTreeSearch(query_trees[length], data_trees[length], k).matches()
-        return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "score", "vec_id"])
-
-    def paired(rows: DataFrame, own_step: int, partners: int, partner_step: int) -> GroupedData:
-        first = F.col("block") * own_step
-        pair = F.explode(F.sequence(first, first + (partners - 1) * partner_step, F.lit(partner_step)))
-        return rows.select("vec_id", "vector", pair.alias("pair")).groupBy("pair")
-
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        paired(asking, data_blocks, data_blocks, 1)
-        .cogroup(paired(stored, 1, query_blocks, data_blocks))
-        .applyInArrow(search, "query_id long, score long, vec_id long")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    return VectorIndex(data, block_rows, leaf_size).search(queries, k)
+
+
+class VectorIndex:
+    """Data rows placed in the top nodes and kept in the shared folder, for any number of searches."""
+
+    def __init__(self, data: DataFrame, block_rows: int = 16_384, leaf_size: int = 256):
+        if min(block_rows, leaf_size) < 1:
+            raise ValueError("block_rows and leaf_size must be at least 1")
+        self._block_rows, self._leaf_size = block_rows, leaf_size
+        # Rows are dealt to a node's blocks by a stored serial number, so that masses of equal ones spread too.
+        numbered = staged(_usable(data).withColumn("serial", F.monotonically_increasing_id()))
+        self._top = top = _fit_top(numbered, block_rows)
+        self._rows = staged(_extended(numbered, "node long, distance double", lambda batch: top.place(batch["vector"])))
+        self._sizes, self._radii = np.zeros(top.rest + 1, np.int64), np.zeros(top.rest + 1)
+        for node, size, radius in self._rows.groupBy("node").agg(F.count("*"), F.max("distance")).collect():
+            self._sizes[node], self._radii[node] = size, radius
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """See :func:`top_inner_products`."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        top, radii, has_kth = self._top, self._radii, self._sizes > k
+        asking = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+        asking = staged(_extended(asking, "favourite long", lambda batch: [top.favourites(batch["vector"], has_kth)]))
+        no_score = F.lit(NO_SCORE).cast("long")
+        first_visits = asking.withColumns({"node": F.col("favourite"), "kth": no_score})
+        first = staged(_best(self._visit(first_visits, k, first=True), k))
+        kth = first.where(F.col("rank") == k).select("query_id", F.col("score").alias("kth"))
+        informed = asking.join(kth, "query_id", "left").withColumn("kth", F.coalesce("kth", no_score))
+
+        def in_reach(batch: pa.RecordBatch) -> list[pa.Array]:
+            return [pa.array(top.in_reach(batch["vector"], batch["kth"].to_numpy(), radii), pa.list_(pa.int64()))]
+
+        routed = staged(_extended(informed.sortWithinPartitions("favourite"), "nodes array<long>", in_reach))
+        further = self._visit(routed.withColumn("node", F.explode("nodes")), k, first=False)
+        return _best(first.drop("rank").unionByName(further), k)
+
+    def _visit(self, visits: DataFrame, k: int, first: bool) -> DataFrame:
+        """The matches of queries in the nodes that they visit: ``first`` in their favourite's block 0, then elsewhere.
+
+        A node's visitors come in parties of bounded size. Its rows are shuffled once for each party, so not at all
+        if nobody comes.
+        """
+        block_rows, leaf_size = self._block_rows, self._leaf_size
+        cuts = [
+            (node, math.ceil(self._sizes[node] / block_rows), math.ceil(visitors / block_rows))
+            for node, visitors in visits.groupBy("node").count().collect()
+            if self._sizes[node]
+        ]
+        nodes = F.broadcast(literal_table(visits.sparkSession, cuts, "node long, blocks long, parties long"))
+        open_blocks = F.lit(1) if first else F.col("blocks")
+        comes_first = (F.col("node") == F.col("favourite")) & (F.col("block") == 0)
+        asking = (
+            visits.join(nodes, "node")
+            .withColumn("party", F.pmod(F.xxhash64("query_id"), "parties"))
+            .withColumn("block", _each_below(open_blocks))
+            .where(comes_first == first)
+            .select(*_TASK, F.col("query_id").alias("vec_id"), "vector", "kth")
+        )
+        stored = (
+            self._rows.join(nodes, "node")
+            .withColumn("block", F.pmod(F.xxhash64("serial"), "blocks"))
+            .where(F.col("block") < open_blocks)
+            .withColumn("party", _each_below(F.col("parties")))
+            .select(*_TASK, "vec_id", "vector")
+        )
+
+        def walk(party: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_block(party, block, k, leaf_size)
+
+        paired = asking.groupBy(*_TASK).cogroup(stored.groupBy(*_TASK))
+        return paired.applyInArrow(walk, "query_id long, score long, vec_id long")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -64,15 +124,44 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & all_finite("vector"))
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """Deal rows out by a stored serial number, so that not even masses of equal ones share a block."""
-    numbered = staged(rows.withColumn("serial", F.monotonically_increasing_id()))
-    blocks = max(1, math.ceil(numbered.count() / block_rows))
-    return numbered.withColumn("block", F.pmod(F.xxhash64("serial"), F.lit(blocks))), blocks
+def _fit_top(numbered: DataFrame, block_rows: int) -> TreeTop:
+    n_rows, longest = numbered.agg(F.count("*"), F.max(F.size("vector"))).first()
+    nodes = min(_NODES_PER_BLOCK * math.ceil(n_rows / block_rows), _MOST_NODES)
+    drawn = min(nodes * _SAMPLE_ROWS_PER_NODE, _SAMPLE_COMPONENTS // (longest or 1))
+    # Thinning first keeps the number of partitions from deciding how many rows are sorted.
+    thinned = numbered.where(F.pmod(F.hash("serial"), F.lit(max(1, n_rows // max(1, 2 * drawn)))) == 0)
+    sample = thinned.orderBy(F.xxhash64("serial")).limit(drawn).select("vector").toArrow()
+    return TreeTop(sample["vector"].combine_chunks(), nodes)
+
+
+def _extended(rows: DataFrame, columns: str, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
+    """``rows`` with further ``columns``, whose values are computed a batch at a time."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(columns)])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*batch.columns, *compute(batch)], names=schema.names)
+
+    return rows.mapInArrow(extend, schema)
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _trees(block: pa.Table, leaf_size: int) -> dict[int, CoverTree]:
-    """A tree for each length of vector in a block."""
-    ids = block["vec_id"].to_numpy()
-    by_length = matrices(block["vector"].combine_chunks())
-    return {vectors.shape[1]: CoverTree(vectors, ids[rows], leaf_size) for rows, vectors in by_length}
+def _search_block(party: pa.Table, block: pa.Table, k: int, leaf_size: int) -> pa.Table:
+    """Each query's best matches in a block among those that reach its ``kth`` score, for each length of vector."""
+    stored = {vectors.shape[1]: (rows, vectors) for rows, vectors in matrices(block["vector"].combine_chunks())}
+    found = [np.zeros((3, 0), np.int64)]
+    for asking, queries in matrices(party["vector"].combine_chunks()):
+        if queries.shape[1] in stored:
+            rows, vectors = stored[queries.shape[1]]
+            query_tree = CoverTree(queries, party["vec_id"].to_numpy()[asking], leaf_size)
+            data_tree = CoverTree(vectors, block["vec_id"].to_numpy()[rows], leaf_size)
+            found += DualTreeSearch(query_tree, data_tree, k, party["kth"].to_numpy()[asking]).matches()
+    return pa.table(list(np.concatenate(found, axis=1)), names=["query_id", "score", "vec_id"])
