@@ -76,7 +76,7 @@ def test_a_register_decides_which_workbooks_are_read_under_which_path(spark, tab
 
 
 @pytest.mark.parametrize("registered", [True, False])
-def test_plainly_named_files_are_opened_after_the_last_shuffle(spark, table, inbox, monkeypatch, registered):
+def test_plainly_named_files_are_opened_after_the_last_shuffle(spark, table, inbox, location, monkeypatch, registered):
     monkeypatch.setattr(loggers, "MAX_BROADCAST_CHANNELS", 0)
     (inbox / "T2").mkdir()
     for number in range(8):
@@ -85,14 +85,32 @@ def test_plainly_named_files_are_opened_after_the_last_shuffle(spark, table, inb
     downloads = table(DOWNLOADS, *[(number, "T2", RECEIVED) for number in range(8)]) if registered else None
     books = table(BOOKS, *[(number, "book") for number in range(8)]) if registered else None
     with settings(spark, NOTHING_IS_SMALL):
-        listed = loggers.list_logger_folder(spark, str(inbox), downloads)
+        listed = loggers.list_logger_folder(spark, location, downloads)
         readings = loggers.readings(loggers.check_files(listed, channels_of(table, T2=1), CHANNELS))
-        for rows, count in ((readings, 64), (workbooks.decode_folder(spark, str(inbox), books), 8)):
-            assert shuffled_columns(rows) and not shuffled_columns(rows) & {"content", "lines", "stored", "text"}
+        for rows, count in ((readings, 64), (workbooks.decode_folder(spark, location, books), 8)):
+            assert not shuffled_columns(rows) & {"content", "lines", "stored", "text"}
+            # Entries are always dealt out to the tasks that open them, while Spark's own scan may need no shuffle.
+            assert shuffled_columns(rows) or listed.storage_uri is None
             tasks = rows_of(rows.select(F.spark_partition_id()))
             assert len(tasks) == count and len(set(tasks)) > 1
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_files_outside_the_register_are_never_opened(table, inbox, location, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(files, "MAX_BROADCAST_ENTRY_BYTES", broadcast_bytes)
+    (folder := inbox / "Süd + 100% [a]").mkdir()
+    for file_id in range(1, 5):
+        (folder / f"{file_id}.dat").write_text(f"file {file_id}")
+    register = table("file_id bigint", (1,), (2,), (3,), (9,))
+    listed = files.list_registered(location, register, "file_id", loggers.SUFFIX).transform(staged)
+    # Opening either of these would now fail the job.
+    for file_id in (3, 4):
+        (folder / f"{file_id}.dat").unlink()
+    wanted = listed.transform(lambda entries: entries.where("file_id != 3"))
+    assert_same_rows(wanted.open(), [(1, b"file 1"), (2, b"file 2"), (9, None)])
+    assert listed.transform(lambda entries: entries.where("file_id = 0")).open().isEmpty()
+
+
 def test_files_come_in_portions_and_only_as_far_as_they_were_listed(spark, inbox, monkeypatch):
     monkeypatch.setattr(files, "_BYTES_AT_ONCE", 25)
     contents = [bytes([number]) * number for number in range(1, 40)]

@@ -2,7 +2,8 @@
 
 A folder is listed first and opened last. In between, an :class:`Inbox` is one narrow row per file, which can be
 matched with a register, filtered and joined like any table. Each file is then opened by the task that holds its row,
-so files that are not wanted are never read, and the bytes of the others are never shuffled.
+so files that are not wanted are never read, and the bytes of the others are never shuffled. Where only Spark can
+read the storage, the rows go to the tasks of its scan instead, and the scan is cut down to their files.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -30,6 +32,10 @@ _FILES_PER_SUBFOLDER = 1_000
 _BYTES_AT_ONCE = 16 << 20
 # Small files on remote storage are mostly waited for, so a task asks for several at a time.
 _OPEN_FILES = 8
+# Entries that take up to this many bytes as JSON, some half a million files, are broadcast to Spark's scan.
+MAX_BROADCAST_ENTRY_BYTES = 128 << 20
+# That scan skips files by a bitmap with so many bits for each wanted file, and so many at most.
+_BITS_PER_FILE, _MOST_BITS = 64, 1 << 23
 
 
 @dataclasses.dataclass(frozen=True)
@@ -50,20 +56,27 @@ class Inbox:
         """The entries with their ``content``; or what ``decode`` makes of them, without the bytes entering the JVM.
 
         A missing or empty file has null content, so that checks still see it. A file that has grown since it was
-        listed is read up to its length at that time. Storage that only Spark can read gives the same rows, but
-        there the contents are joined to the entries.
+        listed is read up to its length at that time. Storage that only Spark can read gives the same rows.
         """
         if self.storage_uri is None:
-            contents = self.scan.select(F.col("path").alias("_location"), "content")
-            found = contents.join(self.entries, "_location").withColumn("content", F.substring("content", 1, "_length"))
-            files = self.entries.where(F.isnull("_location")).unionByName(found, allowMissingColumns=True)
-            return opened(files.drop("_location", "_length"), decode, schema)
+            return opened(self._read_by_spark(), decode, schema)
         # An entry is a few bytes but stands for many, so there are as many tasks as Spark would read the folder with.
         entries, fetch = self.entries.repartition(max(1, self.scan.rdd.getNumPartitions())), _fetcher(self.storage_uri)
         if decode:
             return entries.mapInArrow(lambda batches: decode(fetch(batches)), schema)
         return entries.mapInArrow(fetch, entries.drop("_location", "_length").schema.add("content", "binary"))
 
+    def _read_by_spark(self) -> DataFrame:
+        """Scan the entries' files. Their bytes are shuffled only if the entries prove too large to be broadcast."""
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+        present, absent = self.entries.where(F.isnotnull("_location")), self.entries.where(F.isnull("_location"))
+        n_files, n_bytes = present.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+        location = _location(self.storage_uri)
+        contents = self.scan.where(_may_be_listed(location, present, n_files)).select(location, "content")
+        found = contents.join(F.broadcast(present) if n_bytes <= MAX_BROADCAST_ENTRY_BYTES else present, "_location")
+        found = found.withColumn("content", F.substring("content", 1, "_length"))
+        return absent.unionByName(found, allowMissingColumns=True).drop("_location", "_length")
+
 
 # A table with the ``content`` of each file, or files that are still to be opened.
 Files = DataFrame | Inbox
@@ -91,9 +104,9 @@ def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix:
 
 def list_folder(spark: SparkSession, folder: str, suffix: str) -> Inbox:
     """The ``path`` and ``modificationTime`` of the non-empty files in and below a folder."""
-    scan = read_folder(spark.read, folder, suffix)
-    entries = scan.selectExpr("path", "modificationTime", "path AS _location", "length AS _length")
-    return Inbox(entries, scan, _storage_uri(spark, folder))
+    scan, storage_uri = read_folder(spark.read, folder, suffix), _storage_uri(spark, folder)
+    entries = scan.select("path", "modificationTime", _location(storage_uri), F.col("length").alias("_length"))
+    return Inbox(entries, scan, storage_uri)
 
 
 def list_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> Inbox:
@@ -104,12 +117,12 @@ def list_registered(folder: str, register: DataFrame, id_column: str, suffix: st
     found too, and read without the line end that the writer adds.
     """
     spark, path = register.sparkSession, F.col("path")
-    scan = read_folder(spark.read, folder, f"{{{suffix},.txt}}")
+    scan, storage_uri = read_folder(spark.read, folder, f"{{{suffix},.txt}}"), _storage_uri(spark, folder)
     file_id = F.regexp_extract(path, rf"[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
     length = F.col("length") - F.when(path.endswith(suffix), 0).otherwise(1)
-    newest = F.max(F.struct("modificationTime", path.alias("_location"), length.alias("_length"))).alias("file")
+    newest = F.max(F.struct("modificationTime", _location(storage_uri), length.alias("_length"))).alias("file")
     files = scan.groupBy(file_id.alias(id_column)).agg(newest).select(id_column, "file._location", "file._length")
-    return Inbox(lookup(register.drop("content"), files, [id_column]), scan, _storage_uri(spark, folder))
+    return Inbox(lookup(register.drop("content"), files, [id_column]), scan, storage_uri)
 
 
 def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
@@ -147,6 +160,26 @@ def _storage_uri(spark: SparkSession, folder: str) -> str | None:
     return uri
 
 
+def _location(storage_uri: str | None) -> Column:
+    """A scanned file's path for PyArrow, or else the form of it by which Spark can skip the file."""
+    return F.col("path" if storage_uri else "_metadata.file_path").alias("_location")
+
+
+def _may_be_listed(location: Column, entries: DataFrame, n_files: int) -> Column:
+    """True for the locations of ``entries``, and by chance for a few others.
+
+    Unlike a join, Spark applies this to its listing, before it makes tasks or opens a file.
+    """
+    bits = np.zeros(min(_BITS_PER_FILE * max(n_files, 1024), _MOST_BITS), bool)
+
+    def slot(path: Column | str) -> Column:
+        return F.pmod(F.xxhash64(path), F.lit(len(bits))).cast("int")
+
+    bits[entries.select(slot("_location")).distinct().toArrow().column(0).to_numpy()] = True
+    byte = F.substring(F.lit(np.packbits(bits, bitorder="little").tobytes()), F.shiftright(slot(location), 3) + 1, 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), slot(location) % 8) == 1
+
+
 def _fetcher(storage_uri: str) -> Decoder:
     """Task code that replaces ``_location`` and ``_length`` by ``content``, a bounded number of bytes at a time."""
 
