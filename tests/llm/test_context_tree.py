@@ -127,3 +127,24 @@ def test_held_out_prose_is_cheaper_than_the_same_letters_in_disorder(spark, samp
     costs = [row.bits_per_byte for row in found.orderBy("doc_id").collect()]
     assert sum(own < other for own, other in zip(costs, costs[len(held) :])) >= 0.95 * len(held)
     assert sorted(costs[: len(held)])[len(held) // 2] < 3
+
+
+def test_a_stored_model_that_is_revised_equals_a_new_fit(spark, output):
+    kept, withdrawn, added = [(1, prose(1, 80)), (2, None)], odd_rows(long_words=50), [(3, prose(3, 60))] * 2
+    context_tree.fit_context_tree(documents(spark, kept + withdrawn), 3).save(output)
+    stored = context_tree.load_context_tree(spark, output)
+    revised = stored.revised(documents(spark, added), documents(spark, withdrawn))
+    revised.save(f"{output}-revised")
+    fresh, docs = context_tree.fit_context_tree(documents(spark, kept + added), 3), documents(spark, withdrawn + added)
+    assert_same_rows(revised.counts, fresh.counts)
+    reloaded = context_tree.load_context_tree(spark, f"{output}-revised")
+    assert_same_rows(*(context_tree.score_documents(docs, model) for model in (reloaded, fresh)))
+    with pytest.raises(ValueError, match="not among"):
+        stored.revised(withdrawn=documents(spark, [(4, "xqxqxq")]))
+
+
+def test_a_model_without_any_document_left_can_be_stored_too(spark, output):
+    docs = documents(spark, [(1, "ab")])
+    context_tree.fit_context_tree(docs).revised(withdrawn=docs).save(output)
+    scored = context_tree.score_documents(docs, context_tree.load_context_tree(spark, output))
+    assert_same_rows(scored.select("bits_per_byte"), [(8.0,)])

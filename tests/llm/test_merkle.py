@@ -105,3 +105,50 @@ def test_an_audit_names_what_happened_to_each_document(table):
     now = table(SCHEMA, rows[0], *edited, rows[4], rows[4], rows[5])
     expected = enumerate(["intact", "changed", "forged", "removed", "changed", "intact", "added"])
     assert_same_rows(merkle.audit(now, forged, next(plain_manifest(rows))[3]), list(expected))
+
+
+def plain_gaps(whole, offered):
+    """Walk down the tree of the ``whole`` manifest, and look for the ``offered`` rows below each node."""
+
+    def place_of(proof):
+        return tuple(len(left) for left, _ in reversed(proof))
+
+    nodes, proved = {}, [place_of(proof) for _, proof in offered]
+    for own, proof in whole:
+        nodes[place_of(proof)] = own
+        for level, (left, right) in enumerate(proof, 1):
+            nodes[place_of(proof[level:])] = own = digest(*left, own, *right)
+    reached = {place[:depth] for place in proved for depth in range(len(place) + 1)}
+    for place, own in nodes.items():
+        if place not in reached and (not place or place[:-1] in reached):
+            yield list(place), own, "withheld"
+        elif proved.count(place) > 1:
+            yield list(place), own, "repeated"
+
+
+@pytest.fixture(scope="module")
+def proofs(table):
+    rows = [*corpus(en=30, fr=4, de=1), *[(5_000, None, None, None, None)] * 2]
+    manifest = merkle.build_manifest(table(SCHEMA, *rows), fanout=3).collect()
+    return manifest[0].root, sorted((row.leaf, [tuple(step) for step in row.proof]) for row in manifest)
+
+
+def gaps_of(table, rows, root):
+    return merkle.manifest_gaps(table(f"leaf string, proof {merkle.PROOF}", *rows).withColumn("place", F.lit(1)), root)
+
+
+@pytest.mark.parametrize("times", [[1], [0], [1, 1, 0, 2], [0, 0, 0, 0, 0, 0, 0, 3]])
+def test_rows_that_a_manifest_lacks_or_repeats_are_found_from_the_others(table, proofs, times):
+    root, whole = proofs
+    offered = [row for row, count in zip(whole, itertools.cycle(times)) for _ in range(count)]
+    expected = list(plain_gaps(whole, offered))
+    assert bool(expected) == (times != [1])
+    assert_same_rows(gaps_of(table, offered, root), expected)
+
+
+def test_forged_null_and_malformed_proofs_fill_no_gap(table, proofs):
+    root, whole = proofs
+    leaf, ((left, right), *above) = gone = next(row for row in whole if len(row[1][0][1]) == 2)
+    rest = [row for row in whole if row != gone]
+    false = [(digest("other"), gone[1]), (leaf, None), (None, None), (leaf, [(left, ["".join(right)]), *above])]
+    assert_same_rows(gaps_of(table, rest + false, root), list(plain_gaps(whole, rest)))

@@ -20,18 +20,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import changes, eight_bytes_at, flat_bytes
 from tilth.llm.item_sums import COMMON_BYTES, Scorer, commonest, count_items, score_texts
 from tilth.llm.word_model import tokens_of
 from tilth.operators.joins import join_on
+from tilth.session import literal_table, staged
 
 # Ends a text, and fills the context before its start. No word holds this byte.
 END = "\n"
 _SUBTREE_DEPTH, _GREATEST_DEPTH = 2, 6
 _GRAMS_AT_ONCE = 1 << 18
+_LEVEL_SCHEMA = "node long, zeros long, ones long, below double"
 
 
 class _Level(NamedTuple):
@@ -78,6 +80,35 @@ class ContextTree:
         common = self.code_lengths(commonest(self.counts, common_bytes))
         return Scorer("n_bytes", functools.partial(grams_of, depth=self.depth), common, look_up)
 
+    def revised(self, added: DataFrame | None = None, withdrawn: DataFrame | None = None) -> ContextTree:
+        """The model that a new fit would give after documents were added to its corpus and withdrawn from it.
+
+        Only those documents are read, and they count as in :func:`fit_context_tree`. Withdrawing more of a gram than
+        was learned is refused. This model stays as it is.
+        """
+        counts, cut = self.counts, functools.partial(grams_of, depth=self.depth)
+        for docs, sign in ((added, 1), (withdrawn, -1)):
+            if docs is not None:
+                counts = counts.unionByName(count_items(docs, cut, "long").withColumn("count", sign * F.col("count")))
+        counts = staged(counts.groupBy("item").agg(F.sum("count").alias("count")).where("count != 0"))
+        if not counts.where("count < 0").isEmpty():
+            raise ValueError("Some withdrawn documents are not among those that the model has learned")
+        return _from_counts(counts, self.depth)
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder, where it outlives the job that fitted it. The depth is written last."""
+        spark = self.counts.sparkSession
+        self.counts.write.parquet(f"{folder}/counts")
+        spark.createDataFrame(self.crown, _LEVEL_SCHEMA).write.parquet(f"{folder}/crown")
+        literal_table(spark, [(self.depth,)], "depth int").write.parquet(f"{folder}/depth")
+
+
+def load_context_tree(spark: SparkSession, folder: str) -> ContextTree:
+    """Read what :meth:`ContextTree.save` wrote. The counts stay in the folder, and an unfinished one is refused."""
+    ((depth,),) = spark.read.parquet(f"{folder}/depth").collect()
+    crown = spark.read.schema(_LEVEL_SCHEMA).parquet(f"{folder}/crown").toArrow().sort_by("node")
+    return ContextTree(depth, spark.read.schema("item long, count long").parquet(f"{folder}/counts"), crown)
+
 
 def fit_context_tree(docs: DataFrame, depth: int = 4) -> ContextTree:
     """Learn from every byte of every text, with contexts of up to ``depth`` bytes that never leave their text.
@@ -90,14 +121,16 @@ def fit_context_tree(docs: DataFrame, depth: int = 4) -> ContextTree:
     """
     if not _SUBTREE_DEPTH <= depth <= _GREATEST_DEPTH:
         raise ValueError(f"depth must be from {_SUBTREE_DEPTH} to {_GREATEST_DEPTH}")
+    return _from_counts(count_items(docs, functools.partial(grams_of, depth=depth), "long"), depth)
+
 
+def _from_counts(counts: DataFrame, depth: int) -> ContextTree:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, counts in _whole_subtrees(batches):
             for bit in range(8):
                 yield pa.record_batch(_subtrees(grams, counts, bit, depth)[1]._asdict())
 
-    counts = count_items(docs, functools.partial(grams_of, depth=depth), "long")
-    shares = _by_subtree(counts, depth).mapInArrow(weigh, "node long, zeros long, ones long, below double")
+    shares = _by_subtree(counts, depth).mapInArrow(weigh, _LEVEL_SCHEMA)
     crown = shares.groupBy("node").agg(*[F.sum(name).alias(name) for name in _Level._fields[1:]])
     return ContextTree(depth, counts, crown.toArrow().sort_by("node"))
 

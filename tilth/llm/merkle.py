@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tilth.functions.values import column
 from tilth.llm.offsets import with_group_rank
 from tilth.operators.columns import union_all
-from tilth.session import staged
+from tilth.session import literal_table, staged
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 PROOF = "array<struct<left: array<string>, right: array<string>>>"
+_DIGEST_LENGTH = 64
 
 
 def leaf_hash(*fields: Column | str) -> Column:
@@ -79,7 +80,7 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
 
     Each ``doc_id`` gets the first ``status`` that applies: ``forged`` if its proof does not lead to the root,
     ``added`` or ``removed`` if one side lacks it, ``changed`` if its leaves or their numbers differ, else ``intact``.
-    Null ids count as one id.
+    Null ids count as one id. A row that was dropped or repeated on both sides shows only in :func:`manifest_gaps`.
     """
     forged = ~fold_proof("leaf", "proof").eqNullSafe(root)
     found = docs.select("doc_id", leaf_hash(*fields).alias("leaf"), F.lit(True).alias("found"))
@@ -96,6 +97,46 @@ def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str]
     return leaves.groupBy("doc_id").agg(status.alias("status"))
 
 
+def manifest_gaps(manifest: DataFrame, root: str) -> DataFrame:
+    """Check that a manifest is complete: no rows come back if it proves every leaf under ``root`` exactly once.
+
+    A proof names the siblings on its way, so the rows that remain betray those that are gone. Returns the ``place`` of
+    a node, as the numbers of the children from the root down, its ``digest``, and a ``problem``: ``withheld`` for each
+    largest subtree without a proved leaf, and ``repeated`` for a leaf that is proved more than once.
+
+    Forged and null proofs prove nothing, so if there are no others, or no rows, the root itself is withheld. Equal
+    leaves are told apart by their places. Only ``leaf`` and ``proof`` are read, and rows combine before the shuffle.
+    """
+    # Two digests passed off as one would fold to the same root, and hide a child.
+    well_formed = F.forall(siblings("proof"), lambda digest: F.octet_length(digest) == _DIGEST_LENGTH)
+    proved = manifest.select("leaf", "proof").where(well_formed & (fold_proof("leaf", "proof") == root))
+    steps = proved.select("leaf", F.reverse("proof").alias("steps"))
+    steps = steps.withColumn("path", F.transform("steps", lambda step: F.size(step["left"])))
+    steps = steps.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("path"))))
+    own = F.get("steps", "depth")
+    visits = steps.select(
+        F.slice("path", 1, "depth").alias("place"),
+        F.get("path", "depth").alias("child"),
+        F.concat(own["left"], F.array(F.lit("")), own["right"]).alias("run"),
+        F.when(own.isNull(), F.col("leaf")).alias("leaf"),
+    )
+    nodes = union_all([visits, literal_table(manifest.sparkSession, [([],)], "place array<int>")]).groupBy("place")
+    nodes = nodes.agg(
+        F.collect_set("child").alias("visited"),
+        F.first("run", ignorenulls=True).alias("run"),
+        F.max("leaf").alias("leaf"),
+        F.count("leaf").alias("proofs"),
+    )
+    children = nodes.select("*", F.posexplode_outer("run").alias("child", "sibling"))
+    is_child = F.isnotnull("child")
+    faulty = F.when(is_child, ~F.array_contains("visited", F.col("child"))).otherwise(F.col("proofs") != 1)
+    return children.where(faulty).select(
+        F.when(is_child, F.array_append("place", F.col("child"))).otherwise(F.col("place")).alias("place"),
+        F.coalesce("sibling", "leaf", F.lit(root)).alias("digest"),
+        F.when(F.col("proofs") > 1, "repeated").otherwise("withheld").alias("problem"),
+    )
+
+
 def _hash(*digests: Column) -> Column:
     return F.sha2(F.concat_ws("", *digests), 256)
 
