@@ -4,6 +4,7 @@ import datetime as dt
 import html
 import io
 import re
+import tracemalloc
 import zipfile
 from collections import defaultdict
 
@@ -16,6 +17,7 @@ from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.workbook_builder import cells_of, template, workbook
 from tilth.plans.workbooks import glossary, grids, queries
 from tilth.registry import duckdb_sql
+from tilth.sources import xlsx
 from tilth.sources.tables import read_parquet
 from tilth.sources.workbooks import decode_workbooks, readable_cells, unreadable_files
 
@@ -246,3 +248,27 @@ def test_a_glossary_is_written_in_order_and_replaces_the_one_before(spark, tmp_p
     ]
     assert read_parquet(spark, f"{output}/rejected_files").first().path.endswith("cut.xlsx")
     assert read_parquet(spark, f"{output}/sheets").count() == 6
+
+
+def raw_cells(content):
+    files = pa.record_batch({"workbook_id": [1], "path": ["book"], "content": [content]})
+    return pa.Table.from_batches(xlsx.decode([files])).to_pylist()
+
+
+@pytest.mark.parametrize("number", [-1, 1])
+def test_a_reference_to_no_shared_text_is_damage(number):
+    (cell,) = raw_cells(workbook({"Data": f'<row><c t="s"><v>{number}</v></c></row>'}, "<si><t>other</t></si>"))
+    assert cell["stored"] is None and cell["problem"].startswith("IndexError")
+
+
+def test_the_markup_of_shared_texts_is_not_held_in_memory():
+    run = '<r><rPr><b/><sz val="11"/><color theme="1"/><rFont val="Sans"/><family val="2"/></rPr><t>{}</t></r>'
+    strings = "".join(f"<si>{run.format('plot ') * 3}{run.format(number)}</si>" for number in range(3_000))
+    content = workbook({"Data": '<row><c t="s"><v>2999</v></c></row>'}, strings)
+    assert [cell["stored"] for cell in raw_cells(content)] == ["plot plot plot 2999"]
+    tracemalloc.start()
+    try:
+        raw_cells(content)
+        assert tracemalloc.get_traced_memory()[1] < len(strings)
+    finally:
+        tracemalloc.stop()

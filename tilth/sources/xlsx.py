@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import lzma
 import posixpath
 import re
 import zipfile
@@ -37,6 +38,7 @@ _CELLS_IN_MEMORY = 100_000
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -81,11 +83,8 @@ def _cells(content: bytes) -> Iterator[tuple]:
         book_part = dict(_relations(archive, "").values())["officeDocument"]
         book, relations = ElementTree.fromstring(archive.read(book_part)), _relations(archive, book_part)
         parts = dict(relations.values())
-        strings, styles = (
-            ElementTree.fromstring(archive.read(parts[role]) if role in parts else "<absent/>")
-            for role in ("sharedStrings", "styles")
-        )
-        texts = [_text(item) for item in strings.iterfind("{*}si")]
+        styles = ElementTree.fromstring(archive.read(parts["styles"]) if "styles" in parts else "<absent/>")
+        texts = list(_shared_texts(archive, parts["sharedStrings"])) if "sharedStrings" in parts else []
         codes = {int(f.attrib["numFmtId"]): f.get("formatCode") for f in styles.iterfind("{*}numFmts/{*}numFmt")}
         formats = dict(enumerate(int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")))
         from_1904 = any(setting.get("date1904") in ("1", "true") for setting in book.iterfind("{*}workbookPr"))
@@ -114,6 +113,17 @@ def _relations(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]
     }
 
 
+def _shared_texts(archive: zipfile.ZipFile, part: str) -> Iterator[str]:
+    """The texts that cells refer to by number. Their XML takes many times their size, so it is let go as it is read."""
+    with archive.open(part) as listing:
+        events = ElementTree.iterparse(listing, ("start", "end"))
+        _, root = next(events)
+        for event, item in events:
+            if event == "end" and item.tag.rpartition("}")[2] == "si":
+                yield _text(item)
+                root.clear()
+
+
 def _values(grid: io.IOBase, texts: list[str]) -> Iterator[tuple]:
     row_no = 0
     for _, row in ElementTree.iterparse(grid):
@@ -127,6 +137,8 @@ def _values(grid: io.IOBase, texts: list[str]) -> Iterator[tuple]:
             if cell_type == "inlineStr":
                 stored = next(map(_text, cell.findall(f"{namespace}is")), None)
             elif cell_type == "s":
+                if stored and int(stored) < 0:
+                    raise IndexError(f"there is no shared text {stored}")
                 stored = texts[int(stored)] if stored else None
             elif cell_type != "str":
                 stored = stored or None
