@@ -211,3 +211,14 @@ def test_registered_downloads_are_scanned_loaded_and_corrected(spark, run, book,
     run("correct-readings", *source, "--old-map", book, "--channel-map", f"{lists}#Channels")
     assert_same_rows(read_parquet(spark, f"{output}/changes").select("old_dataset_id", "dataset_id"), [(2, 3)] * 4)
     assert_same_rows(read_parquet(spark, f"{tmp_path}/readings").select("file_id", "dataset_id"), [(7, 1), (7, 3)] * 4)
+
+
+def test_check_a_folder_against_a_register_kept_as_a_sheet(spark, run, tmp_path, output, capsys):
+    (folder := tmp_path / "handed_in").mkdir()
+    for name in ("1.xlsx", "2.XLSX", "7.xlsx"):
+        (folder / name).write_bytes(workbook({"Data": [[1]]}))
+    (register := tmp_path / "register.xlsx").write_bytes(workbook({"Files": [["workbook_id"], [1], [2], [2], [3]]}))
+    run("check-register", folder, "--register", register)
+    expected = [(1, "taken"), (2, "taken"), (3, "missing"), (7, "unlisted")]
+    assert_same_rows(read_parquet(spark, f"{output}/files").select("workbook_id", "status"), expected)
+    assert capsys.readouterr().out.split() == ["missing", "1", "taken", "2", "unlisted", "1"]

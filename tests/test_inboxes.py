@@ -155,3 +155,61 @@ def test_lines_outside_the_range_are_checked_but_not_cached(spark, table, inbox,
         assert_same_rows(records.drop("time"), [(1, 2.0), (2, 3.0)])
         assert read_parquet(spark, f"{output}/rejected_files").select("file_id", "first_bad_line").collect() == [(3, 6)]
     assert 0 < sizes[0] == sizes[1] < 2_000
+
+
+def test_a_file_that_is_listed_twice_is_loaded_once(spark, table, inbox, location, output):
+    (inbox / "1.dat").write_text(SOUND)
+    listed = loggers.list_logger_folder(spark, location, table(DOWNLOADS, *[(1, "T2", RECEIVED)] * 3))
+    convert.load_new_files(listed, channels_of(table, T2=1), f"{output}/store", output, CHANNELS)
+    assert open_store(spark, f"{output}/store").read().count() == 8
+
+
+def test_the_last_entry_corrects_a_register_and_unnumbered_contradictions_are_refused(table, inbox, location):
+    (inbox / "1.dat").write_text("one")
+    rows = [(10, 1, "new"), (9, 1, "old"), (1, None, "first without id"), (2, None, "second without id")]
+    register = table("entry_no bigint, file_id bigint, version string", *rows)
+    found = files.read_registered(location, register, "file_id", loggers.SUFFIX)
+    assert_same_rows(found, [(*rows[0], b"one"), (*rows[2], None), (*rows[3], None)])
+    with pytest.raises(Exception, match="different rows for file_id 1"):
+        files.read_registered(location, register.drop("entry_no"), "file_id", loggers.SUFFIX).collect()
+
+
+def test_a_reconciliation_accounts_for_every_file_and_every_listed_id(spark, table, inbox, location):
+    (inbox / "old").mkdir()
+    texts = {"1.dat": "new", "old/1.dat": "older", "2.DAT": "card", "3.dat": "", "5.dat": "x", "a.dat": "xy"}
+    for name, text in (texts | {"notes.txt": "no download"}).items():
+        (inbox / name).write_text(text)
+    os.utime(inbox / "old/1.dat", (0, 0))
+    register = table("file_id bigint", *[(file_id,) for file_id in (1, 1, 2, 3, 4, None)])
+    report = files.reconcile_register(location, register, "file_id", loggers.SUFFIX)
+    expected = [(1, "1.dat", 3, "taken"), (1, "1.dat", 5, "superseded"), (2, "2.DAT", 4, "taken")]
+    expected += [(5, "5.dat", 1, "unlisted"), (None, "a.dat", 2, "unlisted")]
+    expected += [(file_id, None, None, "missing") for file_id in (3, 4, None)]
+    assert_same_rows(report.withColumn("path", F.substring_index("path", "/", -1)), expected)
+    assert "content" not in report._jdf.queryExecution().executedPlan().toString()
+    assert loggers.list_logger_folder(spark, location).entries.count() == 5
+
+
+def test_a_scan_caches_nothing_and_parses_again_only_the_files_without_lines(spark, table, inbox, output, monkeypatch):
+    texts = {1: SOUND, 2: SOUND, 3: download(), 4: download("2026-05-14 10:00:00,1", "2026-02-30 10:00:00,2")}
+    for file_id, text in texts.items():
+        (inbox / f"{file_id}.dat").write_text(text)
+    passes, split_files = [], loggers.split_files
+
+    def noting_ids(listed):
+        passes.append(sorted(row.file_id for row in listed.entries.collect()))
+        return split_files(listed)
+
+    register = table(DOWNLOADS, *[(file_id, "T2", RECEIVED) for file_id in texts])
+    monkeypatch.setattr(loggers, "split_files", noting_ids)
+    monkeypatch.setattr(type(register), "persist", lambda *_: pytest.fail("the scan cached rows"))
+    lines = convert.wide_table(loggers.list_logger_folder(spark, str(inbox), register), output)
+    assert_same_rows(lines.groupBy("file_id").count(), [(1, 4), (2, 4)])
+    rejected = read_parquet(spark, f"{output}/rejected_files").select("file_id", "reason", "first_bad_line")
+    assert rejected.collect() == [(4, "bad_time", 6)] and passes == [[1, 2, 3, 4], [3, 4]]
+
+
+def test_a_workbook_is_read_once_under_the_path_that_was_entered_last(spark, table, inbox):
+    (inbox / "1.XLSX").write_bytes(workbook({"Data": [[5]]}))
+    register = table(f"entry_no bigint, {BOOKS}", (1, 1, "mistyped"), (2, 1, "corrected"))
+    assert_same_rows(workbooks.decode_folder(spark, str(inbox), register).select("path", "text"), [("corrected", "5")])

@@ -34,10 +34,11 @@ from tilth.plans.workbooks.series import export_into_workbooks
 from tilth.registry import all_queries
 from tilth.session import OUTPUT_SETTING, build_session, cleans_up, staged
 from tilth.sources import loggers, workbooks
-from tilth.sources.files import Inbox
+from tilth.sources.files import Inbox, reconcile_register
 from tilth.sources.tables import CsvTable, Table, read_parquet
 
 _LISTED_ID = "_listed_workbook_id"
+_SUFFIXES = {"file_id": loggers.SUFFIX, "workbook_id": workbooks.SUFFIX}
 _KINDS_IN_LISTS = {
     **dict.fromkeys(("file_id", _LISTED_ID, "request_no"), "integer"),
     **dict.fromkeys(("datalogger", "path", "sheet", "variable_name"), "text"),
@@ -103,6 +104,18 @@ def _correct_readings(options: argparse.Namespace) -> None:
     remap.correct_readings(_list_downloads(spark, options), options.readings, *maps, options.output, options.channels)
 
 
+def _check_register(options: argparse.Namespace) -> None:
+    """Hold a folder against its register: which files are taken, superseded, unlisted or missing."""
+    spark = build_session()
+    register = _read_optional(spark, options.register)
+    if len(ids := [name for name in _SUFFIXES if name in register.columns]) != 1:
+        raise ValueError(f"A register needs exactly one of the columns {' and '.join(_SUFFIXES)}")
+    report = reconcile_register(options.folder, register, ids[0], _SUFFIXES[ids[0]])
+    report = Table(spark, f"{options.output}/files").publish(report)
+    for status, count in sorted(report.groupBy("status").count().collect()):
+        print(f"{status:12}{count}")
+
+
 def _export(options: argparse.Namespace) -> None:
     """Export stored series into template sheets."""
     spark = build_session()
@@ -387,6 +400,10 @@ def _add_logger_commands(command: Callable[..., Callable[..., object]]) -> None:
 
 
 def _add_workbook_commands(command: Callable[..., Callable[..., object]]) -> None:
+    check = command(_check_register)
+    check("folder", help="a folder of <file_id>.dat or <workbook_id>.xlsx")
+    check("--register", required=True, metavar="TABLE", help="with a column file_id or workbook_id")
+
     scan, intake, compare = map(command, (_scan_workbooks, _archive_workbooks, _compare_glossary))
     fill, merge, pool = map(command, (_fill_workbooks, _import_workbooks, _pool_observations))
     for add in (scan, intake, compare, fill, merge, pool):

@@ -132,10 +132,24 @@ def merge_readings(records: DataFrame, readings: DataFrame, store_path: str) ->
     return replace_records(merged, store_path)
 
 
+@cleans_up
 def wide_table(files: Files, output: str, columns: Mapping[str, tuple[str, str]] = STANDARD_COLUMNS) -> DataFrame:
-    """Publish all files as one typed table of ``<output>/lines``. This needs no channel map, only valid times."""
+    """Publish all files as one typed table of ``<output>/lines``. This needs no channel map, only valid times.
+
+    Lines go straight from their file into the table, so nothing is cached, however large the inbox is. Only the files
+    whose ``file_id`` is not found there are parsed a second time, to tell the refused ones from those without data.
+    """
     has_time = F.coalesce(F.array_contains("names", TIME_COLUMN), F.lit(False))
     reason = F.when(~has_time, "bad_header").when(F.isnotnull("first_bad_line"), "bad_time")
-    with cached(loggers.split_files(files).withColumn("reason", reason)) as split:
-        publish(split.where(F.isnotnull("reason")).drop("names", *loggers.LINE_COLUMNS), f"{output}/rejected_files")
-        return publish(loggers.wide_lines(split.where(F.isnull("reason")), columns, ["file_id"]), f"{output}/lines")
+    accepted = loggers.split_files(files).where(reason.isNull())
+    lines = publish(loggers.wide_lines(accepted, columns, ["file_id"]), f"{output}/lines")
+    others = loggers.split_files(files.transform(_other_than, lines.select("file_id").dropna()))
+    refused = others.withColumn("reason", reason).where(F.isnotnull("reason"))
+    publish(refused.drop("names", *loggers.LINE_COLUMNS), f"{output}/rejected_files")
+    return lines
+
+
+def _other_than(files: DataFrame, done: DataFrame) -> DataFrame:
+    """The files whose id is not ``done``. They are usually few, and an inner join can broadcast their ids."""
+    left = staged(files.select("file_id").subtract(done).toDF("_left"))
+    return files.join(left, F.col("file_id").eqNullSafe(F.col("_left"))).drop("_left")

@@ -13,7 +13,8 @@ from tilth.plans.store.records import append_records, open_store
 from tilth.session import cleans_up, output_folder, staged, work_folder
 from tilth.sources import loggers
 from tilth.sources.catalog import read_table, read_tables
-from tilth.sources.files import unpack_archive
+from tilth.sources.files import reconcile_register, unpack_archive
+from tilth.sources.tables import publish
 
 
 def _downloads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -45,6 +46,15 @@ def logger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert.wide_table(files, output_folder(spark, "logger_scan"))
 
 
+@cleans_up
+def logger_inbox_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load for the loggers in the channel map: the downloads that it takes, leaves out or cannot find."""
+    inbox, downloads = _restore_inbox(spark, data_dir)
+    register = downloads.join(read_table(spark, data_dir, "channel_map"), "datalogger", "left_semi")
+    report = reconcile_register(inbox, register, "file_id", loggers.SUFFIX).drop("path")
+    return publish(report, output_folder(spark, "logger_inbox"))
+
+
 def logger_append_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a store from the records, load every download into it, and return the whole store."""
     output = output_folder(spark, "logger_load")

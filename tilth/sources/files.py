@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tilth.operators.columns import union_all
 from tilth.operators.joins import lookup
 from tilth.session import locate
 
@@ -36,6 +37,8 @@ _OPEN_FILES = 8
 MAX_BROADCAST_ENTRY_BYTES = 128 << 20
 # That scan skips files by a bitmap with so many bits for each wanted file, and so many at most.
 _BITS_PER_FILE, _MOST_BITS = 64, 1 << 23
+# Rows of a register are compared as JSON, which by default would cut their times to milliseconds.
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -96,9 +99,13 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_folder(reader: DataFrameReader | DataStreamReader, folder: str, suffix: str) -> DataFrame:
-    """``path``, ``modificationTime``, ``length`` and ``content`` of the non-empty files in and below a folder."""
+    """``path``, ``modificationTime``, ``length`` and ``content`` of the non-empty files in and below a folder.
+
+    The ``suffix`` matches in either case, since memory cards tend to turn it into capitals.
+    """
+    names = "*" + "".join(f"[{sign.lower()}{sign.upper()}]" if sign.isalpha() else sign for sign in suffix)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = reader.format("binaryFile").schema(schema).options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    reader = reader.format("binaryFile").schema(schema).options(recursiveFileLookup=True, pathGlobFilter=names)
     return reader.load(folder)
 
 
@@ -115,14 +122,45 @@ def list_registered(folder: str, register: DataFrame, id_column: str, suffix: st
     The register alone decides: a file that it does not list is left out, and a row without a file stays. Of several
     files of one name the newest counts. A file that Spark's text writer has put into a folder of such a name is
     found too, and read without the line end that the writer adds.
+
+    No file is taken twice. A repeated row counts once, and of different rows for one id that with the highest
+    ``entry_no``. Without that column nothing says which of them is right, so the job fails before it opens the file.
     """
-    spark, path = register.sparkSession, F.col("path")
-    scan, storage_uri = read_folder(spark.read, folder, f"{{{suffix},.txt}}"), _storage_uri(spark, folder)
-    file_id = F.regexp_extract(path, rf"[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
-    length = F.col("length") - F.when(path.endswith(suffix), 0).otherwise(1)
-    newest = F.max(F.struct("modificationTime", _location(storage_uri), length.alias("_length"))).alias("file")
-    files = scan.groupBy(file_id.alias(id_column)).agg(newest).select(id_column, "file._location", "file._length")
-    return Inbox(lookup(register.drop("content"), files, [id_column]), scan, storage_uri)
+    scan, storage_uri, files = _named_files(register.sparkSession, folder, suffix)
+    register = register.drop("content")
+    numbered = "entry_no" in register.columns
+    wording = F.to_json(F.struct("*"), _EXACT_JSON)
+    rows = register.select(
+        F.col(id_column).try_cast("bigint").alias("id"),
+        F.struct("*").alias("row"),
+        (F.struct("entry_no", wording) if numbered else wording).alias("version"),
+    )
+    # Rows without an id must meet neither each other nor the files without one.
+    by_id = union_all([rows, files.select("id", "file")]).groupBy("id", F.when(F.isnull("id"), F.col("version")))
+    matched = by_id.agg(
+        F.max_by("row", "version").alias("row"),
+        (F.lit(not numbered) & (F.min("version") != F.max("version"))).alias("disputed"),
+        F.max("file").alias("file"),
+    )
+    conflict = F.raise_error(F.format_string(f"The register has different rows for {id_column} %d", "id"))
+    location = F.when(F.col("disputed"), conflict).otherwise(F.col("file._location")).alias("_location")
+    return Inbox(matched.where(F.isnotnull("row")).select("row.*", location, "file._length"), scan, storage_uri)
+
+
+def reconcile_register(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
+    """What :func:`list_registered` makes of every file and every listed id, without opening anything.
+
+    Returns the id, ``path``, ``n_bytes`` and a ``status``. A file is ``taken``, ``superseded`` by a newer one of its
+    name, or ``unlisted``, also if its name is no id. A listed id without a file, or with an empty one, is ``missing``.
+    """
+    entries = list_registered(folder, register.select(id_column), id_column, suffix).entries
+    entries = entries.select(F.col(id_column).try_cast("bigint").alias("id"), F.col("_location").alias("taken"))
+    status = F.when(F.isnull("taken"), "unlisted").when(F.col("taken") == F.col("file._location"), "taken")
+    found = lookup(_named_files(register.sparkSession, folder, suffix)[2], entries, ["id"]).select(
+        "id", "path", F.col("file._length").alias("n_bytes"), status.otherwise("superseded").alias("status")
+    )
+    missing = entries.where(F.isnull("taken")).select("id", F.lit("missing").alias("status"))
+    return union_all([found, missing]).withColumnRenamed("id", id_column)
 
 
 def read_registered(folder: str, register: DataFrame, id_column: str, suffix: str) -> DataFrame:
@@ -151,6 +189,16 @@ def unpack_archive(archive: DataFrame, folder: str, id_column: str, suffix: str)
     return archive.drop("content")
 
 
+def _named_files(spark: SparkSession, folder: str, suffix: str) -> tuple[DataFrame, str | None, DataFrame]:
+    """A folder's scan and storage, and each ``path`` with the ``id`` that it names and a ``file`` that sorts by age."""
+    scan, storage_uri = read_folder(spark.read, folder, f"{{{suffix},.txt}}"), _storage_uri(spark, folder)
+    file_id = F.regexp_extract("path", rf"(?i)[/=](-?\d+){re.escape(suffix)}(?:/part-[^/]+)?\z", 1).try_cast("bigint")
+    plain = F.lower("path").endswith(suffix.lower())
+    length = F.col("length") - F.when(plain, 0).otherwise(1)
+    file = F.struct("modificationTime", _location(storage_uri), length.alias("_length")).alias("file")
+    return scan, storage_uri, scan.where(plain | file_id.isNotNull()).select(file_id.alias("id"), "path", file)
+
+
 def _storage_uri(spark: SparkSession, folder: str) -> str | None:
     uri = locate(spark, folder)[1].toUri().resolve("/").toASCIIString()
     try:

@@ -37,8 +37,8 @@ def list_workbooks(
     instead: each is a hash of the path and the time of the last change.
     """
     if register is not None:
-        named = conform_columns(register, ["workbook_id", "path"])
-        return list_registered(folder, named, "workbook_id", SUFFIX)
+        named = conform_columns(register, ["workbook_id", "path", *{"entry_no"}.intersection(register.columns)])
+        return list_registered(folder, named, "workbook_id", SUFFIX).transform(lambda rows: rows.drop("entry_no"))
     inbox = list_folder(spark, folder, SUFFIX)
     if lasting_ids:
         return inbox.transform(lambda files: files.withColumn("workbook_id", F.xxhash64("path", "modificationTime")))
