@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -76,17 +76,9 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 @contextmanager
-def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Counter]:
-    """Afterwards holds the rows that all enclosed jobs ``scanned`` of one table, ``shuffled`` and had ``written``."""
-    java, context = spark._jvm, spark.sparkContext._jsc.sc()
-    rows, scans, updates = Counter(), set(), Counter()
-
-    def note_scans(node: dict) -> None:
-        if f"/{table}.parquet" in node["metadata"].get("Location", ""):
-            scans.update(m["accumulatorId"] for m in node["metrics"] if m["name"] == "number of output rows")
-        for child in node["children"]:
-            note_scans(child)
-
+def _logging_events(spark: SparkSession) -> Iterator[list[dict]]:
+    """Afterwards holds Spark's event log of all enclosed jobs."""
+    java, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
     folder = Path(work_folder(spark, "events"))
     folder.mkdir()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -98,14 +90,35 @@ def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Count
     context.addSparkListener(log)
     try:
         with settings(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
-            yield rows
+            yield events
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
-    for event in map(json.loads, (folder / "log").read_bytes().splitlines()):
-        if "sparkPlanInfo" in event:
-            note_scans(event["sparkPlanInfo"])
+    events += map(json.loads, (folder / "log").read_bytes().splitlines())
+
+
+def _row_counters(events: list[dict], wanted: Callable[[dict], bool]) -> set[int]:
+    """The metrics that count the rows of the ``wanted`` plan nodes. A node without one passes on its children's."""
+
+    def counters(node: dict) -> set[int]:
+        own = {m["accumulatorId"] for m in node["metrics"] if m["name"] in ("number of output rows", "records read")}
+        return own or own.union(*map(counters, node["children"]))
+
+    def below(node: dict) -> set[int]:
+        return (counters(node) if wanted(node) else set()).union(*map(below, node["children"]))
+
+    return set().union(*(below(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
+
+
+@contextmanager
+def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Counter]:
+    """Afterwards holds the rows that all enclosed jobs ``scanned`` of one table, ``shuffled`` and had ``written``."""
+    rows, updates = Counter(), Counter()
+    with _logging_events(spark) as events:
+        yield rows
+    scans = _row_counters(events, lambda node: f"/{table}.parquet" in node["metadata"].get("Location", ""))
+    for event in events:
         if "Task Metrics" in event:
             rows["shuffled"] += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
             rows["written"] += event["Task Metrics"]["Output Metrics"]["Records Written"]
@@ -113,6 +126,21 @@ def counting_rows(spark: SparkSession, table: str = "records") -> Iterator[Count
     rows["scanned"] = updates.total()
 
 
+@contextmanager
+def most_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Afterwards holds the most rows that were ``broadcast`` at once, and ``held`` by a task's sort or aggregation."""
+    most, broadcast, held = {}, [0], [0]
+    with _logging_events(spark) as events:
+        yield most
+    broadcasts = _row_counters(events, lambda node: node["nodeName"] == "BroadcastExchange")
+    holders = _row_counters(events, lambda node: node["nodeName"].endswith(("Aggregate", "Sort")))
+    for event in events:
+        broadcast += [rows for metric, rows in event.get("accumUpdates", ()) if metric in broadcasts]
+        if "Task Metrics" in event:
+            held += [int(a["Update"]) for a in event["Task Info"]["Accumulables"] if a["ID"] in holders]
+    most.update(broadcast=max(broadcast), held=max(held))
+
+
 @contextmanager
 def stopping_at_write(table: str, after: bool = False) -> Iterator[None]:
     """Expect the enclosed job to stop, which it is made to do just before or after it writes to this table."""

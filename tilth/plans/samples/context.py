@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.text import as_clock_seconds
@@ -20,6 +20,7 @@ from tilth.plans.store.records import current_readings
 from tilth.session import staged
 
 METRES_PER_CM = 0.01
+_DAYS_PER_BLOCK = 16
 
 
 def with_soil_water(samples: DataFrame, soil_water: DataFrame, max_age_hours: float = 24) -> DataFrame:
@@ -45,8 +46,8 @@ def with_soil_water(samples: DataFrame, soil_water: DataFrame, max_age_hours: fl
 def growth_intervals(samples: DataFrame, soil_temperature: DataFrame) -> DataFrame:
     """Height growth between a treatment's successive samplings, and the median soil temperature meanwhile.
 
-    An interval is expanded to its days, so that readings find it by an equi-join. Intervals do not
-    overlap, and so every reading matches at most one row.
+    An interval is listed under each block of days that it touches, so that readings find it by an equi-join.
+    Intervals do not overlap, so a reading meets no more of them than a block has days, and lies in at most one.
     """
     measured = samples.dropna(subset=[TREATMENT, "sampled_on", "h_cm"])
     heights = measured.groupBy(TREATMENT, F.col("sampled_on").alias("from_date"))
@@ -56,8 +57,12 @@ def growth_intervals(samples: DataFrame, soil_temperature: DataFrame) -> DataFra
     intervals = staged(heights.withColumns(following).where(F.isnotnull("to_date")))
 
     interval = [TREATMENT, "from_date"]
-    days = intervals.select(*interval, F.explode(F.sequence("from_date", F.date_sub("to_date", 1))).alias("date"))
-    records = join_on(soil_temperature.withColumnRenamed("site", TREATMENT), days, [TREATMENT, "date"])
+    touched = F.explode(F.sequence(_block_of("from_date"), _block_of(F.date_sub("to_date", 1))))
+    # Spark takes exploded rows to be as small as the files that they come from, and would broadcast millions.
+    blocks = intervals.select(*interval, "to_date", touched.alias("block")).hint("merge")
+    records = soil_temperature.withColumnRenamed("site", TREATMENT).withColumn("block", _block_of("date"))
+    within = (F.col("from_date") <= F.col("date")) & (F.col("date") < F.col("to_date"))
+    records = join_on(records, blocks, [TREATMENT, "block"]).where(within)
     readings, count = current_readings(records, *interval), F.count("*").alias("n_readings")
     temperatures = aggregate_with_median(readings, interval, "value", [count], like=records)
     growth = (F.col("to_height") - F.col("from_height")) / F.date_diff("to_date", "from_date")
@@ -70,3 +75,7 @@ def growth_intervals(samples: DataFrame, soil_temperature: DataFrame) -> DataFra
         F.zeroifnull("n_readings").alias("n_readings"),
         F.col("median").alias("soil_temperature"),
     )
+
+
+def _block_of(day: str | Column) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK)
