@@ -1,11 +1,46 @@
 """What one task or one broadcast holds does not grow with the tables, and rows are not moved more than needed."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, day, most_rows
+from tests.helpers import assert_same_rows, at, day, most_rows, settings
+from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.plans.samples.context import growth_intervals
 from tilth.plans.series.selection import attach_metadata
+from tilth.registry import all_queries, duckdb_sql
+
+N_RECORDS, TASK_ROWS = 60_000, 3_000
+SMALL_TASKS = {
+    "spark.tilth.taskRows": TASK_ROWS,
+    SLICE_ROWS_SETTING: 800,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+}
+
+
+@pytest.fixture(scope="module")
+def store(spark, table, tmp_path_factory):
+    """A data folder with all records in one file: many slow sensors, a fast one, and a reading sent 2,400 times."""
+    folder = tmp_path_factory.mktemp("store")
+    time = "TIMESTAMP_NTZ '2026-03-27' + make_dt_interval(0, 0, 0, if(id % 25 = 1, 0, 5 * id + id DIV 25000 * 20000))"
+    spark.range(N_RECORDS, numPartitions=1).selectExpr(
+        "if(id % 25 < 3, 1, 2 + id % 500) AS dataset_id",
+        f"{time} AS time",
+        "nullif(id % 97, 0) / 4 AS value",
+        f"{time} + make_dt_interval(0, int(id % 53)) AS stored_at",
+    ).write.parquet(f"{folder}/records.parquet")
+    table("datasets", (1, 7, 1, 5, None), (900, 7, 1, 5, None)).write.parquet(f"{folder}/datasets.parquet")
+    return folder
+
+
+def assert_right_in_small_tasks(spark, folder, name):
+    with settings(spark, SMALL_TASKS), most_rows(spark) as most:
+        result = all_queries()[name](spark, str(folder)).toArrow()
+    assert 0 < most["held"] < 3 * TASK_ROWS and len(result) > 0
+    with duckdb.connect() as database:
+        for path in folder.iterdir():
+            database.read_parquet(f"{path}/*.parquet").create_view(path.stem)
+        assert_same_rows(result, database.sql(duckdb_sql()[name]).to_arrow_table())
 
 
 @pytest.mark.parametrize("year", [1969, 2026])
@@ -21,3 +56,7 @@ def test_the_days_between_samplings_are_not_broadcast(spark, table, year):
     expected = [(1, first, second, 0.0, 3.0, 0.01, 3, 2.0), (1, second, third, 3.0, 3.02, 0.02, 1, 7.0)]
     assert_same_rows([row for row in growth if row.n_readings], expected)
     assert most["broadcast"] <= len(growth) == 100
+
+
+def test_gaps_are_found_in_small_tasks(spark, store):
+    assert_right_in_small_tasks(spark, store, "record_gaps")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.times import day_of
-from tilth.operators.hot import find_hot_groups
+from tilth.operators.hot import Job, by_group_size
 from tilth.operators.ordered import OrderedGroups
 from tilth.session import staged
 from tilth.sources.catalog import SCHEMAS
@@ -45,19 +45,19 @@ def current_readings(records: DataFrame, *carried: str) -> DataFrame:
     return records.where(F.isnotnull("value")).groupBy("dataset_id", "time", *carried).agg(newest)
 
 
-def by_dataset_size(
-    records: DataFrame, small: Callable[[DataFrame], DataFrame], large: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Run a job per dataset in one of two ways, and append the results.
+def by_dataset_size(records: DataFrame, small: Job, large: Job) -> DataFrame:
+    """Run a job per dataset in one of two ways, and append the results. The more records, the more tasks.
 
     ``small`` gets the records of the datasets that fit into a task, already partitioned by dataset, so
     that all its steps share that one shuffle. ``large`` gets those of the others, if there are any,
-    and has to spread their work.
+    partitioned by dataset and time, and has to spread their further work.
     """
-    hot = find_hot_groups(records, ["dataset_id"])
-    if hot is None:
-        return small(records.repartition("dataset_id"))
-    return small(hot.outside(records).repartition("dataset_id")).unionByName(large(hot.inside(records)))
+
+    def spread(own: DataFrame) -> DataFrame:
+        # Masses of copies of one reading stay where they are, to be combined before they are shuffled.
+        return large(by_group_size(own, ["dataset_id", "time"], lambda rows: rows, lambda copies: copies))
+
+    return by_group_size(records, ["dataset_id"], small, spread)
 
 
 def in_time_order(records: DataFrame, job: Callable[[DataFrame, OrderedGroups], DataFrame]) -> DataFrame:
