@@ -60,3 +60,7 @@ def test_the_days_between_samplings_are_not_broadcast(spark, table, year):
 
 def test_gaps_are_found_in_small_tasks(spark, store):
     assert_right_in_small_tasks(spark, store, "record_gaps")
+
+
+def test_a_large_batch_updates_the_sensor_status_in_small_tasks(spark, store):
+    assert_right_in_small_tasks(spark, store, "stream_sensor_status")

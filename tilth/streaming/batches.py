@@ -14,6 +14,8 @@ from tilth.session import cleans_up
 from tilth.sources.catalog import SCHEMAS
 
 _KEY_HASHES = 1 << 22
+# One task reads a whole row group, and one of Parquet's usual size holds tens of millions of records.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -25,7 +27,8 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFrame:
     """Deliver stored rows to a new arrival folder and stream them from there, to backfill a job."""
     spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
     return read_arrivals(spark, folder, table, max(1, math.ceil(len(files) / batches)))
 

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tilth.functions.times import duration, midnight
 from tilth.plans.series.selection import attach_metadata
+from tilth.plans.store.records import by_dataset_size
 from tilth.sources.tables import Table
 from tilth.streaming.batches import for_each_batch
 
 _DAY_KEYS = ["valuetype_id", "site", "level", "date"]
 _COMBINE = {"n_rows": F.sum, "n_late": F.sum, "n_values": F.sum, "v_min": F.min, "v_max": F.max, "v_sum": F.sum}
+_COMBINE_STATUS = {"n_rows": F.sum, "n_missing": F.sum, "newest": F.max, "heard_at": F.max}
 _CHANGES_PER_SNAPSHOT = 100
 
 
@@ -61,28 +63,25 @@ def _days(spark: SparkSession, output: str) -> Table:
 def watch_sensors(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each dataset's newest value and when it was last heard from.
 
-    This state is one row per sensor and does not grow with time, so Spark's state store holds it. A batch
-    appends only the sensors that it changed; an occasional snapshot keeps the table short to read.
+    A batch is reduced to one row per sensor, in as many tasks as its size calls for, and these changes are appended
+    to ``<output>/sensor_status``. They add up in any order; an occasional snapshot keeps the table short to read.
     """
     table = _status(records.sparkSession, output)
-    newest = F.max(F.when(F.isnotnull("value"), F.struct("time", "stored_at", "value")))
-    sensors = records.groupBy("dataset_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        newest["time"].alias("last_time"),
-        newest["value"].alias("last_value"),
-        F.max("time").alias("heard_at"),
-    )
+
+    def changes(own: DataFrame) -> DataFrame:
+        return own.groupBy("dataset_id").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull("value")).alias("n_missing"),
+            F.max(F.when(F.isnotnull("value"), F.struct("time", "stored_at", "value"))).alias("newest"),
+            F.max("time").alias("heard_at"),
+        )
 
     def handle(batch: DataFrame, label: str) -> None:
-        if table.has(label):
-            # A repeated batch has been written already, but must still run for its state to be saved.
-            batch.write.format("noop").mode("append").save()
-        table.append(batch, label)
+        table.append(by_dataset_size(batch, small=changes, large=changes), label)
         if len(table.versions()) % _CHANGES_PER_SNAPSHOT == 0:
-            table.publish(_newest(table.read()))
+            table.publish(_added_up(table.read()))
 
-    return for_each_batch(sensors, handle, output, every, mode="update")
+    return for_each_batch(records, handle, output, every)
 
 
 def sensor_status(spark: SparkSession, output: str, silent_after_hours: float = 48) -> DataFrame:
@@ -90,14 +89,15 @@ def sensor_status(spark: SparkSession, output: str, silent_after_hours: float =
     changes = _status(spark, output).read()
     now = F.lit(changes.agg(F.max("heard_at").cast("string")).first()[0]).cast("timestamp_ntz")
     silent = F.isnull("last_time") | (F.col("last_time") < now - duration(hours=silent_after_hours))
-    return _newest(changes).withColumn("silent", silent).drop("heard_at")
+    last = [F.col("newest")[name].alias(f"last_{name}") for name in ("time", "value")]
+    return _added_up(changes).select("dataset_id", "n_rows", "n_missing", *last).withColumn("silent", silent)
 
 
-def _newest(changes: DataFrame) -> DataFrame:
-    """Every change of a sensor raises its count of rows."""
-    return changes.groupBy("dataset_id").agg(F.max_by(F.struct("*"), "n_rows").alias("newest")).select("newest.*")
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("dataset_id").agg(*[how(name).alias(name) for name, how in _COMBINE_STATUS.items()])
 
 
 def _status(spark: SparkSession, output: str) -> Table:
-    schema = "dataset_id bigint, n_rows bigint, n_missing bigint, last_time timestamp_ntz, last_value double"
-    return Table(spark, f"{output}/status", f"{schema}, heard_at timestamp_ntz")
+    newest = "newest struct<time: timestamp_ntz, stored_at: timestamp_ntz, value: double>"
+    schema = f"dataset_id bigint, n_rows bigint, n_missing bigint, {newest}, heard_at timestamp_ntz"
+    return Table(spark, f"{output}/sensor_status", schema)
