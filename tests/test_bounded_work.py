@@ -9,6 +9,7 @@ from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.plans.samples.context import growth_intervals
 from tilth.plans.series.selection import attach_metadata
 from tilth.registry import all_queries, duckdb_sql
+from tilth.streaming import batches
 
 N_RECORDS, TASK_ROWS = 60_000, 3_000
 SMALL_TASKS = {
@@ -64,3 +65,8 @@ def test_gaps_are_found_in_small_tasks(spark, store):
 
 def test_a_large_batch_updates_the_sensor_status_in_small_tasks(spark, store):
     assert_right_in_small_tasks(spark, store, "stream_sensor_status")
+
+
+def test_a_large_batch_is_deduplicated_in_small_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(batches, "_KEY_HASHES", 1 << 16)
+    assert_right_in_small_tasks(spark, store, "stream_records_dedup")

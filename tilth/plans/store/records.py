@@ -60,6 +60,15 @@ def by_dataset_size(records: DataFrame, small: Job, large: Job) -> DataFrame:
     return by_group_size(records, ["dataset_id"], small, spread)
 
 
+def per_reading(records: DataFrame, job: Job) -> DataFrame:
+    """Run a job that reduces the rows of each dataset and time. The more records, the more tasks.
+
+    Every task gets one stretch of time, so the result can be written by day without another shuffle.
+    Masses of copies of one reading are reduced before they are shuffled.
+    """
+    return by_group_size(records, ["time", "dataset_id"], job, job, by_range=True)
+
+
 def in_time_order(records: DataFrame, job: Callable[[DataFrame, OrderedGroups], DataFrame]) -> DataFrame:
     """Run ``job`` on the current readings and their order, which is by time within each dataset."""
     return by_dataset_size(

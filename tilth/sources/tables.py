@@ -42,7 +42,8 @@ class Table:
 
     ``schema`` lets the table be read while it is empty. Without one, that of the last rows
     written through this object is used, or else the one in the files. A day's files are ``sorted_by``
-    the given columns, so that a filter on them skips most row groups.
+    the given columns, so that a filter on them skips most row groups. Rows are shuffled by day to keep the files
+    few, unless they come ``clustered`` so that each task already holds one stretch of time.
     """
 
     def __init__(
@@ -52,9 +53,10 @@ class Table:
         schema: StructType | str | None = None,
         by_day: bool = False,
         sorted_by: Sequence[str] = (),
+        clustered: bool = False,
     ):
         self.spark, self.path, self.schema, self.by_day = spark, path.rstrip("/"), schema, by_day
-        self._sorted_by = sorted_by
+        self._sorted_by, self._clustered = sorted_by, clustered
         self._written_schema: StructType | None = None
         self._versions: list[Version] = []
         self._days_of: dict[Version, dict[str, str]] = {}
@@ -150,8 +152,8 @@ class Table:
         if not self.by_day:
             return rows.write.format("parquet")
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        days = rows.hint("rebalance", "date").sortWithinPartitions("date", *self._sorted_by)
-        return days.write.partitionBy("date").format("parquet")
+        days = rows if self._clustered else rows.hint("rebalance", "date")
+        return days.sortWithinPartitions("date", *self._sorted_by).write.partitionBy("date").format("parquet")
 
 
 class CsvTable(Table):

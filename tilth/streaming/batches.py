@@ -36,14 +36,18 @@ def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFr
 def sharing_keys(stored: DataFrame, keys: Sequence[Column | str], batch_keys: DataFrame) -> DataFrame:
     """The stored rows whose ``keys`` are a row of ``batch_keys``, and by chance a few more, without shuffling any.
 
-    Only hashes of the batch's keys are broadcast, and there are no more than ``_KEY_HASHES`` different ones.
+    Only a bitmap of the batch's key hashes is broadcast, which has ``_KEY_HASHES`` bits in words of 64.
     """
 
-    def hashed(columns: Sequence[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(_KEY_HASHES))
+    def place(columns: Sequence[Column | str]) -> tuple[Column, Column]:
+        hashed = F.pmod(F.xxhash64(*columns), F.lit(_KEY_HASHES)).cast("int")
+        return F.shiftright(hashed, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed % 64)
 
-    wanted = batch_keys.select(hashed(batch_keys.columns).alias("_wanted")).distinct()
-    return stored.join(F.broadcast(wanted), hashed(keys) == F.col("_wanted"), "left_semi")
+    word, bit = place(batch_keys.columns)
+    wanted = batch_keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place(keys)
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return stored.join(F.broadcast(wanted), is_set, "left_semi")
 
 
 def for_each_batch(

@@ -12,6 +12,7 @@ from tilth.functions.times import day_of, hour_start
 from tilth.operators.columns import union_tagged
 from tilth.plans.samples.context import METRES_PER_CM
 from tilth.plans.samples.plots import TREATMENT, with_treatment
+from tilth.plans.store.records import per_reading
 from tilth.session import cached
 from tilth.sources import loggers
 from tilth.sources.tables import Table, days_of
@@ -53,15 +54,17 @@ def _readings(spark: SparkSession, output: str) -> Table:
 def deduplicate_records(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each dataset, time and value once, however much later it is sent again. Corrections get through."""
     table, sensor_hour = _distinct(records.sparkSession, output), ["dataset_id", hour_start("time").alias("hour")]
+    dated = records.select("dataset_id", "time", "value", day_of("time").alias("date"))
+
+    def new_rows(rows: DataFrame) -> DataFrame:
+        # One aggregation drops both the copies within the batch and those of earlier rows.
+        unique = rows.groupBy(*dated.columns).agg(F.every(F.col("source") == "batch").alias("is_new"))
+        return unique.where("is_new").drop("is_new")
 
     def handle(batch: DataFrame, label: str) -> None:
         earlier = sharing_keys(table.read(days_of(batch)), sensor_hour, batch.select(sensor_hour))
-        # One aggregation drops both the copies within the batch and those of earlier rows.
-        rows = union_tagged({"batch": batch, "table": earlier}, "source")
-        unique = rows.groupBy(*batch.columns).agg(F.every(F.col("source") == "batch").alias("is_new"))
-        table.append(unique.where("is_new").drop("is_new"), label)
+        table.append(per_reading(union_tagged({"batch": batch, "table": earlier}, "source"), new_rows), label)
 
-    dated = records.select("dataset_id", "time", "value", day_of("time").alias("date"))
     return for_each_batch(dated, handle, output, every)
 
 
@@ -72,7 +75,7 @@ def distinct_records(spark: SparkSession, output: str) -> DataFrame:
 
 def _distinct(spark: SparkSession, output: str) -> Table:
     schema = "dataset_id bigint, time timestamp_ntz, value double, date date"
-    return Table(spark, f"{output}/records", schema, by_day=True)
+    return Table(spark, f"{output}/records", schema, by_day=True, clustered=True)
 
 
 def upsert_samples(samples: DataFrame, plot_map: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
