@@ -70,3 +70,7 @@ def test_a_large_batch_updates_the_sensor_status_in_small_tasks(spark, store):
 def test_a_large_batch_is_deduplicated_in_small_tasks(spark, store, monkeypatch):
     monkeypatch.setattr(batches, "_KEY_HASHES", 1 << 16)
     assert_right_in_small_tasks(spark, store, "stream_records_dedup")
+
+
+def test_the_inventory_is_counted_in_small_tasks(spark, store):
+    assert_right_in_small_tasks(spark, store, "dataset_inventory")

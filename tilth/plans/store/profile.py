@@ -17,16 +17,20 @@ _SKETCH_BITS = 14
 def inventory(records: DataFrame, datasets: DataFrame, late_after_hours: float = 48) -> DataFrame:
     """Counts and time span per dataset, including ``empty`` datasets and records of ``unknown`` ones."""
     late = F.col("stored_at") > F.col("time") + duration(hours=late_after_hours)
-    per_time = records.groupBy("dataset_id", "time").agg(
-        F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.count_if(late).alias("n_late")
-    )
-    held = per_time.groupBy("dataset_id").agg(
-        *[F.sum(name).alias(name) for name in ("n_rows", "n_values", "n_late")],
-        F.count("*").alias("n_times"),
-        F.count_distinct(day_of("time")).alias("n_days"),
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-    )
+
+    def count(own: DataFrame) -> DataFrame:
+        per_time = own.groupBy("dataset_id", "time").agg(
+            F.count("*").alias("n_rows"), F.count("value").alias("n_values"), F.count_if(late).alias("n_late")
+        )
+        return per_time.groupBy("dataset_id").agg(
+            *[F.sum(name).alias(name) for name in ("n_rows", "n_values", "n_late")],
+            F.count("*").alias("n_times"),
+            F.count_distinct(day_of("time")).alias("n_days"),
+            F.min("time").alias("first_time"),
+            F.max("time").alias("last_time"),
+        )
+
+    held = by_dataset_size(records, small=count, large=count)
     status = F.when(F.isnull("listed"), "unknown").when(F.isnull("n_rows"), "empty").otherwise("ok")
     counts = [F.zeroifnull(name).alias(name) for name in ("n_rows", "n_values", "n_times", "n_days", "n_late")]
     both = datasets.withColumn("listed", F.lit(True)).join(held, "dataset_id", "full")
