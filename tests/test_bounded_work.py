@@ -74,3 +74,7 @@ def test_a_large_batch_is_deduplicated_in_small_tasks(spark, store, monkeypatch)
 
 def test_the_inventory_is_counted_in_small_tasks(spark, store):
     assert_right_in_small_tasks(spark, store, "dataset_inventory")
+
+
+def test_the_store_is_compacted_in_small_tasks(spark, store):
+    assert_right_in_small_tasks(spark, store, "records_compaction")

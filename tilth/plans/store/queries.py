@@ -18,7 +18,8 @@ def dataset_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the store by day with copies and corrections resolved."""
-    return replace_records(compact(read_table(spark, data_dir, "records")), output_folder(spark, "store"))
+    compacted = compact(read_table(spark, data_dir, "records"))
+    return replace_records(compacted, output_folder(spark, "store"), clustered=True)
 
 
 def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

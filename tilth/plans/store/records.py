@@ -30,9 +30,12 @@ def append_records(records: DataFrame, store_path: str, label: str | None = None
     open_store(records.sparkSession, store_path).append(rows, label)
 
 
-def replace_records(records: DataFrame, store_path: str) -> DataFrame:
-    """Make ``records`` the whole store and read them back. Until then readers see the earlier store."""
-    store = Table(records.sparkSession, store_path, by_day=True, sorted_by=["dataset_id"])
+def replace_records(records: DataFrame, store_path: str, clustered: bool = False) -> DataFrame:
+    """Make ``records`` the whole store and read them back. Until then readers see the earlier store.
+
+    Results of :func:`per_reading` and :func:`compact` are ``clustered`` by time, which saves a shuffle.
+    """
+    store = Table(records.sparkSession, store_path, by_day=True, sorted_by=["dataset_id"], clustered=clustered)
     return store.publish(records.withColumn("date", day_of("time"))).drop("date")
 
 
@@ -89,7 +92,7 @@ def compact(records: DataFrame) -> DataFrame:
 
     ``n_rows`` counts the rows that it replaces and ``n_versions`` their distinct values.
     """
-    return by_dataset_size(records, small=_resolve_versions, large=_resolve_versions)
+    return per_reading(records, _resolve_versions)
 
 
 def _resolve_versions(records: DataFrame) -> DataFrame:
