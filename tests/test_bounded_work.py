@@ -4,11 +4,16 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, day, most_rows, settings
+from tests.helpers import assert_same_rows, at, counting_rows, day, most_rows, settings
+from tilth.operators import upsert
 from tilth.operators.hot import SLICE_ROWS_SETTING
+from tilth.plans.exports.export import Measurements
 from tilth.plans.samples.context import growth_intervals
 from tilth.plans.series.selection import attach_metadata
+from tilth.plans.workbooks.merge import sheet_values
+from tilth.plans.workbooks.series import export_into_workbooks
 from tilth.registry import all_queries, duckdb_sql
+from tilth.sources.catalog import read_table
 from tilth.streaming import batches
 
 N_RECORDS, TASK_ROWS = 60_000, 3_000
@@ -78,3 +83,32 @@ def test_the_inventory_is_counted_in_small_tasks(spark, store):
 
 def test_the_store_is_compacted_in_small_tasks(spark, store):
     assert_right_in_small_tasks(spark, store, "records_compaction")
+
+
+def test_a_workbook_export_reads_the_store_once_and_overlapping_days_count_once(spark, table, tmp_path, output):
+    times = [at(f"2026-04-{n:02} {hour:02}:00") for n in range(1, 12) for hour in (1, 3)]
+    readings = [(1, time, float(time.day * time.hour), time) for time in times]
+    table("records", *readings).write.parquet(f"{tmp_path}/records.parquet")
+    valuetypes = table("valuetypes", (2, "rain", "mm", "STDVAR: rain, sum\nSTDVAR: usual, median"))
+    records, datasets = read_table(spark, str(tmp_path), "records"), table("datasets", (1, 7, 5, 2, None))
+    periods = [(1, 5), (1, 5), (2, 3), (4, 6), (6, 6), (7, 7), (9, 11)]
+    days = [[day(f"2026-04-{n:02}") for n in period] for period in periods]
+    requests = table("export_requests", *[(n, 1, None, 5, None, *period) for n, period in enumerate(days)])
+    names = enumerate(["weather_station_id", "weather_date", "rain", "usual"], 1)
+    cells = table("workbook_cells", *[(1, 1, "WEATHER", 4, col_no, name) for col_no, name in names])
+    with counting_rows(spark) as rows:
+        merged = export_into_workbooks(Measurements(records, datasets, valuetypes), requests, cells, output)
+    factors = {"rain": 4.0, "usual": 2.0}
+    expected = [(day(f"2026-04-{n:02}"), name, n * factors[name]) for n in range(1, 12) if n != 8 for name in factors]
+    assert_same_rows(sheet_values(merged).select("date", "variable", "value"), expected)
+    assert rows["scanned"] == len(readings)
+
+
+@pytest.mark.parametrize("most_gathered", [0, 1, 100])
+def test_offers_multiply_only_where_a_step_repeats(table, monkeypatch, most_gathered):
+    monkeypatch.setattr(upsert, "_MAX_GATHERED", most_gathered)
+    repeated = [(1, 0, 1.0), (1, 0, None), (1, 1, 2.0), (1, 2, 3.0), (1, 2, 4.0)]
+    values = table("k int, step int, value double", *repeated, (2, 1, 6.0), (2, 0, 5.0), (3, 2, 7.0), (4, 1, None))
+    offers = upsert.StepwiseUpsert(values, ["k"]).offers().select("k", "offers.value")
+    multiplied = [(1, [*first, 2.0, last]) for first in ([1.0], []) for last in (3.0, 4.0)]
+    assert_same_rows(offers, [*multiplied, (2, [5.0, 6.0]), (3, [7.0]), (4, [])])

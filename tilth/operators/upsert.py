@@ -7,18 +7,19 @@ there. In neither mode does a null erase a value. The result has exactly the she
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NullType, NumericType
 
 from tilth.functions.values import column
-from tilth.operators.columns import common_columns, normalise_missing, require_columns
+from tilth.operators.columns import common_columns, computed_once, normalise_missing, require_columns
 from tilth.operators.joins import outer_join
 
 # A step with at most this many values for any one key may carry them in an array.
 _MAX_GATHERED = 100
+_OFFERS = "array<struct<step: int, value: double>>"
 
 
 def upsert(sheet: DataFrame, incoming: DataFrame, keys: Sequence[str], overwrite: bool = False) -> DataFrame:
@@ -55,19 +56,23 @@ class StepwiseUpsert:
     def merge_into(self, sheet: DataFrame, targets: Mapping[int, str], overwrite: bool = False) -> DataFrame:
         """Merge every step into the sheet column that ``targets`` names for it."""
         offered = {name: [f"_new_{step}" for step in self.steps if targets[step] == name] for name in sheet.columns}
-        return _merge(sheet, [_typed_like(side, sheet) for side in self._sides()], self._key_names, offered, overwrite)
+        sides = [_typed_like(side, sheet) for side in self._sides(self._side_by_side)]
+        return _merge(sheet, sides, self._key_names, offered, overwrite)
 
     def offers(self) -> DataFrame:
         """The rows that the merges bring to a sheet: the keys, and ``offers`` of ``step`` and non-null ``value``."""
-        sides = self._sides()
+        sides = self._sides(self._listed)
         wide = outer_join(sides, self._key_names) if len(sides) > 1 else (sides or [self._values])[0]
-        offers = F.array(*[F.struct(F.lit(step), F.col(f"_new_{step}").alias("value")) for step in self.steps])
-        offers = offers.cast("array<struct<step: int, value: double>>")
-        return wide.select(*self._keys, F.filter(offers, lambda offer: offer["value"].isNotNull()).alias("offers"))
-
-    def _sides(self) -> list[DataFrame]:
+        apart = [step for step in self.steps if f"_new_{step}" in wide.columns]
+        offers = F.array(*[F.struct(F.lit(step), F.col(f"_new_{step}").alias("value")) for step in apart]).cast(_OFFERS)
+        if "_listed" in wide.columns:
+            offers = F.concat(offers, F.coalesce(F.col("_listed").cast(_OFFERS), F.array().cast(_OFFERS)))
+        filled = F.filter(offers, lambda offer: offer["value"].isNotNull())
+        return wide.select(*self._keys, F.sort_array(filled).alias("offers"))
+
+    def _sides(self, gather: Callable[[Sequence[int]], DataFrame]) -> list[DataFrame]:
         gathered = [step for step in self.steps if self._most_per_key[step] <= _MAX_GATHERED]
-        sides = [self._side_by_side(gathered)] if gathered else []
+        sides = [gather(gathered)] if gathered else []
         for step in sorted(set(self.steps) - set(gathered)):
             own = self._values.where(F.col("step") == step)
             sides.append(own.select(*self._keys, F.col("value").alias(f"_new_{step}")))
@@ -76,8 +81,29 @@ class StepwiseUpsert:
     def _counts(self) -> DataFrame:
         return self._values.groupBy("step", *self._keys).agg(F.count("*").alias("n_values"))
 
+    def _repeating(self, steps: Sequence[int]) -> list[int]:
+        return [step for step in steps if self._most_per_key[step] > 1]
+
+    def _listed(self, steps: Sequence[int]) -> DataFrame:
+        """Each key's values in one list. Only where a step repeats are the steps that may do so put side by side."""
+        repeating, by_key = self._repeating(steps), self._values.where(F.col("step").isin(steps)).groupBy(*self._keys)
+        wide = by_key.agg(F.collect_list(F.struct("step", "value")).alias("_listed"))
+        repeats = F.size(F.array_distinct("_listed.step")) < F.size("_listed")
+        wide = computed_once(wide, _multiplied=F.when(repeats, F.col("_listed")))
+
+        def of_steps(own: Sequence[int]) -> Column:
+            return F.filter("_multiplied", lambda offer: offer["step"].isin(own))
+
+        apart = {f"_new_{step}": of_steps([step])["value"] for step in repeating}
+        others = of_steps(sorted(set(steps) - set(repeating)))
+        wide = wide.select(*self._keys, "_multiplied", F.coalesce(others, "_listed").alias("_listed"))
+        wide = wide.withColumns(apart).drop("_multiplied")
+        for name in apart:
+            wide = wide.withColumn(name, F.explode_outer(name))
+        return wide
+
     def _side_by_side(self, steps: Sequence[int]) -> DataFrame:
-        repeating = [step for step in steps if self._most_per_key[step] > 1]
+        repeating = self._repeating(steps)
 
         def gather(step: int) -> Column:
             if step in repeating:

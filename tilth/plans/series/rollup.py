@@ -31,6 +31,8 @@ _COMBINABLE: dict[str, Callable[[Column], Column]] = {
 # Aggregations that need all distinct values of a group, and their columns in aggregate_with_median.
 HOLISTIC = {"median": "median", "nunique": "n_distinct"}
 AGGREGATION_NAMES = (*_COMBINABLE, *HOLISTIC)
+# Aggregations whose state has no fixed width. With any one of them Spark sorts the rows instead of hashing them.
+NEED_SORTING = ("first", "last", *HOLISTIC)
 
 
 def daily_statistics(

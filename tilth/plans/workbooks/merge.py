@@ -132,20 +132,17 @@ def _laid_out(cells: DataFrame, layout: DataFrame) -> DataFrame:
 
 def _winning_cells(rows: DataFrame, layout: DataFrame, overwrite: bool) -> DataFrame:
     """Choose between ``old`` and ``new`` cell by cell. A key cell keeps its spelling even when overwriting."""
-    no_cells = F.create_map().cast("map<int,string>")
-    pairs = F.map_zip_with(
-        F.coalesce("old", no_cells),
-        F.coalesce("new", no_cells),
-        lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
-    )
-    cells = rows.select(*SHEET, "number", F.explode_outer(pairs).alias("col_no", "cell")).fillna({"col_no": 1})
-    takes_new = F.isnull("cell.old") | (F.lit(overwrite) & F.isnull("role") & F.isnotnull("cell.new"))
+    sides, no_cells = ("old", "new"), F.array().cast("array<int>")
+    col_nos = F.array_union(*[F.coalesce(F.map_keys(side), no_cells) for side in sides])
+    cells = rows.select(*SHEET, "number", *sides, F.explode_outer(col_nos).alias("col_no")).fillna({"col_no": 1})
+    cells = cells.withColumns({side: F.try_element_at(side, "col_no") for side in sides})
+    takes_new = F.isnull("old") | (F.lit(overwrite) & F.isnull("role") & F.isnotnull("new"))
     return join_on(cells, layout, [*SHEET, "col_no"], "left").select(
         *SHEET,
         (F.col("number") + NAME_ROW).cast("int").alias("row_no"),
         "col_no",
         F.col("name").alias("variable_name"),
         "role",
-        F.when(takes_new, F.col("cell.new")).otherwise(F.col("cell.old")).alias("text"),
+        F.when(takes_new, F.col("new")).otherwise(F.col("old")).alias("text"),
         F.when(takes_new, "new").otherwise("sheet").alias("origin"),
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.text import read_as
-from tilth.functions.times import clock_text
+from tilth.functions.times import clock_text, day_of
+from tilth.operators.columns import computed_once, union_all
 from tilth.operators.joins import join_on, lookup
 from tilth.operators.upsert import StepwiseUpsert
 from tilth.plans.exports.export import Measurements
 from tilth.plans.series.directives import Directive, collect_directives, directive_table, standard_values
+from tilth.plans.series.rollup import NEED_SORTING
 from tilth.plans.series.selection import attach_metadata, select_days
 from tilth.plans.sheets.layout import KeyColumns
 from tilth.plans.workbooks import grids, merge, routing
@@ -60,7 +62,7 @@ def export_into_workbooks(
 
     chosen = staged(_requested_datasets(requests, store.datasets))
     wanted = join_on(chosen, open_routes, ["workbook_id", "valuetype_id"], "left_semi")
-    values = standard_values(_requested_series(store, wanted), directives, by=["workbook_id"])
+    values = _workbook_values(staged(_requested_series(store, wanted)), directives)
     own_keys = [F.when(F.isnotnull(f"{role}_at"), F.col(role)).alias(role) for role in _ROLES]
     values = staged(join_on(values, open_routes, ["workbook_id", "step"]).select(*SHEET, *own_keys, "step", "value"))
     update, delivered = StepwiseUpsert(values, [*SHEET, *_ROLES]), staged(values.select(*SHEET, "step").distinct())
@@ -122,11 +124,26 @@ def _requested_datasets(requests: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def _requested_series(store: Measurements, wanted: DataFrame) -> DataFrame:
     """The series table of the wanted datasets and days, with each record once for every workbook that wants it."""
-    periods = staged(wanted.groupBy("workbook_id", "dataset_id").agg(F.collect_set("days").alias("periods")))
-    extent = periods.agg(F.min(F.array_min("periods.first_day")), F.max(F.array_max("periods.last_day"))).first()
-    datasets = store.datasets.join(periods, "dataset_id", "left_semi")
-    in_a_period = F.exists("periods", lambda days: F.col("date").between(days["first_day"], days["last_day"]))
-    return attach_metadata(select_days(store.records, *extent), datasets).join(periods, "dataset_id").where(in_a_period)
+    periods = staged(_disjoint_periods(wanted))
+    extent = periods.agg(F.min("first_day"), F.max("last_day")).first()
+    records = select_days(store.records, *extent).select("dataset_id", "time", "value").join(periods, "dataset_id")
+    records = records.where(day_of("time").between(F.col("first_day"), F.col("last_day"))).drop("first_day", "last_day")
+    return attach_metadata(records, store.datasets.join(periods, "dataset_id", "left_semi"))
+
+
+def _disjoint_periods(wanted: DataFrame) -> DataFrame:
+    """Each workbook's periods for a dataset, with the days that an earlier one already covers cut off."""
+    by_start = Window.partitionBy("workbook_id", "dataset_id").orderBy("days")
+    covered = F.max("days.last_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    first_day = F.greatest("days.first_day", F.date_add(covered, 1)).alias("first_day")
+    return wanted.select("workbook_id", "dataset_id", first_day, "days.last_day").where("first_day <= last_day")
+
+
+def _workbook_values(series: DataFrame, directives: Sequence[Directive]) -> DataFrame:
+    """Each workbook's standard values. Directives that need sorting go apart, so that only their records are sorted."""
+    hashed = [directive for directive in directives if directive.aggregation not in NEED_SORTING]
+    others = [directive for directive in directives if directive.aggregation in NEED_SORTING]
+    return union_all(standard_values(series, own, by=["workbook_id"]) for own in (hashed, others))
 
 
 def _asked(
@@ -158,11 +175,12 @@ def _as_keyed_rows(rows: DataFrame, routes: DataFrame, overwrite: bool) -> DataF
     offered = F.transform(offers, lambda offer: cell(F.element_at("column_of", offer["step"]), offer["value"]))
     winners = F.filter("offered", lambda own, index: F.array_position("offered.col_no", own["col_no"]) == index + 1)
     shown = {role: F.col(role) for role in _ROLES} | {"time_s": clock_text("time_s")}
-    key_cells = [F.when(text.isNotNull(), cell(F.col(f"{role}_at"), text)) for role, text in shown.items()]
-    texts = F.map_from_entries(F.concat(F.array_compact(F.array(*key_cells)), winners))
+    key_cells = F.array(*[cell(F.col(f"{role}_at"), text) for role, text in shown.items()])
+    texts = F.map_from_entries(F.concat(F.filter("key_cells", lambda own: own["text"].isNotNull()), winners))
     unused = {role: read_as(kind, F.lit("")) for role, kind in merge.KIND_OF_ROLE.items() if role not in _ROLES}
     return (
         lookup(rows, targets, SHEET)
+        .transform(computed_once, key_cells=key_cells)
         .withColumn("offered", offered)
         .select(*SHEET, *_ROLES, F.col("offers").alias("source"), texts.alias("texts"))
         .withColumns({**unused, "unreadable": F.lit("")})
