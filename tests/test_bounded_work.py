@@ -8,6 +8,7 @@ from tests.helpers import assert_same_rows, at, counting_rows, day, most_rows, s
 from tilth.operators import upsert
 from tilth.operators.hot import SLICE_ROWS_SETTING
 from tilth.plans.exports.export import Measurements
+from tilth.plans.loggers.convert import merge_readings
 from tilth.plans.samples.context import growth_intervals
 from tilth.plans.series.selection import attach_metadata
 from tilth.plans.workbooks.merge import sheet_values
@@ -112,3 +113,17 @@ def test_offers_multiply_only_where_a_step_repeats(table, monkeypatch, most_gath
     offers = upsert.StepwiseUpsert(values, ["k"]).offers().select("k", "offers.value")
     multiplied = [(1, [*first, 2.0, last]) for first in ([1.0], []) for last in (3.0, 4.0)]
     assert_same_rows(offers, [*multiplied, (2, [5.0, 6.0]), (3, [7.0]), (4, [])])
+
+
+def test_merging_downloads_shuffles_each_row_once_and_in_small_tasks(spark, table, store, output):
+    records, times = read_table(spark, str(store), "records"), [at("2026-03-27"), at("2026-05-01")]
+    origin = "file_id bigint, received_at timestamp_ntz, line_no int, channel int"
+    downloaded = [(1, at("2026-06-01"), 5, 1, time, 1, -1.0) for time in times]
+    readings = table(f"{origin}, time timestamp_ntz, dataset_id bigint, value double", *downloaded)
+    with settings(spark, SMALL_TASKS), counting_rows(spark) as rows, most_rows(spark) as most:
+        merged = merge_readings(records, readings, output)
+    changed = merged.where("action <> 'unchanged'").select("time", "value", "action")
+    assert_same_rows(changed, [(times[0], -1.0, "updated"), (times[1], -1.0, "inserted")])
+    assert merged.count() == records.select("dataset_id", "time").distinct().count() + 1
+    assert rows["shuffled"] < 1.1 * N_RECORDS and most["held"] < 3 * TASK_ROWS
+    assert len(merged.inputFiles()) < 2 * N_RECORDS / TASK_ROWS

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tilth.functions.aggregates import last_non_null
 from tilth.functions.times import Moment, moment
 from tilth.operators.columns import union_all
-from tilth.plans.store.records import append_records, replace_records
+from tilth.plans.store.records import append_records, per_reading, replace_records
 from tilth.session import cached, cleans_up, staged
 from tilth.sources import loggers
 from tilth.sources.files import Files
@@ -111,15 +111,20 @@ def merge_readings(records: DataFrame, readings: DataFrame, store_path: str) ->
     """Upsert readings into records by dataset and time, publish that as the store, and read it back.
 
     ``action`` tells whether a row was ``inserted``, ``updated`` or left ``unchanged``. Both sides
-    are reduced and matched in a single aggregation instead of two aggregations and a join.
+    are reduced and matched in a single aggregation instead of two aggregations and a join, and its
+    shuffle also serves for writing the store by day.
     """
+
+    def match(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("dataset_id", "time").agg(
+            last_non_null("stored", F.struct("stored_at", "stored")).alias("stored"),
+            _newest_download().alias("incoming"),
+            F.max("stored_at").alias("stored_at"),
+            F.max("received_at").alias("received_at"),
+        )
+
     both = union_all([records.select("dataset_id", "time", "stored_at", F.col("value").alias("stored")), readings])
-    matched = both.groupBy("dataset_id", "time").agg(
-        last_non_null("stored", F.struct("stored_at", "stored")).alias("stored"),
-        _newest_download().alias("incoming"),
-        F.max("stored_at").alias("stored_at"),
-        F.max("received_at").alias("received_at"),
-    )
+    matched = per_reading(both, match)
     value = F.coalesce("incoming", "stored")
     action = F.when(F.isnull("stored_at"), "inserted").when(value.eqNullSafe(F.col("stored")), "unchanged")
     merged = matched.select(
@@ -129,7 +134,7 @@ def merge_readings(records: DataFrame, readings: DataFrame, store_path: str) ->
         F.greatest("stored_at", "received_at").alias("stored_at"),
         action.otherwise("updated").alias("action"),
     )
-    return replace_records(merged, store_path)
+    return replace_records(merged, store_path, clustered=True)
 
 
 @cleans_up
